@@ -20,3 +20,8 @@ def map_concurrently[T, R](
     with ThreadPoolExecutor(MAX_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
     return [future.result() for future in futures]
+
+
+def run_concurrently[R](spark: SparkSession, *actions: Callable[[], R]) -> list[R]:
+    """Like ``map_concurrently``, for a few different actions."""
+    return map_concurrently(spark, lambda action: action(), actions)

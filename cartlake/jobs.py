@@ -23,8 +23,9 @@ from cartlake import (
     star,
     streaming,
 )
+from cartlake.plans import live, upkeep
 
-type Job = Callable[..., DataFrame]
+type Job = Callable[..., DataFrame | None]
 
 PACKAGES = (
     plans,
@@ -44,6 +45,19 @@ JOBS: dict[str, Job] = {
     name: getattr(package, name) for package in PACKAGES for name in package.__all__
 }
 
+# These work on a lasting warehouse only. The first two run until they are stopped.
+OPERATIONS: dict[str, Job] = {
+    job.__name__: job
+    for job in (
+        live.follow_topics,
+        live.follow_late_data,
+        upkeep.load_delivery,
+        upkeep.compact_bronze,
+        upkeep.reconcile_layers,
+        upkeep.replay_queued_dates,
+    )
+}
+
 
 def equivalent_sql(job: Job, suffix: str = "") -> str | None:
     """The DuckDB statement beside a job's code that says what it returns, if there is one."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cartlake.defaults import AS_OF
 from cartlake.functions.times import MINUTE, clock_seconds_between, parse_date
 from cartlake.late.queue import ENTRY, ReplayQueue
-from cartlake.late.routing import LATE_EVENTS, ON_TIME_EVENTS, route_stored_events
+from cartlake.late.routing import ACCEPTED_EVENTS, ON_TIME_EVENTS, route_stored_events
 from cartlake.operators.rows import union_all
 from cartlake.sources import Table, TableFolder, Warehouse
 from cartlake.sources.inputs import REPLAY_REQUESTS
@@ -42,8 +42,8 @@ def session_metrics(events: DataFrame, reason: str | None = None) -> DataFrame:
 
 def report_new_dates(warehouse: Warehouse) -> None:
     """Give each date that has no metrics yet its first ones, from its on-time events alone."""
-    reported = F.col("event_date").cast("string").isin(warehouse.partition_values(SESSION_METRICS))
-    events = warehouse.read_or_empty(ON_TIME_EVENTS).where(~reported)
+    known, reported = map(warehouse.partition_values, (ON_TIME_EVENTS, SESSION_METRICS))
+    events = warehouse.read_partitions(ON_TIME_EVENTS, set(known) - set(reported))
     warehouse.replace_partitions(SESSION_METRICS, session_metrics(events))
 
 
@@ -55,13 +55,15 @@ def replay_open_dates(warehouse: Warehouse, replay_time: datetime | None = None)
     """
     queue = ReplayQueue(warehouse)
     entries = materialize(queue.open_entries()).withColumn("day", parse_date(F.col("event_date")))
-    dates = [day for (day,) in entries.select("day").dropna().distinct().collect()]
-    is_open = F.col("event_date").isin(dates)
+    # The calendar bounds this list. None stands for entries that name no real date.
+    dates = [day for (day,) in entries.select("day").distinct().collect()]
+    if not dates:
+        return
 
-    events = union_all(map(warehouse.read_or_empty, (ON_TIME_EVENTS, LATE_EVENTS))).where(is_open)
+    events = union_all(warehouse.read_partitions(table, dates) for table in ACCEPTED_EVENTS)
     warehouse.replace_partitions(SESSION_METRICS, session_metrics(events, LATE_DATA_ARRIVAL))
 
-    written = warehouse.read(SESSION_METRICS).where(is_open)
+    written = warehouse.read_partitions(SESSION_METRICS, dates)
     sessions = written.groupBy(F.col("event_date").alias("day")).count()
     queue.close(
         entries.join(sessions, "day", "left").select(

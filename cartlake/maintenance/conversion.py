@@ -42,8 +42,8 @@ def convert_files(database: Database, patterns: Mapping[str, str]) -> DataFrame:
 
 def _convert(database: Database, name: str, pattern: str) -> tuple:
     files = database.spark.read.parquet(pattern)
-    writer = files.write.format("parquet").option("path", f"{database.warehouse.root}/{name}")
-    writer.mode("overwrite").saveAsTable(database.table_name(name))
+    writer = files.write.option("path", f"{database.warehouse.root}/{name}")
+    writer.saveAsTable(database.table_name(name), database.warehouse.file_format, mode="overwrite")
 
     table = database.spark.table(database.table_name(name))
     arrival = F.col(ARRIVAL) if ARRIVAL in table.columns else F.lit(None).cast("timestamp")

@@ -8,14 +8,18 @@ from cartlake.plans.layers import (
     silver_to_gold_job,
     topics_to_bronze_job,
 )
+from cartlake.plans.scorecard import quality_scorecard_job
 from cartlake.plans.setup import warehouse_setup_job
+from cartlake.plans.star_schema import star_schema_job
 
 __all__ = [
     "bronze_to_silver_job",
     "daily_refresh_job",
     "late_data_job",
     "quality_checks_job",
+    "quality_scorecard_job",
     "silver_to_gold_job",
+    "star_schema_job",
     "topics_to_bronze_job",
     "warehouse_setup_job",
 ]

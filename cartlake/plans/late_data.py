@@ -47,7 +47,12 @@ def start_routing_with_queue(
     return start_batches(route_events(events), warehouse, "late_data_routing", handle, every)
 
 
-LATE_DATA_STREAMS = (start_routing_with_queue, start_alerts, start_session_windows)
+# The streams that make up late-data handling, with their trigger intervals in continuous use.
+LATE_DATA_STREAMS = {
+    start_routing_with_queue: "30 seconds",
+    start_session_windows: "60 seconds",
+    start_alerts: "120 seconds",
+}
 
 
 def late_data_job(
@@ -58,8 +63,10 @@ def late_data_job(
     Returns the size of each output; the queue is counted in distinct dates.
     """
     source, warehouse = TableFolder(spark, source_dir), Warehouse(spark, warehouse_dir)
-    backfill = Backfill("late_data", source, TOPIC_MESSAGES, warehouse, arrival="broker_timestamp")
-    backfill.run(*LATE_DATA_STREAMS, prepare=events_in)
+    backfill = Backfill(
+        "late_data", source, TOPIC_MESSAGES, warehouse, arrival="broker_timestamp", prepare=events_in
+    )
+    backfill.run(*LATE_DATA_STREAMS)
     replay_open_dates(warehouse)
 
     plain = (*TABLE_BY_ROUTE.values(), LATE_ALERTS, SESSION_METRICS)

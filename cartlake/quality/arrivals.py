@@ -1,14 +1,19 @@
 """Whether the feeds deliver promptly and in their usual volume."""
 
+from collections.abc import Mapping
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cartlake.defaults import AS_OF
 from cartlake.functions.lateness import delay_seconds
-from cartlake.functions.times import MINUTE
+from cartlake.functions.times import MINUTE, seconds_between
 from cartlake.operators.outliers import DEVIATIONS
-from cartlake.operators.rows import union_labelled
+from cartlake.operators.rows import union_all, union_labelled
 from cartlake.sources import TableFolder
 from cartlake.sources.inputs import API_LOGS, ARRIVAL, FED_TABLES, USER_EVENTS, USER_POSTS, WEATHER
+from cartlake.sources.local_rows import local_rows
 
 # The column that says when a row of each table came about.
 OWN_TIME = {
@@ -23,6 +28,9 @@ MEAN_DELAY_MINUTES_BELOW = 5
 LONGEST_DELAY_MINUTES_BELOW = 30
 LATE_AFTER_MINUTES = 30
 LATE_PCT_BELOW = 1
+SILENT_AFTER_MINUTES = 5
+
+TIMELINESS_VERDICTS = ("avg_ok", "max_ok", "late_ok", "future_ok")
 
 BASELINE_DAYS = 14
 
@@ -51,6 +59,38 @@ def daily_timeliness(rows: DataFrame, own_time: str) -> DataFrame:
     )
 
 
+def freshness(feeds: Mapping[str, DataFrame], as_of: date) -> DataFrame:
+    """Per feed, how stale it was when ``as_of`` began, and how often it had fallen silent before.
+
+    Arrivals are reduced to one row per clock interval first. An interval is too short to hold a
+    silence, and the calendar bounds their number. A feed without rows is reported as not fresh.
+    """
+    now = F.lit(as_of).cast("timestamp")
+    interval = F.floor(F.unix_seconds(ARRIVAL) / (SILENT_AFTER_MINUTES * MINUTE))
+    previous = F.lag("last").over(Window.partitionBy("table_name").orderBy("first"))
+    pause = seconds_between(previous, "first") / MINUTE
+    intervals = (
+        union_labelled("table_name", {name: rows.select(ARRIVAL) for name, rows in feeds.items()})
+        .where(F.col(ARRIVAL) < now)
+        .groupBy("table_name", interval)
+        .agg(F.min(ARRIVAL).alias("first"), F.max(ARRIVAL).alias("last"))
+        .withColumn("silence", F.when(pause > SILENT_AFTER_MINUTES, pause))
+    )
+    names = local_rows(intervals.sparkSession, zip(feeds), "table_name string")
+    stale = seconds_between(F.max("last"), now) / MINUTE
+    return (
+        union_all([intervals, names])
+        .groupBy("table_name")
+        .agg(
+            F.max("last").alias("last_arrival"),
+            stale.alias("minutes_stale"),
+            F.count("silence").alias("silences"),
+            F.max("silence").alias("longest_silence_minutes"),
+            (stale <= SILENT_AFTER_MINUTES).eqNullSafe(True).alias("is_fresh"),
+        )
+    )
+
+
 def volume_anomalies(arrivals: DataFrame) -> DataFrame:
     """Rows per ``table_name`` and day of arrival, compared with the two weeks before.
 
@@ -94,6 +134,12 @@ def dq_timeliness(spark: SparkSession, source_dir: str) -> DataFrame:
     return union_labelled("table_name", reports)
 
 
+def dq_freshness(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Report how long ago each feed last delivered, and its silences of over five minutes."""
+    source = TableFolder(spark, source_dir)
+    return freshness({table.name: source.read(table) for table in FED_TABLES}, as_of)
+
+
 def dq_volume_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Flag the days on which a feed delivered unusually many or few rows."""
     source = TableFolder(spark, source_dir)

@@ -1,5 +1,6 @@
 """Accuracy and completeness of bronze events."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from cartlake.defaults import EVENT_TYPES
 from cartlake.functions.measures import percent
 from cartlake.operators.rows import aggregate_to_rows
+from cartlake.operators.rules import tally_rules
 from cartlake.sources import TableFolder
 from cartlake.sources.inputs import USER_EVENTS
 
@@ -30,6 +32,17 @@ class EventRules:
     event_types: tuple[str, ...] = EVENT_TYPES
 
 
+def accuracy(rows: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
+    """The counts of ``tally_rules``, with each rule's accuracy and whether that is enough."""
+    checked, failed = F.col("checked_rows"), F.col("failed_rows")
+    return tally_rules(rows, rules).withColumns(
+        {
+            "accuracy_pct": percent(checked - failed, checked),
+            "passed": failed * ROWS_PER_TOLERATED_FAILURE <= checked,
+        }
+    )
+
+
 def event_accuracy(events: DataFrame, rules: EventRules = EventRules()) -> DataFrame:
     """One row per rule. Values are judged as they are, and nulls are left to the completeness."""
 
@@ -37,7 +50,6 @@ def event_accuracy(events: DataFrame, rules: EventRules = EventRules()) -> DataF
         number = F.when(F.col(name).rlike(r"^[0-9]+\z"), F.col(name).try_cast("bigint"))
         return F.when(F.isnotnull(name), number.between(1, limit).eqNullSafe(True))
 
-    # True where a row passes, false where it fails and null where it is not checked.
     outcomes = {
         "event_id_format": F.col("event_id").rlike(rf"^(?:{rules.event_id_pattern})\z"),
         "user_id_range": id_up_to("user_id", rules.max_user_id),
@@ -45,17 +57,7 @@ def event_accuracy(events: DataFrame, rules: EventRules = EventRules()) -> DataF
         "event_type_allowed": F.col("event_type").isin(*rules.event_types),
         "timestamp_readable": F.isnotnull("event_timestamp"),
     }
-    tallies = (
-        {"rule_name": name, "checked_rows": F.count(name), "failed_rows": F.count_if(~F.col(name))}
-        for name in outcomes
-    )
-    checked, failed = F.col("checked_rows"), F.col("failed_rows")
-    return aggregate_to_rows(events.withColumns(outcomes), tallies).withColumns(
-        {
-            "accuracy_pct": percent(checked - failed, checked),
-            "passed": failed * ROWS_PER_TOLERATED_FAILURE <= checked,
-        }
-    )
+    return accuracy(events, outcomes)
 
 
 def completeness(

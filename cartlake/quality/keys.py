@@ -50,8 +50,8 @@ def orphan_report(
     """
     pointers = children.select(pointer).toDF("pointer").dropna().groupBy("pointer").count()
     known = parents.select(parent_key).toDF("parent").distinct()
-    is_numeric = known.dtypes[0][1] != "string"
-    target = as_integer("pointer") if is_numeric else F.col("pointer")
+    same_type = pointers.schema["pointer"].dataType == known.schema["parent"].dataType
+    target = F.col("pointer") if same_type else as_integer("pointer")
     orphaned = F.isnull("parent")
     return pointers.join(known, target == F.col("parent"), "left").agg(
         total("count").alias("checked_rows"),

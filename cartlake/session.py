@@ -13,8 +13,6 @@ SPARK_ERRORS = (PySparkException, Py4JJavaError)
 REQUIRED_SETTINGS = {
     # Every date and month in the warehouse is a UTC one.
     "spark.sql.session.timeZone": "UTC",
-    # The arrival clock must be able to hold back the event-time watermark.
-    "spark.sql.streaming.multipleWatermarkPolicy": "min",
     # JSON that repeats a field name is well formed; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
@@ -23,6 +21,8 @@ REQUIRED_SETTINGS = {
 TUNING_SETTINGS = {
     # Split a hot join key even if that costs the next stage a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Every stream runs in a copy of the session. Isolated copies would each compile all code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Unlike the legacy INT96 encoding, this one has statistics that time filters can use.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Two days of streaming state do not fit on the heap.
@@ -32,6 +32,26 @@ TUNING_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# These can only be given to a session that has not started yet.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # Noting the Python line behind every column expression costs several calls into the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job that writes a dozen tables generates far more than the default of 100 classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+# Without its native library, Hadoop starts a process for every local file that it creates or
+# renames. These settings spare most of them: no checksum files, and plain renames.
+LOCAL_STARTUP_SETTINGS = {
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 def build_session(
     app_name: str = "cartlake",
@@ -39,16 +59,12 @@ def build_session(
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
     """Create a session for the jobs. Without ``master``, spark-submit's choice applies."""
-    builder = SparkSession.builder.appName(app_name).config(
-        map={
-            "spark.ui.enabled": "false",
-            "spark.ui.showConsoleProgress": "false",
-            **(settings or {}),
-        }
-    )
+    builder = SparkSession.builder.appName(app_name).config(map=STARTUP_SETTINGS)
     if master:
         builder = builder.master(master)
-    return configure(builder.getOrCreate())
+    if master and _is_local(master):
+        builder = builder.config(map=LOCAL_STARTUP_SETTINGS)
+    return configure(builder.config(map=dict(settings or {})).getOrCreate())
 
 
 def configure(spark: SparkSession) -> SparkSession:
@@ -63,7 +79,10 @@ def configure(spark: SparkSession) -> SparkSession:
 
 def runs_on_one_machine(spark: SparkSession) -> bool:
     """Whether all of Spark runs in this machine's JVM, so that a local folder is shared."""
-    master = spark.sparkContext.master
+    return _is_local(spark.sparkContext.master)
+
+
+def _is_local(master: str) -> bool:
     return master == "local" or master.startswith("local[")
 
 

@@ -35,10 +35,11 @@ class Database:
         else:
             # Streams keep their files in subfolders by day and batch.
             layout = f"OPTIONS ({options}, recursiveFileLookup 'true')"
+        place = "" if managed else "LOCATION :location"
         self.warehouse.files.make_folder(location)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.table_name(table)} ({table.schema.toDDL()}) "
-            f"USING parquet {layout} {'' if managed else 'LOCATION :location'}",
+            f"USING {self.warehouse.file_format} {layout} {place}",
             {"location": location},
         )
 

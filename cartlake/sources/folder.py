@@ -1,22 +1,31 @@
-"""Read access to a folder of Parquet tables."""
+"""Read access to a folder of tables."""
+
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.session import configure
 from cartlake.sources.files import Files
 from cartlake.sources.local_rows import local_rows
-from cartlake.sources.table import Table, partition_values
+from cartlake.sources.table import Table, partition_folder, partition_values
+
+FILE_FORMATS = ("parquet", "orc")
+# The session setting that chooses the format of tables whose names do not give it away.
+FORMAT_SETTING = "spark.cartlake.format"
 
 BATCH_BYTES_PER_CORE = 256 * 2**20
 
 
 class TableFolder:
-    """Tables that lie side by side, each a file or folder called ``NAME`` or ``NAME.parquet``."""
+    """Tables that lie side by side, each a file or folder called ``NAME`` or ``NAME.FORMAT``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = configure(spark)
         self.files = Files(spark)
         self.root = self.files.absolute(root)
+        self.file_format = spark.conf.get(FORMAT_SETTING, FILE_FORMATS[0])
+        if self.file_format not in FILE_FORMATS:
+            raise ValueError(f"{FORMAT_SETTING} must be one of {FILE_FORMATS}")
 
     @property
     def batch_bytes(self) -> int:
@@ -25,7 +34,7 @@ class TableFolder:
 
     def location(self, table: Table) -> str:
         plain = f"{self.root}/{table.name}"
-        return f"{plain}.parquet" if self.files.exists(f"{plain}.parquet") else plain
+        return next(filter(self.files.exists, (f"{plain}.{name}" for name in FILE_FORMATS)), plain)
 
     def exists(self, table: Table) -> bool:
         return self.files.exists(self.location(table))
@@ -36,25 +45,46 @@ class TableFolder:
 
     def read(self, table: Table) -> DataFrame:
         """The table under its declared schema. A missing table is an error."""
-        rows = self.spark.read.schema(table.schema).parquet(self.location(table))
+        path = self.location(table)
+        rows = self.spark.read.load(path, self._format_of(path), table.schema)
         return rows.select(table.schema.names)
 
     def read_or_empty(self, table: Table) -> DataFrame:
         """Like ``read``, for a table that appears only with its first write."""
         return self.read(table) if self.exists(table) else local_rows(self.spark, [], table.schema)
 
+    def read_partitions(self, table: Table, values: Iterable[object]) -> DataFrame:
+        """The rows with one of these dates or numbers in the first partition column.
+
+        A filter would skip the other partitions' files too, but only after listing them all,
+        which a stream cannot afford with every batch once its table has years of history.
+        """
+        path = self.location(table)
+        wanted = {partition_folder(table.partition_by[0], value) for value in values}
+        folders = [f"{path}/{name}" for name in sorted(wanted)]
+        present = list(filter(self.files.exists, folders))
+        if not present:
+            return local_rows(self.spark, [], table.schema)
+        rows = self.spark.read.load(present, self._format_of(path), table.schema, basePath=path)
+        return rows.select(table.schema.names)
+
     def read_as_stored(self, table: Table) -> DataFrame:
         """The table with the columns and types that its files really have."""
-        return self.spark.read.parquet(self.location(table))
+        path = self.location(table)
+        return self.spark.read.load(path, self._format_of(path))
 
     def stream(self, table: Table, *, whole_backlog: bool = False) -> DataFrame:
         """The table's files as a stream, in batches of ``batch_bytes`` or all at once."""
-        reader = self.spark.readStream.schema(table.schema)
+        path = self.location(table)
+        reader = self.spark.readStream.format(self._format_of(path)).schema(table.schema)
         if not whole_backlog:
             reader = reader.option("maxBytesPerTrigger", self.batch_bytes)
-        path = self.location(table)
         if self.files.is_file(path):
             # The file source takes folders and patterns only; braces turn a name into a pattern.
             folder, name = path.rsplit("/", 1)
             path = f"{folder}/{{{name}}}"
-        return reader.parquet(path).select(table.schema.names)
+        return reader.load(path).select(table.schema.names)
+
+    def _format_of(self, path: str) -> str:
+        suffix = path.rpartition(".")[2]
+        return suffix if suffix in FILE_FORMATS else self.file_format

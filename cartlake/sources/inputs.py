@@ -102,3 +102,4 @@ QUALITY_LINEAGE = Table(
 
 # The bronze tables that topics feed.
 FED_TABLES = (USER_EVENTS, WEATHER, PRODUCTS, API_LOGS, USER_POSTS)
+BRONZE_TABLES = (*FED_TABLES, USER_SESSIONS, PRODUCT_METRICS, CUSTOMER_BEHAVIOR)

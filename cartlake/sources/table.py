@@ -66,6 +66,11 @@ class Table:
         return Table(self.name, self.layer, self.columns)
 
 
+def partition_folder(column: str, value: object) -> str:
+    """The name of the folder for a date, a number or null."""
+    return f"{column}={NULL_PARTITION if value is None else value}"
+
+
 def partition_values(folders: Iterable[str]) -> list[str]:
     """The dates or numbers that partition folders such as ``day=2025-03-01`` begin with."""
     values = {folder.split("/")[0].partition("=")[2] for folder in folders}

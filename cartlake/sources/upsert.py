@@ -1,7 +1,7 @@
-"""Keyed updates of a partitioned Parquet table that take effect exactly once.
+"""Keyed updates of a partitioned table that take effect exactly once.
 
-Parquet has no MERGE, and an update that adds to stored figures must not be applied twice. So the
-new content of the touched partitions is first written to a staging folder and only then copied
+Plain files have no MERGE, and an update that adds to stored figures must not be applied twice. So
+the new content of the touched partitions is first written to a staging folder and only then copied
 over the table. A run that stops during the copy leaves the staged rows behind, and the next one
 finishes the copy instead of merging again. A table must have one writer at a time.
 """
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cartlake.operators.joins import same_key
 from cartlake.sources.steps import StepLog
-from cartlake.sources.table import NULL_PARTITION, Table
+from cartlake.sources.table import Table, partition_folder
 from cartlake.sources.warehouse import Warehouse
 
 BUCKET = "bucket"
@@ -67,10 +67,7 @@ class UpdatableTable:
         self.finish_interrupted_step()
         if self.steps.is_done(step):
             return False
-        chosen = F.col(self._partition).cast("string").isin(list(values))
-        if None in values:
-            chosen |= F.col(self._partition).isNull()
-        stored = self.warehouse.read_or_empty(self.table).where(chosen)
+        stored = self.warehouse.read_partitions(self.table, values)
         rows = self.warehouse.conform(self.table, rewrite(stored.select(self.table.column_names)))
         rows.write.mode("overwrite").parquet(self._staging)
         manifest = json.dumps({"step": step, "partitions": list(values)})
@@ -92,9 +89,10 @@ class UpdatableTable:
         filled = _distinct_texts(staged, F.col(self._partition))
         for value in set(values).difference(filled):
             # A dynamic overwrite passes over a partition whose last row was deleted.
-            name = f"{self._partition}={NULL_PARTITION if value is None else value}"
-            writer = staged.drop(self._partition).limit(0).write.mode("overwrite")
-            writer.parquet(f"{self.warehouse.location(self.table)}/{name}")
+            folder = partition_folder(self._partition, value)
+            path = f"{self.warehouse.location(self.table)}/{folder}"
+            no_rows = staged.drop(self._partition).limit(0)
+            no_rows.write.save(path, self.warehouse.file_format, mode="overwrite")
         self.steps.mark_done(step)
 
 

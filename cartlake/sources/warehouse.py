@@ -1,4 +1,4 @@
-"""Write access to a folder of Parquet tables."""
+"""Write access to a folder of tables."""
 
 import hashlib
 from collections.abc import Collection
@@ -93,5 +93,5 @@ class Warehouse(TableFolder):
         # needs adaptive execution, which Spark turns off inside stateful streams.
         if varying and rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
             rows = rows.hint("rebalance", *varying)
-        writer = rows.write.format("parquet").option("compression", table.compression)
+        writer = rows.write.format(self.file_format).option("compression", table.compression)
         return writer.partitionBy(*table.partition_by)

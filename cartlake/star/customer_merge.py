@@ -8,13 +8,22 @@ are kept, and the history of just the customers in a load is derived afresh from
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartlake.concurrency import run_concurrently
+from cartlake.operators.joins import lookup
 from cartlake.operators.rows import side_by_side
+from cartlake.operators.surrogates import with_unique_keys
 from cartlake.sources import Table, TableFolder, Warehouse
 from cartlake.sources.inputs import CUSTOMER_CHANGES
 from cartlake.sources.loads import monthly_loads
 from cartlake.sources.scratch import materialize
 from cartlake.sources.upsert import BUCKET, UpdatableTable, bucketed_by
-from cartlake.star.customers import ATTRIBUTES, DIM_CUSTOMER, customer_history, verify_history
+from cartlake.star.customers import (
+    ATTRIBUTES,
+    DIM_CUSTOMER,
+    VERSION_IDENTITY,
+    customer_history,
+    verify_history,
+)
 
 MERGED_CUSTOMERS = Table(
     "dim_customer_merged",
@@ -40,31 +49,49 @@ MERGE_LOG = Table(
 
 
 def merge_customer_load(warehouse: Warehouse, load_id: str, changes: DataFrame) -> bool:
-    """Merge one load into the dimension and log its effect. Returns False if it was merged before."""
+    """Merge one load into the dimension and log its effect. Returns False for a repeated load."""
 
     def rebuild(before: DataFrame) -> DataFrame:
         # Both writes replace this load's own partition, so an interrupted load can run again.
         warehouse.replace_partitions(LOADED_CHANGES, changes, load_id=load_id)
         customers = changes.select("customer_id").distinct()
-        known = warehouse.read(LOADED_CHANGES).join(customers, "customer_id", "left_semi")
-        after = materialize(customer_history(known))
-        effect = _describe_effect(changes, before, after, warehouse.contents(MERGED_CUSTOMERS))
-        warehouse.replace_partitions(MERGE_LOG, effect, load_id=load_id)
+        known = lookup(warehouse.read(LOADED_CHANGES), customers, "customer_id", "left_semi")
+        pairs = materialize(_pair_versions(before, customer_history(known)))
+        dimension = warehouse.contents(MERGED_CUSTOMERS)
+        effect = _describe_effect(changes, pairs, dimension)
+        after, _ = run_concurrently(
+            warehouse.spark,
+            lambda: _keyed_versions(pairs, dimension),
+            lambda: warehouse.replace_partitions(MERGE_LOG, effect, load_id=load_id),
+        )
         return after
 
-    dimension = UpdatableTable(warehouse, MERGED_CUSTOMERS)
-    return dimension.upsert(load_id, changes, ["customer_id"], rebuild)
+    target = UpdatableTable(warehouse, MERGED_CUSTOMERS)
+    return target.upsert(load_id, changes, ["customer_id"], rebuild)
 
 
-def _describe_effect(
-    changes: DataFrame, before: DataFrame, after: DataFrame, dimension: DataFrame
-) -> DataFrame:
-    """One row on what replacing ``before`` by ``after`` will do to ``dimension``."""
-    identity = ["customer_id", "effective_date"]
-    content = F.struct("is_current", "expiry_date", *ATTRIBUTES)
+def _pair_versions(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each version as the structs ``old`` and ``new``; one is null if it is added or removed."""
+    old = before.select(*VERSION_IDENTITY, F.struct("*").alias("old"))
+    new = after.select(*VERSION_IDENTITY, F.struct("*").alias("new"))
+    return old.join(new, list(VERSION_IDENTITY), "full").select("old", "new")
+
+
+def _keyed_versions(pairs: DataFrame, dimension: DataFrame) -> DataFrame:
+    """The new versions. Those that remain keep their key; added ones get one that is still free."""
+    with_old_key = F.col("new").withField("customer_key", F.col("old.customer_key"))
+    remaining = pairs.dropna().withColumn("new", with_old_key).select("new.*")
+    added = pairs.where(F.isnull("old")).select("new.*")
+    return remaining.union(with_unique_keys(added, "customer_key", VERSION_IDENTITY, dimension))
+
+
+def _describe_effect(changes: DataFrame, pairs: DataFrame, dimension: DataFrame) -> DataFrame:
+    """One row on what replacing the old versions by the new ones will do to ``dimension``."""
     old, new = F.col("old"), F.col("new")
-    pairs = before.select(*identity, content.alias("old")).join(
-        after.select(*identity, content.alias("new")), identity, "full"
+    remains = old.isNotNull() & new.isNotNull()
+    was, becomes = (
+        F.struct(*(side[name].alias(name) for name in ("expiry_date", *ATTRIBUTES)))
+        for side in (old, new)
     )
     figures = side_by_side(
         changes.agg(F.count_distinct("change_seq").alias("change_count")),
@@ -72,7 +99,7 @@ def _describe_effect(
         pairs.agg(
             F.count_if(old.isNull()).alias("versions_added"),
             F.count_if(new.isNull()).alias("versions_removed"),
-            F.count_if(old != new).alias("versions_updated"),
+            F.count_if(remains & (was != becomes)).alias("versions_updated"),
             (F.count(new) - F.count(old)).alias("total_gain"),
             (F.count_if("new.is_current") - F.count_if("old.is_current")).alias("current_gain"),
         ),

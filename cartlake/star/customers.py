@@ -7,15 +7,16 @@ anything is sorted, so the calendar bounds every window, however often a custome
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartlake.functions.measures import total
 from cartlake.operators.joins import asof_join, lookup
 from cartlake.operators.latest import latest_per_key
-from cartlake.operators.rows import aggregate_to_rows, union_all
+from cartlake.operators.rules import tally_rules
+from cartlake.operators.surrogates import with_unique_keys
 from cartlake.sources import Table, TableFolder, Warehouse
 from cartlake.sources.inputs import CUSTOMER_CHANGES
 
 DELETE = "delete"
 ATTRIBUTES = ("customer_name", "email", "segment", "registration_date")
+VERSION_IDENTITY = ("customer_id", "effective_date")
 
 DIM_CUSTOMER = Table(
     "dim_customer",
@@ -29,9 +30,8 @@ DIM_CUSTOMER = Table(
 def daily_changes(changes: DataFrame) -> DataFrame:
     """The change that was committed last for each customer and business day."""
     dated = changes.withColumn("effective_date", F.to_date("changed_at"))
-    key = ["customer_id", "effective_date"]
-    dated = dated.select(*key, "change_seq", "change_type", *ATTRIBUTES)
-    return latest_per_key(dated, key, ["change_seq"])
+    dated = dated.select(*VERSION_IDENTITY, "change_seq", "change_type", *ATTRIBUTES)
+    return latest_per_key(dated, VERSION_IDENTITY, ["change_seq"])
 
 
 def customer_history(changes: DataFrame) -> DataFrame:
@@ -49,7 +49,7 @@ def customer_history(changes: DataFrame) -> DataFrame:
         .withColumn("expiry_date", F.lead("effective_date").over(by_date))
         .where(F.col("change_type") != DELETE)
         .select(
-            F.xxhash64("customer_id", "effective_date").alias("customer_key"),
+            F.xxhash64(*VERSION_IDENTITY).alias("customer_key"),
             "customer_id",
             *ATTRIBUTES,
             "effective_date",
@@ -60,35 +60,24 @@ def customer_history(changes: DataFrame) -> DataFrame:
     )
 
 
-def history_violations(dimension: DataFrame) -> DataFrame:
-    """How often the dimension breaks each rule that facts rely on: ``rule_name, violations``."""
+def check_history(dimension: DataFrame) -> DataFrame:
+    """How many versions break each rule that facts rely on, as counted by ``tally_rules``."""
     by_date = Window.partitionBy("customer_id").orderBy("effective_date")
-    versions = dimension.withColumns(
-        {
-            "next_start": F.lead("effective_date").over(by_date),
-            "current_so_far": F.count_if("is_current").over(by_date),
-        }
-    )
-    end, is_current = F.col("expiry_date"), F.col("is_current")
+    start, end, is_current = F.col("effective_date"), F.col("expiry_date"), F.col("is_current")
+    next_start = F.lead(start).over(by_date)
     rules = {
-        "no_overlap": F.isnotnull("next_start") & (end.isNull() | (end > F.col("next_start"))),
-        "one_current_version": is_current & (F.col("current_so_far") > 1),
-        "ends_after_start": end <= F.col("effective_date"),
-        "current_means_open": is_current != end.isNull(),
+        "no_overlap": next_start.isNull() | (end.isNotNull() & (end <= next_start)),
+        "one_current_version": ~is_current | (F.count_if(is_current).over(by_date) == 1),
+        "ends_after_start": end > start,
+        "current_means_open": is_current == end.isNull(),
     }
-    per_rule = ({"rule_name": name, "violations": F.count_if(bad)} for name, bad in rules.items())
-    unique_key = {"rule_name": "unique_key", "violations": total(F.col("count") - 1)}
-    return union_all(
-        [
-            aggregate_to_rows(versions, per_rule),
-            aggregate_to_rows(dimension.groupBy("customer_key").count(), [unique_key]),
-        ]
-    )
+    return tally_rules(dimension, rules)
 
 
 def verify_history(dimension: DataFrame) -> None:
     """Raise ``ValueError`` if the dimension breaks a rule."""
-    broken = dict(history_violations(dimension).where(F.col("violations") > 0).collect())
+    tallies = check_history(dimension).collect()
+    broken = {tally.rule_name: tally.failed_rows for tally in tallies if tally.failed_rows}
     if broken:
         raise ValueError(f"the customer dimension is inconsistent: {broken}")
 
@@ -112,6 +101,9 @@ def with_customer_version(rows: DataFrame, dimension: DataFrame, day: str) -> Da
 def store_customer_history(changes: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Rebuild the dimension from the whole feed, verify it and return it."""
     dimension = warehouse.publish(DIM_CUSTOMER, customer_history(changes))
+    repaired = with_unique_keys(dimension, "customer_key", VERSION_IDENTITY)
+    if repaired is not dimension:
+        dimension = warehouse.publish(DIM_CUSTOMER, repaired)
     verify_history(dimension)
     return dimension
 

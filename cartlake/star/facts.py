@@ -1,8 +1,12 @@
 """The fact tables: what customers did, and how services met their targets."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartlake.concurrency import run_concurrently
+from cartlake.defaults import AS_OF
 from cartlake.functions.events import event_date, purchase_value
 from cartlake.functions.ids import fingerprint, wide_fingerprint
 from cartlake.functions.measures import share, total
@@ -89,15 +93,25 @@ def operational_metrics(logs: DataFrame) -> DataFrame:
     )
 
 
+def store_customer_activity(source: TableFolder, warehouse: Warehouse, as_of: date) -> None:
+    """Rebuild the customer and product dimensions, and then the fact that points to them."""
+    catalog = product_dimension(source.read(PRODUCTS), as_of)
+    customers, products = run_concurrently(
+        warehouse.spark,
+        lambda: store_customer_history(source.read(CUSTOMER_CHANGES), warehouse),
+        lambda: warehouse.publish(DIM_PRODUCT, catalog),
+    )
+    activity = customer_activity(source.read(USER_EVENTS), customers, products)
+    warehouse.overwrite(CUSTOMER_ACTIVITY, activity)
+
+
 def fact_customer_activity(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
     """Store both dimensions and the daily activity fact that points to them."""
-    source, warehouse = TableFolder(spark, source_dir), Warehouse(spark, warehouse_dir)
-    customers = store_customer_history(source.read(CUSTOMER_CHANGES), warehouse)
-    products = warehouse.publish(DIM_PRODUCT, product_dimension(source.read(PRODUCTS)))
-    activity = customer_activity(source.read(USER_EVENTS), customers, products)
-    return warehouse.publish(CUSTOMER_ACTIVITY, activity).drop("activity_key")
+    warehouse = Warehouse(spark, warehouse_dir)
+    store_customer_activity(TableFolder(spark, source_dir), warehouse, as_of)
+    return warehouse.contents(CUSTOMER_ACTIVITY).drop("activity_key")
 
 
 def fact_operational_metrics(

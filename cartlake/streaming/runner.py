@@ -5,15 +5,16 @@ Every ``start_*`` function of the library takes ``every``: a trigger interval su
 share a checkpoint, so a job can switch between them.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+import math
+import time
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cartlake.sources import Table, Warehouse
 
-LIVE_INTERVAL = "30 seconds"
 POLL_SECONDS = 0.2
 
 type StartQuery = Callable[[], StreamingQuery]
@@ -54,22 +55,33 @@ def start_file_sink(
     The sink's log shows readers whole batches only, so other streams can follow the table safely.
     """
     writer = _writer(warehouse.conform(table, stream), warehouse, table.name, every)
-    writer = writer.format("parquet").option("compression", table.compression)
+    writer = writer.format(warehouse.file_format).option("compression", table.compression)
     return writer.partitionBy(*table.partition_by).start(warehouse.location(table))
 
 
 def run_together(*starters: StartQuery) -> None:
     """Start queries and wait until all have ended. If one fails, stop the others and raise."""
-    queries = []
-    try:
+    with running(*starters) as queries:
+        wait_for(queries)
+
+
+@contextmanager
+def running(*starters: StartQuery) -> Iterator[list[StreamingQuery]]:
+    """Start queries, and stop all of them when the block is left for whatever reason."""
+    with ExitStack() as on_exit:
+        queries = []
         for start in starters:
             queries.append(start())
-        running = queries
-        while running:
-            running = [query for query in running if not query.awaitTermination(POLL_SECONDS)]
-    finally:
-        for query in queries:
-            query.stop()
+            on_exit.callback(queries[-1].stop)
+        yield queries
+
+
+def wait_for(queries: Sequence[StreamingQuery], seconds: float = math.inf) -> None:
+    """Wait until all queries have ended or the time is up. Raise as soon as any one has failed."""
+    deadline = time.monotonic() + seconds
+    while queries := [query for query in queries if not query.awaitTermination(POLL_SECONDS)]:
+        if time.monotonic() >= deadline:
+            return
 
 
 @contextmanager

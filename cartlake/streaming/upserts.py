@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cartlake.sources import Table, Warehouse
-from cartlake.sources.table import BATCH_ID
+from cartlake.sources.table import BATCH_ID, partition_folder
 from cartlake.sources.upsert import UpdatableTable
 from cartlake.streaming.runner import start_batches
 
@@ -50,8 +50,9 @@ class StreamedUpserts:
         """Take in one batch. Taking the last one in again changes nothing."""
         self._warehouse.append_batch(self._changes, self._combine(batch), batch_id)
         self._target.finish_interrupted_step()
-        if self._is_worth_merging(batch_id):
-            waiting = self._waiting_changes()
+        batches = range(self._last_merged_batch() + 1, batch_id + 1)
+        if self._is_worth_merging(batches):
+            waiting = self._changes_of(batches)
             self._target.upsert(
                 f"{batch_id:012}",
                 waiting,
@@ -61,21 +62,22 @@ class StreamedUpserts:
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        stored, waiting = self._warehouse.contents(self._table), self._waiting_changes()
-        if waiting.isEmpty():
+        stored, merged = self._warehouse.contents(self._table), self._last_merged_batch()
+        saved = map(int, self._warehouse.partition_values(self._changes))
+        batches = [number for number in saved if number > merged]
+        if not batches:
             return stored
-        return self._combine(stored.unionByName(waiting)).select(self._table.column_names)
+        current = self._combine(stored.unionByName(self._changes_of(batches)))
+        return current.select(self._table.column_names)
 
     def _last_merged_batch(self) -> int:
         return int(self._target.steps.last() or -1)
 
-    def _waiting_changes(self) -> DataFrame:
-        changes = self._warehouse.read_or_empty(self._changes)
-        return changes.where(F.col(BATCH_ID) > self._last_merged_batch()).drop(BATCH_ID)
+    def _changes_of(self, batches: Sequence[int]) -> DataFrame:
+        return self._warehouse.read_partitions(self._changes, batches).drop(BATCH_ID)
 
-    def _is_worth_merging(self, batch_id: int) -> bool:
+    def _is_worth_merging(self, batches: Sequence[int]) -> bool:
         files, folder = self._warehouse.files, self._warehouse.location(self._changes)
         stored = files.size(self._warehouse.location(self._table))
-        batches = range(self._last_merged_batch() + 1, batch_id + 1)
-        waiting = sum(files.size(f"{folder}/{BATCH_ID}={number}") for number in batches)
+        waiting = sum(files.size(f"{folder}/{partition_folder(BATCH_ID, n)}") for n in batches)
         return waiting > 0 and (stored <= SMALL_TABLE_BYTES or waiting >= MERGE_AT_SHARE * stored)

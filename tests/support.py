@@ -1,18 +1,23 @@
 """Helpers for building small inputs and for comparing results with SQL."""
 
+import json
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
+from io import StringIO
 from itertools import count
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from cartlake import Table, Warehouse
+from cartlake.jobs import Job, equivalent_sql
 
 NOON = datetime(2025, 2, 10, 12, tzinfo=UTC)
 
@@ -48,6 +53,20 @@ def message(topic: str, payload: str | None, arrival: datetime = NOON) -> dict:
     }
 
 
+def event_message(
+    time: datetime = NOON, late: timedelta = timedelta(), topic: str = "user-events", **fields: object
+) -> dict:
+    """The message that carries an event."""
+    payload = {
+        "event_id": f"evt_{next(_serial)}",
+        "user_id": "1",
+        "session_id": "s1",
+        "event_timestamp": f"{time:%Y-%m-%d %H:%M:%S}",
+        **fields,
+    }
+    return message(topic, json.dumps(payload), time + late)
+
+
 def change(seq: int, day: int, change_type: str = "update", **columns: object) -> dict:
     """A change to a customer, made and published ``day`` days after ``NOON``."""
     return {
@@ -76,6 +95,18 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return _sorted_rows((rows.select(*columns) if columns else rows).toArrow())
 
 
+def values(rows: DataFrame, column: str) -> list:
+    """One column, in the order of the rows."""
+    return rows.select(column).toArrow()[column].to_pylist()
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The plan as text; after ``collect``, with the choices that were made while it ran."""
+    with redirect_stdout(StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def data_files(folder: Path) -> set[Path]:
     return set(folder.rglob("*.parquet"))
 
@@ -92,6 +123,31 @@ def forget_last_commits(warehouse: Warehouse) -> None:
             path.unlink(missing_ok=True)
 
 
+class Stopped(Exception):
+    """Stands for a process that is killed."""
+
+
+@contextmanager
+def stopped_at(owner: type, method: str, when: Callable[..., bool]) -> Iterator[None]:
+    """Expect the block to be stopped just before a call of ``method`` whose arguments match."""
+    original = getattr(owner, method)
+
+    def interrupt(self, *arguments, **keywords):
+        if when(*arguments):
+            raise Stopped
+        return original(self, *arguments, **keywords)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(owner, method, interrupt)
+        yield
+
+
+def assert_matches_sql(rows: DataFrame, job: Job, folder: Path, suffix: str = "") -> None:
+    """``rows`` agree, in the statement's columns, with the job's SQL over ``folder``."""
+    expected = run_sql(equivalent_sql(job, suffix), folder)
+    assert_same_table(rows.select(expected.column_names).toArrow(), expected)
+
+
 def run_sql(statement: str, folder: Path | str) -> pa.Table:
     """Run SQL in DuckDB with each table in ``folder`` as a view."""
     with duckdb.connect() as connection:
