@@ -14,11 +14,12 @@ def as_integer(name: str) -> Column:
     return F.when(text.rlike(r"^ *[+-]?[0-9]+ *\z"), text.try_cast("bigint"))
 
 
-def fingerprint(*names: str) -> Column:
+def fingerprint(*names: str, seed: int = 0) -> Column:
     """A 64-bit hash of the columns. Unlike a plain one, it tells (null, x) from (x, null)."""
-    return F.xxhash64(*(part for name in names for part in (F.isnull(name), name)))
+    return F.xxhash64(F.lit(seed), *(part for name in names for part in (F.isnull(name), name)))
 
 
 def wide_fingerprint(*names: str) -> Column:
     """A 128-bit hash of the columns, for keys of tables so large that 64 bits would collide."""
-    return F.unhex(F.md5(F.to_json(F.struct(*names))))
+    halves = (F.lpad(F.hex(fingerprint(*names, seed=seed)), 16, "0") for seed in (0, 1))
+    return F.unhex(F.concat(*halves))

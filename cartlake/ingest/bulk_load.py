@@ -13,6 +13,7 @@ _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][XXX]"
 # How deliveries are written. Under these options null stays apart from empty text, and quotes,
 # line breaks, outer spaces and microseconds survive. JSON lines can be split among tasks, while a
 # CSV file with line breaks in its values cannot, so CSV deliveries should consist of many files.
+# In CSV the text \N is reserved for null.
 FILE_OPTIONS = {
     "json": {"timestampFormat": _TIME_FORMAT},
     "csv": {
@@ -77,7 +78,8 @@ class BulkLoader:
             .where(F.col("load_id") == load_id)
             .agg(F.lit(delivery.folder).alias("source_folder"), F.count("*").alias("row_count"))
         )
-        warehouse.replace_partitions(LOAD_LOG, record, table_name=self._target.name, load_id=load_id)
+        name = self._target.name
+        warehouse.replace_partitions(LOAD_LOG, record, table_name=name, load_id=load_id)
         self._loads.mark_done(load_id)
         return True
 

@@ -1,20 +1,11 @@
 """Joins that stay spread out when one key holds much of the data."""
 
-import operator
-from collections.abc import Sequence
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlake.operators.rows import union_all
 
 
-def same_key(left: DataFrame, right: DataFrame, key: Sequence[str]) -> Column:
-    """A join condition under which null matches null."""
-    return reduce(operator.and_, (left[name].eqNullSafe(right[name]) for name in key))
-
-
 def lookup(
     rows: DataFrame, entries: DataFrame, on: str | list[str], how: str = "left"
 ) -> DataFrame:

@@ -64,7 +64,12 @@ def late_data_job(
     """
     source, warehouse = TableFolder(spark, source_dir), Warehouse(spark, warehouse_dir)
     backfill = Backfill(
-        "late_data", source, TOPIC_MESSAGES, warehouse, arrival="broker_timestamp", prepare=events_in
+        "late_data",
+        source,
+        TOPIC_MESSAGES,
+        warehouse,
+        arrival="broker_timestamp",
+        prepare=events_in,
     )
     backfill.run(*LATE_DATA_STREAMS)
     replay_open_dates(warehouse)

@@ -107,7 +107,8 @@ def quality_checks_job(
         silver.build_silver(bronze, warehouse)
         gold.build_gold(warehouse, as_of)
     checks = check_warehouse(bronze, warehouse).checks
-    return local_rows(spark, checks, "dataset string, layer string, observed bigint, passed boolean")
+    columns = "dataset string, layer string, observed bigint, passed boolean"
+    return local_rows(spark, checks, columns)
 
 
 def _build_missing_silver(bronze: TableFolder, warehouse: Warehouse) -> None:

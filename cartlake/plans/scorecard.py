@@ -23,7 +23,7 @@ FINDINGS = Table(
 
 
 def bronze_findings(spark: SparkSession, source_dir: str, as_of: date) -> DataFrame:
-    """``dimension``, ``check_name`` and ``passed`` of every check. Delays are those of yesterday."""
+    """``dimension``, ``check_name`` and ``passed`` of every check. Delays are yesterday's."""
     schemas = quality.dq_schema_validation(spark, source_dir)
     delays = (
         quality.dq_timeliness(spark, source_dir)

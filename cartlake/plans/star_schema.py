@@ -28,11 +28,12 @@ FACTS = (CUSTOMER_ACTIVITY, OPERATIONAL_METRICS)
 
 def build_star(source: TableFolder, warehouse: Warehouse, as_of: date) -> None:
     """Rebuild the three dimensions and both facts."""
+    events, logs = source.read(USER_EVENTS), source.read(API_LOGS)
     run_concurrently(
         warehouse.spark,
         lambda: store_customer_activity(source, warehouse, as_of),
-        lambda: warehouse.overwrite(DIM_DATE, build_calendar(source.read(USER_EVENTS))),
-        lambda: warehouse.overwrite(OPERATIONAL_METRICS, operational_metrics(source.read(API_LOGS))),
+        lambda: warehouse.overwrite(DIM_DATE, build_calendar(events)),
+        lambda: warehouse.overwrite(OPERATIONAL_METRICS, operational_metrics(logs)),
     )
 
 

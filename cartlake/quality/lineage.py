@@ -1,6 +1,7 @@
 """The log of quality checks, and the reports drawn from it."""
 
 from collections.abc import Iterable
+from datetime import UTC
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ def record_outcomes(
     warehouse: Warehouse, platform: str, outcomes: Iterable[tuple[str, str, bool]]
 ) -> None:
     """Append ``(dataset, layer, passed)`` outcomes to the log, creating it if it is absent."""
-    checked_at = warehouse.run_time.replace(tzinfo=None).isoformat()
+    checked_at = warehouse.run_time.astimezone(UTC).replace(tzinfo=None).isoformat()
     records = [
         (checked_at, dataset, layer, OPERATION, passed, platform)
         for dataset, layer, passed in outcomes

@@ -19,7 +19,8 @@ REQUIRED_SETTINGS = {
 
 # These only affect speed and memory. They are applied where the session has no value of its own.
 TUNING_SETTINGS = {
-    # Split a hot join key even if that costs the next stage a shuffle.
+    # Split a hot join key early, and even if that costs the next stage a shuffle.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Every stream runs in a copy of the session. Isolated copies would each compile all code anew.
     "spark.sql.artifact.isolation.enabled": "false",
@@ -30,27 +31,25 @@ TUNING_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows of the state for a progress report costs a read before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 # These can only be given to a session that has not started yet.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Beyond 2,000 partitions Spark reports average block sizes, which would hide a hot key.
+    "spark.shuffle.accurateBlockSkewedFactor": "3",
     # Noting the Python line behind every column expression costs several calls into the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A job that writes a dozen tables generates far more than the default of 100 classes.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
-# Without its native library, Hadoop starts a process for every local file that it creates or
-# renames. These settings spare most of them: no checksum files, and plain renames.
-LOCAL_STARTUP_SETTINGS = {
-    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing."
-        "FileSystemBasedCheckpointFileManager"
-    ),
-}
+# Without its native library, Hadoop starts a process for every local file that it creates. Doing
+# without checksum files halves their number.
+LOCAL_STARTUP_SETTINGS = {"spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem"}
 
 
 def build_session(
@@ -77,21 +76,23 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def runs_on_one_machine(spark: SparkSession) -> bool:
-    """Whether all of Spark runs in this machine's JVM, so that a local folder is shared."""
-    return _is_local(spark.sparkContext.master)
-
-
 def _is_local(master: str) -> bool:
     return master == "local" or master.startswith("local[")
 
 
 def _single_machine_settings(spark: SparkSession) -> dict[str, str]:
-    """Keep all cores busy on small data, and list local folders without starting a job."""
-    if not runs_on_one_machine(spark):
+    """Keep all cores busy on small data, and list and rename local files the cheap way."""
+    if not _is_local(spark.sparkContext.master):
         return {}
     return {
         "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.files.openCostInBytes": "1m",
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16m",
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            "org.apache.spark.sql.execution.streaming.checkpointing."
+            "FileSystemBasedCheckpointFileManager"
+        ),
     }

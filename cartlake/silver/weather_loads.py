@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cartlake.sources import Table, TableFolder, Warehouse
 from cartlake.sources.inputs import ARRIVAL, WEATHER
-from cartlake.sources.loads import monthly_loads
+from cartlake.sources.loads import load_by_month
 from cartlake.sources.upsert import UpdatableTable
 
 KEY = ("location_id", "date")
@@ -44,18 +44,12 @@ def apply_weather_load(warehouse: Warehouse, load_id: str, readings: DataFrame)
         F.lit(1).alias("load_count"),
         F.lit(load_id).alias("last_load"),
     )
+    return UpdatableTable(warehouse, DAILY_WEATHER).upsert(load_id, additions, _add_up)
 
-    def add_to(stored: DataFrame) -> DataFrame:
-        return (
-            stored.unionByName(additions)
-            .groupBy(*KEY)
-            .agg(
-                *(F.sum(name).alias(name) for name in ADDITIVE),
-                F.max("last_load").alias("last_load"),
-            )
-        )
 
-    return UpdatableTable(warehouse, DAILY_WEATHER).upsert(load_id, additions, KEY, add_to)
+def _add_up(parts: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ADDITIVE)
+    return parts.groupBy(*KEY).agg(*sums, F.max("last_load").alias("last_load"))
 
 
 def incremental_weather_impact(
@@ -63,8 +57,8 @@ def incremental_weather_impact(
 ) -> DataFrame:
     """Apply the readings month by month of arrival, correcting earlier days for late ones."""
     warehouse = Warehouse(spark, warehouse_dir)
-    for month, readings in monthly_loads(TableFolder(spark, source_dir).read(WEATHER), ARRIVAL):
-        apply_weather_load(warehouse, month, readings)
+    readings = TableFolder(spark, source_dir).read(WEATHER)
+    load_by_month(warehouse, DAILY_WEATHER.name, readings, ARRIVAL, apply_weather_load)
     return warehouse.read_or_empty(DAILY_WEATHER).select(
         *KEY, "reading_count", "avg_temperature", "delivery_delay_hours", "load_count", "last_load"
     )

@@ -1,16 +1,32 @@
 """Cutting a stored history into the loads in which it arrived."""
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartlake.sources.warehouse import Warehouse
 
-def monthly_loads(rows: DataFrame, arrival: str) -> Iterator[tuple[str, DataFrame]]:
-    """Each month of ``arrival`` that has rows, as ``yyyy-MM`` with those rows, oldest first."""
-    months = rows.select(F.trunc(arrival, "month")).distinct().collect()
-    for (first_day,) in sorted(months):
+type ApplyLoad = Callable[[Warehouse, str, DataFrame], object]
+
+
+def load_by_month(
+    warehouse: Warehouse, name: str, rows: DataFrame, arrival: str, apply: ApplyLoad
+) -> None:
+    """Pass each month of ``arrival``, as ``yyyy-MM`` with its rows, to ``apply``, oldest first.
+
+    ``apply`` takes a month in only once. The size of each month is therefore noted under
+    ``name``, and a month that has changed since is an error, so that no row is skipped silently.
+    """
+    files = warehouse.files
+    for first_day, size in sorted(rows.groupBy(F.trunc(arrival, "month")).count().collect()):
+        month = f"{first_day:%Y-%m}"
+        record = warehouse.state_path("load_sizes", f"{name}/{month}")
+        if not files.exists(record):
+            files.write_text(record, str(size))
+        if (noted := int(files.read_text(record))) != size:
+            raise ValueError(f"{month} was loaded into {name} with {noted} rows but now has {size}")
         # A range on the column itself lets the scan skip the files of other months.
         start = F.lit(first_day).cast("timestamp")
         end = F.add_months(F.lit(first_day), 1).cast("timestamp")
-        yield f"{first_day:%Y-%m}", rows.where((F.col(arrival) >= start) & (F.col(arrival) < end))
+        apply(warehouse, month, rows.where((F.col(arrival) >= start) & (F.col(arrival) < end)))

@@ -4,7 +4,6 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartlake.session import runs_on_one_machine
 from cartlake.sources.files import Files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -15,7 +14,8 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if runs_on_one_machine(spark):
+    if spark.sparkContext.master.startswith("local"):
+        # All executors run on this machine, so they share its temporary folder.
         return f"file://{tempfile.gettempdir()}"
     raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
 

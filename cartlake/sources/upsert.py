@@ -9,10 +9,9 @@ finishes the copy instead of merging again. A table must have one writer at a ti
 import json
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.operators.joins import same_key
 from cartlake.sources.steps import StepLog
 from cartlake.sources.table import Table, partition_folder
 from cartlake.sources.warehouse import Warehouse
@@ -42,22 +41,22 @@ class UpdatableTable:
         self._staging = warehouse.state_path("staging", table.name)
         self._manifest = f"{self._staging}/_manifest.json"
 
-    def upsert(self, step: str, changes: DataFrame, key: Sequence[str], merge: Rewrite) -> bool:
-        """Replace the rows of every key in ``changes``; null is a key like any other.
+    def upsert(self, step: str, changes: DataFrame, combine: Rewrite) -> bool:
+        """Add ``changes`` to the stored rows and let ``combine`` reduce them to one per key.
 
-        ``merge`` gets the stored rows of those keys and returns their new rows; a key that it
-        leaves out is deleted. Only the partitions that ``changes`` falls into are read and
-        rewritten, so the key must determine the partition. Returns False for a repeated step.
+        Only the partitions that ``changes`` falls into are read and rewritten, so the key must
+        determine the partition. Returns False for a repeated step.
         """
 
-        def rewrite(stored: DataFrame) -> DataFrame:
-            keys = changes.select(*key).distinct()
-            changed = same_key(stored, keys, key)
-            merged = merge(stored.join(keys, changed, "left_semi")).select(stored.columns)
-            return stored.join(keys, changed, "left_anti").unionByName(merged)
+        def merge(stored: DataFrame) -> DataFrame:
+            return combine(stored.unionByName(changes))
 
+        return self.rewrite_partitions(step, self.partitions_of(changes), merge)
+
+    def partitions_of(self, rows: DataFrame) -> list[str | None]:
+        """The partition values among ``rows``: at most one per bucket or calendar day."""
         partition = self.table.generated_columns().get(self._partition, F.col(self._partition))
-        return self.rewrite_partitions(step, _distinct_texts(changes, partition), rewrite)
+        return [value for (value,) in rows.select(partition.cast("string")).distinct().collect()]
 
     def rewrite_partitions(self, step: str, values: Sequence[str | None], rewrite: Rewrite) -> bool:
         """Replace the partitions with these values by ``rewrite`` of their stored rows.
@@ -86,16 +85,10 @@ class UpdatableTable:
     def _publish_staged(self, step: str, values: Sequence[str | None]) -> None:
         staged = self.warehouse.spark.read.schema(self.table.schema).parquet(self._staging)
         self.warehouse.replace_partitions(self.table, staged)
-        filled = _distinct_texts(staged, F.col(self._partition))
-        for value in set(values).difference(filled):
+        for value in set(values).difference(self.partitions_of(staged)):
             # A dynamic overwrite passes over a partition whose last row was deleted.
             folder = partition_folder(self._partition, value)
             path = f"{self.warehouse.location(self.table)}/{folder}"
             no_rows = staged.drop(self._partition).limit(0)
             no_rows.write.save(path, self.warehouse.file_format, mode="overwrite")
         self.steps.mark_done(step)
-
-
-def _distinct_texts(rows: DataFrame, partition: Column) -> list[str | None]:
-    """The partition values among ``rows``: at most one per bucket or calendar day."""
-    return [value for (value,) in rows.select(partition.cast("string")).distinct().collect()]

@@ -14,7 +14,7 @@ from cartlake.operators.rows import side_by_side
 from cartlake.operators.surrogates import with_unique_keys
 from cartlake.sources import Table, TableFolder, Warehouse
 from cartlake.sources.inputs import CUSTOMER_CHANGES
-from cartlake.sources.loads import monthly_loads
+from cartlake.sources.loads import load_by_month
 from cartlake.sources.scratch import materialize
 from cartlake.sources.upsert import BUCKET, UpdatableTable, bucketed_by
 from cartlake.star.customers import (
@@ -50,12 +50,13 @@ MERGE_LOG = Table(
 
 def merge_customer_load(warehouse: Warehouse, load_id: str, changes: DataFrame) -> bool:
     """Merge one load into the dimension and log its effect. Returns False for a repeated load."""
+    customers = changes.select("customer_id").distinct()
 
-    def rebuild(before: DataFrame) -> DataFrame:
+    def rebuild(stored: DataFrame) -> DataFrame:
         # Both writes replace this load's own partition, so an interrupted load can run again.
         warehouse.replace_partitions(LOADED_CHANGES, changes, load_id=load_id)
-        customers = changes.select("customer_id").distinct()
         known = lookup(warehouse.read(LOADED_CHANGES), customers, "customer_id", "left_semi")
+        before = stored.join(customers, "customer_id", "left_semi")
         pairs = materialize(_pair_versions(before, customer_history(known)))
         dimension = warehouse.contents(MERGED_CUSTOMERS)
         effect = _describe_effect(changes, pairs, dimension)
@@ -64,10 +65,10 @@ def merge_customer_load(warehouse: Warehouse, load_id: str, changes: DataFrame)
             lambda: _keyed_versions(pairs, dimension),
             lambda: warehouse.replace_partitions(MERGE_LOG, effect, load_id=load_id),
         )
-        return after
+        return stored.join(customers, "customer_id", "left_anti").unionByName(after)
 
     target = UpdatableTable(warehouse, MERGED_CUSTOMERS)
-    return target.upsert(load_id, changes, ["customer_id"], rebuild)
+    return target.rewrite_partitions(load_id, target.partitions_of(changes), rebuild)
 
 
 def _pair_versions(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -118,7 +119,6 @@ def dim_customer_scd2_merge(
     """Merge the feed into the stored dimension month by month, and report each load's effect."""
     warehouse = Warehouse(spark, warehouse_dir)
     feed = TableFolder(spark, source_dir).read(CUSTOMER_CHANGES)
-    for month, changes in monthly_loads(feed, "published_at"):
-        merge_customer_load(warehouse, month, changes)
+    load_by_month(warehouse, MERGED_CUSTOMERS.name, feed, "published_at", merge_customer_load)
     verify_history(warehouse.contents(MERGED_CUSTOMERS))
     return warehouse.contents(MERGE_LOG).withColumnRenamed("load_id", "load_month")

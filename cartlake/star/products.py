@@ -50,7 +50,7 @@ def product_dimension(products: DataFrame, as_of: date = AS_OF) -> DataFrame:
 
 
 def with_product(rows: DataFrame, dimension: DataFrame, *columns: str) -> DataFrame:
-    """Add columns of the product dimension to rows whose ``product_id`` is text as users sent it."""
+    """Add columns of the product dimension to rows whose ``product_id`` is still raw text."""
     entries = dimension.select(F.col("product_id").cast("bigint").alias("_product"), *columns)
     rows = rows.withColumn("_product", as_integer("product_id"))
     return lookup(rows, entries, "_product").drop("_product")

@@ -1,5 +1,7 @@
 """The current state of every customer, kept up to date from the change feed."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -39,10 +41,8 @@ def read_current_customers(warehouse: Warehouse) -> DataFrame:
 
 
 def _customer_table(warehouse: Warehouse) -> StreamedUpserts:
-    key = ["customer_id"]
-    return StreamedUpserts(
-        warehouse, CURRENT_CUSTOMERS, key, lambda states: latest_per_key(states, key, ["change_seq"])
-    )
+    last_change = partial(latest_per_key, key=["customer_id"], order=["change_seq"])
+    return StreamedUpserts(warehouse, CURRENT_CUSTOMERS, last_change)
 
 
 def customer_apply_changes(

@@ -1,14 +1,13 @@
 """A stream's way into a table that holds one row per key."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cartlake.sources import Table, Warehouse
 from cartlake.sources.table import BATCH_ID, partition_folder
-from cartlake.sources.upsert import UpdatableTable
+from cartlake.sources.upsert import Rewrite, UpdatableTable
 from cartlake.streaming.runner import start_batches
 
 # A table up to this size is simply rewritten with every batch.
@@ -29,14 +28,8 @@ class StreamedUpserts:
     must not care how they are grouped, like a sum or a maximum.
     """
 
-    def __init__(
-        self,
-        warehouse: Warehouse,
-        table: Table,
-        key: Sequence[str],
-        combine: Callable[[DataFrame], DataFrame],
-    ):
-        self._warehouse, self._table, self._key, self._combine = warehouse, table, key, combine
+    def __init__(self, warehouse: Warehouse, table: Table, combine: Rewrite):
+        self._warehouse, self._table, self._combine = warehouse, table, combine
         self._target = UpdatableTable(warehouse, table)
         self._changes = Table(
             f"{table.name}_changes", table.layer, table.columns, partition_by=(BATCH_ID,)
@@ -52,13 +45,7 @@ class StreamedUpserts:
         self._target.finish_interrupted_step()
         batches = range(self._last_merged_batch() + 1, batch_id + 1)
         if self._is_worth_merging(batches):
-            waiting = self._changes_of(batches)
-            self._target.upsert(
-                f"{batch_id:012}",
-                waiting,
-                self._key,
-                lambda stored: self._combine(stored.unionByName(waiting)),
-            )
+            self._target.upsert(f"{batch_id:012}", self._changes_of(batches), self._combine)
 
     def read(self) -> DataFrame:
         """The current row of every key."""

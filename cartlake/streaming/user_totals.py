@@ -15,7 +15,8 @@ from cartlake.streaming.backfill import Backfill
 from cartlake.streaming.distinct import first_sightings
 from cartlake.streaming.upserts import StreamedUpserts
 
-BACKFILL_BATCHES = 3
+# Even a short history is taken in several batches, so that a stop loses only a part of the work.
+MIN_BATCHES = 3
 
 USER_TOTALS = Table(
     "silver_user_behavior_live",
@@ -56,7 +57,7 @@ def add_up_users(parts: DataFrame) -> DataFrame:
 
 
 def user_totals(warehouse: Warehouse) -> StreamedUpserts:
-    return StreamedUpserts(warehouse, USER_TOTALS, ["user_id"], add_up_users)
+    return StreamedUpserts(warehouse, USER_TOTALS, add_up_users)
 
 
 def start_user_totals(
@@ -72,7 +73,7 @@ def stream_user_behavior_upsert(
     """Stream events in several batches into a table with one current row per user."""
     source, warehouse = TableFolder(spark, source_dir), Warehouse(spark, warehouse_dir)
     backfill = Backfill(
-        USER_TOTALS.name, source, USER_EVENTS, warehouse, min_batches=BACKFILL_BATCHES
+        USER_TOTALS.name, source, USER_EVENTS, warehouse, min_batches=MIN_BATCHES, in_order=False
     )
     backfill.run(start_user_totals)
     return user_totals(warehouse).read()

@@ -54,7 +54,10 @@ def message(topic: str, payload: str | None, arrival: datetime = NOON) -> dict:
 
 
 def event_message(
-    time: datetime = NOON, late: timedelta = timedelta(), topic: str = "user-events", **fields: object
+    time: datetime = NOON,
+    late: timedelta = timedelta(),
+    topic: str = "user-events",
+    **fields: object,
 ) -> dict:
     """The message that carries an event."""
     payload = {

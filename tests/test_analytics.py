@@ -74,7 +74,7 @@ def test_an_order_counts_for_the_catalog_record_in_force(spark):
 
 def test_accounts_are_linked_through_any_address_they_ever_had(spark):
     # The addresses are made up for the test.
-    held = [("9", "a@x.example"), ("3", " A@x.example"), ("3", "b@x.example"), ("10", "b@x.example")]
+    held = [("9", "a@example"), ("3", " A@example"), ("3", "b@example"), ("10", "b@example")]
     held += [("4", ""), ("5", " "), ("6", None)]
     changes = [change(seq, 0, customer_id=who, email=mail) for seq, (who, mail) in enumerate(held)]
     assert set(tuples(identity_groups(frame(spark, CUSTOMER_CHANGES, changes)))) == {

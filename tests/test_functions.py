@@ -95,7 +95,8 @@ def test_lateness_limits_are_inclusive_and_in_whole_seconds(spark):
     }
     events = frame(spark, USER_EVENTS, [event(late=delay) for delay in expected])
     rated = events.withColumns(lateness_columns())
-    assert rated.select("late_data_category", "data_quality_score").collect() == [*expected.values()]
+    classes = rated.select("late_data_category", "data_quality_score").collect()
+    assert classes == list(expected.values())
 
 
 def test_fingerprints_tell_which_column_is_null(spark):

@@ -36,7 +36,8 @@ def test_tied_records_keep_their_order_in_both_rankings(spark):
         for number, views, rate in records
     ]
     ranked = rank_products(frame(spark, PRODUCT_ANALYTICS, products))
-    assert tuples(ranked, "revenue_rank", "conversion_rank", "product_id", "recommended_action") == [
+    columns = ("revenue_rank", "conversion_rank", "product_id", "recommended_action")
+    assert tuples(ranked, *columns) == [
         (1, 6, 1, "Discount"),
         (2, 2, 2, "Monitor"),
         (3, 3, 2, "Monitor"),
@@ -68,7 +69,7 @@ def test_the_dashboard_keeps_one_row_per_date(spark, warehouse):
 def test_daily_churn_equals_comparing_sets_of_users(spark):
     generator = random.Random(4)
     visits = [(str(generator.randrange(30)), generator.randrange(150)) for _ in range(90)]
-    visits += [("back just in time", 0), ("back just in time", 31), ("too late", 0), ("too late", 32)]
+    visits += [("just in time", 0), ("just in time", 31), ("too late", 0), ("too late", 32)]
 
     def seen(first, last):
         return {user for user, day in visits if first <= day <= last}

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from cartlake import TableFolder
 from cartlake.ingest import ingest_quarantine, ingest_user_events
 from cartlake.ingest.bulk_load import FILE_OPTIONS, LOAD_LOG, BulkLoader, Delivery
-from cartlake.ingest.feeds import EVENTS_FEED, PRODUCTS_FEED, run_feeds
+from cartlake.ingest.feeds import EVENTS_FEED, PRODUCTS_FEED, load_history, run_feeds
 from cartlake.ingest.quarantine import ACCEPTED_MESSAGES
 from cartlake.ingest.topic_audit import field_inventory, offset_gaps
 from cartlake.session import SPARK_ERRORS
@@ -28,14 +28,17 @@ from tests.support import (
 
 # Made up for the test: titles that text formats tend to garble.
 TITLES = [None, "", "  padded ", 'a "quote", a comma', "back\\slash", "two\nlines\r\n", "é́😀"]
-POSTS = [{"post_id": 1, "title": title, "ingestion_timestamp": at(seconds=0.000123)} for title in TITLES]
+POSTS = [{"title": title, "ingestion_timestamp": at(microseconds=123)} for title in TITLES]
 
 
 def test_a_message_becomes_a_typed_row_that_arrived_when_the_broker_says(spark):
     sent = event_message(user_id=42, value=3, ingestion_timestamp="2000-01-01 00:00:00")
     rows = EVENTS_FEED.parse(frame(spark, TOPIC_MESSAGES, [sent, message("user-events", "[]")]))
     columns = ("user_id", "event_value", "event_timestamp", "ingestion_timestamp", "is_readable")
-    assert tuples(rows, *columns) == [(None, None, None, NOON, False), ("42", 3.0, NOON, NOON, True)]
+    assert tuples(rows, *columns) == [
+        (None, None, None, NOON, False),
+        ("42", 3.0, NOON, NOON, True),
+    ]
 
 
 def test_a_feed_restarts_without_losing_or_doubling_rows(spark, source, warehouse):
@@ -62,6 +65,11 @@ def test_a_failing_feed_stops_the_others(spark, source, warehouse):
     assert not spark.streams.active
 
 
+def test_a_warehouse_does_not_load_its_own_rows_as_history(warehouse):
+    with pytest.raises(ValueError, match="count twice"):
+        load_history(warehouse, warehouse)
+
+
 def test_each_message_is_either_accepted_or_quarantined_once(spark, source, warehouse):
     # Made up for the test: one broken message for each reason.
     rejects = {
@@ -101,7 +109,7 @@ def test_a_repeated_field_counts_once_and_an_empty_object_counts_as_a_message(sp
 
 
 @pytest.mark.parametrize("file_format", FILE_OPTIONS)
-def test_a_delivery_arrives_unchanged_and_once_despite_a_stop(spark, source, warehouse, file_format):
+def test_a_delivery_arrives_intact_and_once_despite_a_stop(spark, source, warehouse, file_format):
     posts = frame(spark, USER_POSTS, POSTS * 2)
     delivery = Delivery("2025-02", str(source / "files"), file_format)
     posts.write.save(delivery.folder, file_format, **FILE_OPTIONS[file_format])

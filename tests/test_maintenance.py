@@ -49,7 +49,8 @@ def fragmented(spark, warehouse):
 
 
 def files_per_day(warehouse):
-    return [files for _, files in tuples(partition_sizes(warehouse, LANDED), "ingested_on", "files")]
+    sizes = partition_sizes(warehouse, LANDED)
+    return [files for _, files in tuples(sizes, "ingested_on", "files")]
 
 
 def test_compaction_skips_recent_and_compact_days(spark, warehouse, fragmented):

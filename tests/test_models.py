@@ -44,7 +44,8 @@ def test_events_after_the_cutoff_do_not_influence_predictions(spark, shop_tables
         return dict(tuples(rows, "customer_id", "churn_probability"))
 
     events = TableFolder(spark, str(shop_tables)).read(USER_EVENTS)
-    assert predictions(events.where(is_before(BACKTEST_CUTOFF))) == pytest.approx(predictions(events))
+    without_future = events.where(is_before(BACKTEST_CUTOFF))
+    assert predictions(without_future) == pytest.approx(predictions(events))
 
 
 def test_the_outlook_adds_both_predictions_to_every_customer(spark, odd_tables):

@@ -106,7 +106,8 @@ def test_clipping_equals_removing_outliers_pass_by_pass(spark):
         "endless": [0.0] * 60 + [100.0**power for power in range(6)],
     }
     rows = [(name, value) for name, members in groups.items() for value in members]
-    clipped = clip_outliers(local_rows(spark, rows, "name string, x double"), "name", "x", max_passes)
+    table = local_rows(spark, rows, "name string, x double")
+    clipped = clip_outliers(table, "name", "x", max_passes)
     found = {row.name: row for row in clipped.collect()}
 
     for name, members in groups.items():

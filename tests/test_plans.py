@@ -77,7 +77,7 @@ def test_layers_can_be_rebuilt_and_gold_needs_only_silver(spark, odd_tables, sou
     assert_matches_sql(gold, plans.silver_to_gold_job, odd_tables)
 
 
-def test_late_data_is_handled_alike_in_slices_and_across_runs(spark, source, warehouse, monkeypatch):
+def test_late_data_is_handled_in_slices_and_across_runs(spark, source, warehouse, monkeypatch):
     def messages(day):
         late = event_message(at(days=day - 1), timedelta(days=1), "late-events")
         return [event_message(at(days=day)), late, event_message(at(days=day), timedelta(days=3))]
@@ -119,7 +119,8 @@ def test_the_scorecard_adds_up_the_single_checks(spark, odd_tables, warehouse):
     def passed(*jobs):
         return [row["passed"] for row in rows(*jobs)]
 
-    yesterday = [row for row in rows(quality.dq_timeliness) if row["ingested_on"] == date(2025, 2, 28)]
+    last_day = date(2025, 2, 28)
+    yesterday = [row for row in rows(quality.dq_timeliness) if row["ingested_on"] == last_day]
     delays = [value for row in yesterday for name, value in row.items() if name.endswith("_ok")]
     expected = {
         "accuracy": passed(quality.dq_event_rules, quality.dq_value_ranges),

@@ -66,7 +66,8 @@ def test_one_failure_in_a_thousand_still_passes(spark):
 
 
 def test_a_redelivery_is_a_duplicate_but_no_conflict(spark):
-    posts = [(1, "a", NOON), (1, "a", at(days=1)), (2, "", NOON), (2, None, NOON), (None, "a", NOON)]
+    later = at(days=1)
+    posts = [(1, "a", NOON), (1, "a", later), (2, "", NOON), (2, None, NOON), (None, "a", NOON)]
     rows = [{"post_id": number, "title": title, ARRIVAL: time} for number, title, time in posts]
     report = duplicate_report(frame(spark, USER_POSTS, rows), "post_id")
     assert tuples(report) == [(1, 4, 2, 2, 1, 50.0, False)]

@@ -2,7 +2,9 @@
 
 from datetime import timedelta
 
-from cartlake.silver import silver_api_performance_graded
+import pytest
+
+from cartlake.silver import incremental_weather_impact, silver_api_performance_graded
 from cartlake.silver.aggregates import (
     attach_product_activity,
     standardize_products,
@@ -28,7 +30,7 @@ from cartlake.sources.inputs import (
     USER_SESSIONS,
     WEATHER,
 )
-from tests.support import NOON, at, event, frame, tuples
+from tests.support import NOON, at, deliver, event, frame, tuples
 
 
 def reading(location, temperature, delay=0, **columns):
@@ -60,7 +62,8 @@ def test_every_catalog_record_gets_its_products_activity(spark):
     products = frame(spark, PRODUCTS, [{"product_id": number} for number in (42, 42, 7, None)])
     purchases = [event(event_type="purchase", product_id=text) for text in ("0042", "42 ", "7")]
     views = [event(product_id=text) for text in ("42", "sku-42", None)]
-    events = frame(spark, USER_EVENTS, [*purchases, *views, event(event_type="View", product_id="7")])
+    other_case = event(event_type="View", product_id="7")
+    events = frame(spark, USER_EVENTS, [*purchases, *views, other_case])
     activity = attach_product_activity(products, events)
     assert tuples(activity, "product_id", "total_views", "total_purchases", "conversion_rate") == [
         (None, 0, 0, 0.0),
@@ -175,10 +178,22 @@ def test_a_late_reading_corrects_the_mean_once(spark, warehouse):
     late = frame(spark, WEATHER, [reading("a", 9.0, 4)])
     loads = [("2025-02", first), ("2025-03", late), ("2025-02", first)]
     assert [apply_weather_load(warehouse, *load) for load in loads] == [True, True, False]
-    columns = ("reading_count", "avg_temperature", "delivery_delay_hours", "load_count", "last_load")
+    figures = ("reading_count", "avg_temperature", "delivery_delay_hours")
+    columns = (*figures, "load_count", "last_load")
     assert tuples(warehouse.read(DAILY_WEATHER), *columns) == [(3, 4.0, 2, 2, "2025-03")]
 
 
+def test_loads_resume_with_a_new_month_and_refuse_one_that_has_grown(spark, source, warehouse):
+    def load(arrival):
+        deliver(source, WEATHER, [reading("a", 1.0, ingestion_timestamp=arrival)])
+        return incremental_weather_impact(spark, str(source), warehouse.root)
+
+    load(NOON)
+    assert tuples(load(at(days=30)), "reading_count", "load_count") == [(2, 2)]
+    with pytest.raises(ValueError, match="2025-03 was loaded"):
+        load(at(days=31))
+
+
 def test_a_disruption_costs_holding_refunds_and_its_part_of_the_incidents(spark):
     readings = frame(spark, WEATHER, [reading("a", 0.0, 24), reading("b", 0.0, None)])
     disruptions = describe_disruptions(readings, frame(spark, API_LOGS, calls("pay", [False])))

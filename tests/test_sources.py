@@ -31,12 +31,11 @@ def amounts(warehouse, *rows):
 
 def add_amounts(warehouse, step, *rows):
     """An upsert that must not be applied twice."""
-    changes = amounts(warehouse, *rows)
 
-    def add(stored):
-        return stored.union(changes).groupBy("day", "name").agg(F.sum("amount").alias("amount"))
+    def add_up(parts):
+        return parts.groupBy("day", "name").agg(F.sum("amount").alias("amount"))
 
-    return UpdatableTable(warehouse, BY_DAY).upsert(step, changes, ["day", "name"], add)
+    return UpdatableTable(warehouse, BY_DAY).upsert(step, amounts(warehouse, *rows), add_up)
 
 
 def test_writes_match_columns_by_name_and_stamp_the_run(spark, tmp_path):
@@ -93,7 +92,7 @@ def test_an_interrupted_upsert_is_finished_and_not_applied_again(warehouse, mome
 def test_an_upsert_can_delete_the_last_row_of_a_partition(warehouse):
     add_amounts(warehouse, "first", (MONDAY, "a", 1), (TUESDAY, "a", 1))
     gone = amounts(warehouse, (MONDAY, "a", None))
-    UpdatableTable(warehouse, BY_DAY).upsert("delete", gone, ["day"], lambda rows: rows.limit(0))
+    UpdatableTable(warehouse, BY_DAY).upsert("delete", gone, lambda rows: rows.limit(0))
     assert tuples(warehouse.contents(BY_DAY)) == [(TUESDAY, "a", 1)]
 
 

@@ -59,7 +59,8 @@ def test_stored_keys_are_unique_and_repeatable_even_if_hashes_collide(spark, war
     changes = frame(spark, CUSTOMER_CHANGES, LIFE)
     keys = dict(tuples(store_customer_history(changes, warehouse), "customer_key", "version"))
     assert sorted(keys.values()) == [1, 2, 3]
-    assert dict(tuples(store_customer_history(changes, warehouse), "customer_key", "version")) == keys
+    rerun = store_customer_history(changes, warehouse)
+    assert dict(tuples(rerun, "customer_key", "version")) == keys
 
 
 def test_overlapping_versions_are_refused(spark):

@@ -23,10 +23,12 @@ from tests.support import (
     assert_matches_sql,
     at,
     change,
+    data_files,
     deliver,
     event,
     forget_last_commits,
     frame,
+    local_path,
     stopped_at,
     tuples,
 )
@@ -78,7 +80,7 @@ def busy_week() -> dict:
 def interrupted(spark, tmp_path_factory):
     """Source, warehouses and results of streams that were killed before each commit."""
     source = tmp_path_factory.mktemp("week")
-    warehouses = {job: Warehouse(spark, str(tmp_path_factory.mktemp("streamed"))) for job in STREAMS}
+    warehouses = {job: Warehouse(spark, str(tmp_path_factory.mktemp("stream"))) for job in STREAMS}
     parts = {table: batched(rows, ROWS // DELIVERIES) for table, rows in busy_week().items()}
 
     def resume(job):
@@ -127,6 +129,17 @@ def test_a_backfill_orders_its_source_and_resumes_after_a_stop(spark, source, wa
     assert_matches_sql(warehouse.contents(UNIQUE_EVENTS), streaming.stream_dedup_events, source)
 
 
+def test_a_large_table_is_not_copied_for_a_job_that_needs_no_order(
+    spark, source, warehouse, monkeypatch
+):
+    monkeypatch.setattr(TableFolder, "batch_bytes", 1)
+    for day in (2, 0, 1):
+        deliver(source, USER_EVENTS, [event(at(days=day), product_id=str(day % 2))])
+    totals = streaming.stream_user_behavior_upsert(spark, str(source), warehouse.root)
+    assert tuples(totals) == [("1", 3, 2, at(days=2).date(), "new", at(days=2))]
+    assert not data_files(local_path(warehouse.state_path("backfill", USER_TOTALS.name)))
+
+
 def test_an_event_on_the_edge_belongs_to_the_window_that_starts_there(spark):
     windows = sliding_session_metrics(frame(spark, USER_EVENTS, [event()]))
     assert tuples(windows, "window_start", "window_end") == [
