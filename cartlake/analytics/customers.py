@@ -58,11 +58,23 @@ def weekly_retention(events: DataFrame) -> DataFrame:
 
 
 def _spending(events: DataFrame, products: DataFrame) -> DataFrame:
-    orders = with_product(events.where(is_purchase()), product_dimension(products), "category")
-    by_category = orders.groupBy(F.col("user_id").alias("customer_id"), "category").agg(
-        F.count("*").alias("orders"),
-        F.sum("event_value").alias("spent"),
-        F.max("event_timestamp").alias("last_order"),
+    by_product = (
+        events.where(is_purchase())
+        .groupBy(F.col("user_id").alias("customer_id"), "product_id")
+        .agg(
+            F.count("*").alias("orders"),
+            F.sum("event_value").alias("spent"),
+            F.max("event_timestamp").alias("last_order"),
+        )
+    )
+    by_category = (
+        with_product(by_product, product_dimension(products), "category")
+        .groupBy("customer_id", "category")
+        .agg(
+            F.sum("orders").alias("orders"),
+            F.sum("spent").alias("spent"),
+            F.max("last_order").alias("last_order"),
+        )
     )
     best_first = F.struct(F.isnull("category"), -F.col("orders"), "category")
     return by_category.groupBy("customer_id").agg(

@@ -1,5 +1,8 @@
 """How far visits get from looking at a product to buying it."""
 
+import operator
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,27 +21,40 @@ def product_funnel(events: DataFrame) -> DataFrame:
     order. Stages are found by aggregation, so no journey's events are sorted or gathered.
     """
     time = F.col("event_timestamp")
-    steps = events.dropna(subset=[*JOURNEY, "event_timestamp"])
-    viewed = steps.where(is_view()).groupBy(JOURNEY).agg(F.min(time).alias("first_view"))
-    continued = (
-        lookup(steps.where(is_click() | is_purchase()), viewed, JOURNEY, "inner")
-        .where(time >= F.col("first_view"))
-        .groupBy(JOURNEY)
+    # Unlike dropna, this is the filter that the joins imply, so both uses share one shuffle.
+    steps = events.where(reduce(operator.and_, map(F.isnotnull, [*JOURNEY, time])))
+    journeys = (
+        steps.groupBy(JOURNEY)
         .agg(
-            F.min(F.when(is_click(), time)).alias("first_click"),
+            F.min(F.when(is_view(), time)).alias("first_view"),
+            F.max(F.when(is_click(), time)).alias("last_click"),
             F.max(F.when(is_purchase(), time)).alias("last_purchase"),
         )
+        .where(F.isnotnull("first_view"))
+    )
+    first_view, last_click, last_purchase = (
+        F.col(name) for name in ("first_view", "last_click", "last_purchase")
+    )
+
+    # The last click settles a journey, unless it came after the purchase: then an earlier one may.
+    undecided = journeys.where((first_view <= last_purchase) & (last_purchase < last_click))
+    clicks = steps.where(is_click()).select(*JOURNEY, time).distinct()
+    by_earlier_click = (
+        lookup(clicks, undecided, JOURNEY, "inner")
+        .where(time.between(first_view, last_purchase))
         .groupBy("product_id")
-        .agg(
-            F.count("first_click").alias("clicked"),
-            F.count_if(F.col("last_purchase") >= F.col("first_click")).alias("purchased"),
-        )
+        .agg(F.count_distinct("user_id", "session_id").alias("by_earlier_click"))
     )
+    purchased = F.col("by_last_click") + F.zeroifnull("by_earlier_click")
     return (
-        viewed.groupBy("product_id")
-        .agg(F.count("first_view").alias("viewed"))
-        .join(continued, "product_id", "left")
-        .fillna(0, ["clicked", "purchased"])
+        journeys.groupBy("product_id")
+        .agg(
+            F.count("*").alias("viewed"),
+            F.count_if(last_click >= first_view).alias("clicked"),
+            F.count_if(last_click.between(first_view, last_purchase)).alias("by_last_click"),
+        )
+        .join(by_earlier_click, "product_id", "left")
+        .select("product_id", "viewed", "clicked", purchased.alias("purchased"))
         .withColumn("conversion_rate", F.col("purchased") / F.col("viewed"))
     )
 

@@ -10,8 +10,8 @@ from cartlake.sources import TableFolder
 from cartlake.sources.inputs import TOPIC_MESSAGES
 from cartlake.sources.scratch import materialize
 
-# The most offsets that are ever sorted together.
-OFFSET_BLOCK = 2**20
+# The most offsets, or blocks of offsets, that are sorted together.
+OFFSET_BLOCK = 2**14
 
 
 def field_inventory(messages: DataFrame) -> DataFrame:
@@ -46,22 +46,23 @@ def field_inventory(messages: DataFrame) -> DataFrame:
 def offset_gaps(messages: DataFrame, block_size: int = OFFSET_BLOCK) -> DataFrame:
     """Per topic partition, the runs of offsets that are missing between its first and last one.
 
-    A partition can hold a third of all messages, so gaps are found within blocks of offsets first
-    and then between the blocks.
+    A partition can hold a third of all messages, so gaps are found within blocks of offsets first,
+    then within blocks of those blocks, and only then across the partition.
     """
     partition = ["topic", "partition_no"]
     runs = messages.select(
         *partition,
-        F.floor(F.col("offset_no") / block_size).alias("block"),
         F.col("offset_no").alias("first_offset"),
         F.col("offset_no").alias("last_offset"),
         F.lit(1).alias("message_count"),
         F.lit(0).alias("gap_count"),
         F.lit(0).alias("largest_gap"),
     )
+    for size in (block_size, block_size**2):
+        block = F.floor(F.col("first_offset") / size)
+        runs = _join_runs(runs.withColumn("block", block), [*partition, "block"])
     span = F.col("last_offset") - F.col("first_offset") + 1
-    partitions = _join_runs(_join_runs(runs, [*partition, "block"]), partition)
-    return partitions.withColumn("missing_offsets", span - F.col("message_count"))
+    return _join_runs(runs, partition).withColumn("missing_offsets", span - F.col("message_count"))
 
 
 def _join_runs(runs: DataFrame, group: list[str]) -> DataFrame:

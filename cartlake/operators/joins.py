@@ -15,6 +15,9 @@ def lookup(
     rows over many tasks. It only splits a join whose sides both come straight from a shuffle,
     though, and entries that were just grouped by the key need none. Rebalancing them first keeps
     that way open.
+
+    Spark judges skew by compressed bytes, and exact copies of a row compress to almost nothing.
+    So where copies can be merged, do that before the lookup.
     """
     return rows.join(entries.hint("rebalance"), on, how)
 

@@ -17,10 +17,6 @@ class StepLog:
     def is_done(self, step: str) -> bool:
         return self._files.exists(self._marker(step))
 
-    def last(self) -> str | None:
-        """The finished step with the greatest name."""
-        return max(self._files.children(self._folder), default=None)
-
     def mark_done(self, step: str) -> None:
         self._files.write_text(self._marker(step))
 

@@ -66,12 +66,17 @@ class Warehouse(TableFolder):
         ``constants`` supplies the partition columns that have one value for all rows.
         """
         rows = rows.withColumns({name: F.lit(value) for name, value in constants.items()})
-        writer = self._writer(table, rows, constants).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").save(self.location(table))
+        self._replace(table, rows, settled=constants)
+
+    def append_batch(
+        self, table: Table, rows: DataFrame, batch_id: int, *, regroup: bool = True
+    ) -> None:
+        """Add a streaming batch. One that is repeated after a stop replaces its own rows.
 
-    def append_batch(self, table: Table, rows: DataFrame, batch_id: int) -> None:
-        """Add a streaming batch. One that is repeated after a stop replaces its own rows."""
-        self.replace_partitions(table, rows, **{BATCH_ID: batch_id})
+        Turn ``regroup`` off to save the shuffle if each task's rows fall into few partitions.
+        """
+        settled = [BATCH_ID] if regroup else table.partition_by
+        self._replace(table, rows.withColumn(BATCH_ID, F.lit(batch_id)), settled)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows unconditionally, as a log wants it."""
@@ -84,11 +89,16 @@ class Warehouse(TableFolder):
             added[table.stamp] = F.lit(self.run_time)
         return rows.withColumns(added).select(table.schema.names).to(table.schema)
 
+    def _replace(self, table: Table, rows: DataFrame, settled: Collection[str]) -> None:
+        writer = self._writer(table, rows, settled).option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").save(self.location(table))
+
     def _writer(
-        self, table: Table, rows: DataFrame, constants: Collection[str] = ()
+        self, table: Table, rows: DataFrame, settled: Collection[str] = ()
     ) -> DataFrameWriter:
+        """``settled`` names the partition columns by which the rows need not be shuffled."""
         rows = self.conform(table, rows)
-        varying = [name for name in table.partition_by if name not in constants]
+        varying = [name for name in table.partition_by if name not in settled]
         # Rebalancing gives each partition few files and splits a large one over many tasks. It
         # needs adaptive execution, which Spark turns off inside stateful streams.
         if varying and rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":

@@ -54,7 +54,7 @@ def merge_customer_load(warehouse: Warehouse, load_id: str, changes: DataFrame)
 
     def rebuild(stored: DataFrame) -> DataFrame:
         # Both writes replace this load's own partition, so an interrupted load can run again.
-        warehouse.replace_partitions(LOADED_CHANGES, changes, load_id=load_id)
+        warehouse.replace_partitions(LOADED_CHANGES, changes.distinct(), load_id=load_id)
         known = lookup(warehouse.read(LOADED_CHANGES), customers, "customer_id", "left_semi")
         before = stored.join(customers, "customer_id", "left_semi")
         pairs = materialize(_pair_versions(before, customer_history(known)))

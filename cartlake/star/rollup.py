@@ -23,15 +23,15 @@ def revenue_rollup(events: DataFrame, customers: DataFrame, products: DataFrame)
     ``detail_level`` says how many of the three are filled. The segment is the customer's on the
     day of the order; the category is the product's current one.
     """
-    orders = events.where(is_purchase() & F.isnotnull("event_timestamp")).select(
-        F.col("user_id").alias("customer_id"),
-        "product_id",
-        event_date().alias("day"),
-        "event_value",
+    orders = (
+        events.where(is_purchase() & F.isnotnull("event_timestamp"))
+        .groupBy(F.col("user_id").alias("customer_id"), "product_id", event_date().alias("day"))
+        .agg(F.count("*").alias("orders"), F.sum("event_value").alias("revenue"))
     )
-    orders = with_product(with_customer_version(orders, customers, "day"), products, "category")
-    orders = orders.fillna(UNKNOWN, ["segment", "category"]).withColumns(
-        {"order_month": month_label("day"), "orders": F.lit(1)}
+    orders = (
+        with_product(with_customer_version(orders, customers, "day"), products, "category")
+        .fillna(UNKNOWN, ["segment", "category"])
+        .withColumn("order_month", month_label("day"))
     )
     # A rollup of no rows has no grand total; an empty order makes sure that there always is one.
     no_order = local_rows(events.sparkSession, [(0,)], "orders int")
@@ -41,7 +41,7 @@ def revenue_rollup(events: DataFrame, customers: DataFrame, products: DataFrame)
         .agg(
             sum(1 - F.grouping(name) for name in LEVELS).alias("detail_level"),
             F.sum("orders").alias("total_orders"),
-            total("event_value").alias("total_revenue"),
+            total("revenue").alias("total_revenue"),
             F.count_distinct("customer_id").alias("unique_customers"),
         )
         .where((F.col("total_orders") > 0) | (F.col("detail_level") == 0))

@@ -39,10 +39,14 @@ def start_appending(
     every: str | None = None,
     mode: str = "append",
 ) -> StreamingQuery:
-    """Add each batch exactly once to a table that is partitioned by batch id."""
+    """Add each batch exactly once to a table that is partitioned by batch id.
+
+    Rows are written where they are computed, so any other partition column, such as the day of
+    arrival, should have few values in a batch.
+    """
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        warehouse.append_batch(table, batch, batch_id)
+        warehouse.append_batch(table, batch, batch_id, regroup=False)
 
     return start_batches(stream, warehouse, table.name, append, every, mode)
 

@@ -1,6 +1,7 @@
 """A stream's way into a table that holds one row per key."""
 
 from collections.abc import Sequence
+from itertools import takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -43,22 +44,24 @@ class StreamedUpserts:
         """Take in one batch. Taking the last one in again changes nothing."""
         self._warehouse.append_batch(self._changes, self._combine(batch), batch_id)
         self._target.finish_interrupted_step()
-        batches = range(self._last_merged_batch() + 1, batch_id + 1)
+        batches = self._waiting_batches(batch_id)
         if self._is_worth_merging(batches):
-            self._target.upsert(f"{batch_id:012}", self._changes_of(batches), self._combine)
+            self._target.upsert(f"batch-{batch_id}", self._changes_of(batches), self._combine)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        stored, merged = self._warehouse.contents(self._table), self._last_merged_batch()
+        stored = self._warehouse.contents(self._table)
         saved = map(int, self._warehouse.partition_values(self._changes))
-        batches = [number for number in saved if number > merged]
+        batches = self._waiting_batches(max(saved, default=-1))
         if not batches:
             return stored
         current = self._combine(stored.unionByName(self._changes_of(batches)))
         return current.select(self._table.column_names)
 
-    def _last_merged_batch(self) -> int:
-        return int(self._target.steps.last() or -1)
+    def _waiting_batches(self, latest: int) -> list[int]:
+        """Those since the last merge. Counting backward costs no more as the stream grows old."""
+        is_done = self._target.steps.is_done
+        return list(takewhile(lambda n: not is_done(f"batch-{n}"), range(latest, -1, -1)))
 
     def _changes_of(self, batches: Sequence[int]) -> DataFrame:
         return self._warehouse.read_partitions(self._changes, batches).drop(BATCH_ID)

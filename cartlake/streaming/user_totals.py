@@ -67,6 +67,10 @@ def start_user_totals(
     return user_totals(warehouse).start(user_increments(events), every)
 
 
+def read_user_totals(warehouse: Warehouse) -> DataFrame:
+    return user_totals(warehouse).read()
+
+
 def stream_user_behavior_upsert(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
@@ -76,4 +80,4 @@ def stream_user_behavior_upsert(
         USER_TOTALS.name, source, USER_EVENTS, warehouse, min_batches=MIN_BATCHES, in_order=False
     )
     backfill.run(start_user_totals)
-    return user_totals(warehouse).read()
+    return read_user_totals(warehouse)

@@ -47,6 +47,7 @@ def test_funnel_stages_must_come_in_order_but_may_tie(spark):
         "bought early": [("view", 0), ("purchase", 1), ("click", 2)],
         "clicked early": [("click", 0), ("view", 1), ("purchase", 2)],
         "clicked again": [("click", 0), ("view", 1), ("click", 2), ("purchase", 3)],
+        "clicked on": [("view", 0), ("click", 1), ("click", 2), ("purchase", 3), ("click", 4)],
         "never viewed": [("click", 0), ("purchase", 1)],
     }
     events = [
@@ -58,6 +59,7 @@ def test_funnel_stages_must_come_in_order_but_may_tie(spark):
         ("bought early", 1, 1, 0, 0.0),
         ("clicked again", 1, 1, 1, 1.0),
         ("clicked early", 1, 0, 0, 0.0),
+        ("clicked on", 1, 1, 1, 1.0),
         ("tied", 1, 1, 1, 1.0),
     ]
 

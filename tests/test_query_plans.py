@@ -5,19 +5,18 @@ import re
 
 import pytest
 
-from cartlake import TableFolder
+from cartlake import TableFolder, models
 from cartlake.jobs import JOBS
 from cartlake.silver.aggregates import attach_product_activity
 from cartlake.sources.inputs import PRODUCTS, USER_EVENTS
 from tests.support import physical_plan
 
-# The jobs whose whole work shows in the plan of their result.
+# A job's whole work shows in the plan of its result unless it stores tables or works in passes.
+IN_PASSES = {*models.__all__, "customer_identity_groups", "metric_robust_baselines"}
 REPORTS = [
     name
     for name, job in JOBS.items()
-    if job.__module__.split(".")[1] in ("analytics", "quality", "late", "star")
-    and "warehouse_dir" not in inspect.signature(job).parameters
-    and name != "customer_identity_groups"
+    if "warehouse_dir" not in inspect.signature(job).parameters and name not in IN_PASSES
 ]
 
 
@@ -36,6 +35,12 @@ def test_product_activity_reads_two_columns_of_the_events_once(spark, shop_table
     assert "Or(EqualTo(event_type,view),EqualTo(event_type,purchase))" in plan
 
 
+def test_the_funnel_shuffles_its_journeys_once(spark, shop_tables):
+    funnel = JOBS["conversion_funnel"](spark, str(shop_tables))
+    funnel.collect()
+    assert "ReusedExchange" in physical_plan(funnel)
+
+
 def test_best_sellers_are_cut_down_before_the_shuffle(spark, shop_tables):
     plan = physical_plan(JOBS["top_products_by_category"](spark, str(shop_tables)))
     assert "row_number(), 5, Partial" in plan

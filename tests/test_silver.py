@@ -4,8 +4,14 @@ from datetime import timedelta
 
 import pytest
 
-from cartlake.silver import incremental_weather_impact, silver_api_performance_graded
+from cartlake.session import SPARK_ERRORS
+from cartlake.silver import (
+    incremental_weather_impact,
+    silver_api_performance_graded,
+    silver_user_behavior,
+)
 from cartlake.silver.aggregates import (
+    USER_BEHAVIOR,
     attach_product_activity,
     standardize_products,
     summarize_api_calls,
@@ -58,6 +64,15 @@ def test_users_are_engaged_from_ten_events(spark):
     ]
 
 
+def test_unreadable_bronze_fails_the_job_and_leaves_silver_as_it_was(spark, source, warehouse):
+    deliver(source, USER_EVENTS, [event()])
+    stored = tuples(silver_user_behavior(spark, str(source), warehouse.root))
+    (source / USER_EVENTS.name / "bad.parquet").write_text("corrupted on purpose for the test")
+    with pytest.raises(SPARK_ERRORS):
+        silver_user_behavior(spark, str(source), warehouse.root)
+    assert tuples(warehouse.contents(USER_BEHAVIOR)) == stored
+
+
 def test_every_catalog_record_gets_its_products_activity(spark):
     products = frame(spark, PRODUCTS, [{"product_id": number} for number in (42, 42, 7, None)])
     purchases = [event(event_type="purchase", product_id=text) for text in ("0042", "42 ", "7")]

@@ -118,7 +118,8 @@ def test_state_that_no_event_can_reach_is_forgotten(spark, interrupted, job, tab
     assert 0 < remembered < 0.8 * results[job].count()
 
 
-def test_a_backfill_orders_its_source_and_resumes_after_a_stop(spark, source, warehouse):
+def test_a_backfill_orders_its_rows_and_resumes_after_a_stop(spark, source, warehouse, monkeypatch):
+    monkeypatch.setattr("cartlake.streaming.backfill.FEW_SLICES", 2)
     deliver(source, USER_EVENTS, reversed(busy_week()[USER_EVENTS]))
     folder = TableFolder(spark, str(source))
     backfill = Backfill("events", folder, USER_EVENTS, warehouse, min_batches=3)
@@ -129,6 +130,12 @@ def test_a_backfill_orders_its_source_and_resumes_after_a_stop(spark, source, wa
     assert_matches_sql(warehouse.contents(UNIQUE_EVENTS), streaming.stream_dedup_events, source)
 
 
+def test_a_backfill_from_a_wrong_path_leaves_no_progress_behind(spark, source, warehouse):
+    with pytest.raises(FileNotFoundError):
+        streaming.stream_dedup_events(spark, str(source), warehouse.root)
+    assert not local_path(warehouse.root).exists()
+
+
 def test_a_large_table_is_not_copied_for_a_job_that_needs_no_order(
     spark, source, warehouse, monkeypatch
 ):
