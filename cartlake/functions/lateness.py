@@ -26,6 +26,7 @@ TOO_LATE, TOO_LATE_SCORE = "Too Late", 0.0
 
 
 def delay_seconds(time: str = "event_timestamp") -> Column:
+    """Arrival minus the row's own ``time``, both cut to whole seconds."""
     return clock_seconds_between(time, ARRIVAL)
 
 
@@ -34,6 +35,7 @@ def is_on_time(time: str = "event_timestamp") -> Column:
 
 
 def is_accepted(time: str = "event_timestamp") -> Column:
+    """On time or late, as opposed to rejected."""
     return delay_seconds(time) <= ACCEPTED_HOURS * HOUR
 
 

@@ -36,4 +36,5 @@ def distinct_sketch(value: Column) -> Column:
 
 
 def distinct_estimate(value: Column) -> Column:
+    """The approximate number of distinct non-null values."""
     return F.hll_sketch_estimate(distinct_sketch(value))

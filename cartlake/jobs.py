@@ -53,6 +53,7 @@ OPERATIONS: dict[str, Job] = {
         live.follow_late_data,
         upkeep.load_delivery,
         upkeep.compact_bronze,
+        upkeep.list_expired_bronze,
         upkeep.reconcile_layers,
         upkeep.replay_queued_dates,
     )

@@ -13,6 +13,7 @@ from cartlake.operators.rows import union_all
 from cartlake.sources import Table, TableFolder, Warehouse
 from cartlake.sources.inputs import REPLAY_REQUESTS
 from cartlake.sources.scratch import materialize
+from cartlake.sources.table import partitions_among
 
 LATE_DATA_ARRIVAL = "late_data_arrival"
 
@@ -55,8 +56,8 @@ def replay_open_dates(warehouse: Warehouse, replay_time: datetime | None = None)
     """
     queue = ReplayQueue(warehouse)
     entries = materialize(queue.open_entries()).withColumn("day", parse_date(F.col("event_date")))
-    # The calendar bounds this list. None stands for entries that name no real date.
-    dates = [day for (day,) in entries.select("day").distinct().collect()]
+    # None stands for entries that name no real date. They are closed like the others.
+    dates = partitions_among(entries, "day")
     if not dates:
         return
 

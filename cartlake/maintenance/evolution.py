@@ -88,6 +88,7 @@ class EvolvingTable:
         self._versions.append(self._table(len(schemas) - 1, schemas[-1]), rows)
 
     def read(self) -> DataFrame:
+        """The rows of all versions under the newest schema."""
         schemas = self._schemas()
 
         def as_current(version: int) -> DataFrame:

@@ -43,6 +43,7 @@ USER_MONTHS = Table(
 
 
 def first_day_kept(layer: str, as_of: date) -> date:
+    """The earliest partition date that the layer still keeps on ``as_of``."""
     return (as_of - RETENTION[layer]).date()
 
 

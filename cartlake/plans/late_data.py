@@ -60,7 +60,8 @@ def late_data_job(
 ) -> DataFrame:
     """Route both event topics, raise alerts, keep window metrics, and replay the affected dates.
 
-    Returns the size of each output; the queue is counted in distinct dates.
+    Returns the size of each output; the queue is counted in distinct dates. This works off what
+    has arrived and stops. ``follow_late_data`` keeps the same streams running.
     """
     source, warehouse = TableFolder(spark, source_dir), Warehouse(spark, warehouse_dir)
     backfill = Backfill(

@@ -67,7 +67,10 @@ def report_ingested(warehouse: Warehouse) -> DataFrame:
 def topics_to_bronze_job(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Run all five feeds from topics into bronze, exactly once, and report what has landed."""
+    """Run all five feeds from topics into bronze, exactly once, and report what has landed.
+
+    This works off what has arrived and stops. ``follow_topics`` keeps the same feeds running.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     run_feeds(stored_topics(TableFolder(spark, source_dir)), warehouse)
     return report_ingested(warehouse)

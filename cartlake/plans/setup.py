@@ -28,6 +28,8 @@ NOT_COUNTED = -1
 
 
 class TableState(NamedTuple):
+    """What verification found. The defaults describe a table that could not be read."""
+
     layer: str
     table_name: str
     table_exists: bool

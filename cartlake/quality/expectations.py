@@ -92,6 +92,7 @@ def suite_passed(verdicts: Sequence[Verdict]) -> bool:
 
 
 def record_suite(warehouse: Warehouse, verdicts: Sequence[Verdict]) -> None:
+    """Append the suite's overall outcome to the lineage log."""
     outcome = ("validation_suite", "validation", suite_passed(verdicts))
     record_outcomes(warehouse, "suite_runner", [outcome])
 

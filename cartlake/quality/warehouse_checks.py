@@ -48,10 +48,13 @@ class CheckResult(NamedTuple):
 
 @dataclass(frozen=True)
 class QualityReport:
+    """The outcomes of one run over the warehouse."""
+
     checks: Sequence[CheckResult]
     expectations: Sequence[Verdict]
 
     def summary(self) -> dict[str, float]:
+        """The checks in figures. Critical failures count among the failed ones."""
         passed = sum(check.passed for check in self.checks)
         return {
             "total_checks": len(self.checks),

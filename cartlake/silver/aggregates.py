@@ -63,6 +63,7 @@ PRODUCT_PERFORMANCE = Table(
 
 
 def with_user_segment(users: DataFrame) -> DataFrame:
+    """Add ``user_segment``, new or engaged, by ``total_events``."""
     segment = label_below(F.col("total_events"), SEGMENT_EVENTS_BELOW, "engaged")
     return users.withColumn("user_segment", segment)
 

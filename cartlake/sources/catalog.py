@@ -18,6 +18,7 @@ class Database:
         self.name = name or f"cartlake_{warehouse.short_id}"
 
     def create(self) -> None:
+        """Create the database unless it exists."""
         self.spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {_quoted(self.name)} LOCATION :root",
             {"root": self.warehouse.root},

@@ -4,7 +4,7 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from functools import cached_property
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -73,5 +73,14 @@ def partition_folder(column: str, value: object) -> str:
 
 def partition_values(folders: Iterable[str]) -> list[str]:
     """The dates or numbers that partition folders such as ``day=2025-03-01`` begin with."""
-    values = {folder.split("/")[0].partition("=")[2] for folder in folders}
+    values = {folder.split("/")[0].partition("=")[2] for folder in folders if "=" in folder}
     return sorted(values - {NULL_PARTITION})
+
+
+def partitions_among(rows: DataFrame, partition: Column | str) -> list[str | None]:
+    """The distinct values of a partition column, so at most one per bucket or calendar day.
+
+    They come as text, because a wrong clock can give a date that Python cannot represent.
+    """
+    values = rows.select(partition).toDF("value").distinct()
+    return [text for (text,) in values.select(F.col("value").cast("string")).collect()]

@@ -27,8 +27,8 @@ def kafka_topics(spark: SparkSession, servers: str, **options: str) -> Subscribe
     """
 
     def subscribe(topics: Sequence[str]) -> DataFrame:
-        reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
-        return from_kafka_records(reader.options(subscribe=",".join(topics), **options).load())
+        settings = {"kafka.bootstrap.servers": servers, "subscribe": ",".join(topics), **options}
+        return from_kafka_records(spark.readStream.load(format="kafka", **settings))
 
     return subscribe
 

@@ -10,10 +10,9 @@ import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cartlake.sources.steps import StepLog
-from cartlake.sources.table import Table, partition_folder
+from cartlake.sources.table import Table, partition_folder, partitions_among
 from cartlake.sources.warehouse import Warehouse
 
 BUCKET = "bucket"
@@ -54,9 +53,9 @@ class UpdatableTable:
         return self.rewrite_partitions(step, self.partitions_of(changes), merge)
 
     def partitions_of(self, rows: DataFrame) -> list[str | None]:
-        """The partition values among ``rows``: at most one per bucket or calendar day."""
-        partition = self.table.generated_columns().get(self._partition, F.col(self._partition))
-        return [value for (value,) in rows.select(partition.cast("string")).distinct().collect()]
+        """The values of the partitions that ``rows`` would be stored in."""
+        generated = self.table.generated_columns()
+        return partitions_among(rows, generated.get(self._partition, self._partition))
 
     def rewrite_partitions(self, step: str, values: Sequence[str | None], rewrite: Rewrite) -> bool:
         """Replace the partitions with these values by ``rewrite`` of their stored rows.

@@ -37,6 +37,7 @@ def start_customer_changes(
 
 
 def read_current_customers(warehouse: Warehouse) -> DataFrame:
+    """The customers whose last change was not a delete."""
     return _customer_table(warehouse).read().where(~F.col("is_deleted")).drop("is_deleted")
 
 

@@ -5,6 +5,7 @@ Every ``start_*`` function of the library takes ``every``: a trigger interval su
 share a checkpoint, so a job can switch between them.
 """
 
+import logging
 import math
 import time
 from collections.abc import Callable, Iterator, Sequence
@@ -15,6 +16,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cartlake.sources import Table, Warehouse
 
+logger = logging.getLogger(__name__)
+
 POLL_SECONDS = 0.2
 
 type StartQuery = Callable[[], StreamingQuery]
@@ -76,7 +79,7 @@ def running(*starters: StartQuery) -> Iterator[list[StreamingQuery]]:
         queries = []
         for start in starters:
             queries.append(start())
-            on_exit.callback(queries[-1].stop)
+            on_exit.callback(_stop, queries[-1])
         yield queries
 
 
@@ -98,6 +101,14 @@ def cached(batch: DataFrame) -> Iterator[None]:
         batch.unpersist()
 
 
+def _stop(query: StreamingQuery) -> None:
+    """Stop a query, and speak up if its recent batches lost rows, which Spark does silently."""
+    query.stop()
+    operators = (state for progress in query.recentProgress for state in progress.stateOperators)
+    if any(state.numRowsDroppedByWatermark for state in operators):
+        logger.error("%s dropped rows that reached it far out of arrival order", query.name)
+
+
 def _writer(
     stream: DataFrame, warehouse: Warehouse, name: str, every: str | None
 ) -> DataStreamWriter:

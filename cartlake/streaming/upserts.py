@@ -37,6 +37,7 @@ class StreamedUpserts:
         )
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Upsert every batch of ``stream``."""
         name = self._table.name
         return start_batches(stream, self._warehouse, name, self.upsert, every, mode="update")
 

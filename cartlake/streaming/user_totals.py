@@ -57,6 +57,7 @@ def add_up_users(parts: DataFrame) -> DataFrame:
 
 
 def user_totals(warehouse: Warehouse) -> StreamedUpserts:
+    """The stored table, ready to take batches of increments."""
     return StreamedUpserts(warehouse, USER_TOTALS, add_up_users)
 
 
@@ -68,6 +69,7 @@ def start_user_totals(
 
 
 def read_user_totals(warehouse: Warehouse) -> DataFrame:
+    """Every user's totals over all batches so far."""
     return user_totals(warehouse).read()
 
 

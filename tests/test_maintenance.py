@@ -18,7 +18,7 @@ from cartlake.maintenance.retention import (
     expire_partitions,
     first_day_kept,
 )
-from cartlake.plans.upkeep import compact_bronze
+from cartlake.plans.upkeep import compact_bronze, list_expired_bronze
 from cartlake.sources.catalog import Database
 from cartlake.sources.files import Files
 from cartlake.sources.inputs import ARRIVAL, PRODUCTS, USER_EVENTS, USER_SESSIONS
@@ -100,6 +100,12 @@ def test_retention_drops_old_partitions_and_touches_no_others(spark):
     assert data_files(folder) == kept_files
 
 
+def test_expired_folders_of_a_lasting_warehouse_are_listed_but_kept(spark, warehouse, fragmented):
+    expired = list_expired_bronze(spark, warehouse.root, as_of=at(days=91).date())
+    assert tuples(expired) == [(LANDED.name, f"{warehouse.location(LANDED)}/ingested_on={DAYS[0]}")]
+    assert tuples(warehouse.contents(LANDED)) == fragmented
+
+
 def test_gold_is_packed_tightly_and_bronze_quickly(spark, warehouse):
     for table, codec in {EVENT_ARCHIVE: "SNAPPY", USER_MONTHS: "ZSTD"}.items():
         warehouse.overwrite(table, frame(spark, table, [{"user_id": "1"}]))

@@ -1,6 +1,7 @@
 """Reading and writing tables."""
 
 from datetime import date
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -14,7 +15,7 @@ from cartlake.sources.inputs import TOPIC_MESSAGES
 from cartlake.sources.local_rows import local_rows
 from cartlake.sources.steps import StepLog
 from cartlake.sources.table import BATCH_ID
-from cartlake.sources.topics import from_kafka_records
+from cartlake.sources.topics import kafka_topics
 from cartlake.sources.upsert import UpdatableTable
 from tests.support import NOON, data_files, local_path, stopped_at, tuples
 
@@ -139,6 +140,15 @@ def test_kafka_records_become_topic_messages(spark):
         [(b"7", '{"title": "é"}'.encode(), "products", 2, 99, NOON)],
         "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp",
     )
-    messages = from_kafka_records(records)
+    session = Mock()
+    session.readStream.load.return_value = records
+    # The address is made up for the test.
+    messages = kafka_topics(session, "broker:9092", failOnDataLoss="false")(["products", "posts"])
+    assert session.readStream.load.call_args.kwargs == {
+        "format": "kafka",
+        "kafka.bootstrap.servers": "broker:9092",
+        "subscribe": "products,posts",
+        "failOnDataLoss": "false",
+    }
     assert messages.schema == TOPIC_MESSAGES.schema
     assert tuples(messages) == [("products", 2, 99, "7", '{"title": "é"}', NOON)]

@@ -130,6 +130,14 @@ def test_a_backfill_orders_its_rows_and_resumes_after_a_stop(spark, source, ware
     assert_matches_sql(warehouse.contents(UNIQUE_EVENTS), streaming.stream_dedup_events, source)
 
 
+def test_rows_far_out_of_arrival_order_are_not_lost_silently(spark, source, warehouse, caplog):
+    for day in (9, 0):
+        assert "dropped rows" not in caplog.text
+        deliver(source, USER_EVENTS, [event(at(days=day))])
+        streaming.stream_dedup_events(spark, str(source), warehouse.root)
+    assert "dropped rows" in caplog.text
+
+
 def test_a_backfill_from_a_wrong_path_leaves_no_progress_behind(spark, source, warehouse):
     with pytest.raises(FileNotFoundError):
         streaming.stream_dedup_events(spark, str(source), warehouse.root)
@@ -184,6 +192,13 @@ def test_views_count_from_an_hour_before_a_purchase_up_to_its_instant(spark):
     ]
 
 
+def test_a_purchase_on_the_last_day_of_the_calendar_is_attributed(spark, source, warehouse):
+    far = {"event_timestamp": NOON.replace(9999, 12, 31)}
+    deliver(source, USER_EVENTS, [event(**far), event(event_type="purchase", **far)])
+    attributed = streaming.stream_purchase_attribution(spark, str(source), warehouse.root)
+    assert tuples(attributed, "view_count") == [(1,)]
+
+
 def test_changes_wait_for_a_large_table_but_are_read_at_once(spark, warehouse, monkeypatch):
     monkeypatch.setattr(upserts, "SMALL_TABLE_BYTES", 0)
     monkeypatch.setattr(upserts, "MERGE_AT_SHARE", 1.5)
