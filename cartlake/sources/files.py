@@ -70,13 +70,16 @@ class Files:
             stream.close()
 
     def write_text(self, path: str, text: str = "") -> None:
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
         """Create a small file. It appears under its name only once it is complete."""
         folder, name = path.rsplit("/", 1)
         draft = f"{folder}/.{name}.draft"
         system, target = self._resolve(draft)
         stream = system.create(target, True)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(draft, path)
