@@ -182,7 +182,8 @@ def _pieces(start: Column, plan: Column, block: int, epochs: int) -> Column:
         def in_block(number: Column) -> Column:
             offered = number - plan["sure_blocks"]
             drawn = (offered * plan["stride"] + plan["phase"]) % plan["drawn_from"]
-            seat = F.when(offered < 0, number).otherwise(plan["sure_blocks"] + drawn)
+            seat = F.when(offered < 0, number)
+            seat = seat.when(offered < plan["drawn_from"], plan["sure_blocks"] + drawn)
             first = F.greatest(begin, number * block)
             return F.struct(
                 F.floor((seat + 0.5) / plan["seats_per_shard"]).alias("shard"),
