@@ -115,7 +115,7 @@ def align(
         _gap_edits(text[left.end : right.start], source[left.source_end : right.source_start])
         for left, right in zip(chain, chain[1:])
     ]
-    pending = [(0, len(chain) - 1)]
+    pending = [(0, len(chain) - 1)] if chain else []
     while pending:
         first, last = pending.pop()
         head, tail, edits = chain[first], chain[last], sum(gaps[first:last])

@@ -2,7 +2,7 @@
 
 1. Every document gives seeds: its k-mers of words with the least fingerprint in a sliding window,
    so that equal stretches give equal seeds wherever they stand.
-2. Each shared seed is joined to its first occurrence in the corpus, never to all of them. A passage
+2. Each shared seed is joined to first occurrences in the corpus, never to all of them. A passage
    that a million documents share thus costs a million matches, not their square.
 3. The matches between two documents are chained.
 4. The pages of the earlier document that a chain touches are fetched, and the chain is aligned on
@@ -28,10 +28,13 @@ from cartlake.llm.words import Words, merge_spans
 from cartlake.operators.joins import lookup
 from cartlake.operators.rows import union_all
 
+# One in every so many consecutive k-mers is a seed; each has a byte in the seed's ``spans``.
+_WINDOW = 8
 _PAGE_WORDS = 128
 # An id and a hash of the text name a document, since an id alone may repeat.
 _DOCUMENT = ["doc_id", "version"]
 _SOURCE = ["source_id", "source_version"]
+_VARIANT = ["hash", "context", "spans"]
 _CHAIN = (
     "doc_id bigint, version int, source_id bigint, source_version int, "
     "first_page int, last_page int, matches array<int>"
@@ -47,16 +50,14 @@ class PassageRules:
         min_words: The length of the shortest passage that is removed.
         min_identity: The least share of its words that need no edit.
         seed_words: Words per seed.
-        seed_window: One in every so many consecutive k-mers is a seed.
     """
 
     min_words: int = 50
     min_identity: float = 0.8
     seed_words: int = 7
-    seed_window: int = 8
 
     def __post_init__(self) -> None:
-        if not 0 < self.seed_words <= self.context_words <= self.min_words:
+        if not 0 < self.seed_words <= self.context_words:
             raise ValueError("a window of seeds must fit into the shortest passage")
         if not 0 < self.min_identity <= 1:
             raise ValueError("min_identity must lie in (0, 1]")
@@ -64,7 +65,7 @@ class PassageRules:
     @property
     def context_words(self) -> int:
         """How far an exact passage is sure to go on from the start of its first seed."""
-        return self.min_words - self.seed_window + 1
+        return self.min_words - _WINDOW + 1
 
 
 def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
@@ -97,65 +98,94 @@ def _identity() -> list[Column]:
 
 
 def _seeds(rules: PassageRules, batch: pa.RecordBatch) -> dict[str, np.ndarray]:
-    """The seeds of some documents. ``context`` hashes the longer phrase that starts with one."""
-    words, window = Words(batch["text"], lower=True), rules.seed_window
-    hashes = words.phrase_hashes(
-        np.arange(len(words)), np.minimum(words.remaining, rules.seed_words)
-    )
+    """The seeds of some documents, each with a sketch of its surroundings.
+
+    Every span of ``min_words`` words is the business of its first seed. ``spans`` has a byte of the
+    hash of each, and ``context`` hashes the words that they all have in common.
+    """
+    words = Words(batch["text"], lower=True)
+    places = np.arange(len(words))
+    hashes = words.phrase_hashes(places, np.minimum(words.remaining, rules.seed_words))
     least = hashes.copy()
-    for shift in range(1, window):
+    for shift in range(1, _WINDOW):
         np.minimum(least[:-shift], hashes[shift:], out=least[:-shift])
-    whole = words.remaining >= rules.seed_words + window - 1
+    whole = words.remaining >= rules.seed_words + _WINDOW - 1
     chosen = whole & (hashes == least)
-    for shift in range(1, window):
+    for shift in range(1, _WINDOW):
         chosen[shift:] |= whole[:-shift] & (hashes[shift:] == least[:-shift])
 
     at = np.flatnonzero(chosen)
     owner = words.owners[at]
     start = at - words.offsets[owner]
     # Where a text repeats one phrase over and over, all k-mers tie; one per window is enough.
-    sparse = run_starts(owner, hashes[at], start // window)
+    sparse = run_starts(owner, hashes[at], start // _WINDOW)
     at, owner, start = at[sparse], owner[sparse], start[sparse]
-    length = np.minimum(words.remaining[at], rules.context_words)
-    context = words.phrase_hashes(at, length).astype(np.int32) | 1
+
+    span_bytes = np.zeros(len(words), np.uint8)
+    long = places[words.remaining >= rules.min_words]
+    span_bytes[long] = np.maximum(words.phrase_hashes(long, rules.min_words).astype(np.uint8), 1)
+    firsts = at[:, None] - np.arange(_WINDOW)
+    is_own = (firsts >= 0) & (least[firsts] == hashes[at, None])
+    spans = (span_bytes[firsts] * is_own).view(np.int64).ravel()
+    context = words.phrase_hashes(at, np.minimum(words.remaining[at], rules.context_words))
     return {
         "hash": hashes[at],
-        "context": np.where(length == rules.context_words, context, 0),
+        "context": context.astype(np.int32) * (spans != 0),
+        "spans": spans,
         "start": start,
         **{name: batch[name].to_numpy()[owner] for name in _DOCUMENT},
     }
 
 
 def _seed_matches(docs: DataFrame, rules: PassageRules) -> DataFrame:
-    """Each document's ``matches`` with earlier ones: at most two for each of its seeds.
+    """Each document's ``matches`` with earlier ones: one or a few for each of its shared seeds.
 
-    A seed is matched with its first occurrence, and with the first that also goes on in the same
-    way. The second finds a passage even if all its phrases occur scattered in earlier documents.
+    A seed is matched with its first occurrence, and with the first occurrence of each of its spans.
+    So a passage is found whole even if earlier documents have scattered parts of it.
     """
-    payload = {"context": np.int32, "doc_id": np.int64, "version": np.int32, "start": np.int32}
+    payload = dict.fromkeys(["spans", "doc_id"], np.int64)
+    payload |= dict.fromkeys(["context", "version", "start"], np.int32)
     seeds = stage(repeated_postings(docs, partial(_seeds, rules), payload))
-    seeds = seeds.withColumn("context", F.explode(F.array_distinct(F.array(F.lit(0), "context"))))
-    firsts = (
-        seeds.groupBy("hash", "context")
-        .agg(F.min(F.struct(*_DOCUMENT, "start")).alias("first"), F.max("doc_id").alias("last_id"))
-        .where(F.col("first.doc_id") < F.col("last_id"))
-    )
-    length = F.when(F.col("context") == 0, rules.seed_words).otherwise(rules.context_words)
     match = F.struct(
         F.col("first.doc_id").alias("source_id"),
         F.col("first.version").alias("source_version"),
         (F.col("first.start") - F.col("start")).alias("shift"),
         "start",
-        length.alias("length"),
+        F.col("first.length").alias("length"),
     )
     return (
-        lookup(seeds, firsts.drop("last_id"), ["hash", "context"], "inner")
+        seeds.join(stage(_first_occurrences(seeds, rules)), _VARIANT)
+        .withColumn("first", F.explode("firsts"))
         .where(F.col("first.doc_id") < F.col("doc_id"))
         .groupBy(_DOCUMENT)
         .agg(F.collect_set(match).alias("matches"))
     )
 
 
+def _first_occurrences(seeds: DataFrame, rules: PassageRules) -> DataFrame:
+    """For each seed in each of its surroundings, the ``firsts`` to match and by how many words."""
+    variants = stage(seeds.groupBy(_VARIANT).agg(F.min(F.struct(*_DOCUMENT, "start")).alias("own")))
+    # A key is one span's byte in its place, or 0 for the seed alone.
+    masks = np.diag(np.full(_WINDOW, 0xFF, np.uint8)).view(np.int64).ravel().tolist()
+    keys = F.array(*(F.col("spans").bitwiseAND(mask) for mask in [0, *masks]))
+    is_span = F.col("key") != 0
+    keyed = variants.withColumn("key", F.explode(F.array_distinct(keys))).withColumns(
+        {
+            "key": F.xxhash64("hash", "key", F.when(is_span, F.col("context"))),
+            "length": F.when(is_span, rules.context_words).otherwise(rules.seed_words),
+        }
+    )
+    # Most seeds lie deep inside a passage and have the same surroundings wherever they occur.
+    varied = variants.groupBy("hash").count().where(F.col("count") > 1).select("hash")
+    keyed = lookup(keyed, varied, "hash", "left_semi")
+    earliest = keyed.groupBy("key").agg(F.min("own").alias("first"))
+    others = lookup(keyed, earliest, "key", "inner").where(F.col("first") != F.col("own"))
+    length = F.when(F.col("spans") != 0, rules.context_words).otherwise(rules.seed_words)
+    own = variants.withColumns({"first": F.col("own"), "length": length})
+    first = F.col("first").withField("length", F.col("length"))
+    return union_all([own, others]).groupBy(_VARIANT).agg(F.collect_set(first).alias("firsts"))
+
+
 def _chains(matches: DataFrame, rules: PassageRules) -> DataFrame:
     """One row per chain that spans enough words to be worth aligning."""
     least_span = min(rules.min_words // 3, rules.context_words)
@@ -253,7 +283,7 @@ def _confirm(rules: PassageRules, text: list[int], chains: list[dict], pages: li
     taken, passages = np.zeros(len(text), bool), []
     for chain in sorted(chains, key=lambda c: (-sum(c["matches"][2::3]), *c.values())):
         source_id, source_version, first_page, last_page, numbers = chain.values()
-        if taken[numbers[0] : numbers[-3] + numbers[-1]].all():
+        if taken[max(0, numbers[0] - _WINDOW) : numbers[-3] + numbers[-1] + _WINDOW].all():
             continue
         own = (content[source_id, source_version, n] for n in range(first_page, last_page + 1))
         source, skipped = np.frombuffer(b"".join(own), np.uint32).tolist(), first_page * _PAGE_WORDS
@@ -261,6 +291,9 @@ def _confirm(rules: PassageRules, text: list[int], chains: list[dict], pages: li
             Match(start, source_start - skipped, length)
             for start, source_start, length in zip(numbers[0::3], numbers[1::3], numbers[2::3])
         ]
+        matches = [
+            m for m in matches if text[m.start : m.end] == source[m.source_start : m.source_end]
+        ]
         for found in align(matches, text, source, rules.min_words, rules.min_identity):
             taken[found.start : found.end] = True
             in_source = (found.source_start + skipped, found.source_end + skipped)
