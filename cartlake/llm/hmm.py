@@ -10,6 +10,8 @@ import numpy as np
 
 from cartlake.llm.arrays import Lockstep, segment_sums
 
+_LEAVING = 0.05
+
 
 @dataclass(frozen=True)
 class HiddenMarkovModel:
@@ -33,14 +35,19 @@ class HiddenMarkovModel:
         return cls(transitions[0], transitions[1:], emitted / emitted.sum(axis=0))
 
     @classmethod
-    def random(cls, frequencies: np.ndarray, states: int, seed: int) -> "HiddenMarkovModel":
-        """A first model. States start in lasting pairs, so as to learn both topics and order."""
-        chance = np.random.default_rng(seed)
-        pair = np.arange(states) // 2
-        moves = chance.uniform(0.5, 1.5, (states, states)) * (1 + 20 * states * (pair[:, None] == pair))
-        shape = (len(frequencies), states)
-        emissions = frequencies[:, None] * chance.gamma(4, size=shape)[:, pair]
-        emissions *= chance.gamma(4, size=shape)
+    def random(
+        cls, frequencies: np.ndarray, states: int, seed: int, group_size: int = 2
+    ) -> "HiddenMarkovModel":
+        """A first model that seldom leaves a group of states.
+
+        Groups tend to become topics or languages, and the states within one the order of words.
+        """
+        chance, shape = np.random.default_rng(seed), (len(frequencies), states)
+        group = np.arange(states) // group_size
+        moves = chance.gamma(1, size=(states, states))
+        moves[group[:, None] != group] *= _LEAVING / states
+        emissions = frequencies[:, None] * chance.gamma(4, size=shape)[:, group]
+        emissions *= chance.gamma(2, size=shape)
         start = np.full(states, 1 / states)
         return cls(start, moves / moves.sum(axis=1)[:, None], emissions / emissions.sum(axis=0))
 

@@ -38,7 +38,7 @@ _SYMBOL = np.uint16
 _SEQUENCE_BYTES = 3 * 2**20
 
 # The first model is fitted on so many pieces of so many tokens.
-_START_PIECES = 2500
+_START_PIECES = 2000
 _START_TOKENS = 64
 _START_ITERATIONS = 40
 
@@ -248,7 +248,12 @@ def _starting_model(
     sample = from_blobs(seeded_sample(pieces, _START_PIECES, model.seed).toArrow()[0], _SYMBOL)
     # What the sample lacks keeps a part of its probability in the corpus.
     prior = lexicon.masses / lexicon.masses.sum() * (1 + len(sample[0]) / 10)
-    hmm = HiddenMarkovModel.random(lexicon.masses, model.states, model.seed)
-    for _ in range(_START_ITERATIONS):
-        hmm = HiddenMarkovModel.from_counts(hmm.expected_counts(*sample), prior)
-    return hmm
+
+    def fitted(group_size: int) -> HiddenMarkovModel:
+        hmm = HiddenMarkovModel.random(lexicon.masses, model.states, model.seed, group_size)
+        for _ in range(_START_ITERATIONS):
+            hmm = HiddenMarkovModel.from_counts(hmm.expected_counts(*sample), prior)
+        return hmm
+
+    # Baum-Welch finds a local optimum, so a start that favors topics runs against one for order.
+    return max(map(fitted, (2, model.states)), key=lambda hmm: hmm.log10_likelihoods(*sample).sum())
