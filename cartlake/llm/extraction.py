@@ -30,6 +30,8 @@ _WORD_BUCKETS = 32
 _LEAF_TAGS = ("p", "h1", "h2", "h3", "li", "td", "div", "blockquote", "pre")
 _MEASURES = 21 + len(_LEAF_TAGS)
 _TRAINING_BLOCKS = 200
+# Even within the article, a box or list item with more than this share of links is navigation.
+_LINK_BOX_SHARE = 0.9
 # Hashed features are many and noisy. Keeping them small makes the model rely on them last.
 _PATH_WEIGHT = 0.15
 
@@ -72,7 +74,7 @@ def fit_block_labeller(
 def extract_main_text(pages: DataFrame, labeller: SequenceLabeller) -> DataFrame:
     """Add the article in each page's ``html`` as ``text``, with one block per line.
 
-    Also adds ``n_chars``, ``n_blocks`` and ``n_kept_blocks``; columns with these names are replaced.
+    Also adds ``n_chars``, ``n_blocks`` and ``n_kept_blocks``, in place of any such columns.
     Null and empty pages, and those without an article, give an empty text. Broken markup is read as
     far as it goes. Every row is read whole, on its own and without a shuffle, so ids may be null or
     repeat. No rows give no rows.
@@ -121,6 +123,7 @@ def _in_marked_article(blocks: Sequence[Block]) -> list[bool]:
     least = Role.ARTICLE if prose[Role.ARTICLE] > prose[Role.MAIN] / 20 else Role.MAIN
     return [
         (Role.MAIN if block.element.tag == "h1" else least) <= block.element.role <= Role.ARTICLE
+        and not (block.element.tag in ("div", "li") and block.link_share > _LINK_BOX_SHARE)
         for block in blocks
     ]
 

@@ -8,11 +8,12 @@ markup that gives their parts away.
 import random
 import re
 import string
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from html import escape
 
 _CONTENT_MARKUP = re.compile(
-    r"""(?<=[</])(?:article|main)\b|(?<==["'])[\w -]*(?:article|content|entry|main|post|story)[\w -]*"""
+    r"(?<=[</])(?:article|main)\b"
+    r"""|(?<==["'])[\w -]*(?:article|content|entry|main|post|story)[\w -]*"""
 )
 _ALL_MARKUP = re.compile(
     r"""(?<=[</])(?:article|aside|footer|header|main|nav)\b|(?<==["'])[\w -]+(?=["'])"""
@@ -45,7 +46,8 @@ class Layouts:
         middle = "".join(columns if chance.random() < 0.6 else reversed(columns))
         if chance.random() < 0.4:
             middle = self._box(middle, 'div class="row"')
-        top = self._some(0.6, self._header, self._menu) + self._some(0.3, self._notice, self._advert)
+        top = self._some(0.6, self._header, self._menu)
+        top += self._some(0.3, self._notice, self._advert)
         bottom = self._some(0.8, self._footer) + self._some(0.15, self._notice)
         body = top + middle + bottom
         for _ in range(chance.choice([0, 0, 1, 2])):
@@ -61,8 +63,12 @@ class Layouts:
             parts.append(self._some(0.07, self._subheading, self._list, self._quote, self._table))
             if chance.random() < 0.06:
                 parts.append(self._box(self._text(3, 20, 0.5), 'div class="ad"', "aside"))
-        body = "".join(parts)
-        if chance.random() < 0.3:
+            parts.append(self._some(0.03, self._link_box))
+        body, cut = "".join(parts), chance.randrange(len(parts))
+        if chance.random() < 0.2:
+            halves = (self._box("".join(half), "div") for half in (parts[:cut], parts[cut:]))
+            body = self._some(0.6, self._link_box).join(halves)
+        elif chance.random() < 0.3:
             body = self._box(body, 'div class="text"', "section")
         headline = self._line(chance.choice(["h1"] * 5 + ["h2"]), 1, 12)
         inside = (headline if chance.random() < 0.85 else "") + body
@@ -72,6 +78,9 @@ class Layouts:
             inside += self._box(self._comments(), 'section id="comments"')
         return self._box(inside, "article", "article", 'div class="post"', 'td class="story"')
 
+    def _link_box(self) -> str:
+        return self._box(self._link(12), "div")
+
     def _subheading(self) -> str:
         return self._line(self._chance.choice(["h2", "h3"]), 1, 8)
 
@@ -118,11 +127,11 @@ class Layouts:
         return self._box(inside, "aside", 'div class="sidebar"', "div", "td")
 
     def _comments(self) -> str:
-        signed, tag = self._chance.random() < 0.7, self._chance.choice(["div", "div", "li"])
+        signed, tag = self._chance.random() < 0.7, self._chance.choice(["div", "div", "li", None])
 
         def comment() -> str:
-            author = self._line("div", 1, 5, 0.4) if signed else ""
-            return self._box(author + self._line("p", 3, 80), tag)
+            entry = (self._line("div", 1, 5, 0.4) if signed else "") + self._line("p", 3, 80)
+            return self._box(entry, tag) if tag else entry
 
         inside = self._some(0.7, self._subheading) + self._several(comment)
         return self._box(inside, 'div class="comments"', 'section id="comments"', "section", "div")
@@ -155,9 +164,9 @@ class Layouts:
         opening = self._chance.choice(openings)
         return f"<{opening}>{inside}</{opening.split()[0]}>"
 
-    def _several(self, make) -> str:
+    def _several(self, make: Callable[[], str]) -> str:
         return "".join(make() for _ in range(self._chance.randint(1, 5)))
 
-    def _some(self, probability: float, *makers) -> str:
+    def _some(self, probability: float, *makers: Callable[[], str]) -> str:
         chosen = [make for make in makers if self._chance.random() < probability]
         return "".join(make() for make in self._chance.sample(chosen, len(chosen)))

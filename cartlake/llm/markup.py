@@ -6,12 +6,12 @@ Nothing is rejected. End tags may be missing or stray, and the page may break of
 import re
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from dataclasses import dataclass
 from enum import IntEnum
 from functools import lru_cache
 from html import unescape
-from itertools import zip_longest
+from itertools import accumulate, zip_longest
 
 PATH_BITS = 128
 
@@ -77,11 +77,13 @@ class Element:
     """An element of a page.
 
     Attributes:
+        number: The place of its start tag among the page's tags.
         parent: The nearest element around it that is not inline.
         path: A bit for each hashed tag and name from the root down to it.
         first, end: The blocks that lie inside it.
     """
 
+    number: int
     tag: str
     parent: "Element | None"
     depth: int
@@ -119,53 +121,74 @@ def attributes(markup: str) -> dict[str, str]:
 
 def read_blocks(html: str) -> list[Block]:
     """The page's visible blocks in order, with references decoded and white space made single."""
-    reader = _Reader()
-    for text, closing, tag, markup in scan(html):
-        if text:
-            reader.add_text(text)
-        if tag in _VOID:
-            reader.add_void(tag)
-        elif closing:
-            reader.end(tag)
-        elif tag:
-            reader.start(tag, markup)
-    return reader.finish()
+    blocks = _Reader().read(html)
+    if wrappers := _misnamed_wrappers(blocks):
+        return _Reader(wrappers).read(html)
+    return blocks
 
 
-def path_bit(name: str) -> int:
-    return 1 << zlib.crc32(name.encode()) % PATH_BITS
+def _misnamed_wrappers(blocks: list[Block]) -> set[int]:
+    """Elements that seem to frame the article, but hold its only headline and most of the page.
+
+    Such are a form around everything, or a column that is called "content-sidebar-wrap".
+    """
+    headlines = [block.element for block in blocks if block.element.tag == "h1"]
+    if not headlines or any(headline.role != Role.FRAMING for headline in headlines):
+        return set()
+    before = [0, *accumulate(len(block.text) for block in blocks)]
+    wrappers, element = set(), headlines[-1]
+    while element := element.parent:
+        holds_most = 2 * (before[element.end] - before[element.first]) > before[-1]
+        if holds_most and element.tag not in _FRAMING - {"form"}:
+            wrappers.add(element.number)
+    return wrappers
 
 
 class _Reader:
     """Follows the open elements and gathers the text between block-level tags."""
 
-    def __init__(self) -> None:
+    def __init__(self, wrappers: Container[int] = ()):
+        self._wrappers = wrappers
         self._blocks: list[Block] = []
-        self._open = [Element("", None, 0, Role.UNSTATED, 0, False, 0)]
+        self._open = [Element(-1, "", None, 0, Role.UNSTATED, 0, False, 0)]
         self._open_tags: Counter[str] = Counter()
         self._texts: list[str] = []
         self._link_chars = 0
 
-    def add_text(self, text: str) -> None:
+    def read(self, html: str) -> list[Block]:
+        for number, (text, closing, tag, markup) in enumerate(scan(html)):
+            if text:
+                self._add_text(text)
+            if tag in _VOID:
+                self._add_void(tag)
+            elif closing:
+                self._end(tag)
+            elif tag:
+                self._start(number, tag, markup)
+        while self._open:
+            self._close()
+        return self._blocks
+
+    def _add_text(self, text: str) -> None:
         if self._open[-1].role != Role.UNSEEN and (self._texts or not text.isspace()):
             text = _decode(text)
             self._texts.append(text)
             if self._open_tags["a"]:
                 self._link_chars += len(text.strip())
 
-    def add_void(self, tag: str) -> None:
+    def _add_void(self, tag: str) -> None:
         if tag == "br":
-            self.add_text(" ")
+            self._add_text(" ")
         elif tag == "hr":
             self._end_block()
 
-    def start(self, tag: str, markup: str) -> None:
-        role, path = _describe(tag, markup)
+    def _start(self, number: int, tag: str, markup: str) -> None:
+        role, path = _describe(tag, markup, number not in self._wrappers)
         if tag not in _INLINE and tag not in _UNSEEN:
             while (holder := self._holder().tag) == "p" or holder in _ENDS.get(tag, ()):
-                self.end(holder)
+                self._end(holder)
         elif tag == "a":
-            self.end("a")
+            self._end("a")
         # Within a sentence, a name such as "comment" says nothing about the layout.
         inline = tag in _INLINE and (role != Role.FRAMING or bool(self._texts))
         if inline and role != Role.UNSEEN:
@@ -181,12 +204,12 @@ class _Reader:
             self._end_block()
         path |= parent.path
         first = len(self._blocks)
-        self._open.append(Element(tag, parent, parent.depth + 1, role, path, inline, first))
+        self._open.append(Element(number, tag, parent, parent.depth + 1, role, path, inline, first))
         self._open_tags[tag] += 1
         if markup == "/" or markup.endswith((" /", '"/', "'/")):
-            self.end(tag)
+            self._end(tag)
 
-    def end(self, tag: str) -> None:
+    def _end(self, tag: str) -> None:
         if tag in _HEADINGS and self._holder().tag in _HEADINGS:
             tag = self._holder().tag
         if self._open_tags[tag]:
@@ -195,11 +218,6 @@ class _Reader:
         elif tag == "p":
             self._end_block()
 
-    def finish(self) -> list[Block]:
-        while self._open:
-            self._close()
-        return self._blocks
-
     def _holder(self) -> Element:
         innermost = self._open[-1]
         return innermost.parent if innermost.inline else innermost
@@ -226,7 +244,7 @@ def _decode(text: str) -> str:
 
 
 @lru_cache(maxsize=1024)
-def _describe(tag: str, markup: str) -> tuple[Role, int]:
+def _describe(tag: str, markup: str, may_frame: bool) -> tuple[Role, int]:
     """The role that a start tag states, and its bits in the path."""
     values = attributes(markup)
     naming = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
@@ -234,7 +252,7 @@ def _describe(tag: str, markup: str) -> tuple[Role, int]:
     names = set() if tag in ("html", "body") else set(map(str.lower, _NAME_WORD.findall(naming)))
     if tag in _UNSEEN or "hidden" in values or _HIDING_STYLE.search(values.get("style", "")):
         role = Role.UNSEEN
-    elif tag in _FRAMING or names & _FRAMING_NAMES:
+    elif may_frame and (tag in _FRAMING or names & _FRAMING_NAMES):
         role = Role.FRAMING
     elif tag == "article" or names & _ARTICLE_NAMES:
         role = Role.ARTICLE
@@ -242,4 +260,4 @@ def _describe(tag: str, markup: str) -> tuple[Role, int]:
         role = Role.MAIN
     else:
         role = Role.UNSTATED
-    return role, sum({path_bit(name) for name in (f"<{tag}", *names)})
+    return role, sum({1 << zlib.crc32(name.encode()) % PATH_BITS for name in (f"<{tag}", *names)})

@@ -27,6 +27,7 @@ ARTICLE = [
 BODY = f"<h1>{ARTICLE[0]}</h1>" + "".join(f"<p>{p.replace('&', '&amp;')}</p>" for p in ARTICLE[1:])
 MENU = "<ul>" + "".join(f"<li><a href=/{n}>Section {n}</a>" for n in range(5)) + "</ul>"
 REMARK = "I was there when it happened and I can only say that the pier was rotten long before."
+FRAGMENTS = "<p> </p> <a> </a> <li> <td> <h1> </h2> <header> <form> <svg> < > = ' & x".split()
 PAGES = {
     "semantic": f"<header><h1>The Gazette</h1><nav>{MENU}</nav></header><main><article>{BODY}"
     "<div class=share>Share this story</div></article><section id=comments><article>"
@@ -39,6 +40,8 @@ PAGES = {
     f"<div class=k5>{MENU}<p>All rights reserved.</p></div>",
     "table": f"<table><tr><td>{MENU}<td>{BODY}<td><a href=/x>Buy boots now</a></table>"
     "<div>Copyright by the Gazette</div>",
+    "wrapped": f'<form><nav>{MENU}</nav><div class="content-sidebar-wrap"><article>{BODY}'
+    f"</article><aside><p>{REMARK}</aside></div></form>",
     "only the article": BODY,
 }
 
@@ -73,7 +76,7 @@ def test_blocks_are_read_from_careless_markup(html, blocks):
     assert [block.text for block in read_blocks(html)] == blocks
 
 
-@given(st.lists(st.sampled_from("<p> </p> <a> </a> <li> <td> <h1> </h2> <header> < > = ' & x".split())))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 @settings(deadline=None)
 def test_any_markup_gives_trimmed_blocks_inside_their_elements(parts):
     for place, block in enumerate(read_blocks("".join(parts))):
