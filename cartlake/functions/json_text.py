@@ -1,13 +1,18 @@
 """Strict reading of JSON objects from untrusted text.
 
 Spark's JSON readers stop after the first value and accept single quotes, so cut-off and run-on
-messages could pass as sound. Here the text is parsed as the first element of ``[TEXT, null]``:
-it is a well-formed object only if that gives exactly two elements without an error.
+messages could pass as sound. Here the text is parsed as the first element of ``[TEXT, SEAL]``:
+it is a well-formed object only if that gives exactly two elements, the second being the seal. The
+seal is a secret of the process, so a text cannot close the list and supply one of its own.
 """
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+
+_SEAL = f"seal_{secrets.token_hex(8)}"
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -36,7 +41,9 @@ def parse_object(text: Column, fields: StructType) -> Column:
         # A wrongly typed field is reported as an error too. Only then is the text read a second
         # time, without fields, to tell that from bad syntax.
         sound = parsed["error"].isNull() | _parse_pair(text, StructType())["error"].isNull()
-        return F.when((F.size(parsed["pair"]) == 2) & sound, F.get(parsed["pair"], 0))
+        first, second = (F.get(parsed[_SEAL], place) for place in (0, 1))
+        sealed = (F.size(parsed[_SEAL]) == 2) & second[_SEAL].isNotNull()
+        return F.when(sealed & sound, first.dropFields(_SEAL) if fields else first)
 
     # The one-element array lets ``checked`` use the parse result often but compute it once.
     return F.get(F.transform(F.array(_parse_pair(text, fields)), checked), 0)
@@ -46,10 +53,11 @@ def parse_any_object(text: Column) -> Column:
     """All top-level fields as a map of variants; null unless ``text`` is a well-formed object."""
 
     def checked(pair: Column) -> Column:
-        return F.when(F.size(pair) == 2, F.get(pair, 0).try_cast("map<string, variant>"))
+        sealed = (F.size(pair) == 2) & (F.get(pair, 1).try_cast("string") == _SEAL)
+        return F.when(sealed, F.get(pair, 0).try_cast("map<string, variant>"))
 
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",null]"))).try_cast("array<variant>")
-    return F.get(F.transform(F.array(pair), checked), 0)
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_SEAL}"]')))
+    return F.get(F.transform(F.array(pair.try_cast("array<variant>")), checked), 0)
 
 
 def json_type(value: Column) -> Column:
@@ -60,5 +68,7 @@ def json_type(value: Column) -> Column:
 
 
 def _parse_pair(text: Column, fields: StructType) -> Column:
-    schema = StructType().add("pair", ArrayType(fields)).add("error", StringType())
-    return F.from_json(F.concat(F.lit('{"pair":['), text, F.lit(",null]}")), schema, _STRICT)
+    element = StructType([*fields, StructField(_SEAL, StringType())])
+    schema = StructType().add(_SEAL, ArrayType(element)).add("error", StringType())
+    opening, closing = f'{{"{_SEAL}":[', f',{{"{_SEAL}":""}}]}}'
+    return F.from_json(F.concat(F.lit(opening), text, F.lit(closing)), schema, _STRICT)

@@ -12,14 +12,20 @@ _DATE = r"\d{4}-\d{2}-\d{2}"
 _CLOCK = r"\d{2}:\d{2}:\d{2}"
 PLAIN_TIME = rf"{_DATE} {_CLOCK}"
 ISO_LOCAL_TIME = rf"{_DATE}T{_CLOCK}(\.\d+)?"
-ANY_TIME = rf"{_DATE}([ T]\d{{2}}:\d{{2}}(:\d{{2}}(\.\d+)?)?(Z|[+-]\d{{2}}(:?\d{{2}})?)?)?"
+_ZONE = r"(Z|[+-]\d\d(:?\d\d)?)?"
+_ISO_EXTENDED = rf"{_DATE}(T\d\d(:\d\d(:\d\d([.,]\d+)?)?)?{_ZONE})?"
+_ISO_BASIC = rf"\d{{8}}T\d\d(\d\d(\d\d([.,]\d+)?)?)?{_ZONE}"
+ANY_TIME = rf"({PLAIN_TIME}|{_ISO_EXTENDED}|{_ISO_BASIC})"
+
+_ISO_FIELDS = r"^(\d{4})-?(\d\d)-?(\d\d)T?(\d\d)?:?(\d\d)?:?(\d\d)?"
 
 
 def parse_time(text: Column, shape: str = ANY_TIME) -> Column:
     """The time in ``text``, in UTC unless it names a zone; null if it is no time of that shape."""
-    # The cast accepts a zone only after seconds, which ISO 8601 allows to be left out.
-    zone_follows_minutes = F.substring(text, 17, 1).isin("Z", "+", "-")
-    complete = F.when(zone_follows_minutes, F.overlay(text, F.lit(":00"), 17, 0)).otherwise(text)
+    # The cast wants all separators and fields, which ISO 8601 allows to be left out.
+    separated = F.regexp_replace(F.translate(text, ",", "."), _ISO_FIELDS, "$1-$2-$3T$4:$5:$6")
+    iso = F.regexp_replace(separated, r"(?<=[T:])(?!\d)", "00")
+    complete = F.when(F.substring(text, 11, 1) == " ", text).otherwise(iso)
     return F.when(text.rlike(rf"^{shape}\z"), complete.try_cast("timestamp"))
 
 

@@ -32,6 +32,10 @@ NOT_OBJECTS = [
     "{'n': 1}",
     '{"n": NaN}',
     '{"n": "wrong type", "cut',
+    '{"n": 1},null]} junk',
+    '{"n": 1},null] junk',
+    '{"n": 1},{}],"other":[{}',
+    '{}],"pair":[{"n": 1}',
 ]
 
 
@@ -49,9 +53,13 @@ def test_text_ids_are_read_as_integers_or_not_at_all(spark):
 
 def test_times_are_utc_unless_they_name_a_zone(spark):
     noons = ["2025-02-10 12:00:00", "2025-02-10T12:00:00Z", "2025-02-10T14:00+02:00"]
+    noons += ["20250210T120000Z", "20250210T1330+0130", "2025-02-10T12", "2025-02-10T13+01"]
     unreadable = [None, "2025", "now", "2025-02-30 12:00:00", "2025-02-10 25:00:00", "10/02/2025"]
+    unreadable += ["2025-02-10 12:00", "2025-02-10T120000", "20250210"]
     expected = dict.fromkeys(noons, NOON) | dict.fromkeys(unreadable)
     expected["2025-02-10T06:30:00.25-05:30"] = datetime(2025, 2, 10, 12, 0, 0, 250_000, UTC)
+    expected["2025-02-10T12:00:00,5Z"] = datetime(2025, 2, 10, 12, 0, 0, 500_000, UTC)
+    expected["2025-02-10"] = datetime(2025, 2, 10, tzinfo=UTC)
     assert evaluate(spark, parse_time(F.col("text")), expected) == expected
 
 
