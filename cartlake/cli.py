@@ -3,7 +3,8 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import is_dataclass
 from datetime import date
 
 from cartlake.jobs import JOBS, OPERATIONS, Job
@@ -13,18 +14,25 @@ COMMANDS = JOBS | OPERATIONS
 PREVIEW_ROWS = 20
 PREVIEW_WIDTH = 60
 
-_CONVERTERS = {date: date.fromisoformat, float: float}
+# How a parameter of each type is read. Any other is taken as text.
+_OPTION_FORMS = {
+    # Dates must always be given, so that a scheduled run cannot fall back on a stale default.
+    date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD", "required": True},
+    bool: {"action": argparse.BooleanOptionalAction},
+    tuple[str, ...]: {"nargs": "*"},
+    **{form: {"type": kind} for kind in (int, float) for form in (kind, kind | None)},
+}
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = COMMANDS) -> None:
     """A job that fails raises, and so ends the process with a status other than 0."""
-    options = build_parser().parse_args(arguments)
+    options = build_parser(jobs).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("cartlake").setLevel(logging.INFO)
 
-    job = COMMANDS[options.job]
+    job = jobs[options.job]
     spark = build_session(f"cartlake {options.job}", options.master, dict(options.conf))
-    result = job(spark, **{name: getattr(options, name) for name in _parameters(job)})
+    result = job(spark, **_arguments(job, options))
     if result is None:
         return
     if options.output:
@@ -33,15 +41,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(PREVIEW_ROWS, PREVIEW_WIDTH)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] = COMMANDS) -> argparse.ArgumentParser:
     """One subcommand per job, described by the job's docstring."""
     parser = argparse.ArgumentParser(prog="cartlake", description=__doc__)
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in COMMANDS.items():
+    for name, job in jobs.items():
         text = inspect.getdoc(job)
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
-        for parameter in _parameters(job).values():
-            _add_option(command, parameter)
+        _add_options(command, job)
         command.add_argument("--output", help="a new folder for the result, instead of a preview")
         command.add_argument("--master", help="for example local[*]; not needed with spark-submit")
         command.add_argument(
@@ -50,20 +57,26 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _parameters(job: Job) -> dict[str, inspect.Parameter]:
-    return {name: p for name, p in inspect.signature(job).parameters.items() if name != "spark"}
+def _parameters(target: Callable) -> Iterator[inspect.Parameter]:
+    return (p for p in inspect.signature(target).parameters.values() if p.name != "spark")
 
 
-def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    # Dates must always be given, so that a scheduled run cannot fall back on a stale default.
-    is_date = parameter.annotation is date
-    command.add_argument(
-        f"--{parameter.name.replace('_', '-')}",
-        type=_CONVERTERS.get(parameter.annotation, str),
-        required=is_date or parameter.default is parameter.empty,
-        default=parameter.default,
-        metavar="YYYY-MM-DD" if is_date else None,
-    )
+def _add_options(command: argparse.ArgumentParser, target: Callable) -> None:
+    """An option per parameter; for a group of assumptions, one per field."""
+    for parameter in _parameters(target):
+        if is_dataclass(parameter.annotation):
+            _add_options(command, parameter.annotation)
+            continue
+        form = {"required": parameter.default is parameter.empty, "default": parameter.default}
+        form |= _OPTION_FORMS.get(parameter.annotation, {})
+        command.add_argument(f"--{parameter.name.replace('_', '-')}", **form)
+
+
+def _arguments(target: Callable, options: argparse.Namespace) -> dict[str, object]:
+    def value(name: str, kind: type) -> object:
+        return kind(**_arguments(kind, options)) if is_dataclass(kind) else getattr(options, name)
+
+    return {p.name: value(p.name, p.annotation) for p in _parameters(target)}
 
 
 def _setting(text: str) -> tuple[str, str]:

@@ -7,10 +7,8 @@ from pyspark.sql import functions as F
 
 from cartlake.functions.events import event_date, is_click, is_purchase, purchase_value
 from cartlake.functions.measures import total
-from cartlake.gold.business import MARKET_SHARE
 from cartlake.sources import TableFolder
 from cartlake.sources.inputs import CUSTOMER_CHANGES, PRODUCTS, USER_EVENTS
-from cartlake.sources.scratch import materialize
 from cartlake.star.products import orders_with_catalog_record
 
 
@@ -22,8 +20,7 @@ class CostModel:
         goods_share_of_list_price: What the shop pays for an item, as a share of its list price.
         fulfilment_per_order: Packing and shipping of an order, or handling of a refund.
         marketing_per_click: Advertising spend per click event.
-        daily_market_revenue: The whole market's revenue per day. By default it is chosen so that
-            the shop's median day has the market share that the executive dashboard assumes.
+        daily_market_revenue: The whole market's revenue per day. Without it there is no share.
     """
 
     goods_share_of_list_price: float = 0.7
@@ -36,7 +33,7 @@ def unit_economics(
     events: DataFrame, products: DataFrame, changes: DataFrame, model: CostModel = CostModel()
 ) -> DataFrame:
     """One row per day with events. Ratios are null on days without a positive denominator."""
-    days = materialize(
+    days = (
         events.dropna(subset="event_timestamp")
         .groupBy(event_date().alias("business_date"))
         .agg(
@@ -45,10 +42,7 @@ def unit_economics(
             F.count_if(is_click()).alias("clicks"),
         )
     )
-    if model.daily_market_revenue is None:
-        market = days.agg(F.median("revenue") / MARKET_SHARE).scalar()
-    else:
-        market = F.lit(model.daily_market_revenue)
+    market = F.lit(model.daily_market_revenue).cast("double")
     revenue = F.col("revenue")
     goods = F.zeroifnull("list_value") * model.goods_share_of_list_price
     fulfilment = F.col("total_orders") * model.fulfilment_per_order
@@ -96,7 +90,9 @@ def _new_customers(changes: DataFrame) -> DataFrame:
     )
 
 
-def gold_unit_economics(spark: SparkSession, source_dir: str) -> DataFrame:
+def gold_unit_economics(
+    spark: SparkSession, source_dir: str, model: CostModel = CostModel()
+) -> DataFrame:
     """Report cost, profit, margin, customer acquisition cost and market share per day."""
     source = TableFolder(spark, source_dir)
-    return unit_economics(*map(source.read, (USER_EVENTS, PRODUCTS, CUSTOMER_CHANGES)))
+    return unit_economics(*map(source.read, (USER_EVENTS, PRODUCTS, CUSTOMER_CHANGES)), model)

@@ -38,5 +38,5 @@ SELECT day AS business_date, total_orders, revenue,
     revenue - total_cost AS profit,
     CASE WHEN revenue > 0 THEN profit / revenue END AS profit_margin,
     coalesce(joined, 0) AS new_customers, marketing_cost / joined AS customer_acquisition_cost,
-    revenue / (SELECT median(revenue) / 0.1 FROM days HAVING median(revenue) > 0) AS market_share
+    NULL::DOUBLE AS market_share
 FROM days LEFT JOIN goods USING (day) LEFT JOIN registrations USING (day)

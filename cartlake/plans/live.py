@@ -5,6 +5,7 @@ A stream's checkpoint belongs to its source, so each warehouse sticks to one of
 
 import math
 import time
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import SparkSession
@@ -25,10 +26,15 @@ def follow_topics(
     warehouse_dir: str,
     source_dir: str | None = None,
     kafka_servers: str | None = None,
+    kafka_options: tuple[str, ...] = (),
     seconds: float = math.inf,
 ) -> None:
-    """Keep the five feeds from topics into bronze running, in 30-second batches."""
-    subscribe = _subscription(spark, source_dir, kafka_servers)
+    """Keep the five feeds from topics into bronze running, in 30-second batches.
+
+    ``kafka_options`` go to the connector as KEY=VALUE, such as ``startingOffsets=earliest`` or
+    ``maxOffsetsPerTrigger=1000000``.
+    """
+    subscribe = _subscription(spark, source_dir, kafka_servers, kafka_options)
     warehouse = Warehouse(spark, warehouse_dir)
     starters = (partial(start_feed, feed, subscribe, warehouse, FEED_INTERVAL) for feed in FEEDS)
     with running(*starters) as queries:
@@ -40,6 +46,7 @@ def follow_late_data(
     warehouse_dir: str,
     source_dir: str | None = None,
     kafka_servers: str | None = None,
+    kafka_options: tuple[str, ...] = (),
     seconds: float = math.inf,
     replay_seconds: float = REPLAY_SECONDS,
 ) -> None:
@@ -47,7 +54,8 @@ def follow_late_data(
 
     Messages that the broker has already discarded are skipped; the offset audit measures them.
     """
-    subscribe = _subscription(spark, source_dir, kafka_servers, failOnDataLoss="false")
+    options = ("failOnDataLoss=false", *kafka_options)
+    subscribe = _subscription(spark, source_dir, kafka_servers, options)
     events, warehouse = events_in(subscribe(EVENT_TOPICS)), Warehouse(spark, warehouse_dir)
     starters = (partial(job, events, warehouse, every) for job, every in LATE_DATA_STREAMS.items())
     with running(*starters) as queries:
@@ -61,10 +69,10 @@ def follow_late_data(
 
 
 def _subscription(
-    spark: SparkSession, source_dir: str | None, kafka_servers: str | None, **kafka_options: str
+    spark: SparkSession, source_dir: str | None, kafka_servers: str | None, options: Iterable[str]
 ) -> Subscribe:
     if bool(source_dir) == bool(kafka_servers):
         raise ValueError("give either a source folder or Kafka servers")
     if kafka_servers:
-        return kafka_topics(spark, kafka_servers, **kafka_options)
+        return kafka_topics(spark, kafka_servers, **dict(text.split("=", 1) for text in options))
     return stored_topics(TableFolder(spark, source_dir))

@@ -1,5 +1,6 @@
 """All checks on bronze in one run, summed up by the six dimensions of data quality."""
 
+from dataclasses import asdict, dataclass
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,8 @@ from cartlake.defaults import AS_OF
 from cartlake.functions.measures import percent
 from cartlake.operators.rows import union_all, union_labelled
 from cartlake.quality.arrivals import TIMELINESS_VERDICTS
-from cartlake.quality.lineage import PASS_MARK_PCT, record_outcomes
+from cartlake.quality.event_rules import EventRules
+from cartlake.quality.lineage import record_outcomes
 from cartlake.sources import Table, Warehouse
 
 FINDINGS = Table(
@@ -22,7 +24,25 @@ FINDINGS = Table(
 )
 
 
-def bronze_findings(spark: SparkSession, source_dir: str, as_of: date) -> DataFrame:
+@dataclass(frozen=True)
+class PassMarks:
+    """The percentage of a dimension's checks that must pass.
+
+    Each check already applies its dimension's own tolerance, such as 99.9% accuracy, under 5% nulls
+    or complete referential integrity. So by default a dimension passes only if all of them do.
+    """
+
+    completeness: float = 100.0
+    accuracy: float = 100.0
+    consistency: float = 100.0
+    validity: float = 100.0
+    timeliness: float = 100.0
+    integrity: float = 100.0
+
+
+def bronze_findings(
+    spark: SparkSession, source_dir: str, as_of: date, rules: EventRules = EventRules()
+) -> DataFrame:
     """``dimension``, ``check_name`` and ``passed`` of every check. Delays are yesterday's."""
     schemas = quality.dq_schema_validation(spark, source_dir)
     delays = (
@@ -34,7 +54,7 @@ def bronze_findings(spark: SparkSession, source_dir: str, as_of: date) -> DataFr
     reports = {
         "completeness": [quality.dq_completeness(spark, source_dir)],
         "accuracy": [
-            quality.dq_event_rules(spark, source_dir),
+            quality.dq_event_rules(spark, source_dir, rules),
             quality.dq_value_ranges(spark, source_dir),
         ],
         "consistency": [
@@ -55,25 +75,31 @@ def _as_findings(report: DataFrame) -> DataFrame:
     return report.select(F.concat_ws(".", *subject).alias("check_name"), "passed")
 
 
-def score_dimensions(findings: DataFrame) -> DataFrame:
-    """Per dimension, how many checks ran and passed, and whether that reaches the pass mark."""
+def score_dimensions(findings: DataFrame, marks: PassMarks = PassMarks()) -> DataFrame:
+    """Per dimension, how many checks ran and passed, and whether that reaches its pass mark."""
+    mark = F.create_map(*(F.lit(value) for pair in asdict(marks).items() for value in pair))
     rate = percent(F.count_if("passed"), F.count("*"))
     return findings.groupBy("dimension").agg(
         F.count("*").alias("total_checks"),
         F.count_if("passed").alias("passed_checks"),
         rate.alias("success_rate_pct"),
-        (rate >= PASS_MARK_PCT).alias("meets_threshold"),
+        (rate >= mark[F.col("dimension")]).alias("meets_threshold"),
     )
 
 
 def quality_scorecard_job(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, as_of: date = AS_OF
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    as_of: date = AS_OF,
+    rules: EventRules = EventRules(),
+    marks: PassMarks = PassMarks(),
 ) -> DataFrame:
     """Run all checks on bronze, store the findings, and log a score for each quality dimension."""
     warehouse = Warehouse(spark, warehouse_dir)
-    findings = bronze_findings(spark, source_dir, as_of)
+    findings = bronze_findings(spark, source_dir, as_of, rules)
     warehouse.replace_partitions(FINDINGS, findings, checked_on=as_of)
-    scores = score_dimensions(warehouse.read_partitions(FINDINGS, [as_of]))
+    scores = score_dimensions(warehouse.read_partitions(FINDINGS, [as_of]), marks)
     verdicts = scores.select("dimension", "meets_threshold").collect()
     outcomes = [(f"bronze_{dimension}", "bronze", passed) for dimension, passed in verdicts]
     record_outcomes(warehouse, "scorecard", outcomes)

@@ -13,7 +13,7 @@ from cartlake.quality.keys import orphan_report
 from cartlake.sources import TableFolder, Warehouse
 from cartlake.sources.inputs import API_LOGS, USER_EVENTS
 from cartlake.star.customers import DIM_CUSTOMER, check_history
-from cartlake.star.dates import DIM_DATE, build_calendar
+from cartlake.star.dates import DIM_DATE, HOLIDAYS, build_calendar
 from cartlake.star.facts import (
     CUSTOMER_ACTIVITY,
     OPERATIONAL_METRICS,
@@ -26,13 +26,15 @@ DIMENSION_BY_KEY = {"customer_key": DIM_CUSTOMER, "product_key": DIM_PRODUCT, "d
 FACTS = (CUSTOMER_ACTIVITY, OPERATIONAL_METRICS)
 
 
-def build_star(source: TableFolder, warehouse: Warehouse, as_of: date) -> None:
+def build_star(
+    source: TableFolder, warehouse: Warehouse, as_of: date, holidays: tuple[str, ...] = HOLIDAYS
+) -> None:
     """Rebuild the three dimensions and both facts."""
     events, logs = source.read(USER_EVENTS), source.read(API_LOGS)
     run_concurrently(
         warehouse.spark,
         lambda: store_customer_activity(source, warehouse, as_of),
-        lambda: warehouse.overwrite(DIM_DATE, build_calendar(events)),
+        lambda: warehouse.overwrite(DIM_DATE, build_calendar(events, holidays)),
         lambda: warehouse.overwrite(OPERATIONAL_METRICS, operational_metrics(logs)),
     )
 
@@ -67,9 +69,13 @@ def _check_known(fact: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
 
 
 def star_schema_job(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, as_of: date = AS_OF
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    as_of: date = AS_OF,
+    holidays: tuple[str, ...] = HOLIDAYS,
 ) -> DataFrame:
     """Store all dimensions and facts in one run, and report on their dimensional integrity."""
     warehouse = Warehouse(spark, warehouse_dir)
-    build_star(TableFolder(spark, source_dir), warehouse, as_of)
+    build_star(TableFolder(spark, source_dir), warehouse, as_of, holidays)
     return check_star(warehouse)

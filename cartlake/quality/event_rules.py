@@ -88,9 +88,11 @@ def completeness(
     )
 
 
-def dq_event_rules(spark: SparkSession, source_dir: str) -> DataFrame:
+def dq_event_rules(
+    spark: SparkSession, source_dir: str, rules: EventRules = EventRules()
+) -> DataFrame:
     """Check bronze events against the format, range and enumeration rules."""
-    return event_accuracy(TableFolder(spark, source_dir).read(USER_EVENTS))
+    return event_accuracy(TableFolder(spark, source_dir).read(USER_EVENTS), rules)
 
 
 def dq_completeness(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -42,6 +42,11 @@ class DisruptionRates:
     minutes_per_degraded_service: int = 30
 
 
+def located_readings(readings: DataFrame) -> DataFrame:
+    """The readings that say where and when they were taken."""
+    return readings.dropna(subset=["location_id", "observation_time"])
+
+
 def describe_disruptions(readings: DataFrame, logs: DataFrame) -> DataFrame:
     """One row per location and day: prevailing weather, severity and services degraded that day."""
     degraded = (
@@ -103,7 +108,7 @@ def estimate_disruption_costs(
 
 def _location_days(readings: DataFrame) -> DataFrame:
     conditions = (
-        readings.dropna(subset=["location_id", "observation_time"])
+        located_readings(readings)
         .groupBy(
             "location_id",
             F.to_date("observation_time").alias("impact_date"),
@@ -133,8 +138,10 @@ def silver_logistics_impact(
     return Warehouse(spark, warehouse_dir).publish(LOGISTICS_IMPACT, disruptions)
 
 
-def logistics_cost_estimate(spark: SparkSession, source_dir: str) -> DataFrame:
+def logistics_cost_estimate(
+    spark: SparkSession, source_dir: str, rates: DisruptionRates = DisruptionRates()
+) -> DataFrame:
     """Estimate the cost and resolution time of each weather disruption."""
     source = TableFolder(spark, source_dir)
     disruptions = describe_disruptions(source.read(WEATHER), source.read(API_LOGS))
-    return estimate_disruption_costs(disruptions, source.read(USER_EVENTS))
+    return estimate_disruption_costs(disruptions, source.read(USER_EVENTS), rates)

@@ -45,7 +45,15 @@ def build_calendar(events: DataFrame, holidays: Sequence[str] = HOLIDAYS) -> Dat
     )
 
 
-def dim_date(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Store the calendar dimension that covers every event date."""
+def dim_date(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    holidays: tuple[str, ...] = HOLIDAYS,
+) -> DataFrame:
+    """Store the calendar dimension that covers every event date.
+
+    A holiday is given as ``MM-dd`` if it recurs and as ``yyyy-MM-dd`` if it does not.
+    """
     events = TableFolder(spark, source_dir).read(USER_EVENTS)
-    return Warehouse(spark, warehouse_dir).publish(DIM_DATE, build_calendar(events))
+    return Warehouse(spark, warehouse_dir).publish(DIM_DATE, build_calendar(events, holidays))
