@@ -101,7 +101,7 @@ def _search(index: Broadcast, edited: str, texts: pa.Array, *so_far: pa.Array) -
     automaton, ids = index.value
     words = Words(texts, lower=True, word_bytes=alphanumeric)
     spans, item_ids, longest = (column.to_pylist() for column in so_far)
-    longest = np.array(longest)
+    spans, longest = [[tuple(span.values()) for span in own] for own in spans], np.array(longest)
     if automaton:
         states, lengths = automaton.scan(words.hashes, words.owners)
         np.maximum.at(longest, words.owners, lengths)
@@ -114,7 +114,7 @@ def _search(index: Broadcast, edited: str, texts: pa.Array, *so_far: pa.Array) -
         places, items = automaton.items_with(windows)
         for row, item in np.unique([rows[places], items], axis=1).T.tolist():
             item_ids[row].append(ids[item])
-    spans = [merge_spans(map(_as_span, own)) for own in spans]
+    spans = list(map(merge_spans, spans))
     return {
         edited: [words.without(row, own) if own else None for row, own in enumerate(spans)],
         "n_words": words.counts,
@@ -131,7 +131,3 @@ def _runs(words: Words, hit: np.ndarray) -> list[list[int]]:
     rows = words.owners[hit[first]]
     starts = hit[first] - words.offsets[rows]
     return np.column_stack([rows, starts, starts + np.diff(first, append=len(hit))]).tolist()
-
-
-def _as_span(span: dict | tuple) -> tuple:
-    return (span["start"], span["end"]) if isinstance(span, dict) else span

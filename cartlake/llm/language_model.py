@@ -101,8 +101,8 @@ def score_texts(
     token counts and under the model) and the model's ``perplexity``.
 
     A null text is an empty one and consists of the end token. Each row has a result of its own, so
-    ids may be null or repeat; repeated rows count as often as they occur. A null in ``trains`` holds
-    the row out. Without training rows every token is unknown. Other columns are ignored.
+    ids may be null or repeat; repeated rows count as often as they occur. A null in ``trains``
+    holds the row out. Without training rows every token is unknown. Other columns are ignored.
     """
     held_out = ~F.coalesce(F.lit(trains), F.lit(False))
     docs = docs.select("doc_id", held_out.alias("held_out"), "text")

@@ -149,7 +149,7 @@ class _Graph:
                 self.links[last] = self._exact_successor(state, word)
 
     def _exact_successor(self, state: int, word: int) -> int:
-        """The state whose longest phrase is that of ``state`` plus ``word``, split off if need be."""
+        """The state whose longest phrase is that of ``state`` plus ``word``; made if need be."""
         target = self.moves[state][word]
         if self.lengths[target] == self.lengths[state] + 1:
             return target

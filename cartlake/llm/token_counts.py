@@ -61,7 +61,9 @@ class SegmentEncoder:
     def encoding(self) -> tiktoken.Encoding:
         pairs = map(str.split, self.ranks.splitlines())
         ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
-        return tiktoken.Encoding("own", pat_str=PRE_TOKENS, mergeable_ranks=ranks, special_tokens={})
+        return tiktoken.Encoding(
+            "from_file", pat_str=PRE_TOKENS, mergeable_ranks=ranks, special_tokens={}
+        )
 
     @cached_property
     def _segment(self) -> re.Pattern:

@@ -1,10 +1,10 @@
 """A toxicity classifier that learns from confirmed toxic texts and unlabelled ones.
 
 Moderation confirms what is toxic, but seldom what is harmless. Unlabelled text is a mixture of both
-with a known share of toxic texts, the *prior*, so the loss on harmless texts can be estimated as the
-loss on unlabelled ones minus the toxic texts' part of it. Keeping that estimate from going negative
-stops the model from memorizing its examples (Kiryo et al., "Positive-Unlabeled Learning with
-Non-Negative Risk Estimator", NeurIPS 2017).
+with a known share of toxic texts, the *prior*, so the loss on harmless texts can be estimated as
+the loss on unlabelled ones minus the toxic texts' part of it. Keeping that estimate from going
+negative stops the model from memorizing its examples (Kiryo et al., "Positive-Unlabeled Learning
+with Non-Negative Risk Estimator", NeurIPS 2017).
 
 The model is linear in how densely a text uses certain *terms*: words and beginnings of words.
 """

@@ -86,7 +86,8 @@ def declared_links(pages: DataFrame) -> DataFrame:
     def read(html: pa.Array, urls: pa.Array) -> Columns:
         return {"targets": list(map(_targets, html.to_pylist(), urls.to_pylist()))}
 
-    likely = pages.select("url", "html").dropna().where(F.col("html").rlike("(?i)canonical|refresh"))
+    mentions_one = F.col("html").rlike("(?i)canonical|refresh")
+    likely = pages.select("url", "html").dropna().where(mentions_one)
     found = annotate(likely, read, ["html", "url"], "targets array<string>")
     return found.select("url", F.explode("targets").alias("target"))
 

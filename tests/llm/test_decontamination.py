@@ -69,8 +69,8 @@ def test_overlaps_are_cut_and_odd_rows_survive(spark, automaton_bytes):
     benchmark = local_rows(spark, BENCHMARK, "item_id bigint, text string")
     rows = records(decontaminate(docs, benchmark, OverlapLimits(automaton_bytes=automaton_bytes)))
     found = by_id(rows)
-    summary = [[found[n][c] for c in ("text", "n_hit", "item_ids", "longest_match")] for n in range(4)]
-    assert summary == [
+    columns = ("text", "n_hit", "item_ids", "longest_match")
+    assert [[found[number][name] for name in columns] for number in range(4)] == [
         ["Before: After", 10, ["9"], 10],
         [texts[1], 0, [], 9],
         ["", 20, ["10", "9"], 20],

@@ -19,12 +19,8 @@ def shingles(text, size):
 
 
 def all_pairs(sets, threshold):
-    return np.array(
-        [
-            [n != m and bool(a) and len(a & b) >= threshold * len(a | b) for m, b in enumerate(sets)]
-            for n, a in enumerate(sets)
-        ]
-    )
+    similar = [[bool(a) and len(a & b) >= threshold * len(a | b) for b in sets] for a in sets]
+    return np.array(similar) & ~np.eye(len(sets), dtype=bool)
 
 
 def brute_force(rows, similarity):

@@ -32,9 +32,10 @@ def corpus():
     """Sentences of a made-up language with a fixed word order; from id 140 on, shuffled."""
     chance, rows = random.Random(8), []
     for number in range(160):
-        words = [f"{kind}{chance.randrange(8)}" for _ in range(20) for kind in ("who", "does", "it")]
+        words = [f"{kind}{chance.randrange(8)}" for kind in ("who", "does", "it") * 20]
         words.append(f"rare{chance.randrange(100)}")
-        rows.append((number, " ".join(chance.sample(words, len(words)) if number >= 140 else words)))
+        order = chance.sample(words, len(words)) if number >= 140 else words
+        rows.append((number, " ".join(order)))
     return rows + odd_rows(200)
 
 

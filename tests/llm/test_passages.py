@@ -104,7 +104,8 @@ def test_every_reported_passage_is_as_similar_as_it_says(rows):
             own = lowered[row["doc_id"]][passage["start"] : passage["end"]]
             source = lowered[passage["source_id"]][passage["source_start"] : passage["source_end"]]
             assert passage["source_id"] < row["doc_id"] and len(own) >= 50
-            assert edit_distance(own, source) <= passage["edits"] <= 0.2 * max(len(own), len(source))
+            longer = max(len(own), len(source))
+            assert edit_distance(own, source) <= passage["edits"] <= 0.2 * longer
 
 
 def test_every_exact_repeat_that_a_search_of_all_windows_finds_is_cut(rows):

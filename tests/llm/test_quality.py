@@ -58,7 +58,8 @@ def test_junk_that_passes_the_fixed_rules_is_learned_and_odd_rows_are_judged(spa
     # Odd ids are junk that is made up for the test: every word carries symbols.
     texts = [("### " if n % 2 else " ").join(prose(chance, 80)) for n in range(100)]
     docs = with_clashes(documents(spark, [*enumerate(texts), *odd_rows(100)]), "kept", "features")
-    labels = [(n, 1 - n % 2) for n in range(60)] + [(0, 1), (60, None), (None, 0), (999, 0), (100, 0)]
+    labels = [(n, 1 - n % 2) for n in range(60)]
+    labels += [(0, 1), (60, None), (None, 0), (999, 0), (100, 0)]
     model = fit_quality_model(docs, local_rows(spark, labels, "doc_id bigint, quality int"))
     rows = records(judge_quality(docs, model))
     judged = by_id(rows)
@@ -74,4 +75,5 @@ def test_without_labels_only_the_fixed_rules_decide(spark):
     texts = [distinct[:49], distinct, distinct + ["again"] * 50, distinct + ["again"] * 51]
     docs = documents(spark, enumerate(map(" ".join, texts)))
     model = fit_quality_model(docs, local_rows(spark, [], "doc_id bigint, quality int"))
-    assert [row["kept"] for row in records(judge_quality(docs, model))] == [False, True, True, False]
+    judged = records(judge_quality(docs, model))
+    assert [row["kept"] for row in judged] == [False, True, True, False]

@@ -91,5 +91,6 @@ def test_main_texts_are_the_articles_of_the_sample_pages(results, shop_tables):
         return "\n".join(filter(None, blocks))
 
     pages = pq.read_table(shop_tables / "pages.parquet").to_pylist()
-    found = {row["page_id"]: row["text"] for row in results[queries.main_texts].result().to_pylist()}
+    extracted = results[queries.main_texts].result().to_pylist()
+    found = {row["page_id"]: row["text"] for row in extracted}
     assert found == {page["page_id"]: article(page["html"]) for page in pages}

@@ -19,7 +19,7 @@ RULES = [
     ("block", None, "/"),
 ]
 RULED = {
-    "https://WWW.Example.com/en/1?x=/y": ("www.example.com", "/en/1", "www.example.com/en/", "allow"),
+    "http://WWW.Example.com/en/1?x=/": ("www.example.com", "/en/1", "www.example.com/en/", "allow"),
     "http://m.example.com/en/#top": ("m.example.com", "/en/", "example.com/en/", "block"),
     "http://notexample.com/en/": ("notexample.com", "/en/", "com/", "allow"),
     "http://example.com/EN/": ("example.com", "/EN/", "com/", "allow"),
