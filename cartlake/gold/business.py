@@ -39,6 +39,8 @@ DISCOUNT_RATE_BELOW = 0.1
 PROMOTE_RATE_ABOVE = 0.5
 BEST_RATING = 5
 
+_BUSINESS_MONTH = {"business_month date": "trunc(business_date, 'month')"}
+
 CUSTOMER_ANALYTICS = Table(
     "gold_customer_analytics",
     "gold",
@@ -53,7 +55,10 @@ DAILY_SUMMARY = Table(
     """business_date date, total_revenue double, total_orders bigint, active_customers bigint,
     new_customers bigint, avg_order_value double, top_selling_category string,
     weather_impact_score double, api_performance_score double, overall_health_score double""",
+    generated=_BUSINESS_MONTH,
     stamp="ingestion_timestamp",
+    partition_by=("business_month",),
+    catalog_name="gold_daily_summary_by_month",
 )
 PRODUCT_RANKING = Table(
     "gold_product_performance",
@@ -79,7 +84,10 @@ WEATHER_CORRELATION = Table(
     """correlation_id string, location_id string, weather_condition string,
     avg_temperature double, sales_impact_percentage double, optimal_weather_score double,
     business_date date""",
+    generated=_BUSINESS_MONTH,
     stamp="ingestion_timestamp",
+    partition_by=("business_month",),
+    catalog_name="gold_weather_correlation_by_month",
 )
 GOLD_TABLES = (
     CUSTOMER_ANALYTICS,

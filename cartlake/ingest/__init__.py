@@ -8,6 +8,7 @@ from cartlake.ingest.feeds import (
     ingest_weather_data,
 )
 from cartlake.ingest.quarantine import ingest_quarantine
+from cartlake.ingest.rewind import topic_rewind_job
 from cartlake.ingest.topic_audit import topic_offset_audit, topic_schema_drift
 
 __all__ = [
@@ -18,5 +19,6 @@ __all__ = [
     "ingest_user_posts",
     "ingest_weather_data",
     "topic_offset_audit",
+    "topic_rewind_job",
     "topic_schema_drift",
 ]

@@ -1,12 +1,15 @@
 """Loading deliveries of text files into bronze, each exactly once."""
 
-from dataclasses import dataclass
+import hashlib
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartlake.ingest.feeds import FEEDS, land_rows
 from cartlake.sources import Table, Warehouse
 from cartlake.sources.steps import StepLog
+from cartlake.sources.table import BATCH_ID, COMPACTED_BATCH
 
 _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][XXX]"
 
@@ -32,7 +35,7 @@ FILE_OPTIONS = {
 LOAD_LOG = Table(
     "bulk_load_log",
     "monitoring",
-    "table_name string, load_id string, source_folder string, row_count bigint",
+    "table_name string, load_id string, source_folder string, row_count bigint, batch bigint",
     stamp="loaded_at",
     partition_by=("table_name", "load_id"),
 )
@@ -48,18 +51,13 @@ class Delivery:
 
 
 class BulkLoader:
-    """Loads deliveries that have the columns of ``table`` into the table ``NAME_bulk``."""
+    """Loads deliveries into a bronze table beside the rows of its feed, each as one batch."""
 
     def __init__(self, warehouse: Warehouse, table: Table):
-        self._warehouse = warehouse
-        self._schema = table.schema
-        self._target = Table(
-            f"{table.name}_bulk",
-            table.layer,
-            f"{table.columns}, load_id string",
-            partition_by=("load_id",),
-        )
-        self._loads = StepLog(warehouse, self._target.name)
+        self._warehouse, self._table = warehouse, table
+        fed = (feed.landing_table for feed in FEEDS if feed.table is table)
+        self._target = next(fed, replace(table, partition_by=(BATCH_ID,)))
+        self._loads = StepLog(warehouse, f"{table.name}_deliveries")
 
     def load(self, delivery: Delivery) -> bool:
         """Append a delivery and log it. Returns False if its load id was loaded before.
@@ -67,22 +65,31 @@ class BulkLoader:
         A row that does not fit the schema fails the load. A failed or interrupted load can simply
         be submitted again: it replaces whatever it had written.
         """
-        warehouse, load_id = self._warehouse, delivery.load_id
+        warehouse, load_id, name = self._warehouse, delivery.load_id, self._table.name
         if self._loads.is_done(load_id):
             return False
-        reader = warehouse.spark.read.schema(self._schema).format(delivery.file_format)
+        reader = warehouse.spark.read.schema(self._table.schema).format(delivery.file_format)
         reader = reader.options(mode="FAILFAST", **FILE_OPTIONS[delivery.file_format])
-        warehouse.replace_partitions(self._target, reader.load(delivery.folder), load_id=load_id)
-        record = (
-            self.read()
-            .where(F.col("load_id") == load_id)
-            .agg(F.lit(delivery.folder).alias("source_folder"), F.count("*").alias("row_count"))
+        batch = _batch_of(load_id)
+        land_rows(warehouse, self._target, lambda: reader.load(delivery.folder), batch)
+        loaded = warehouse.read_or_empty(self._target).where(F.col(BATCH_ID) == batch)
+        record = loaded.agg(
+            F.lit(delivery.folder).alias("source_folder"),
+            F.count("*").alias("row_count"),
+            F.lit(batch).alias("batch"),
         )
-        name = self._target.name
         warehouse.replace_partitions(LOAD_LOG, record, table_name=name, load_id=load_id)
         self._loads.mark_done(load_id)
         return True
 
     def read(self) -> DataFrame:
-        """All loaded rows with their ``load_id``."""
-        return self._warehouse.contents(self._target)
+        """The table's rows that came in deliveries, with their ``load_id``."""
+        loads = self._warehouse.contents(LOAD_LOG).where(F.col("table_name") == self._table.name)
+        rows = self._warehouse.read_or_empty(self._target)
+        loaded = rows.join(loads, F.col(BATCH_ID) == F.col("batch"))
+        return loaded.select(*self._table.column_names, "load_id")
+
+
+def _batch_of(load_id: str) -> int:
+    """A batch id below those of streams and of other jobs, which needs no counter to be unique."""
+    return COMPACTED_BATCH - 1 - int.from_bytes(hashlib.sha256(load_id.encode()).digest()[:7])

@@ -23,6 +23,7 @@ from cartlake import (
     star,
     streaming,
 )
+from cartlake.ingest.rewind import rewind_topics
 from cartlake.plans import live, upkeep
 
 type Job = Callable[..., DataFrame | None]
@@ -51,10 +52,15 @@ OPERATIONS: dict[str, Job] = {
     for job in (
         live.follow_topics,
         live.follow_late_data,
+        rewind_topics,
         upkeep.load_delivery,
+        upkeep.backfill_history,
+        upkeep.maintain_warehouse,
+        upkeep.compact_stream_outputs,
         upkeep.compact_bronze,
         upkeep.list_expired_bronze,
         upkeep.reconcile_layers,
+        upkeep.check_gold_totals,
         upkeep.replay_queued_dates,
     )
 }

@@ -1,5 +1,6 @@
 """Recomputing session metrics for the dates that late events have changed."""
 
+from collections.abc import Collection
 from datetime import UTC, date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,13 +8,12 @@ from pyspark.sql import functions as F
 
 from cartlake.defaults import AS_OF
 from cartlake.functions.times import MINUTE, clock_seconds_between, parse_date
-from cartlake.late.queue import ENTRY, ReplayQueue
+from cartlake.late.queue import CLOSURES, ENTRY, ReplayQueue
 from cartlake.late.routing import ACCEPTED_EVENTS, ON_TIME_EVENTS, route_stored_events
 from cartlake.operators.rows import union_all
 from cartlake.sources import Table, TableFolder, Warehouse
 from cartlake.sources.inputs import REPLAY_REQUESTS
-from cartlake.sources.scratch import materialize
-from cartlake.sources.table import partitions_among
+from cartlake.sources.table import BATCH_ID, partitions_among
 
 LATE_DATA_ARRIVAL = "late_data_arrival"
 
@@ -26,6 +26,12 @@ SESSION_METRICS = Table(
     stamp="reprocessed_timestamp",
     partition_by=("event_date",),
 )
+# Each replay overwrites this, so one that runs every five minutes leaves nothing to pile up.
+ENTRIES_IN_REPLAY = Table(
+    "reprocessing_queue_in_replay",
+    "monitoring",
+    "event_date string, trigger_batch_id bigint, trigger_timestamp timestamp, reason string",
+)
 
 
 def session_metrics(events: DataFrame, reason: str | None = None) -> DataFrame:
@@ -42,10 +48,21 @@ def session_metrics(events: DataFrame, reason: str | None = None) -> DataFrame:
 
 
 def report_new_dates(warehouse: Warehouse) -> None:
-    """Give each date that has no metrics yet its first ones, from its on-time events alone."""
-    known, reported = map(warehouse.partition_values, (ON_TIME_EVENTS, SESSION_METRICS))
-    events = warehouse.read_partitions(ON_TIME_EVENTS, set(known) - set(reported))
-    warehouse.replace_partitions(SESSION_METRICS, session_metrics(events))
+    """Bring the metrics of every date with new on-time events up to date.
+
+    A date counts its on-time events alone until it has been replayed, and its late ones too after.
+    """
+    files, progress = warehouse.files, warehouse.state_path("reported_batches", ON_TIME_EVENTS.name)
+    reported = max(map(int, files.children(progress)), default=-1)
+    fresh = warehouse.read_or_empty(ON_TIME_EVENTS).where(F.col(BATCH_ID) > reported)
+    last_batches = dict(fresh.groupBy(F.col("event_date").cast("string")).max(BATCH_ID).collect())
+    if not last_batches:
+        return
+    replayed = last_batches.keys() & partitions_among(warehouse.contents(CLOSURES), "event_date")
+    on_time = warehouse.read_partitions(ON_TIME_EVENTS, last_batches.keys() - replayed)
+    metrics = session_metrics(on_time).union(_with_late_events(warehouse, replayed))
+    warehouse.replace_partitions(SESSION_METRICS, metrics)
+    files.write_text(f"{progress}/{max(last_batches.values())}")
 
 
 def replay_open_dates(warehouse: Warehouse, replay_time: datetime | None = None) -> None:
@@ -55,15 +72,13 @@ def replay_open_dates(warehouse: Warehouse, replay_time: datetime | None = None)
     So an entry that is added meanwhile stays open, and a replay that stops can be run again.
     """
     queue = ReplayQueue(warehouse)
-    entries = materialize(queue.open_entries()).withColumn("day", parse_date(F.col("event_date")))
+    if (waiting := queue.open_entries()).isEmpty():
+        return
+    entries = warehouse.publish(ENTRIES_IN_REPLAY, waiting)
+    entries = entries.withColumn("day", parse_date(F.col("event_date")))
     # None stands for entries that name no real date. They are closed like the others.
     dates = partitions_among(entries, "day")
-    if not dates:
-        return
-
-    events = union_all(warehouse.read_partitions(table, dates) for table in ACCEPTED_EVENTS)
-    warehouse.replace_partitions(SESSION_METRICS, session_metrics(events, LATE_DATA_ARRIVAL))
-
+    warehouse.replace_partitions(SESSION_METRICS, _with_late_events(warehouse, dates))
     written = warehouse.read_partitions(SESSION_METRICS, dates)
     sessions = written.groupBy(F.col("event_date").alias("day")).count()
     queue.close(
@@ -75,6 +90,11 @@ def replay_open_dates(warehouse: Warehouse, replay_time: datetime | None = None)
     )
 
 
+def _with_late_events(warehouse: Warehouse, dates: Collection[str | None]) -> DataFrame:
+    events = union_all(warehouse.read_partitions(table, dates) for table in ACCEPTED_EVENTS)
+    return session_metrics(events, LATE_DATA_ARRIVAL)
+
+
 def _route_and_queue(source: TableFolder, warehouse: Warehouse) -> None:
     route_stored_events(source, warehouse)
     ReplayQueue(warehouse).set_requests(source.read(REPLAY_REQUESTS))

@@ -16,5 +16,7 @@ WITH delayed AS (
 )
 SELECT event_date, open_entries, waiting_since, coalesce(events, 0) AS late_events,
     coalesce(revenue, 0) AS late_revenue,
-    try_cast(event_date AS DATE)::VARCHAR IS NOT DISTINCT FROM event_date AS is_valid_date
+    try_cast(event_date AS DATE)::VARCHAR IS NOT DISTINCT FROM event_date AS is_valid_date,
+    greatest((epoch_us(TIMESTAMP '2025-03-01') - epoch_us(waiting_since)) / 3.6e9, 0)
+        AS waiting_hours
 FROM waiting LEFT JOIN late USING (event_date)

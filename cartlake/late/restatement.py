@@ -1,13 +1,17 @@
 """How much a day's first figures change once its stragglers are in."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartlake.defaults import AS_OF
 from cartlake.functions.events import event_date, purchase_value
 from cartlake.functions.lateness import is_accepted, is_late, is_on_time
 from cartlake.functions.measures import total
-from cartlake.functions.times import parse_date
-from cartlake.sources import TableFolder
+from cartlake.functions.times import HOUR, parse_date, seconds_between
+from cartlake.late.queue import ReplayQueue
+from cartlake.sources import TableFolder, Warehouse
 from cartlake.sources.inputs import REPLAY_REQUESTS, USER_EVENTS
 
 
@@ -30,7 +34,7 @@ def daily_restatement(events: DataFrame) -> DataFrame:
     )
 
 
-def open_requests_by_date(requests: DataFrame, events: DataFrame) -> DataFrame:
+def open_requests_by_date(requests: DataFrame, events: DataFrame, as_of: date) -> DataFrame:
     """Each date that open requests name, with the late events and revenue a replay would add."""
     waiting = (
         requests.where(~F.col("processed") & F.isnotnull("event_date"))
@@ -43,10 +47,12 @@ def open_requests_by_date(requests: DataFrame, events: DataFrame) -> DataFrame:
         .groupBy(event_date().alias("day"))
         .agg(F.count("*").alias("late_events"), F.sum(purchase_value()).alias("late_revenue"))
     )
+    waited = seconds_between("waiting_since", F.lit(as_of).cast("timestamp")) / HOUR
     return (
         waiting.join(late, "day", "left")
         .fillna(0, ["late_events", "late_revenue"])
         .withColumn("is_valid_date", F.isnotnull("day"))
+        .withColumn("waiting_hours", F.greatest(waited, F.lit(0.0)))
         .drop("day")
     )
 
@@ -56,7 +62,14 @@ def late_restatement_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
     return daily_restatement(TableFolder(spark, source_dir).read(USER_EVENTS))
 
 
-def replay_queue_open(spark: SparkSession, source_dir: str) -> DataFrame:
-    """List the dates that wait for a replay, how long they have waited and what is at stake."""
-    source = TableFolder(spark, source_dir)
-    return open_requests_by_date(source.read(REPLAY_REQUESTS), source.read(USER_EVENTS))
+def replay_queue_open(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
+    """List the dates that wait for a replay, how long they have waited and what is at stake.
+
+    These are the source's requests and the dates that the warehouse's streams have queued, without
+    what has been replayed there. Waiting ends at the start of ``as_of``. Nothing is written.
+    """
+    source, queue = TableFolder(spark, source_dir), ReplayQueue(Warehouse(spark, warehouse_dir))
+    entries = queue.state(source.read(REPLAY_REQUESTS))
+    return open_requests_by_date(entries, source.read(USER_EVENTS), as_of)

@@ -1,6 +1,7 @@
 """Keeping each layer only as long as it is needed."""
 
 from datetime import date
+from uuid import uuid4
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,8 @@ from cartlake.sources import Table, TableFolder, Warehouse
 from cartlake.sources.catalog import Database
 from cartlake.sources.inputs import USER_EVENTS
 from cartlake.sources.scratch import materialize
+from cartlake.sources.swap import FileSwap
+from cartlake.sources.table import partition_folder
 
 RETENTION = {
     "bronze": pd.DateOffset(days=90),
@@ -47,20 +50,28 @@ def first_day_kept(layer: str, as_of: date) -> date:
     return (as_of - RETENTION[layer]).date()
 
 
-def expire_partitions(database: Database, table: Table, as_of: date) -> list[date]:
-    """Drop the partitions of a date-partitioned table that its layer no longer keeps.
+def expired_folders(warehouse: Warehouse, table: Table, as_of: date) -> list[str]:
+    """The partitions that lie wholly before the layer's limit. Undated rows never expire."""
+    column, limit = table.partition_by[0], first_day_kept(table.layer, as_of)
+    if column.endswith("_month"):
+        limit = limit.replace(day=1)
+    # Years beyond 9999 begin with a plus sign, which sorts before the digits.
+    days = (day for day in warehouse.partition_values(table) if not day.startswith("+"))
+    return [partition_folder(column, day) for day in days if day < limit.isoformat()]
 
-    Returns their dates. This is a catalog operation, which neither reads nor touches the files of
-    other partitions. Rows without a date have no age and stay. An external table keeps the
-    dropped folders, which are left to the storage's lifecycle rules.
+
+def expire_partitions(warehouse: Warehouse, table: Table, as_of: date) -> list[str]:
+    """Take the expired partitions out of a table, and return their names. No others are touched.
+
+    Nothing is deleted, so a mistyped date can be undone: the folders are set aside under the
+    warehouse's ``job_state/expired``. Refresh the table's catalog entry afterwards.
     """
-    (column,) = table.partition_by
-    limit = first_day_kept(table.layer, as_of)
-    days = sorted(map(date.fromisoformat, database.partition_values(table)))
-    expired = [day for day in days if day < limit]
-    if expired:
-        partitions = ", ".join(f"PARTITION ({column} = '{day}')" for day in expired)
-        database.spark.sql(f"ALTER TABLE {database.table_name(table)} DROP IF EXISTS {partitions}")
+    live = warehouse.location(table)
+    FileSwap(warehouse.files, live).finish()
+    aside = f"{warehouse.state_path('expired', table.name)}/{uuid4().hex}"
+    expired = expired_folders(warehouse, table, as_of)
+    for folder in expired:
+        warehouse.files.move(f"{live}/{folder}", f"{aside}/{folder}")
     return expired
 
 
@@ -86,16 +97,15 @@ def table_retention(
     database.create()
 
     def partition_sizes(table: Table, name: str) -> DataFrame:
-        sizes = database.read(table).groupBy(*table.partition_by).count()
+        sizes = warehouse.read(table).groupBy(*table.partition_by).count()
         return sizes.toDF("partition_date", name)
 
     def store_and_expire(table: Table) -> tuple[str, DataFrame]:
-        # Spark may delete files only in a folder that this run made, never in a caller's.
-        database.create_table(table, managed=warehouse.is_scratch)
+        database.create_table(table)
         warehouse.overwrite(table, layers[table])
-        database.refresh(table)
         before = materialize(partition_sizes(table, "rows_before"))
-        expire_partitions(database, table, as_of)
+        expire_partitions(warehouse, table, as_of)
+        database.refresh(table)
         after = partition_sizes(table, "rows_after")
         return table.layer, before.join(after, "partition_date", "left").fillna(0, "rows_after")
 

@@ -1,5 +1,6 @@
 """Jobs that chain several stages: setup, whole layers, late data and the daily refresh."""
 
+from cartlake.plans.cleansing import silver_cleansing_job
 from cartlake.plans.daily_refresh import daily_refresh_job
 from cartlake.plans.late_data import late_data_job
 from cartlake.plans.layers import (
@@ -18,6 +19,7 @@ __all__ = [
     "late_data_job",
     "quality_checks_job",
     "quality_scorecard_job",
+    "silver_cleansing_job",
     "silver_to_gold_job",
     "star_schema_job",
     "topics_to_bronze_job",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.gold.business import CUSTOMER_ANALYTICS, build_gold
 from cartlake.ingest.feeds import FEEDS, load_history, run_feeds
-from cartlake.plans.setup import CORE_TABLES, create_warehouse
+from cartlake.plans.setup import create_warehouse, refresh_catalog
 from cartlake.quality.warehouse_checks import CHECKED_BRONZE_TABLES, QualityReport, check_warehouse
 from cartlake.silver.aggregates import build_silver
 from cartlake.sources import TableFolder, Warehouse
@@ -28,8 +28,7 @@ def refresh_warehouse(subscribe: Subscribe, database: Database, as_of: date) ->
     run_feeds(subscribe, warehouse)
     build_silver(warehouse, warehouse)
     build_gold(warehouse, as_of)
-    for table in CORE_TABLES:
-        database.refresh(table)
+    refresh_catalog(database)
     return check_warehouse(warehouse, warehouse)
 
 

@@ -1,6 +1,7 @@
 """Handling late events from end to end."""
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +16,7 @@ from cartlake.late.routing import TABLE_BY_ROUTE, route_events, store_routed
 from cartlake.operators.rows import union_labelled
 from cartlake.sources import TableFolder, Warehouse
 from cartlake.sources.inputs import TOPIC_MESSAGES
-from cartlake.streaming.backfill import Backfill
-from cartlake.streaming.runner import cached, start_batches
+from cartlake.streaming.runner import cached, run_together, start_batches
 from cartlake.streaming.sliding_windows import (
     SESSION_WINDOWS,
     read_session_windows,
@@ -44,7 +44,8 @@ def start_routing_with_queue(
             store_routed(warehouse, routed, batch_id)
             ReplayQueue(warehouse).add_late_dates(routed, batch_id)
 
-    return start_batches(route_events(events), warehouse, "late_data_routing", handle, every)
+    routed, tables = route_events(events), (*TABLE_BY_ROUTE.values(), DETECTED_DATES)
+    return start_batches(routed, warehouse, "late_data_routing", handle, every, appends_to=tables)
 
 
 # The streams that make up late-data handling, with their trigger intervals in continuous use.
@@ -63,16 +64,9 @@ def late_data_job(
     Returns the size of each output; the queue is counted in distinct dates. This works off what
     has arrived and stops. ``follow_late_data`` keeps the same streams running.
     """
-    source, warehouse = TableFolder(spark, source_dir), Warehouse(spark, warehouse_dir)
-    backfill = Backfill(
-        "late_data",
-        source,
-        TOPIC_MESSAGES,
-        warehouse,
-        arrival="broker_timestamp",
-        prepare=events_in,
-    )
-    backfill.run(*LATE_DATA_STREAMS)
+    events = events_in(TableFolder(spark, source_dir).stream(TOPIC_MESSAGES))
+    warehouse = Warehouse(spark, warehouse_dir)
+    run_together(*(partial(start, events, warehouse) for start in LATE_DATA_STREAMS))
     replay_open_dates(warehouse)
 
     plain = (*TABLE_BY_ROUTE.values(), LATE_ALERTS, SESSION_METRICS)

@@ -34,10 +34,18 @@ GOLD_CONTROL_TOTALS = {
 }
 
 
-def report_written(warehouse: Warehouse, control_totals: Mapping[Table, str]) -> DataFrame:
-    """Row count and control total of each table, read back from storage."""
+def report_written(
+    warehouse: Warehouse, control_totals: Mapping[Table, str], as_of: date = AS_OF
+) -> DataFrame:
+    """Row count and control total of each table as stored; of the dashboard, for ``as_of`` only."""
+
+    def written(table: Table) -> DataFrame:
+        if table is gold.EXECUTIVE_DASHBOARD:
+            return warehouse.read_partitions(table, [as_of])
+        return warehouse.read(table)
+
     reports = {
-        table.name: warehouse.read(table).agg(
+        table.name: written(table).agg(
             F.count("*").alias("row_count"), F.zeroifnull(F.expr(sql)).alias("control_total")
         )
         for table, sql in control_totals.items()
@@ -95,18 +103,22 @@ def silver_to_gold_job(
     warehouse = Warehouse(spark, warehouse_dir)
     _build_missing_silver(TableFolder(spark, source_dir), warehouse)
     gold.build_gold(warehouse, as_of)
-    return report_written(warehouse, GOLD_CONTROL_TOTALS)
+    return report_written(warehouse, GOLD_CONTROL_TOTALS, as_of)
 
 
 def quality_checks_job(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, as_of: date = AS_OF
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    as_of: date = AS_OF,
+    build_layers: bool = True,
 ) -> DataFrame:
     """Run the eighteen checks over bronze, silver and gold, and log each outcome.
 
-    A given warehouse is checked as it stands. Without one, silver and gold are built first.
+    Silver and gold are built first; turn ``build_layers`` off to check them as they stand.
     """
     bronze, warehouse = TableFolder(spark, source_dir), Warehouse(spark, warehouse_dir)
-    if warehouse.is_scratch:
+    if build_layers:
         silver.build_silver(bronze, warehouse)
         gold.build_gold(warehouse, as_of)
     checks = check_warehouse(bronze, warehouse).checks

@@ -3,13 +3,14 @@
 import logging
 from collections import Counter
 from collections.abc import Sequence
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.concurrency import map_concurrently
 from cartlake.gold.business import GOLD_TABLES
-from cartlake.ingest.feeds import load_history
+from cartlake.ingest.feeds import FEEDS, load_history
 from cartlake.session import SPARK_ERRORS
 from cartlake.silver.aggregates import SILVER_TABLES
 from cartlake.sources import Table, TableFolder, Warehouse
@@ -20,7 +21,15 @@ from cartlake.star.dates import DIM_DATE
 
 logger = logging.getLogger(__name__)
 
-CORE_TABLES = (*FED_TABLES, *SILVER_TABLES, *GOLD_TABLES)
+_STORED_TABLES = (*(feed.landing_table for feed in FEEDS), *SILVER_TABLES, *GOLD_TABLES)
+# A table that is partitioned by a derived date has two entries. The one under its own name has
+# just the documented columns; the other, NAME_by_day or NAME_by_month, lets SQL skip partitions.
+PRUNABLE_TABLES = tuple(table for table in _STORED_TABLES if table.catalog_name)
+CORE_TABLES = (
+    *FED_TABLES,
+    *SILVER_TABLES,
+    *(replace(t.without_layout(), stamp=t.stamp) if t.catalog_name else t for t in GOLD_TABLES),
+)
 # Reports also need the calendar. Setup does not create it, so verification points that out.
 EXPECTED_TABLES = (*CORE_TABLES, DIM_DATE)
 
@@ -41,10 +50,16 @@ class TableState(NamedTuple):
 def create_warehouse(database: Database) -> None:
     """Create the database and the bronze, silver and gold tables. What exists stays as it is."""
     database.create()
-    for table in CORE_TABLES:
+    for table in (*CORE_TABLES, *PRUNABLE_TABLES):
         database.create_table(table)
 
 
+def refresh_catalog(database: Database) -> None:
+    """Let the core tables' entries, as far as they were created, follow the stored files."""
+    entries = filter(database.has, (*CORE_TABLES, *PRUNABLE_TABLES))
+    map_concurrently(database.spark, database.refresh, entries)
+
+
 def verify_tables(database: Database, expected: Sequence[Table] = EXPECTED_TABLES) -> DataFrame:
     """One row per expected table. One that is missing or unreadable is reported, not raised."""
     states = map_concurrently(database.spark, lambda table: _inspect(database, table), expected)
@@ -82,4 +97,5 @@ def warehouse_setup_job(
     load_history(TableFolder(spark, source_dir), target.warehouse)
     # Every daily run repeats the creation, so the counts below show that doing so loses nothing.
     create_warehouse(target)
+    map_concurrently(spark, target.refresh, PRUNABLE_TABLES)
     return verify_tables(target)

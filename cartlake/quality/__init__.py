@@ -6,12 +6,10 @@ from cartlake.quality.expectations import dq_expectations
 from cartlake.quality.keys import dq_duplicates, dq_referential_integrity
 from cartlake.quality.lineage import dq_run_summary, quality_report_by_layer
 from cartlake.quality.profile import dq_column_profile
-from cartlake.quality.reconciliation import dq_aggregation_accuracy
 from cartlake.quality.schemas import dq_schema_validation
 from cartlake.quality.values import dq_session_consistency, dq_value_ranges
 
 __all__ = [
-    "dq_aggregation_accuracy",
     "dq_column_profile",
     "dq_completeness",
     "dq_duplicates",

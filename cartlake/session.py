@@ -15,6 +15,8 @@ REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # JSON that repeats a field name is well formed; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # A stream with two watermarks waits for the slower one.
+    "spark.sql.streaming.multipleWatermarkPolicy": "min",
 }
 
 # These only affect speed and memory. They are applied where the session has no value of its own.

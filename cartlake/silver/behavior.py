@@ -33,13 +33,20 @@ UNREADABLE_BEHAVIOR = Table(
 )
 
 
+def complete_records(records: DataFrame) -> DataFrame:
+    """The records with a customer, a time and a type, the last in standard form."""
+    return (
+        records.withColumn("behavior_type", F.lower(F.trim("behavior_type")))
+        .where(F.col("behavior_type") != "")
+        .dropna(subset=["customer_id", "recorded_at"])
+    )
+
+
 def score_behavior(records: DataFrame) -> DataFrame:
     """Records per active day for each customer and behavior, flagged if unusual for it."""
     day = F.to_date("recorded_at")
     scores = (
-        records.withColumn("behavior_type", F.lower(F.trim("behavior_type")))
-        .where(F.col("behavior_type") != "")
-        .dropna(subset=["customer_id", "recorded_at"])
+        complete_records(records)
         .select("customer_id", "behavior_type", "behavior_data", "recorded_at")
         .distinct()
         .groupBy("customer_id", "behavior_type")

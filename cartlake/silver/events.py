@@ -62,9 +62,9 @@ def failed_rule() -> Column:
     return F.coalesce(*(F.when(~holds.eqNullSafe(True), name) for name, holds in rules.items()))
 
 
-def clean_events(events: DataFrame) -> DataFrame:
-    """The valid events in standard form, one per event id. Cleaning them again changes nothing."""
-    standard = events.where(failed_rule().isNull()).withColumns(
+def valid_events(events: DataFrame) -> DataFrame:
+    """The events that break no rule, in standard form."""
+    return events.where(failed_rule().isNull()).withColumns(
         {
             "event_id": F.lower(F.trim("event_id")),
             "event_type": F.lower(F.trim("event_type")),
@@ -72,7 +72,12 @@ def clean_events(events: DataFrame) -> DataFrame:
             "product_id": F.ltrim(F.trim("product_id"), F.lit("0")),
         }
     )
-    return latest_per_key(standard, ["event_id"], WINNER_ORDER, duplicates_removed=F.count("*") - 1)
+
+
+def clean_events(events: DataFrame) -> DataFrame:
+    """The valid events in standard form, one per event id. Cleaning them again changes nothing."""
+    valid = valid_events(events)
+    return latest_per_key(valid, ["event_id"], WINNER_ORDER, duplicates_removed=F.count("*") - 1)
 
 
 def invalid_events(events: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from cartlake.sources import Table, TableFolder, Warehouse
 from cartlake.sources.inputs import PRODUCT_METRICS
 
 MAX_CLIPPING_PASSES = 10
+MEASUREMENT = ("product_id", "metric_name", "recorded_at", "metric_value")
 
 STANDARD_METRICS = Table(
     "silver_product_metrics",
@@ -27,14 +28,14 @@ def with_standard_names(metrics: DataFrame) -> DataFrame:
     )
 
 
+def complete_measurements(metrics: DataFrame) -> DataFrame:
+    """Those of ``with_standard_names`` that also have a product and a time."""
+    return with_standard_names(metrics).dropna(subset=["product_id", "recorded_at"])
+
+
 def standardize_metrics(metrics: DataFrame) -> DataFrame:
     """Each complete measurement once, whichever system sent it, flagged if it is an outlier."""
-    measurements = (
-        with_standard_names(metrics)
-        .dropna(subset=["product_id", "recorded_at"])
-        .select("product_id", "metric_name", "recorded_at", "metric_value")
-        .distinct()
-    )
+    measurements = complete_measurements(metrics).select(*MEASUREMENT).distinct()
     return flag_outliers(measurements, "metric_name", "metric_value", "is_outlier").withColumns(
         {
             "metric_category": F.substring_index("metric_name", "_", 1),

@@ -29,9 +29,14 @@ VALIDATED_SESSIONS = Table(
 )
 
 
+def identified_reports(reports: DataFrame) -> DataFrame:
+    """The reports that name their session."""
+    return reports.dropna(subset="session_id")
+
+
 def validate_sessions(reports: DataFrame) -> DataFrame:
     """Each session's best report. It is valid if it has a duration and at least one page view."""
-    reports = reports.dropna(subset="session_id").withColumn("is_closed", F.isnotnull("end_time"))
+    reports = identified_reports(reports).withColumn("is_closed", F.isnotnull("end_time"))
     sessions = latest_per_key(
         reports.select("session_id", *WINNER_ORDER), ["session_id"], WINNER_ORDER
     )

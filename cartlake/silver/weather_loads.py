@@ -5,31 +5,26 @@ from pyspark.sql import functions as F
 
 from cartlake.sources import Table, TableFolder, Warehouse
 from cartlake.sources.inputs import ARRIVAL, WEATHER
-from cartlake.sources.loads import load_by_month
+from cartlake.sources.loads import load_by_month, month_of
 from cartlake.sources.upsert import UpdatableTable
 
 KEY = ("location_id", "date")
-ADDITIVE = (
-    "reading_count",
-    "temperature_sum",
-    "temperature_count",
-    "delay_sum",
-    "delay_count",
-    "load_count",
-)
+ADDITIVE = ("reading_count", "temperature_sum", "temperature_count", "delay_sum", "delay_count")
 
 # Sums and counts are stored beside the means, so that late readings can correct a mean exactly.
 DAILY_WEATHER = Table(
     "silver_weather_daily",
     "silver",
     """location_id string, date date, reading_count bigint, temperature_sum double,
-    temperature_count bigint, delay_sum bigint, delay_count bigint, load_count int,
-    last_load string""",
+    temperature_count bigint, delay_sum bigint, delay_count bigint, months array<string>""",
     generated={
         "avg_temperature double": "try_divide(temperature_sum, temperature_count)",
         "delivery_delay_hours int": "int(try_divide(delay_sum, delay_count))",
+        "load_count int": "size(months)",
+        "last_load string": "array_max(months)",
     },
     partition_by=("date",),
+    key=KEY,
 )
 
 
@@ -41,15 +36,15 @@ def apply_weather_load(warehouse: Warehouse, load_id: str, readings: DataFrame)
         F.count("temperature").alias("temperature_count"),
         F.sum("data_delay_hours").alias("delay_sum"),
         F.count("data_delay_hours").alias("delay_count"),
-        F.lit(1).alias("load_count"),
-        F.lit(load_id).alias("last_load"),
+        F.array(F.lit(month_of(load_id))).alias("months"),
     )
     return UpdatableTable(warehouse, DAILY_WEATHER).upsert(load_id, additions, _add_up)
 
 
 def _add_up(parts: DataFrame) -> DataFrame:
     sums = (F.sum(name).alias(name) for name in ADDITIVE)
-    return parts.groupBy(*KEY).agg(*sums, F.max("last_load").alias("last_load"))
+    months = F.array_distinct(F.sort_array(F.flatten(F.collect_list("months"))))
+    return parts.groupBy(*KEY).agg(*sums, months.alias("months"))
 
 
 def incremental_weather_impact(

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from cartlake.sources.table import Table, partition_values
+from cartlake.sources.table import Table
 from cartlake.sources.warehouse import Warehouse
 
 
@@ -24,10 +24,10 @@ class Database:
             {"root": self.warehouse.root},
         )
 
-    def create_table(self, table: Table, *, managed: bool = False) -> None:
+    def create_table(self, table: Table) -> None:
         """Create the table unless it exists; stored rows are kept either way.
 
-        Tables are external unless ``managed``: dropping one, or a partition, leaves its files.
+        Tables are external: dropping one, or a partition, leaves its files.
         """
         location = self.warehouse.location(table)
         options = f"compression '{table.compression}'"
@@ -36,25 +36,19 @@ class Database:
         else:
             # Streams keep their files in subfolders by day and batch.
             layout = f"OPTIONS ({options}, recursiveFileLookup 'true')"
-        place = "" if managed else "LOCATION :location"
         self.warehouse.files.make_folder(location)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.table_name(table)} ({table.schema.toDDL()}) "
-            f"USING {self.warehouse.file_format} {layout} {place}",
+            f"USING {self.warehouse.file_format} {layout} LOCATION :location",
             {"location": location},
         )
 
     def refresh(self, table: Table) -> None:
-        """Make the entry see files and partitions that were written since."""
+        """Make the entry follow the files and partitions that have come or gone since."""
         if table.partition_by:
-            self.spark.catalog.recoverPartitions(self.table_name(table))
+            self.spark.sql(f"MSCK REPAIR TABLE {self.table_name(table)} SYNC PARTITIONS")
         self.spark.catalog.refreshTable(self.table_name(table))
 
-    def partition_values(self, table: Table) -> list[str]:
-        """The non-null values of the first partition column that the catalog knows."""
-        partitions = self.spark.sql(f"SHOW PARTITIONS {self.table_name(table)}").collect()
-        return partition_values(folder for (folder,) in partitions)
-
     def has(self, table: Table) -> bool:
         return self.spark.catalog.tableExists(self.table_name(table))
 
@@ -63,7 +57,8 @@ class Database:
 
     def table_name(self, table: Table | str) -> str:
         """The qualified name, quoted for SQL."""
-        return f"{_quoted(self.name)}.{_quoted(table if isinstance(table, str) else table.name)}"
+        name = table if isinstance(table, str) else table.catalog_name or table.name
+        return f"{_quoted(self.name)}.{_quoted(name)}"
 
 
 def _quoted(identifier: str) -> str:

@@ -61,6 +61,10 @@ class Files:
         if not system.rename(self._path(source), target):
             raise OSError(f"cannot move {source} to {destination}")
 
+    def set_modified(self, path: str, epoch_millis: int) -> None:
+        system, target = self._resolve(path)
+        system.setTimes(target, epoch_millis, -1)
+
     def read_text(self, path: str) -> str:
         system, target = self._resolve(path)
         stream = system.open(target)

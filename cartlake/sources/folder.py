@@ -1,13 +1,16 @@
 """Read access to a folder of tables."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from cartlake.session import configure
 from cartlake.sources.files import Files
 from cartlake.sources.local_rows import local_rows
-from cartlake.sources.table import Table, partition_folder, partition_values
+from cartlake.sources.swap import FileSwap
+from cartlake.sources.table import BATCH_ID, ORIGIN_BATCH, Table, partition_folder, partition_values
 
 FILE_FORMATS = ("parquet", "orc")
 # The session setting that chooses the format of tables whose names do not give it away.
@@ -45,9 +48,13 @@ class TableFolder:
 
     def read(self, table: Table) -> DataFrame:
         """The table under its declared schema. A missing table is an error."""
-        path = self.location(table)
-        rows = self.spark.read.load(path, self._format_of(path), table.schema)
-        return rows.select(table.schema.names)
+        return self._load(table).select(table.schema.names)
+
+    def read_files(self, table: Table) -> DataFrame:
+        """Like ``read``, with each row's ``_file`` below the table's folder and its ``_bytes``."""
+        name = F.substring_index("_metadata.file_path", "/", -1 - len(table.partition_by))
+        size = F.col("_metadata.file_size").alias("_bytes")
+        return self._load(table).select(*table.schema.names, name.alias("_file"), size)
 
     def read_or_empty(self, table: Table) -> DataFrame:
         """Like ``read``, for a table that appears only with its first write."""
@@ -65,8 +72,7 @@ class TableFolder:
         present = list(filter(self.files.exists, folders))
         if not present:
             return local_rows(self.spark, [], table.schema)
-        rows = self.spark.read.load(present, self._format_of(path), table.schema, basePath=path)
-        return rows.select(table.schema.names)
+        return self._load(table, present).select(table.schema.names)
 
     def read_as_stored(self, table: Table) -> DataFrame:
         """The table with the columns and types that its files really have."""
@@ -85,6 +91,18 @@ class TableFolder:
             path = f"{folder}/{{{name}}}"
         return reader.load(path).select(table.schema.names)
 
+    def _load(self, table: Table, folders: Sequence[str] = ()) -> DataFrame:
+        """The rows as they were written, whether a compaction has ended, stopped or not begun."""
+        path, schema = self.location(table), table.schema
+        if is_batched := BATCH_ID in table.partition_by:
+            schema = StructType([*schema, StructField(ORIGIN_BATCH, LongType())])
+        options = {"basePath": path} if folders else {}
+        rows = self.spark.read.load(folders or path, self._format_of(path), schema, **options)
+        if surplus := FileSwap(self.files, path).surplus():
+            name = F.substring_index("_metadata.file_path", "/", -1 - surplus[0].count("/"))
+            rows = rows.where(~name.isin(surplus))
+        return rows.withColumn(BATCH_ID, F.coalesce(ORIGIN_BATCH, BATCH_ID)) if is_batched else rows
+
     def _format_of(self, path: str) -> str:
         suffix = path.rpartition(".")[2]
         return suffix if suffix in FILE_FORMATS else self.file_format

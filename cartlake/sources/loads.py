@@ -1,12 +1,18 @@
 """Cutting a stored history into the loads in which it arrived."""
 
+from collections import Counter
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartlake.functions.times import month_label
+from cartlake.sources.steps import StepLog
+from cartlake.sources.table import partition_folder, partition_values
 from cartlake.sources.warehouse import Warehouse
 
+_MONTH = "load_month"
+
 type ApplyLoad = Callable[[Warehouse, str, DataFrame], object]
 
 
@@ -15,18 +21,44 @@ def load_by_month(
 ) -> None:
     """Pass each month of ``arrival``, as ``yyyy-MM`` with its rows, to ``apply``, oldest first.
 
-    ``apply`` takes a month in only once. The size of each month is therefore noted under
-    ``name``, and a month that has changed since is an error, so that no row is skipped silently.
+    Rows that a month gains after it was loaded follow as ``yyyy-MM.2`` and so on, so each row is
+    loaded exactly once. To tell which those are, the loads are kept under ``name``; all new ones
+    are split off the source in one pass. ``apply`` must tolerate getting the last load again.
     """
-    files = warehouse.files
-    for first_day, size in sorted(rows.groupBy(F.trunc(arrival, "month")).count().collect()):
-        month = f"{first_day:%Y-%m}"
-        record = warehouse.state_path("load_sizes", f"{name}/{month}")
-        if not files.exists(record):
-            files.write_text(record, str(size))
-        if (noted := int(files.read_text(record))) != size:
-            raise ValueError(f"{month} was loaded into {name} with {noted} rows but now has {size}")
-        # A range on the column itself lets the scan skip the files of other months.
-        start = F.lit(first_day).cast("timestamp")
-        end = F.add_months(F.lit(first_day), 1).cast("timestamp")
-        apply(warehouse, month, rows.where((F.col(arrival) >= start) & (F.col(arrival) < end)))
+    files, folder = warehouse.files, warehouse.state_path("loads", name)
+    _cut_new_loads(warehouse, folder, rows.withColumn(_MONTH, month_label(arrival)))
+    applied, parts = StepLog(warehouse, f"{name}_loads"), Counter()
+    for cut in _complete_cuts(warehouse, folder):
+        for month in partition_values(files.children(cut)):
+            parts[month] += 1
+            load_id = month if parts[month] == 1 else f"{month}.{parts[month]}"
+            if not applied.is_done(load_id):
+                path = f"{cut}/{partition_folder(_MONTH, month)}"
+                apply(warehouse, load_id, warehouse.spark.read.schema(rows.schema).parquet(path))
+                applied.mark_done(load_id)
+
+
+def month_of(load_id: str) -> str:
+    """The month that a load belongs to, whether it is that month's first or a further one."""
+    return load_id.partition(".")[0]
+
+
+def _cut_new_loads(warehouse: Warehouse, folder: str, rows: DataFrame) -> None:
+    if cuts := _complete_cuts(warehouse, folder):
+        reader = warehouse.spark.read.schema(rows.schema).option("basePath", folder)
+        loaded = reader.parquet(*cuts).select(rows.columns)
+        now, before = (dict(part.groupBy(_MONTH).count().collect()) for part in (rows, loaded))
+        new = now.keys() - before.keys()
+        changed = [month for month in now.keys() - new if now[month] != before[month]]
+        if not new and not changed:
+            return
+        again = F.col(_MONTH).isin(changed)
+        gained = rows.where(again).exceptAll(loaded.where(again))
+        rows = rows.where(F.col(_MONTH).isin(list(new))).union(gained)
+    writer = rows.write.partitionBy(_MONTH).option("partitionOverwriteMode", "static")
+    writer.mode("overwrite").parquet(f"{folder}/cut={len(cuts):09}")
+
+
+def _complete_cuts(warehouse: Warehouse, folder: str) -> list[str]:
+    cuts = (f"{folder}/{cut}" for cut in warehouse.files.children(folder))
+    return [cut for cut in cuts if warehouse.files.exists(f"{cut}/_SUCCESS")]

@@ -1,6 +1,6 @@
 """The declaration of a stored table."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -12,6 +12,13 @@ BATCH_ID = "batch_id"
 # Batch ids that no stream uses: for rows loaded from files, and for compacted ones.
 HISTORY_BATCH = -1
 COMPACTED_BATCH = -2
+# The column in which compacted files remember the batch that each row came in.
+ORIGIN_BATCH = "origin_batch_id"
+
+# The first partition column of a stream's output. It is null until housekeeping files a row.
+FILED_ON = "filed_on"
+# In the SQL of a generated column, this stands for the number of the table's buckets.
+BUCKET_COUNT = "{buckets}"
 
 # What Spark calls the folder of a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -29,6 +36,9 @@ class Table:
         stamp: The name of a further column that holds the time of the run that wrote the row.
         partition_by: Partition columns. Streamed tables end the list with ``BATCH_ID``, which
             needs no declaration.
+        key: The columns that identify a row, in a table whose rows are revised.
+        filed_by: The time under whose date housekeeping files a row; see ``stream_output``.
+        catalog_name: The table's name in the catalog, if that is not ``name``.
     """
 
     name: str
@@ -37,6 +47,9 @@ class Table:
     generated: Mapping[str, str] = field(default_factory=dict)
     stamp: str | None = None
     partition_by: tuple[str, ...] = ()
+    key: tuple[str, ...] = ()
+    filed_by: str | None = None
+    catalog_name: str | None = None
 
     @cached_property
     def column_names(self) -> list[str]:
@@ -58,14 +71,24 @@ class Table:
         """Gold is kept for years and packed tightly; other layers favor speed."""
         return "zstd" if self.layer == "gold" else "snappy"
 
-    def generated_columns(self) -> dict[str, Column]:
-        return {declared.split()[0]: F.expr(sql) for declared, sql in self.generated.items()}
-
     def without_layout(self) -> "Table":
         """The same table as a source delivers it: with the supplied columns only."""
         return Table(self.name, self.layer, self.columns)
 
 
+def stream_output(
+    name: str,
+    layer: str,
+    columns: str,
+    filed_by: str,
+    key: tuple[str, ...] = (),
+    generated: Mapping[str, str] | None = None,
+) -> Table:
+    """A table to which each batch adds one folder, however many dates its rows have."""
+    generated = {**(generated or {}), f"{FILED_ON} date": "date(NULL)"}
+    return Table(name, layer, columns, generated, None, (FILED_ON, BATCH_ID), key, filed_by)
+
+
 def partition_folder(column: str, value: object) -> str:
     """The name of the folder for a date, a number or null."""
     return f"{column}={NULL_PARTITION if value is None else value}"
@@ -84,3 +107,10 @@ def partitions_among(rows: DataFrame, partition: Column | str) -> list[str | Non
     """
     values = rows.select(partition).toDF("value").distinct()
     return [text for (text,) in values.select(F.col("value").cast("string")).collect()]
+
+
+def is_among(column: str, days: Collection[str | None]) -> Column:
+    """Whether a date is one of those from ``partitions_among``. Never null, and fit for pruning."""
+    dates = [F.lit(day).cast("date") for day in days if day is not None]
+    known = F.isnotnull(column) & F.col(column).isin(dates)
+    return known | F.isnull(column) if None in days else known

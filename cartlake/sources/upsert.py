@@ -10,23 +10,23 @@ import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cartlake.sources.steps import StepLog
-from cartlake.sources.table import Table, partition_folder, partitions_among
+from cartlake.sources.table import BUCKET_COUNT, Table, partition_folder, partitions_among
 from cartlake.sources.warehouse import Warehouse
 
 BUCKET = "bucket"
-BUCKETS = 16
 
 type Rewrite = Callable[[DataFrame], DataFrame]
 
 
-def bucketed_by(key: str, buckets: int = BUCKETS) -> dict[str, str]:
+def bucketed_by(key: str) -> dict[str, str]:
     """The generated ``BUCKET`` column of a table that has no date to be partitioned by.
 
     A bucket is the unit of rewriting, not of parallelism: a large one has many files and tasks.
     """
-    return {f"{BUCKET} int": f"pmod(xxhash64({key}), {buckets})"}
+    return {f"{BUCKET} int": f"pmod(xxhash64({key}), {BUCKET_COUNT})"}
 
 
 class UpdatableTable:
@@ -44,17 +44,21 @@ class UpdatableTable:
         """Add ``changes`` to the stored rows and let ``combine`` reduce them to one per key.
 
         Only the partitions that ``changes`` falls into are read and rewritten, so the key must
-        determine the partition. Returns False for a repeated step.
+        determine the partition, and only the rows of its keys are combined. Returns False for a
+        repeated step.
         """
+        keys = changes.select(F.struct(*self.table.key).alias("_changed"))
+        same_key = F.struct(*self.table.key) == F.col("_changed")
 
         def merge(stored: DataFrame) -> DataFrame:
-            return combine(stored.unionByName(changes))
+            touched = stored.join(keys, same_key, "left_semi").unionByName(changes)
+            return stored.join(keys, same_key, "left_anti").unionByName(combine(touched))
 
         return self.rewrite_partitions(step, self.partitions_of(changes), merge)
 
     def partitions_of(self, rows: DataFrame) -> list[str | None]:
         """The values of the partitions that ``rows`` would be stored in."""
-        generated = self.table.generated_columns()
+        generated = self.warehouse.generated_columns(self.table)
         return partitions_among(rows, generated.get(self._partition, self._partition))
 
     def rewrite_partitions(self, step: str, values: Sequence[str | None], rewrite: Rewrite) -> bool:

@@ -1,15 +1,19 @@
 """Write access to a folder of tables."""
 
 import hashlib
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.sources.folder import TableFolder
 from cartlake.sources.scratch import new_scratch_folder
-from cartlake.sources.table import BATCH_ID, Table
+from cartlake.sources.table import BATCH_ID, BUCKET_COUNT, Table
+
+# The session setting that gives a new bucketed table its number of buckets.
+BUCKETS_SETTING = "spark.cartlake.buckets"
+MIN_DEFAULT_BUCKETS = 16
 
 
 class Warehouse(TableFolder):
@@ -23,7 +27,6 @@ class Warehouse(TableFolder):
         self, spark: SparkSession, root: str | None = None, run_time: datetime | None = None
     ):
         super().__init__(spark, new_scratch_folder(spark) if root is None else root)
-        self.is_scratch = root is None
         self.run_time = run_time or datetime.now(UTC)
 
     @property
@@ -42,6 +45,30 @@ class Warehouse(TableFolder):
         """Where a job keeps its progress. It lies beside the tables so that both stay in step."""
         return f"{self.root}/job_state/{kind}/{name}"
 
+    def register_stream(self, table: Table, stream: str) -> None:
+        """Note that the stream with this checkpoint writes batches to the table."""
+        self.files.make_folder(self.state_path("writers", f"{table.name}/streams/{stream}"))
+
+    def append_once(self, table: Table, read: Callable[[], DataFrame], batch_id: int) -> None:
+        """Add a batch that no stream numbers, unless it is there. It counts as open until then."""
+        progress = self.state_path("writers", f"{table.name}/loads/{batch_id}")
+        if not self.files.exists(f"{progress}/done"):
+            self.files.make_folder(progress)
+            self.append_batch(table, read(), batch_id)
+            self.files.write_text(f"{progress}/done")
+
+    def open_batches(self, table: Table) -> list[int]:
+        """The batches that were begun but not recorded as done, and may be written again."""
+        files, writers = self.files, self.state_path("writers", table.name)
+        loads = files.children(f"{writers}/loads")
+        batches = [n for n in loads if not files.exists(f"{writers}/loads/{n}/done")]
+        for stream in files.children(f"{writers}/streams"):
+            checkpoint = self.state_path("checkpoints", stream)
+            last = max(map(int, files.children(f"{checkpoint}/offsets")), default=0)
+            if not files.exists(f"{checkpoint}/commits/{last}"):
+                batches.append(last)
+        return list(map(int, batches))
+
     def is_complete(self, table: Table) -> bool:
         """Whether an ``overwrite`` of the table has run to its end."""
         return self.files.exists(f"{self.location(table)}/_SUCCESS")
@@ -84,11 +111,28 @@ class Warehouse(TableFolder):
 
     def conform(self, table: Table, rows: DataFrame) -> DataFrame:
         """``rows`` as the table stores them: completed, in its column order and with its types."""
-        added = table.generated_columns()
+        added = self.generated_columns(table)
         if table.stamp:
             added[table.stamp] = F.lit(self.run_time)
         return rows.withColumns(added).select(table.schema.names).to(table.schema)
 
+    def generated_columns(self, table: Table) -> dict[str, Column]:
+        """The expressions of the columns that are filled in on writing."""
+        columns = {}
+        for declared, sql in table.generated.items():
+            if BUCKET_COUNT in sql:
+                sql = sql.replace(BUCKET_COUNT, self._bucket_count(table))
+            columns[declared.split()[0]] = F.expr(sql)
+        return columns
+
+    def _bucket_count(self, table: Table) -> str:
+        """Fixed with the table's first write: a key must stay in its bucket."""
+        record = self.state_path("buckets", table.name)
+        if not self.files.exists(record):
+            default = max(MIN_DEFAULT_BUCKETS, self.spark.sparkContext.defaultParallelism)
+            self.files.write_text(record, self.spark.conf.get(BUCKETS_SETTING, str(default)))
+        return self.files.read_text(record)
+
     def _replace(self, table: Table, rows: DataFrame, settled: Collection[str]) -> None:
         writer = self._writer(table, rows, settled).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").save(self.location(table))

@@ -116,7 +116,10 @@ def _describe_effect(changes: DataFrame, pairs: DataFrame, dimension: DataFrame)
 def dim_customer_scd2_merge(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Merge the feed into the stored dimension month by month, and report each load's effect."""
+    """Merge the feed into the stored dimension month by month, and report each load's effect.
+
+    Changes that a month gains after it was loaded are reported apart, as ``yyyy-MM.2`` and so on.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     feed = TableFolder(spark, source_dir).read(CUSTOMER_CHANGES)
     load_by_month(warehouse, MERGED_CUSTOMERS.name, feed, "published_at", merge_customer_load)

@@ -12,7 +12,7 @@ from cartlake.sources.inputs import CUSTOMER_CHANGES
 from cartlake.sources.upsert import BUCKET, bucketed_by
 from cartlake.star.customers import ATTRIBUTES, DELETE
 from cartlake.streaming.runner import run_together
-from cartlake.streaming.upserts import StreamedUpserts
+from cartlake.streaming.upserts import start_upserts
 
 # A delete erases the customer's data but leaves id and sequence number behind as a tombstone.
 # Without it, an older change that arrives later would bring the customer back.
@@ -23,6 +23,7 @@ CURRENT_CUSTOMERS = Table(
     registration_date date, change_seq bigint, changed_at timestamp, is_deleted boolean""",
     generated=bucketed_by("customer_id"),
     partition_by=(BUCKET,),
+    key=("customer_id",),
 )
 
 
@@ -33,17 +34,14 @@ def start_customer_changes(
     deleted = F.col("change_type") == DELETE
     erased = {name: F.when(~deleted, F.col(name)) for name in ATTRIBUTES}
     states = changes.withColumns({"is_deleted": deleted, **erased})
-    return _customer_table(warehouse).start(states.select(CURRENT_CUSTOMERS.column_names), every)
+    states = states.select(CURRENT_CUSTOMERS.column_names)
+    last_change = partial(latest_per_key, key=CURRENT_CUSTOMERS.key, order=["change_seq"])
+    return start_upserts(states, warehouse, CURRENT_CUSTOMERS, last_change, every)
 
 
 def read_current_customers(warehouse: Warehouse) -> DataFrame:
     """The customers whose last change was not a delete."""
-    return _customer_table(warehouse).read().where(~F.col("is_deleted")).drop("is_deleted")
-
-
-def _customer_table(warehouse: Warehouse) -> StreamedUpserts:
-    last_change = partial(latest_per_key, key=["customer_id"], order=["change_seq"])
-    return StreamedUpserts(warehouse, CURRENT_CUSTOMERS, last_change)
+    return warehouse.contents(CURRENT_CUSTOMERS).where(~F.col("is_deleted")).drop("is_deleted")
 
 
 def customer_apply_changes(

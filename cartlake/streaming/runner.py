@@ -5,10 +5,9 @@ Every ``start_*`` function of the library takes ``every``: a trigger interval su
 share a checkpoint, so a job can switch between them.
 """
 
-import logging
 import math
 import time
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame
@@ -16,9 +15,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cartlake.sources import Table, Warehouse
 
-logger = logging.getLogger(__name__)
-
 POLL_SECONDS = 0.2
+# A stream remembers the progress of its last 100 batches, which is inspected at this interval.
+INSPECT_SECONDS = 30
 
 type StartQuery = Callable[[], StreamingQuery]
 
@@ -30,8 +29,14 @@ def start_batches(
     handle: Callable[[DataFrame, int], object],
     every: str | None = None,
     mode: str = "append",
+    appends_to: Iterable[Table] = (),
 ) -> StreamingQuery:
-    """Pass each batch and its id to ``handle``, which must tolerate getting the last one again."""
+    """Pass each batch and its id to ``handle``, which must tolerate getting the last one again.
+
+    ``appends_to`` names the tables in which compaction must spare a batch until it is committed.
+    """
+    for table in appends_to:
+        warehouse.register_stream(table, name)
     return _writer(stream, warehouse, name, every).outputMode(mode).foreachBatch(handle).start()
 
 
@@ -41,17 +46,18 @@ def start_appending(
     table: Table,
     every: str | None = None,
     mode: str = "append",
+    summarize: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> StreamingQuery:
-    """Add each batch exactly once to a table that is partitioned by batch id.
+    """Add each batch, or its summary, exactly once to a table that is partitioned by batch id.
 
     Rows are written where they are computed, so any other partition column, such as the day of
     arrival, should have few values in a batch.
     """
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        warehouse.append_batch(table, batch, batch_id, regroup=False)
+        warehouse.append_batch(table, summarize(batch), batch_id, regroup=False)
 
-    return start_batches(stream, warehouse, table.name, append, every, mode)
+    return start_batches(stream, warehouse, table.name, append, every, mode, [table])
 
 
 def start_file_sink(
@@ -79,15 +85,21 @@ def running(*starters: StartQuery) -> Iterator[list[StreamingQuery]]:
         queries = []
         for start in starters:
             queries.append(start())
-            on_exit.callback(_stop, queries[-1])
+            on_exit.callback(queries[-1].stop)
         yield queries
 
 
 def wait_for(queries: Sequence[StreamingQuery], seconds: float = math.inf) -> None:
     """Wait until all queries have ended or the time is up. Raise as soon as any one has failed."""
-    deadline = time.monotonic() + seconds
-    while queries := [query for query in queries if not query.awaitTermination(POLL_SECONDS)]:
-        if time.monotonic() >= deadline:
+    deadline, active = time.monotonic() + seconds, queries
+    while True:
+        until = min(deadline, time.monotonic() + INSPECT_SECONDS)
+        while active := [query for query in active if not query.awaitTermination(POLL_SECONDS)]:
+            if time.monotonic() >= until:
+                break
+        for query in queries:
+            _refuse_dropped_rows(query)
+        if not active or until == deadline:
             return
 
 
@@ -101,12 +113,14 @@ def cached(batch: DataFrame) -> Iterator[None]:
         batch.unpersist()
 
 
-def _stop(query: StreamingQuery) -> None:
-    """Stop a query, and speak up if its recent batches lost rows, which Spark does silently."""
-    query.stop()
+def _refuse_dropped_rows(query: StreamingQuery) -> None:
+    """Spark discards rows behind a watermark silently; a job that has lost some must fail."""
     operators = (state for progress in query.recentProgress for state in progress.stateOperators)
     if any(state.numRowsDroppedByWatermark for state in operators):
-        logger.error("%s dropped rows that reached it far out of arrival order", query.name)
+        raise RuntimeError(
+            f"{query.name} dropped rows that reached it far out of arrival order; "
+            "rebuild its table in a new warehouse, and allow for more disorder"
+        )
 
 
 def _writer(

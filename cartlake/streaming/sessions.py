@@ -1,38 +1,48 @@
 """Cutting each user's event stream into sessions at pauses.
 
 Spark's streaming session window shows a session only when it closes, which the wait for late
-events would put off by two days. Instead, the sessions that can still change are kept in a
-partition of their own in the table, where readers see them at once. Each batch is merged with that
-partition, and sessions that are out of reach move on to one that is never read or written again.
+events would put off by two days. Instead, the sessions that can still change are kept in
+buckets of their own in the table, where readers see them at once. A batch is merged with the open
+sessions of its users, and sessions that are out of reach move on to a partition that stays put.
+Only a batch that comes far out of arrival order has to look at those again.
 """
 
+import math
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cartlake.functions.events import is_purchase, is_view
-from cartlake.functions.lateness import is_accepted
+from cartlake.functions.lateness import ACCEPTED_HOURS, is_accepted
 from cartlake.functions.times import HOUR, MINUTE, seconds_between, whole_minutes_between
+from cartlake.operators.rows import union_all
 from cartlake.sources import Table, TableFolder, Warehouse
 from cartlake.sources.inputs import ARRIVAL, USER_EVENTS
+from cartlake.sources.table import BUCKET_COUNT, partitions_among
 from cartlake.sources.upsert import UpdatableTable
 from cartlake.streaming.backfill import Backfill
-from cartlake.streaming.runner import start_batches
-from cartlake.streaming.watermark import REACH_HOURS
+from cartlake.streaming.runner import cached, start_batches
+from cartlake.streaming.watermark import DISORDER_HOURS
 
 # The longest pause that still continues a session.
 MAX_PAUSE_SECONDS = 30 * MINUTE
+# A session is closed once it ended this long before the latest arrival.
+OPEN_SECONDS = (ACCEPTED_HOURS + DISORDER_HOURS) * HOUR + MAX_PAUSE_SECONDS
 
-# ``closed_in_batch`` is null while a session can still change.
+# ``closed_in_batch`` is null while a session can still change. Open sessions lie in negative parts
+# by user, and closed ones in a part per batch.
 STREAM_SESSIONS = Table(
     "silver_stream_sessions",
     "silver",
     """user_id string, start_time timestamp, end_time timestamp, duration_minutes bigint,
     event_count bigint, page_views bigint, converted boolean, is_valid_session boolean,
     closed_in_batch bigint""",
-    partition_by=("closed_in_batch",),
+    generated={
+        "part bigint": f"coalesce(closed_in_batch, -1 - pmod(xxhash64(user_id), {BUCKET_COUNT}))"
+    },
+    partition_by=("part",),
 )
 
 
@@ -74,22 +84,39 @@ def join_fragments(fragments: DataFrame) -> DataFrame:
 
 
 def update_sessions(warehouse: Warehouse, events: DataFrame, batch_id: int) -> None:
-    """Merge one batch of accepted events with the open sessions."""
-    now = events.agg(F.max(F.unix_seconds(ARRIVAL))).first()[0]
-    if now is None:
+    """Merge one batch of accepted events with the sessions of its users."""
+    times = F.min(F.unix_seconds("event_timestamp")), F.max(F.unix_seconds(ARRIVAL))
+    earliest, latest = events.agg(*times).first()
+    before, now = _advance_clock(warehouse, batch_id, latest)
+    if latest is None:
         return
-    fragments = session_fragments(events)
-
-    def advance(open_sessions: DataFrame) -> DataFrame:
-        sessions = join_fragments(open_sessions.select(fragments.columns).union(fragments))
-        return sessions.withColumn("closed_in_batch", F.when(_is_out_of_reach(now), batch_id))
-
-    table = UpdatableTable(warehouse, STREAM_SESSIONS)
-    table.rewrite_partitions(f"batch-{batch_id}", [None], advance)
-
-
-def _is_out_of_reach(now: int) -> Column:
-    return F.unix_seconds("end_time") + MAX_PAUSE_SECONDS < now - REACH_HOURS * HOUR
+    table, fragments = UpdatableTable(warehouse, STREAM_SESSIONS), session_fragments(events)
+    users = fragments.select("user_id", F.lit(None).cast("bigint").alias("closed_in_batch"))
+    ended = F.unix_seconds("end_time")
+
+    def advance(stored: DataFrame) -> DataFrame:
+        touched = stored.join(users, "user_id", "left_semi").select(fragments.columns)
+        untouched = stored.join(users, "user_id", "left_anti")
+        sessions = union_all([untouched, join_fragments(touched.union(fragments))])
+        closed = F.coalesce("closed_in_batch", F.when(ended < now - OPEN_SECONDS, batch_id))
+        return sessions.withColumn("closed_in_batch", closed)
+
+    with cached(fragments):
+        parts = set(table.partitions_of(users))
+        if (reach := earliest - MAX_PAUSE_SECONDS) < before - OPEN_SECONDS:
+            reached = warehouse.read_or_empty(STREAM_SESSIONS).where(ended >= reach)
+            parts.update(partitions_among(reached.join(users, "user_id", "left_semi"), "part"))
+        table.rewrite_partitions(f"batch-{batch_id}", list(parts), advance)
+
+
+def _advance_clock(warehouse: Warehouse, batch_id: int, latest: int | None) -> tuple[float, float]:
+    """The latest arrival before this batch and with it, in seconds."""
+    files, folder = warehouse.files, warehouse.state_path("clocks", STREAM_SESSIONS.name)
+    before = float(files.read_text(f"{folder}/{batch_id - 1}")) if batch_id else -math.inf
+    now = before if latest is None else max(before, latest)
+    if not files.exists(f"{folder}/{batch_id}"):
+        files.write_text(f"{folder}/{batch_id}", str(now))
+    return before, now
 
 
 def start_sessions(

@@ -1,74 +1,31 @@
 """A stream's way into a table that holds one row per key."""
 
-from collections.abc import Sequence
-from itertools import takewhile
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from cartlake.sources import Table, Warehouse
-from cartlake.sources.table import BATCH_ID, partition_folder
 from cartlake.sources.upsert import Rewrite, UpdatableTable
-from cartlake.streaming.runner import start_batches
+from cartlake.streaming.runner import cached, start_batches
 
-# A table up to this size is simply rewritten with every batch.
-SMALL_TABLE_BYTES = 2**30
-# A larger one waits until the changes amount to this share of it.
-MERGE_AT_SHARE = 0.05
 
+def start_upserts(
+    stream: DataFrame, warehouse: Warehouse, table: Table, combine: Rewrite, every: str | None
+) -> StreamingQuery:
+    """Upsert every batch of ``stream``, so that the stored table is current after each."""
+    upsert = partial(upsert_batch, warehouse, table, combine)
+    return start_batches(stream, warehouse, table.name, upsert, every, mode="update")
 
-class StreamedUpserts:
-    """Upserts batches into a table, at a cost that follows the changes rather than the table.
 
-    The keys of a busy stream touch every bucket, so rewriting with each batch would copy a huge
-    table twice a minute. Each batch is therefore first saved as a list of changes, and the saved
-    changes are merged into the table as soon as that is worth it. ``read`` includes those that
-    are still waiting.
+def upsert_batch(
+    warehouse: Warehouse, table: Table, combine: Rewrite, batch: DataFrame, batch_id: int
+) -> None:
+    """Merge one batch into the buckets of its keys. Taking the last one in again changes nothing.
 
     ``combine`` reduces rows to one per key. It is applied to stored rows and changes alike and
     must not care how they are grouped, like a sum or a maximum.
     """
-
-    def __init__(self, warehouse: Warehouse, table: Table, combine: Rewrite):
-        self._warehouse, self._table, self._combine = warehouse, table, combine
-        self._target = UpdatableTable(warehouse, table)
-        self._changes = Table(
-            f"{table.name}_changes", table.layer, table.columns, partition_by=(BATCH_ID,)
-        )
-
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Upsert every batch of ``stream``."""
-        name = self._table.name
-        return start_batches(stream, self._warehouse, name, self.upsert, every, mode="update")
-
-    def upsert(self, batch: DataFrame, batch_id: int) -> None:
-        """Take in one batch. Taking the last one in again changes nothing."""
-        self._warehouse.append_batch(self._changes, self._combine(batch), batch_id)
-        self._target.finish_interrupted_step()
-        batches = self._waiting_batches(batch_id)
-        if self._is_worth_merging(batches):
-            self._target.upsert(f"batch-{batch_id}", self._changes_of(batches), self._combine)
-
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        stored = self._warehouse.contents(self._table)
-        saved = map(int, self._warehouse.partition_values(self._changes))
-        batches = self._waiting_batches(max(saved, default=-1))
-        if not batches:
-            return stored
-        current = self._combine(stored.unionByName(self._changes_of(batches)))
-        return current.select(self._table.column_names)
-
-    def _waiting_batches(self, latest: int) -> list[int]:
-        """Those since the last merge. Counting backward costs no more as the stream grows old."""
-        is_done = self._target.steps.is_done
-        return list(takewhile(lambda n: not is_done(f"batch-{n}"), range(latest, -1, -1)))
-
-    def _changes_of(self, batches: Sequence[int]) -> DataFrame:
-        return self._warehouse.read_partitions(self._changes, batches).drop(BATCH_ID)
-
-    def _is_worth_merging(self, batches: Sequence[int]) -> bool:
-        files, folder = self._warehouse.files, self._warehouse.location(self._changes)
-        stored = files.size(self._warehouse.location(self._table))
-        waiting = sum(files.size(f"{folder}/{partition_folder(BATCH_ID, n)}") for n in batches)
-        return waiting > 0 and (stored <= SMALL_TABLE_BYTES or waiting >= MERGE_AT_SHARE * stored)
+    changes = combine(batch).select(table.column_names)
+    with cached(changes):
+        UpdatableTable(warehouse, table).upsert(f"batch-{batch_id}", changes, combine)

@@ -13,7 +13,7 @@ from cartlake.sources.inputs import ARRIVAL, USER_EVENTS
 from cartlake.sources.upsert import BUCKET, bucketed_by
 from cartlake.streaming.backfill import Backfill
 from cartlake.streaming.distinct import first_sightings
-from cartlake.streaming.upserts import StreamedUpserts
+from cartlake.streaming.upserts import start_upserts
 
 # Even a short history is taken in several batches, so that a stop loses only a part of the work.
 MIN_BATCHES = 3
@@ -25,6 +25,7 @@ USER_TOTALS = Table(
     last_activity_date date, user_segment string, last_ingested timestamp""",
     generated=bucketed_by("user_id"),
     partition_by=(BUCKET,),
+    key=("user_id",),
 )
 
 
@@ -56,21 +57,11 @@ def add_up_users(parts: DataFrame) -> DataFrame:
     return with_user_segment(users)
 
 
-def user_totals(warehouse: Warehouse) -> StreamedUpserts:
-    """The stored table, ready to take batches of increments."""
-    return StreamedUpserts(warehouse, USER_TOTALS, add_up_users)
-
-
 def start_user_totals(
     events: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Upsert each batch's users. Every event counts, however late and in whatever order."""
-    return user_totals(warehouse).start(user_increments(events), every)
-
-
-def read_user_totals(warehouse: Warehouse) -> DataFrame:
-    """Every user's totals over all batches so far."""
-    return user_totals(warehouse).read()
+    return start_upserts(user_increments(events), warehouse, USER_TOTALS, add_up_users, every)
 
 
 def stream_user_behavior_upsert(
@@ -78,8 +69,6 @@ def stream_user_behavior_upsert(
 ) -> DataFrame:
     """Stream events in several batches into a table with one current row per user."""
     source, warehouse = TableFolder(spark, source_dir), Warehouse(spark, warehouse_dir)
-    backfill = Backfill(
-        USER_TOTALS.name, source, USER_EVENTS, warehouse, min_batches=MIN_BATCHES, in_order=False
-    )
+    backfill = Backfill(USER_TOTALS.name, source, USER_EVENTS, warehouse, min_batches=MIN_BATCHES)
     backfill.run(start_user_totals)
-    return read_user_totals(warehouse)
+    return warehouse.contents(USER_TOTALS)

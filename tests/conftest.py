@@ -35,13 +35,13 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def shop_tables() -> Path:
     """Four months of a small shop."""
-    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
+    return _sample("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def larger_shop_tables() -> Path:
     """Enough rows for sketches to stop being exact."""
-    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.1"
+    return _sample("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -64,3 +64,9 @@ def source(tmp_path: Path) -> Path:
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+def _sample(name: str) -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"]) / name

@@ -9,6 +9,7 @@ from cartlake.ingest import ingest_quarantine, ingest_user_events
 from cartlake.ingest.bulk_load import FILE_OPTIONS, LOAD_LOG, BulkLoader, Delivery
 from cartlake.ingest.feeds import EVENTS_FEED, PRODUCTS_FEED, load_history, run_feeds
 from cartlake.ingest.quarantine import ACCEPTED_MESSAGES
+from cartlake.ingest.rewind import rewind_topics
 from cartlake.ingest.topic_audit import field_inventory, offset_gaps
 from cartlake.session import SPARK_ERRORS
 from cartlake.sources.inputs import TOPIC_MESSAGES, USER_POSTS
@@ -65,6 +66,23 @@ def test_a_failing_feed_stops_the_others(spark, source, warehouse):
     assert not spark.streams.active
 
 
+def test_a_rewind_recovers_the_backlog_in_small_batches_exactly_once(spark, source, warehouse):
+    def rewind(*options):
+        rewind_topics(spark, str(source), warehouse.root, *options)
+        return warehouse.read_or_empty(EVENTS_FEED.landing_table)
+
+    backlog, later = [event_message(at(minutes=n)) for n in range(3)], event_message(at(hours=1))
+    deliver(source, TOPIC_MESSAGES, backlog)
+    assert rewind("latest").isEmpty()
+    deliver(source, TOPIC_MESSAGES, [later])
+    assert tuples(rewind("latest"), "offset_no") == [(later["offset_no"],)]
+    assert max(tuples(rewind("earliest", 2).groupBy("batch_id").count(), "count")) <= (2,)
+    forget_last_commits(warehouse)
+    rewind("earliest", 2)
+    stored = ingest_user_events(spark, str(source), warehouse.root)
+    assert tuples(stored, "offset_no") == [(sent["offset_no"],) for sent in [*backlog, later]]
+
+
 def test_a_warehouse_does_not_load_its_own_rows_as_history(warehouse):
     with pytest.raises(ValueError, match="count twice"):
         load_history(warehouse, warehouse)

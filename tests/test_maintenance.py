@@ -1,13 +1,13 @@
 """Care of stored tables never loses or doubles a row."""
 
 from datetime import UTC, date, datetime
+from itertools import count
 
 import pyarrow.parquet as pq
 import pytest
 
-from cartlake import Warehouse
 from cartlake.ingest.feeds import EVENTS_FEED
-from cartlake.maintenance import partitioned_bronze_tables
+from cartlake.maintenance import partitioned_bronze_tables, table_retention
 from cartlake.maintenance.compaction import compact_table, partition_sizes
 from cartlake.maintenance.conversion import convert_files
 from cartlake.maintenance.evolution import EvolvingTable, SchemaError
@@ -18,7 +18,8 @@ from cartlake.maintenance.retention import (
     expire_partitions,
     first_day_kept,
 )
-from cartlake.plans.upkeep import compact_bronze, list_expired_bronze
+from cartlake.plans.setup import create_warehouse
+from cartlake.plans.upkeep import compact_bronze, list_expired_bronze, maintain_warehouse
 from cartlake.sources.catalog import Database
 from cartlake.sources.files import Files
 from cartlake.sources.inputs import ARRIVAL, PRODUCTS, USER_EVENTS, USER_SESSIONS
@@ -56,18 +57,38 @@ def files_per_day(warehouse):
 def test_compaction_skips_recent_and_compact_days(spark, warehouse, fragmented):
     assert tuples(compact_bronze(spark, warehouse.root, before=DAYS[1])) == [(LANDED.name, 1)]
     assert files_per_day(warehouse) == [1, 3]
-    assert compact_table(warehouse, LANDED) == DAYS[1:]
+    assert compact_table(warehouse, LANDED) == [str(DAYS[1])]
     assert compact_table(warehouse, LANDED) == []
     assert tuples(warehouse.contents(LANDED)) == fragmented
 
 
-@pytest.mark.parametrize("target", ["/verified", f"warehouse/{LANDED.name}/ingested_on={DAYS[1]}"])
-def test_a_stopped_compaction_is_completed_by_the_next(warehouse, fragmented, target):
-    with stopped_at(Files, "move", when=lambda _, destination: destination.endswith(target)):
+def stopped_at_rename(number):
+    renames = count()
+    return stopped_at(Files, "move", when=lambda *_: next(renames) == number)
+
+
+# A compaction of these two days renames its note, two new files, six old ones and the note again.
+@pytest.mark.parametrize("rename", range(10))
+def test_a_stop_at_any_rename_and_an_append_lose_nothing(spark, warehouse, fragmented, rename):
+    with stopped_at_rename(rename):
         compact_table(warehouse, LANDED)
-    compact_table(warehouse, LANDED)
-    assert files_per_day(warehouse) == [1, 1]
     assert tuples(warehouse.contents(LANDED)) == fragmented
+    added = frame(spark, LANDED, [event(), event(at(days=1))])
+    warehouse.append_batch(LANDED, added, 3)
+    compact_table(warehouse, LANDED)
+    assert len(data_files(local_path(warehouse.location(LANDED)))) == len(DAYS)
+    assert tuples(warehouse.contents(LANDED)) == fragmented + tuples(added, *LANDED.column_names)
+    assert set(tuples(warehouse.read(LANDED), "batch_id")) == {(0,), (1,), (2,), (3,)}
+
+
+def test_a_stopped_compaction_is_taken_back_if_its_sources_changed(spark, warehouse, fragmented):
+    with stopped_at_rename(2):
+        compact_table(warehouse, LANDED)
+    rewritten = frame(spark, LANDED, [event(), event(at(days=1))])
+    warehouse.append_batch(LANDED, rewritten, 2)
+    compact_table(warehouse, LANDED)
+    expected = fragmented[:8] + tuples(rewritten, *LANDED.column_names)
+    assert (tuples(warehouse.contents(LANDED)), files_per_day(warehouse)) == (expected, [1, 1])
 
 
 def test_a_large_day_is_spread_over_several_files(spark, warehouse):
@@ -85,21 +106,35 @@ def test_retention_limits():
     assert first_day_kept("silver", date(2024, 2, 29)) == date(2022, 2, 28)
 
 
-def test_retention_drops_old_partitions_and_touches_no_others(spark):
-    database = Database(Warehouse(spark))
-    database.create()
-    database.create_table(EVENT_ARCHIVE, managed=True)
+def test_retention_drops_old_partitions_for_good_and_touches_no_others(spark, source, warehouse):
     old, kept = datetime(2024, 11, 30, 23, 59, tzinfo=UTC), datetime(2024, 12, 1, tzinfo=UTC)
-    database.warehouse.overwrite(EVENT_ARCHIVE, frame(spark, USER_EVENTS, map(event, (old, kept))))
+    deliver(source, USER_EVENTS, map(event, (old, kept, NOON)))
+    for _ in range(2):
+        report = table_retention(spark, str(source), warehouse.root).where("layer = 'bronze'")
+        assert tuples(report, "rows_before", "rows_after") == [(1, 0), (1, 1), (1, 1)]
+    database = Database(warehouse)
     database.refresh(EVENT_ARCHIVE)
-    folder = local_path(database.warehouse.location(EVENT_ARCHIVE))
-    kept_files = data_files(folder / f"ingested_on={kept.date()}")
+    assert database.read(EVENT_ARCHIVE).count() == warehouse.read(EVENT_ARCHIVE).count() == 2
 
-    assert expire_partitions(database, EVENT_ARCHIVE, date(2025, 3, 1)) == [old.date()]
-    assert expire_partitions(database, EVENT_ARCHIVE, date(2025, 3, 1)) == []
+    folder = local_path(warehouse.location(EVENT_ARCHIVE))
+    kept_files = data_files(folder / f"ingested_on={NOON.date()}")
+    assert expire_partitions(warehouse, EVENT_ARCHIVE, date(2025, 3, 1)) == []
+    a_day_later = expire_partitions(warehouse, EVENT_ARCHIVE, date(2025, 3, 2))
+    assert a_day_later == [f"ingested_on={kept.date()}"]
     assert data_files(folder) == kept_files
 
 
+def test_maintenance_keeps_files_and_catalog_in_step(spark, warehouse, fragmented):
+    database = Database(warehouse)
+    create_warehouse(database)
+    database.refresh(LANDED)
+    one_day = database.read(LANDED).where(f"ingested_on = '{DAYS[1]}'")
+    assert len(one_day.inputFiles()) == 3
+    left = maintain_warehouse(spark, warehouse.root, as_of=at(days=91).date())
+    assert tuples(left.drop("bytes")) == [(LANDED.name, DAYS[1], 6, 1)]
+    assert database.read(LANDED).count() == database.read(USER_EVENTS).count() == 6
+
+
 def test_expired_folders_of_a_lasting_warehouse_are_listed_but_kept(spark, warehouse, fragmented):
     expired = list_expired_bronze(spark, warehouse.root, as_of=at(days=91).date())
     assert tuples(expired) == [(LANDED.name, f"{warehouse.location(LANDED)}/ingested_on={DAYS[0]}")]

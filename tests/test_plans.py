@@ -1,37 +1,48 @@
 """Jobs of several stages, run again, stopped midway and started from the command line."""
 
 from datetime import date, timedelta
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
 
-from cartlake import TableFolder, Warehouse, plans, quality, star
+from cartlake import TableFolder, Warehouse, ingest, plans, quality, star
 from cartlake.cli import COMMANDS, build_parser, main
-from cartlake.gold.business import GOLD_TABLES
+from cartlake.gold.business import CUSTOMER_ANALYTICS, GOLD_TABLES
 from cartlake.jobs import equivalent_sql
 from cartlake.late.queue import ReplayQueue
 from cartlake.late.replay import SESSION_METRICS
 from cartlake.late.routing import LATE_EVENTS
 from cartlake.plans import live
 from cartlake.plans.scorecard import FINDINGS
+from cartlake.plans.setup import create_warehouse
 from cartlake.plans.star_schema import check_star
-from cartlake.plans.upkeep import reconcile_layers
+from cartlake.plans.upkeep import backfill_history, check_gold_totals, reconcile_layers
 from cartlake.quality.warehouse_checks import CHECKED_BRONZE_TABLES
-from cartlake.silver.aggregates import WEATHER_IMPACT
+from cartlake.silver.aggregates import USER_BEHAVIOR, WEATHER_IMPACT
 from cartlake.sources.catalog import Database
-from cartlake.sources.inputs import QUALITY_LINEAGE, TOPIC_MESSAGES, USER_EVENTS
+from cartlake.sources.inputs import (
+    CUSTOMER_CHANGES,
+    PRODUCTS,
+    QUALITY_LINEAGE,
+    TOPIC_MESSAGES,
+    USER_EVENTS,
+)
 from cartlake.star.customers import DIM_CUSTOMER
 from cartlake.star.dates import DIM_DATE
 from cartlake.star.facts import CUSTOMER_ACTIVITY, OPERATIONAL_METRICS
 from cartlake.star.products import DIM_PRODUCT
 from tests.support import (
+    Stopped,
     assert_matches_sql,
     at,
+    data_files,
     deliver,
     event,
     event_message,
     forget_last_commits,
     frame,
+    local_path,
     run_sql,
     stopped_at,
     tuples,
@@ -94,6 +105,46 @@ def test_late_data_is_handled_in_slices_and_across_runs(spark, source, warehouse
     assert ReplayQueue(warehouse).open_entries().isEmpty()
 
 
+def test_a_message_that_lags_behind_an_earlier_run_still_reaches_its_windows(
+    spark, source, warehouse
+):
+    lagging = event_message(at(hours=-50), timedelta(hours=47), "late-events")
+    for sent in (event_message(), lagging):
+        deliver(source, TOPIC_MESSAGES, [sent])
+        report = plans.late_data_job(spark, str(source), warehouse.root)
+    assert dict(tuples(report))["streaming_session_metrics"] == 4
+    assert_matches_sql(report, plans.late_data_job, source)
+
+
+def test_a_warehouse_is_built_reported_by_date_and_checked_untouched(spark, source, warehouse):
+    for table in CHECKED_BRONZE_TABLES:
+        deliver(source, table, [event()] if table is USER_EVENTS else [])
+    checks = plans.quality_checks_job(spark, str(source), warehouse.root)
+    assert_matches_sql(checks, plans.quality_checks_job, source)
+    gold = plans.silver_to_gold_job(spark, str(source), warehouse.root, date(2025, 6, 1))
+    assert_matches_sql(gold, plans.silver_to_gold_job, source)
+
+    # Corrupted on purpose: silver has one event.
+    corrupt = frame(spark, CUSTOMER_ANALYTICS, [{"total_orders": 999}])
+    warehouse.overwrite(CUSTOMER_ANALYTICS, corrupt)
+    files = data_files(local_path(warehouse.root))
+    failed = check_gold_totals(spark, warehouse.root).where("NOT passed")
+    assert tuples(failed) == [("customer_events", 1, 999, False)]
+    assert data_files(local_path(warehouse.root)) == files
+
+
+def test_delivered_rows_join_the_fed_ones_and_reach_silver(spark, source, warehouse, tmp_path):
+    create_warehouse(Database(warehouse))
+    deliver(source, TOPIC_MESSAGES, [event_message()])
+    ingest.ingest_user_events(spark, str(source), warehouse.root)
+    delivery = tmp_path / "deliveries" / USER_EVENTS.name / "old"
+    delivery.mkdir(parents=True)
+    row = '{"user_id": "2", "ingestion_timestamp": "2025-02-10T09:00:00"}'
+    (delivery / "rows.json").write_text(row)
+    backfill_history(spark, warehouse.root, str(tmp_path / "deliveries"), date(2025, 3, 1))
+    assert tuples(warehouse.read(USER_BEHAVIOR), "user_id", "total_events") == [("1", 1), ("2", 1)]
+
+
 def test_the_star_is_stored_whole_and_broken_keys_are_found(spark, odd_tables, warehouse):
     report = plans.star_schema_job(spark, str(odd_tables), warehouse.root)
     assert tuples(report, "passed") == [(True,)] * 11
@@ -131,8 +182,8 @@ def test_the_scorecard_adds_up_the_single_checks(spark, odd_tables, warehouse):
         "validity": [row["status"] == "ok" for row in rows(quality.dq_schema_validation)],
     }
     scores = plans.quality_scorecard_job(spark, str(odd_tables), warehouse.root)
-    assert tuples(scores, "dimension", "total_checks", "passed_checks") == [
-        (dimension, len(checks), sum(checks)) for dimension, checks in expected.items()
+    assert tuples(scores, "dimension", "total_checks", "passed_checks", "meets_threshold") == [
+        (dimension, len(checks), sum(checks), all(checks)) for dimension, checks in expected.items()
     ]
     findings = tuples(warehouse.read(FINDINGS), "dimension", "check_name")
     assert len(set(findings)) == len(findings)
@@ -162,7 +213,35 @@ def test_the_command_line_loads_a_delivery_and_previews_the_log(source, warehous
     (source / "posts.json").write_text('{"post_id": 1}\n')
     options = ["--table", "bronze_user_posts", "--load-id", "first", "--folder", str(source)]
     main(["load_delivery", "--warehouse-dir", warehouse.root, *options])
-    assert "bronze_user_posts_bulk" in capsys.readouterr().out
+    assert "bronze_user_posts" in capsys.readouterr().out
+
+
+@pytest.mark.usefixtures("spark")
+@pytest.mark.parametrize(
+    ("command", "column", "expected"),
+    [
+        ("gold_unit_economics", "market_share", {None}),
+        ("gold_unit_economics --daily-market-revenue 200", "market_share", {0.25}),
+        ("dq_event_rules --max-user-id 5000 --event-types view purchase", "passed", {True}),
+        ("dim_date --holidays 01-06 2025-02-10", "is_holiday", {True}),
+    ],
+)
+def test_the_command_line_sets_assumptions(source, tmp_path, command, column, expected):
+    deliver(source, USER_EVENTS, [event(user_id="2000", event_type="purchase", event_value=50.0)])
+    for table in (PRODUCTS, CUSTOMER_CHANGES):
+        deliver(source, table, [])
+    main([*command.split(), "--source-dir", str(source), "--output", f"{tmp_path}/out"])
+    assert set(pq.read_table(tmp_path / "out")[column].to_pylist()) == expected
+
+
+@pytest.mark.usefixtures("spark")
+def test_the_command_line_passes_options_to_kafka(warehouse, monkeypatch):
+    monkeypatch.setattr(live, "kafka_topics", connect := Mock(side_effect=Stopped))
+    # The address is made up for the test.
+    options = ["--kafka-servers", "broker:9092", "--kafka-options", "startingOffsets=earliest"]
+    with pytest.raises(Stopped):
+        main(["follow_late_data", "--warehouse-dir", warehouse.root, *options])
+    assert connect.call_args.kwargs == {"failOnDataLoss": "false", "startingOffsets": "earliest"}
 
 
 def test_the_command_line_lists_every_job_and_insists_on_dates(capsys):

@@ -198,15 +198,17 @@ def test_a_late_reading_corrects_the_mean_once(spark, warehouse):
     assert tuples(warehouse.read(DAILY_WEATHER), *columns) == [(3, 4.0, 2, 2, "2025-03")]
 
 
-def test_loads_resume_with_a_new_month_and_refuse_one_that_has_grown(spark, source, warehouse):
+def test_loads_resume_with_a_new_month_and_with_one_that_has_grown(spark, source, warehouse):
     def load(arrival):
         deliver(source, WEATHER, [reading("a", 1.0, ingestion_timestamp=arrival)])
         return incremental_weather_impact(spark, str(source), warehouse.root)
 
     load(NOON)
     assert tuples(load(at(days=30)), "reading_count", "load_count") == [(2, 2)]
-    with pytest.raises(ValueError, match="2025-03 was loaded"):
-        load(at(days=31))
+    assert tuples(load(at(days=31)), "reading_count", "load_count") == [(3, 2)]
+    assert tuples(load(NOON), "reading_count", "load_count", "last_load") == [(4, 2, "2025-03")]
+    unchanged = incremental_weather_impact(spark, str(source), warehouse.root)
+    assert tuples(unchanged, "reading_count") == [(4,)]
 
 
 def test_a_disruption_costs_holding_refunds_and_its_part_of_the_incidents(spark):

@@ -22,7 +22,7 @@ from tests.support import NOON, data_files, local_path, stopped_at, tuples
 MONDAY, TUESDAY = date(2025, 2, 10), date(2025, 2, 11)
 COLUMNS = "day date, name string, amount bigint"
 PLAIN = Table("plain", "silver", COLUMNS, stamp="processed_at")
-BY_DAY = Table("by_day", "silver", COLUMNS, partition_by=("day",))
+BY_DAY = Table("by_day", "silver", COLUMNS, partition_by=("day",), key=("day", "name"))
 STREAMED = Table("streamed", "bronze", COLUMNS, partition_by=("day", BATCH_ID))
 
 

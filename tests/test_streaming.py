@@ -3,23 +3,29 @@
 import random
 from datetime import timedelta
 from itertools import batched
+from unittest.mock import patch
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from cartlake import TableFolder, Warehouse, late, streaming
 from cartlake.concurrency import map_concurrently
+from cartlake.plans.upkeep import compact_stream_outputs
 from cartlake.sources.files import Files
 from cartlake.sources.inputs import API_LOGS, ARRIVAL, CUSTOMER_CHANGES, USER_EVENTS
-from cartlake.streaming import upserts
-from cartlake.streaming.api_health import API_HOURS
-from cartlake.streaming.attribution import attribute_purchases
+from cartlake.sources.warehouse import BUCKETS_SETTING
+from cartlake.streaming import attribution
+from cartlake.streaming.attribution import attribute_purchases, update_attribution
 from cartlake.streaming.backfill import Backfill
 from cartlake.streaming.distinct import UNIQUE_EVENTS, start_deduplication
+from cartlake.streaming.runner import start_batches
 from cartlake.streaming.sessions import STREAM_SESSIONS, update_sessions
 from cartlake.streaming.sliding_windows import SESSION_WINDOWS, sliding_session_metrics
-from cartlake.streaming.user_totals import USER_TOTALS, user_totals
+from cartlake.streaming.upserts import upsert_batch
+from cartlake.streaming.user_totals import USER_TOTALS, add_up_users
 from tests.support import (
     NOON,
+    Stopped,
     assert_matches_sql,
     at,
     change,
@@ -29,7 +35,6 @@ from tests.support import (
     forget_last_commits,
     frame,
     local_path,
-    stopped_at,
     tuples,
 )
 
@@ -103,39 +108,84 @@ def test_batches_and_restarts_do_not_change_the_result(interrupted, job):
     assert_matches_sql(results[job], job, source)
 
 
-@pytest.mark.parametrize(
-    ("job", "table"),
-    [
-        (streaming.stream_sliding_session_metrics, SESSION_WINDOWS),
-        (streaming.stream_dedup_events, UNIQUE_EVENTS),
-        (streaming.stream_api_health, API_HOURS),
-    ],
-)
-def test_state_that_no_event_can_reach_is_forgotten(spark, interrupted, job, table):
+def test_state_that_no_event_can_reach_is_forgotten(spark, interrupted):
     _, warehouses, results = interrupted
-    checkpoint = warehouses[job].state_path("checkpoints", table.name)
+    job = streaming.stream_dedup_events
+    checkpoint = warehouses[job].state_path("checkpoints", UNIQUE_EVENTS.name)
     remembered = spark.read.format("statestore").load(checkpoint).count()
     assert 0 < remembered < 0.8 * results[job].count()
-
-
-def test_a_backfill_orders_its_rows_and_resumes_after_a_stop(spark, source, warehouse, monkeypatch):
-    monkeypatch.setattr("cartlake.streaming.backfill.FEW_SLICES", 2)
+    for stateless in (streaming.stream_sliding_session_metrics, streaming.stream_api_health):
+        assert not list(local_path(warehouses[stateless].root).glob("job_state/*/*/state"))
+
+
+def test_no_order_of_arrival_changes_windows_hours_or_sessions(spark, source, warehouse):
+    jobs = [streaming.stream_sliding_session_metrics, streaming.stream_api_health]
+    jobs += [streaming.stream_user_sessions, streaming.stream_purchase_attribution]
+    for half in (0, 1):
+        for table, rows in busy_week().items():
+            deliver(source, table, rows[half::2])
+        results = map_concurrently(spark, lambda job: job(spark, str(source), warehouse.root), jobs)
+        if not half:
+            compact_stream_outputs(spark, warehouse.root)
+    for job, result in zip(jobs, results, strict=True):
+        assert_matches_sql(result, job, source)
+
+
+def test_housekeeping_spares_a_batch_that_may_be_repeated(spark, source, warehouse):
+    def run():
+        return streaming.stream_sliding_session_metrics(spark, str(source), warehouse.root)
+
+    for _ in range(2):
+        deliver(source, USER_EVENTS, [event()])
+        run()
+    forget_last_commits(warehouse)
+    compact_stream_outputs(spark, warehouse.root)
+    assert tuples(run(), "event_count") == [(2,), (2,)]
+    assert tuples(compact_stream_outputs(spark, warehouse.root), "file_count") == [(1,)]
+    stored = warehouse.read(SESSION_WINDOWS).dropna(subset="processing_timestamp")
+    assert tuples(stored, "event_count", "batch_id", "filed_on") == [(2, 1, NOON.date())] * 2
+
+
+def test_a_backfill_orders_its_rows_and_resumes_after_a_stop(spark, source, warehouse):
     deliver(source, USER_EVENTS, reversed(busy_week()[USER_EVENTS]))
     folder = TableFolder(spark, str(source))
     backfill = Backfill("events", folder, USER_EVENTS, warehouse, min_batches=3)
-    with stopped_at(Files, "move", when=lambda _, target: target.endswith("slice=000000003")):
-        backfill.run(start_deduplication)
+    with patch.object(Files, "set_modified", side_effect=Stopped):
+        with pytest.raises(StreamingQueryException, match="Stopped"):
+            backfill.run(start_deduplication)
     backfill.run(start_deduplication)
-    assert len(warehouse.partition_values(UNIQUE_EVENTS)) == 3
+    assert warehouse.read(UNIQUE_EVENTS).select("batch_id").distinct().count() == 3
     assert_matches_sql(warehouse.contents(UNIQUE_EVENTS), streaming.stream_dedup_events, source)
 
 
-def test_rows_far_out_of_arrival_order_are_not_lost_silently(spark, source, warehouse, caplog):
-    for day in (9, 0):
-        assert "dropped rows" not in caplog.text
-        deliver(source, USER_EVENTS, [event(at(days=day))])
-        streaming.stream_dedup_events(spark, str(source), warehouse.root)
-    assert "dropped rows" in caplog.text
+def test_batches_follow_the_rows_of_each_backlog_despite_a_stray_time(spark, source, warehouse):
+    batches = []
+
+    def note(batch, _):
+        batches.append([time for (time,) in tuples(batch, ARRIVAL)])
+
+    folder = TableFolder(spark, str(source))
+    backfill = Backfill("events", folder, USER_EVENTS, warehouse, batch_rows=400)
+    large = [event(NOON.replace(1970)), *(event(at(minutes=-n)) for n in range(999))]
+    for backlog in ([event()], large):
+        deliver(source, USER_EVENTS, backlog)
+        backfill.run(lambda stream, _: start_batches(stream, warehouse, "noting", note))
+    first, *others = batches
+    assert len(first) == 1 and all(300 <= len(batch) <= 400 for batch in others)
+    assert [time for batch in others for time in batch] == sorted(row[ARRIVAL] for row in large)
+
+
+def test_rows_far_out_of_arrival_order_fail_the_job_unless_allowed_for(spark, source, warehouse):
+    def run(name, **options):
+        own = warehouse.section(name).root
+        return streaming.stream_dedup_events(spark, str(source), own, **options)
+
+    deliver(source, USER_EVENTS, [event(at(days=9))])
+    assert run("strict").count() == run("patient", disorder_hours=240).count() == 1
+    deliver(source, USER_EVENTS, [event()])
+    assert run("patient", disorder_hours=240).count() == 2
+    with pytest.raises(RuntimeError, match="dropped rows"):
+        run("strict")
 
 
 def test_a_backfill_from_a_wrong_path_leaves_no_progress_behind(spark, source, warehouse):
@@ -144,15 +194,11 @@ def test_a_backfill_from_a_wrong_path_leaves_no_progress_behind(spark, source, w
     assert not local_path(warehouse.root).exists()
 
 
-def test_a_large_table_is_not_copied_for_a_job_that_needs_no_order(
-    spark, source, warehouse, monkeypatch
-):
-    monkeypatch.setattr(TableFolder, "batch_bytes", 1)
-    for day in (2, 0, 1):
-        deliver(source, USER_EVENTS, [event(at(days=day), product_id=str(day % 2))])
-    totals = streaming.stream_user_behavior_upsert(spark, str(source), warehouse.root)
+def test_user_totals_take_events_in_any_order(spark, source, warehouse):
+    for days in ((2,), (0, 1)):
+        deliver(source, USER_EVENTS, [event(at(days=day), product_id=str(day % 2)) for day in days])
+        totals = streaming.stream_user_behavior_upsert(spark, str(source), warehouse.root)
     assert tuples(totals) == [("1", 3, 2, at(days=2).date(), "new", at(days=2))]
-    assert not data_files(local_path(warehouse.state_path("backfill", USER_TOTALS.name)))
 
 
 def test_an_event_on_the_edge_belongs_to_the_window_that_starts_there(spark):
@@ -199,14 +245,38 @@ def test_a_purchase_on_the_last_day_of_the_calendar_is_attributed(spark, source,
     assert tuples(attributed, "view_count") == [(1,)]
 
 
-def test_changes_wait_for_a_large_table_but_are_read_at_once(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(upserts, "SMALL_TABLE_BYTES", 0)
-    monkeypatch.setattr(upserts, "MERGE_AT_SHARE", 1.5)
-    totals = user_totals(warehouse)
-    one_event = frame(spark, USER_TOTALS.without_layout(), [{"user_id": "1", "total_events": 1}])
-    seen = []
-    for batch_id in (0, 1, 1, 2):
-        totals.upsert(one_event, batch_id)
-        stored, current = warehouse.read(USER_TOTALS).first(), totals.read().first()
-        seen.append((stored.total_events, current.total_events))
-    assert seen == [(1, 1), (1, 2), (1, 2), (3, 3)]
+def test_the_stored_table_is_current_after_every_batch_at_the_cost_of_one_bucket(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(BUCKETS_SETTING, "20")
+    warehouse = Warehouse(session, str(tmp_path))
+
+    def add_one_event(batch_id, users):
+        rows = [{"user_id": str(user), "total_events": 1} for user in users]
+        batch = frame(session, USER_TOTALS.without_layout(), rows)
+        upsert_batch(warehouse, USER_TOTALS, add_up_users, batch, batch_id)
+        return warehouse.read(USER_TOTALS).where("user_id = '1'").first().total_events
+
+    add_one_event(0, range(400))
+    before = data_files(tmp_path / USER_TOTALS.name)
+    session.conf.set(BUCKETS_SETTING, "3")
+    assert [add_one_event(batch_id, [1]) for batch_id in (1, 1, 2)] == [2, 2, 3]
+    assert (len(before), len(before - data_files(tmp_path / USER_TOTALS.name))) == (20, 1)
+    assert warehouse.read(USER_TOTALS).count() == 400
+
+
+def test_one_users_batch_leaves_other_sessions_and_touches_alone(spark, warehouse, monkeypatch):
+    shuffled = []
+
+    def counting(touches, is_new):
+        shuffled.append(touches.count())
+        return attribute_purchases(touches, is_new)
+
+    monkeypatch.setattr(attribution, "attribute_purchases", counting)
+    files = []
+    for batch_id, users in enumerate([range(200), [1]]):
+        events = frame(spark, USER_EVENTS, [event(user_id=str(user)) for user in users])
+        update_sessions(warehouse, events, batch_id)
+        update_attribution(warehouse, events, batch_id)
+        files.append(data_files(local_path(warehouse.location(STREAM_SESSIONS))))
+    assert shuffled == [200, 2]
+    assert len(files[0] - files[1]) == 1 < len(files[0]) / 10
