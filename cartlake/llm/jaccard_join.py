@@ -35,7 +35,7 @@ from cartlake.operators.rows import union_all
 
 # A member weighs as much as its shingles plus this, for its row in a task's link matrix.
 _MEMBER_LOAD = 2_000
-# Linked documents share at least this part of their common shingles among the listed ones.
+# Beyond what a partner may lack, a text lists one in so many of the shingles that it must share.
 _LISTED_OVERLAP = 6
 _MEMBER = ["region", "digest", "copies", "shingles", "load", "tags"]
 
@@ -220,8 +220,9 @@ def _join_regions(members: DataFrame, similarity: Similarity) -> DataFrame:
             bounded.append(_tiles(members.where("dense"), similarity))
         if False not in kinds:
             break
-        divisible = stage(_without_loners(members.where(~F.col("dense")), similarity))
-        members = stage(_cells(divisible, similarity))
+        members = members.where(~F.col("dense")).withColumn("member", F.xxhash64("digest"))
+        census = stage(_census(members, similarity))
+        members = stage(_cells(stage(_without_loners(members, census)), census, similarity))
         cores.append(_core_links(members))
 
     def join(region: pa.Table) -> Columns:
@@ -249,28 +250,34 @@ def _crowded_regions(members: DataFrame, similarity: Similarity) -> DataFrame:
         members.groupBy("region")
         .agg(F.sum("load").alias("region_load"), _count("size"), dense.alias("dense"))
         .where((F.col("region_load") > similarity.region_load) & (F.col("size") > 2))
-        .select("region", "region_load", F.coalesce("dense", F.lit(False)).alias("dense"))
+        .fillna(False, "dense")
     )
 
 
-def _without_loners(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Drop members whose private shingles alone put them out of reach of their whole region.
-
-    These are the many documents that have one passage in common and little else.
-    """
+def _census(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """The shingles of each region that a single member has, and those that most members have."""
 
     def unpack(blobs: pa.Array) -> Columns:
         sets = [np.frombuffer(blob, np.int64) for blob in blobs.to_pylist()]
         sizes = np.array([len(members) for members in sets])
         return {"hashes": sets, "spare": sizes - similarity.least_overlap(sizes)}
 
-    members = members.withColumn("member", F.xxhash64("digest"))
-    loners = (
+    return (
         annotate(members, unpack, ["shingles"], "hashes array<bigint>, spare bigint")
-        .select("region", "member", "spare", F.explode("hashes").alias("hash"))
-        .groupBy("region", "hash")
+        .select("region", "size", "member", "spare", F.explode("hashes").alias("hash"))
+        .groupBy("region", "size", "hash")
         .agg(_count("holders"), F.min("member").alias("member"), F.min("spare").alias("spare"))
-        .where(F.col("holders") == 1)
+        .where((F.col("holders") == 1) | (2 * F.col("holders") > F.col("size")))
+    )
+
+
+def _without_loners(members: DataFrame, census: DataFrame) -> DataFrame:
+    """Drop members whose private shingles alone put them out of reach of their whole region.
+
+    These are the many documents that have one passage in common and little else.
+    """
+    loners = (
+        census.where(F.col("holders") == 1)
         .groupBy("region", "member")
         .agg((F.count("*") > F.min("spare")).alias("alone"))
         .where("alone")
@@ -278,8 +285,17 @@ def _without_loners(members: DataFrame, similarity: Similarity) -> DataFrame:
     return members.join(loners, ["region", "member"], "left_anti").select(_MEMBER)
 
 
-def _cells(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Divide each region into Voronoi cells with windows. ``core`` names a cell's inner ball."""
+def _cells(members: DataFrame, census: DataFrame, similarity: Similarity) -> DataFrame:
+    """Divide each region into Voronoi cells with windows. ``core`` names a cell's inner ball.
+
+    The first pivot is the set of the shingles that most members have. Copies that each stray from
+    one text lie half as far from it as from one another. The other pivots are drawn by hash.
+    """
+    majorities = (
+        census.where(F.col("holders") > 1)
+        .groupBy("region")
+        .agg(F.sort_array(F.collect_list("hash")).alias("majority"))
+    )
     radius = float(1 - similarity.ratio)
     pivots = (
         members.groupBy("region", F.pmod(F.xxhash64("digest", "region"), metric_space.PIVOTS))
@@ -294,22 +310,24 @@ def _cells(members: DataFrame, similarity: Similarity) -> DataFrame:
         )
     )
 
-    def place(sets: pa.Array, pivots: pa.Array) -> Columns:
-        to_pivots = np.full((len(sets), metric_space.PIVOTS), np.inf)
-        for row, (own, others) in enumerate(zip(sets, pivots, strict=True)):
-            arrays = [np.frombuffer(blob.as_buffer(), np.int64) for blob in (own, *others)]
-            to_pivots[row, : len(others)] = metric_space.distances(arrays[0], arrays[1:])
+    def place(sets: pa.Array, majorities: pa.Array, drawn: pa.Array) -> Columns:
+        to_pivots = np.full((len(sets), 1 + metric_space.PIVOTS), np.inf)
+        for row, (blob, majority, blobs) in enumerate(zip(sets, majorities, drawn, strict=True)):
+            own, *others = (np.frombuffer(b.as_buffer(), np.int64) for b in (blob, *blobs))
+            if majority.is_valid:
+                others.insert(0, majority.values.to_numpy())
+            to_pivots[row, : len(others)] = metric_space.distances(own, others)
         home, cells = metric_space.voronoi_cells(to_pivots, radius)
         return {
             "home": home,
             "cells": pa.ListArray.from_arrays(offsets_of(cells.sum(axis=1)), cells.nonzero()[1]),
-            "central": to_pivots.min(axis=1) <= radius / 2 - metric_space.SLACK,
+            "central": to_pivots[np.arange(len(sets)), home] <= radius / 2 - metric_space.SLACK,
         }
 
     placed = annotate(
-        lookup(members, pivots, "region", "inner"),
+        lookup(members, pivots.join(majorities, "region", "left"), "region", "inner"),
         place,
-        ["shingles", "pivots"],
+        ["shingles", "majority", "pivots"],
         "home bigint, cells array<bigint>, central boolean",
     )
     cell = F.xxhash64("region", "cell")

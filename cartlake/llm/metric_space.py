@@ -34,13 +34,14 @@ def distances(members: np.ndarray, pivots: Sequence[np.ndarray]) -> np.ndarray:
 
 
 def voronoi_cells(to_pivots: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
-    """Each set's nearest pivot, and a matrix that says which cells the set belongs in.
+    """Each set's home cell, and a matrix that says which cells the set belongs in.
 
     If ``x`` is nearest to pivot ``p`` and within ``radius`` of a set that is nearest to ``q``,
     then ``d(x, q) <= d(x, p) + 2 * radius``. Sets in that window are copied to the cell of ``q``.
-    The window holds both ways, so it is enough to copy toward the earlier pivot.
+    The window holds both ways, so it is enough to copy toward the earlier pivot. A set within
+    ``radius`` of the first pivot stays with it, as all its partners lie in that pivot's window.
     """
-    home = to_pivots.argmin(axis=1)
+    home = np.where(to_pivots[:, 0] <= radius, 0, to_pivots.argmin(axis=1))
     in_window = to_pivots <= to_pivots.min(axis=1, keepdims=True) + 2 * radius + SLACK
     return home, in_window & (np.arange(to_pivots.shape[1]) <= home[:, None])
 

@@ -7,6 +7,7 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
+from cartlake.llm import jaccard_join as join_module
 from cartlake.llm import metric_space
 from cartlake.llm.jaccard_join import Similarity, drop_near_duplicates, jaccard_join
 from tests.llm.support import altered, documents, odd_rows, prose, records, with_clashes
@@ -68,6 +69,22 @@ def test_components_and_link_counts_are_exact(spark, similarity):
     assert sorted(found, key=str) == sorted(brute_force(rows, similarity), key=str)
 
 
+def test_a_large_group_of_close_copies_is_linked_without_being_compared(spark, monkeypatch):
+    chance = random.Random(12)
+    template = prose(chance, 150)
+    rows = [(number, " ".join(altered(chance, template, 1))) for number in range(1500)]
+    compared, map_groups = [], join_module.map_groups
+
+    def counting(regions, *arguments):
+        compared.append(regions.count())
+        return map_groups(regions, *arguments)
+
+    monkeypatch.setattr(join_module, "map_groups", counting)
+    joined = jaccard_join(documents(spark, rows), Similarity(region_load=100_000))
+    assert tuples(joined, "component_id", "n_links") == [(0, len(rows) - 1)] * len(rows)
+    assert compared[0] < len(rows)
+
+
 @pytest.mark.parametrize("threshold", [Fraction(17, 20), Fraction(19, 20), Fraction(1)])
 def test_pivots_divide_a_region_without_losing_a_link(monkeypatch, threshold):
     chance = random.Random(1)
