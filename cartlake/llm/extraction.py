@@ -61,7 +61,8 @@ def fit_block_labeller(
 ) -> SequenceLabeller:
     """Train on a sample of ``pages.html``. Without usable pages, the layouts alone are learned."""
     share = 4 * training.max_pages / max(pages.count(), 1)
-    usable = pages.select("html").where(F.octet_length("html") <= training.max_page_bytes)
+    usable = pages.where(F.octet_length("html") <= training.max_page_bytes)
+    usable = usable.select(F.make_valid_utf8("html").alias("html"))
     thinned = usable.where(seeded_share("html", share, training.seed)).distinct()
     sample = seeded_sample(thinned, training.max_pages, training.seed).toArrow()["html"].to_pylist()
     features = PATH_BITS + _WORD_BUCKETS + _MEASURES
@@ -97,7 +98,7 @@ def extract_main_text(pages: DataFrame, labeller: SequenceLabeller) -> DataFrame
         }
 
     added = "text string, n_chars bigint, n_blocks bigint, n_kept_blocks bigint"
-    return annotate(pages, extract, ["html"], added)
+    return annotate(pages, extract, [F.make_valid_utf8("html")], added)
 
 
 def _examples(sample: list[str], training: LabellerTraining) -> Iterator[tuple[np.ndarray, ...]]:

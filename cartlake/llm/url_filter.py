@@ -88,7 +88,8 @@ def declared_links(pages: DataFrame) -> DataFrame:
 
     mentions_one = F.col("html").rlike("(?i)canonical|refresh")
     likely = pages.select("url", "html").dropna().where(mentions_one)
-    found = annotate(likely, read, ["html", "url"], "targets array<string>")
+    inputs = [F.make_valid_utf8(name) for name in ("html", "url")]
+    found = annotate(likely, read, inputs, "targets array<string>")
     return found.select("url", F.explode("targets").alias("target"))
 
 

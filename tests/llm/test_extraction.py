@@ -129,3 +129,10 @@ def test_odd_pages_give_their_stated_results(spark, labeller):
     rows = records(extract_main_text(with_clashes(pages, "text", "n_chars"), labeller))
     assert [row["text"] for row in rows] == ["", "", "", *["\n".join(lines)] * 2]
     assert all(row["n_chars"] == len(row["text"]) and row["row"] == "mine" for row in rows)
+
+
+def test_bytes_that_are_no_text_become_replacement_characters(spark, labeller):
+    # Corrupted on purpose: no UTF-8 text has the byte FF.
+    page = f"<article>{BODY}</article>".encode().replace(b"Short", b"\xff")
+    pages = local_rows(spark, [(page,)], "html binary").selectExpr("string(html) AS html")
+    assert "\n\ufffd one.\n" in extract_main_text(pages, labeller).select("text").first().text
