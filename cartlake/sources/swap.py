@@ -1,9 +1,10 @@
 """Exchanging some of a table's files for others that hold the same rows.
 
 That takes many renames, and a job can stop between any two. So the names of the old and the new
-files are noted first. The note tells readers which of the two sets to pass over, and the next
-writer how to finish. Files that it does not name, such as those appended meanwhile, are never
-touched. Renames must be atomic, as on HDFS or a store with hierarchical names.
+files are noted first, and the note is renamed once all new ones are in place. It tells readers
+which of the two sets to pass over, and the next writer how to finish. Files that it does not name,
+such as those appended meanwhile, are never touched. Renames must be atomic, as on HDFS or a store
+with hierarchical names.
 """
 
 import json
@@ -19,48 +20,45 @@ class FileSwap:
 
     def __init__(self, files: Files, folder: str):
         self._files, self._live = files, folder
-        self._note = f"{folder}/_swap.json"
+        self._adding, self._retiring = f"{folder}/_adding.json", f"{folder}/_retiring.json"
 
     def run(self, old: Sequence[str], new: Sequence[str], staging: str, backup: str) -> None:
         """Move the ``new`` files in from ``staging``, and then the ``old`` ones to ``backup``."""
         plan = {"old": sorted(old), "new": sorted(new), "staging": staging, "backup": backup}
-        self._files.write_text(self._note, json.dumps(plan))
+        self._files.write_text(self._adding, json.dumps(plan))
         self.finish()
 
     def finish(self) -> None:
-        """Complete a swap, or take it back if an old file went before all new ones had come."""
-        if not (plan := self._plan()):
-            return
+        """Complete a swap, or take it back if a file went missing before all new ones had come."""
         files, live = self._files, self._live
-        waiting = self._waiting(plan)
-        if waiting and len(self._present(plan["old"])) < len(plan["old"]):
-            self._retire(plan["new"], plan["backup"])
-        else:
-            for name in waiting:
-                files.move(f"{plan['staging']}/{name}", f"{live}/{name}")
-            self._retire(plan["old"], plan["backup"])
-        files.move(self._note, f"{plan['backup']}/_swap.json")
+        if plan := self._read(self._adding):
+            missing = sorted(set(plan["new"]).difference(self._present(live, plan["new"])))
+            intact = self._present(live, plan["old"]) == plan["old"]
+            if intact and self._present(plan["staging"], missing) == missing:
+                for name in missing:
+                    files.move(f"{plan['staging']}/{name}", f"{live}/{name}")
+                files.move(self._adding, self._retiring)
+            else:
+                self._retire(plan["new"], plan["backup"], self._adding)
+        if plan := self._read(self._retiring):
+            self._retire(plan["old"], plan["backup"], self._retiring)
 
     def surplus(self) -> list[str]:
         """The files that a reader must pass over to see every row once."""
-        plan = self._plan()
-        return plan["new" if self._waiting(plan) else "old"] if plan else []
+        return self._read(self._adding).get("new") or self._read(self._retiring).get("old", [])
 
-    def _plan(self) -> dict | None:
-        noted = self._files.exists(self._note)
-        return json.loads(self._files.read_text(self._note)) if noted else None
+    def _read(self, note: str) -> dict:
+        return json.loads(self._files.read_text(note)) if self._files.exists(note) else {}
 
-    def _waiting(self, plan: dict) -> list[str]:
-        return [name for name in plan["new"] if self._files.exists(f"{plan['staging']}/{name}")]
+    def _present(self, folder: str, names: Sequence[str]) -> list[str]:
+        return [name for name in names if self._files.exists(f"{folder}/{name}")]
 
-    def _present(self, names: Sequence[str]) -> list[str]:
-        return [name for name in names if self._files.exists(f"{self._live}/{name}")]
-
-    def _retire(self, names: Sequence[str], backup: str) -> None:
+    def _retire(self, names: Sequence[str], backup: str, note: str) -> None:
         """A folder with nothing else in it goes as a whole, so that no empty one stays behind."""
-        for folder, members in groupby(self._present(names), dirname):
+        for folder, members in groupby(self._present(self._live, names), dirname):
             members = list(members)
             is_all = len(members) == len(self._files.children(f"{self._live}/{folder}"))
             whole = is_all and not self._files.exists(f"{backup}/{folder}")
             for name in [folder] if whole else members:
                 self._files.move(f"{self._live}/{name}", f"{backup}/{name}")
+        self._files.move(note, f"{backup}/_note.json")

@@ -67,8 +67,8 @@ def stopped_at_rename(number):
     return stopped_at(Files, "move", when=lambda *_: next(renames) == number)
 
 
-# A compaction of these two days renames its note, two new files, six old ones and the note again.
-@pytest.mark.parametrize("rename", range(10))
+# A compaction of these two days renames two new files, six old ones, and its note three times.
+@pytest.mark.parametrize("rename", range(11))
 def test_a_stop_at_any_rename_and_an_append_lose_nothing(spark, warehouse, fragmented, rename):
     with stopped_at_rename(rename):
         compact_table(warehouse, LANDED)
