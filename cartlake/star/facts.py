@@ -10,9 +10,11 @@ from cartlake.defaults import AS_OF
 from cartlake.functions.events import event_date, purchase_value
 from cartlake.functions.ids import fingerprint, wide_fingerprint
 from cartlake.functions.measures import share, total
-from cartlake.functions.times import clock_seconds_between, date_key
+from cartlake.functions.times import clock_seconds_between, date_key, whole_minutes_between
+from cartlake.operators.joins import lookup
 from cartlake.sources import Table, TableFolder, Warehouse
 from cartlake.sources.inputs import API_LOGS, ARRIVAL, CUSTOMER_CHANGES, PRODUCTS, USER_EVENTS
+from cartlake.sources.scratch import materialize
 from cartlake.star.customers import store_customer_history, with_customer_version
 from cartlake.star.products import DIM_PRODUCT, product_dimension, with_product
 
@@ -26,7 +28,8 @@ CUSTOMER_ACTIVITY = Table(
     "gold",
     """activity_key binary, customer_id string, product_id string, date_key int,
     activity_type string, customer_key bigint, product_key bigint, has_customer boolean,
-    has_product boolean, segment string, activity_count bigint, revenue double""",
+    has_product boolean, segment string, activity_count bigint, revenue double,
+    session_duration bigint""",
     generated=_YEAR_AND_MONTH,
     partition_by=("year", "month"),
 )
@@ -44,17 +47,26 @@ def customer_activity(events: DataFrame, customers: DataFrame, products: DataFra
     """Dated events per customer, product, day and type, with the keys of both dimensions.
 
     An event whose customer or product is unknown stays in the fact, with a null key.
+    ``session_duration`` sums the minutes of the sessions in which the activity took place, each
+    from its first event to its last.
     """
-    activity = (
+    grain = ["customer_id", "product_id", "day", "activity_type"]
+    by_session = materialize(
         events.dropna(subset="event_timestamp")
-        .groupBy(
-            F.col("user_id").alias("customer_id"),
-            "product_id",
-            event_date().alias("day"),
-            F.col("event_type").alias("activity_type"),
+        .withColumns({"customer_id": F.col("user_id"), "activity_type": F.col("event_type")})
+        .withColumn("day", event_date())
+        .groupBy(*grain, "session_id")
+        .agg(
+            F.count("*").alias("activity_count"),
+            total(purchase_value()).alias("revenue"),
+            F.min("event_timestamp").alias("first"),
+            F.max("event_timestamp").alias("last"),
         )
-        .agg(F.count("*").alias("activity_count"), total(purchase_value()).alias("revenue"))
     )
+    minutes = whole_minutes_between(F.min("first"), F.max("last"))
+    sessions = by_session.groupBy("session_id").agg(minutes.alias("session_duration"))
+    sums = (F.sum(name).alias(name) for name in ("activity_count", "revenue", "session_duration"))
+    activity = lookup(by_session, sessions, "session_id").groupBy(grain).agg(*sums)
     activity = with_customer_version(activity, customers, "day")
     return with_product(activity, products, "product_key").withColumns(
         {
@@ -111,7 +123,7 @@ def fact_customer_activity(
     """Store both dimensions and the daily activity fact that points to them."""
     warehouse = Warehouse(spark, warehouse_dir)
     store_customer_activity(TableFolder(spark, source_dir), warehouse, as_of)
-    return warehouse.contents(CUSTOMER_ACTIVITY).drop("activity_key")
+    return warehouse.contents(CUSTOMER_ACTIVITY).drop("activity_key", "session_duration")
 
 
 def fact_operational_metrics(

@@ -163,6 +163,17 @@ def test_the_star_is_stored_whole_and_broken_keys_are_found(spark, odd_tables, w
     assert broken == [("product_key_known",), ("product_key_unique",)]
 
 
+def test_the_activity_fact_counts_each_of_its_sessions_once(spark, source, warehouse):
+    clicks = [event(at(minutes=20), event_type="click"), event(event_type="tap", session_id=None)]
+    views = [event(), event(), *(event(at(minutes=n), session_id="s2") for n in (60, 65))]
+    deliver(source, USER_EVENTS, clicks + views)
+    for table in (PRODUCTS, CUSTOMER_CHANGES):
+        deliver(source, table, [])
+    star.fact_customer_activity(spark, str(source), warehouse.root)
+    stored = tuples(warehouse.read(CUSTOMER_ACTIVITY), "activity_type", "session_duration")
+    assert stored == [("click", 20), ("tap", None), ("view", 25)]
+
+
 def test_the_scorecard_adds_up_the_single_checks(spark, odd_tables, warehouse):
     def rows(*jobs):
         return [row for job in jobs for row in run_sql(equivalent_sql(job), odd_tables).to_pylist()]
