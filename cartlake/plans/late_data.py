@@ -16,7 +16,8 @@ from cartlake.late.routing import TABLE_BY_ROUTE, route_events, store_routed
 from cartlake.operators.rows import union_labelled
 from cartlake.sources import TableFolder, Warehouse
 from cartlake.sources.inputs import TOPIC_MESSAGES
-from cartlake.streaming.runner import cached, run_together, start_batches
+from cartlake.sources.scratch import cached
+from cartlake.streaming.runner import run_together, start_batches
 from cartlake.streaming.sliding_windows import (
     SESSION_WINDOWS,
     read_session_windows,

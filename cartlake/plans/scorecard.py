@@ -1,19 +1,23 @@
 """All checks on bronze in one run, summed up by the six dimensions of data quality."""
 
+from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake import quality
 from cartlake.defaults import AS_OF
+from cartlake.functions.lateness import delay_seconds
 from cartlake.functions.measures import percent
-from cartlake.operators.rows import union_all, union_labelled
-from cartlake.quality.arrivals import TIMELINESS_VERDICTS
-from cartlake.quality.event_rules import EventRules
+from cartlake.operators.rows import aggregate_to_rows, union_all, union_labelled
+from cartlake.quality.arrivals import OWN_TIME, TIMELINESS_VERDICTS, delay_measures, is_fresh
+from cartlake.quality.event_rules import EventRules, event_outcomes, is_accurate, null_tallies
 from cartlake.quality.lineage import record_outcomes
-from cartlake.sources import Table, Warehouse
+from cartlake.quality.values import VALUE_RULES
+from cartlake.sources import Table, TableFolder, Warehouse
+from cartlake.sources.inputs import ARRIVAL, FED_TABLES, USER_EVENTS
 
 FINDINGS = Table(
     "quality_findings",
@@ -45,28 +49,45 @@ def bronze_findings(
 ) -> DataFrame:
     """``dimension``, ``check_name`` and ``passed`` of every check. Delays are yesterday's."""
     schemas = quality.dq_schema_validation(spark, source_dir)
-    delays = (
-        quality.dq_timeliness(spark, source_dir)
-        .where(F.col("ingested_on") == as_of - timedelta(days=1))
-        .unpivot("table_name", list(TIMELINESS_VERDICTS), "rule_name", "passed")
-    )
-    freshness = quality.dq_freshness(spark, source_dir, as_of)
     reports = {
-        "completeness": [quality.dq_completeness(spark, source_dir)],
-        "accuracy": [
-            quality.dq_event_rules(spark, source_dir, rules),
-            quality.dq_value_ranges(spark, source_dir),
-        ],
         "consistency": [
             quality.dq_duplicates(spark, source_dir),
             quality.dq_session_consistency(spark, source_dir),
         ],
         "validity": [schemas.withColumn("passed", F.col("status") == "ok")],
-        "timeliness": [delays, freshness.unpivot("table_name", "is_fresh", "rule_name", "passed")],
         "integrity": [quality.dq_referential_integrity(spark, source_dir)],
     }
     findings = {name: union_all(map(_as_findings, parts)) for name, parts in reports.items()}
-    return union_labelled("dimension", findings)
+    source = TableFolder(spark, source_dir)
+    single_passes = (
+        aggregate_to_rows(source.read(table), _row_checks(table, as_of, rules)).dropna()
+        for table in dict.fromkeys([*VALUE_RULES, *FED_TABLES])
+    )
+    return union_all([union_labelled("dimension", findings), *single_passes])
+
+
+def _row_checks(table: Table, as_of: date, rules: EventRules) -> Iterator[dict[str, object]]:
+    """The checks that need no join or grouping, as aggregates. Null is for one that had no rows."""
+
+    def check(dimension: str, name: str, passed: Column) -> dict[str, object]:
+        return {"dimension": dimension, "check_name": f"{table.name}.{name}", "passed": passed}
+
+    outcomes = {name: F.expr(sql) for name, sql in VALUE_RULES.get(table, {}).items()}
+    if table is USER_EVENTS:
+        outcomes |= event_outcomes(rules)
+        for tally in null_tallies():
+            yield check("completeness", tally["column_name"], tally["passed"])
+    for name, holds in outcomes.items():
+        yield check("accuracy", name, is_accurate(F.count(holds), F.count_if(~holds)))
+    if table in OWN_TIME:
+        is_yesterday = F.to_date(ARRIVAL) == as_of - timedelta(days=1)
+        delays = delay_measures(F.when(is_yesterday, delay_seconds(OWN_TIME[table])))
+        for name in TIMELINESS_VERDICTS:
+            yield check("timeliness", name, F.when(delays["row_count"] > 0, delays[name]))
+    if table in FED_TABLES:
+        now = F.lit(as_of).cast("timestamp")
+        last_arrival = F.max(F.when(F.col(ARRIVAL) < now, F.col(ARRIVAL)))
+        yield check("timeliness", "is_fresh", is_fresh(last_arrival, now))
 
 
 def _as_findings(report: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartlake.defaults import AS_OF
@@ -35,28 +35,33 @@ TIMELINESS_VERDICTS = ("avg_ok", "max_ok", "late_ok", "future_ok")
 BASELINE_DAYS = 14
 
 
+def delay_measures(delay: Column) -> dict[str, Column]:
+    """Aggregates of the non-null delays in seconds, with the ``TIMELINESS_VERDICTS`` on them."""
+    rows, mean, longest = F.count(delay), F.avg(delay) / MINUTE, F.max(delay) / MINUTE
+    late, future = F.count_if(delay > LATE_AFTER_MINUTES * MINUTE), F.count_if(delay < 0)
+    return {
+        "row_count": rows,
+        "avg_delay_minutes": mean,
+        "max_delay_minutes": longest,
+        "late_rows": late,
+        "future_rows": future,
+        "avg_ok": mean < MEAN_DELAY_MINUTES_BELOW,
+        "max_ok": longest < LONGEST_DELAY_MINUTES_BELOW,
+        "late_ok": late * 100 < rows * LATE_PCT_BELOW,
+        "future_ok": future == 0,
+    }
+
+
 def daily_timeliness(rows: DataFrame, own_time: str) -> DataFrame:
     """Per day of arrival: delays, late rows and rows from the future, each with its verdict."""
-    delay = delay_seconds(own_time)
-    days = (
-        rows.dropna(subset=own_time)
-        .groupBy(F.to_date(ARRIVAL).alias("ingested_on"))
-        .agg(
-            F.count("*").alias("row_count"),
-            (F.avg(delay) / MINUTE).alias("avg_delay_minutes"),
-            (F.max(delay) / MINUTE).alias("max_delay_minutes"),
-            F.count_if(delay > LATE_AFTER_MINUTES * MINUTE).alias("late_rows"),
-            F.count_if(delay < 0).alias("future_rows"),
-        )
-    )
-    return days.withColumns(
-        {
-            "avg_ok": F.col("avg_delay_minutes") < MEAN_DELAY_MINUTES_BELOW,
-            "max_ok": F.col("max_delay_minutes") < LONGEST_DELAY_MINUTES_BELOW,
-            "late_ok": F.col("late_rows") * 100 < F.col("row_count") * LATE_PCT_BELOW,
-            "future_ok": F.col("future_rows") == 0,
-        }
-    )
+    measures = delay_measures(delay_seconds(own_time))
+    days = rows.dropna(subset=own_time).groupBy(F.to_date(ARRIVAL).alias("ingested_on"))
+    return days.agg(*(measure.alias(name) for name, measure in measures.items()))
+
+
+def is_fresh(last_arrival: Column, now: Column) -> Column:
+    """Whether a feed has delivered recently; false if it never has."""
+    return (seconds_between(last_arrival, now) <= SILENT_AFTER_MINUTES * MINUTE).eqNullSafe(True)
 
 
 def freshness(feeds: Mapping[str, DataFrame], as_of: date) -> DataFrame:
@@ -86,7 +91,7 @@ def freshness(feeds: Mapping[str, DataFrame], as_of: date) -> DataFrame:
             stale.alias("minutes_stale"),
             F.count("silence").alias("silences"),
             F.max("silence").alias("longest_silence_minutes"),
-            (stale <= SILENT_AFTER_MINUTES).eqNullSafe(True).alias("is_fresh"),
+            is_fresh(F.max("last"), now).alias("is_fresh"),
         )
     )
 

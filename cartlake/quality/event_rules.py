@@ -1,6 +1,6 @@
 """Accuracy and completeness of bronze events."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,32 +32,41 @@ class EventRules:
     event_types: tuple[str, ...] = EVENT_TYPES
 
 
+def is_accurate(checked: Column, failed: Column) -> Column:
+    """Whether a rule passes with so many failures among so many rows."""
+    return failed * ROWS_PER_TOLERATED_FAILURE <= checked
+
+
 def accuracy(rows: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
     """The counts of ``tally_rules``, with each rule's accuracy and whether that is enough."""
     checked, failed = F.col("checked_rows"), F.col("failed_rows")
     return tally_rules(rows, rules).withColumns(
         {
             "accuracy_pct": percent(checked - failed, checked),
-            "passed": failed * ROWS_PER_TOLERATED_FAILURE <= checked,
+            "passed": is_accurate(checked, failed),
         }
     )
 
 
 def event_accuracy(events: DataFrame, rules: EventRules = EventRules()) -> DataFrame:
     """One row per rule. Values are judged as they are, and nulls are left to the completeness."""
+    return accuracy(events, event_outcomes(rules))
+
+
+def event_outcomes(rules: EventRules) -> dict[str, Column]:
+    """For each rule, whether an event keeps it; null where it does not apply."""
 
     def id_up_to(name: str, limit: int) -> Column:
         number = F.when(F.col(name).rlike(r"^[0-9]+\z"), F.col(name).try_cast("bigint"))
         return F.when(F.isnotnull(name), number.between(1, limit).eqNullSafe(True))
 
-    outcomes = {
+    return {
         "event_id_format": F.col("event_id").rlike(rf"^(?:{rules.event_id_pattern})\z"),
         "user_id_range": id_up_to("user_id", rules.max_user_id),
         "product_id_range": id_up_to("product_id", rules.max_product_id),
         "event_type_allowed": F.col("event_type").isin(*rules.event_types),
         "timestamp_readable": F.isnotnull("event_timestamp"),
     }
-    return accuracy(events, outcomes)
 
 
 def completeness(
@@ -66,26 +75,25 @@ def completeness(
     others: tuple[str, ...] = OTHER_REQUIRED_COLUMNS,
 ) -> DataFrame:
     """The nulls in each required column and, as ``overall``, in all of them together."""
+    return aggregate_to_rows(rows, null_tallies(critical, others))
+
+
+def null_tallies(
+    critical: tuple[str, ...] = CRITICAL_COLUMNS, others: tuple[str, ...] = OTHER_REQUIRED_COLUMNS
+) -> Iterator[dict[str, object]]:
+    """The aggregates behind each row of ``completeness``."""
     required = (*critical, *others)
-    scopes = {name: [name] for name in required} | {"overall": required}
-    tallies = (
-        {
+    for scope, names in ({name: [name] for name in required} | {"overall": required}).items():
+        values, nulls = F.count("*") * len(names), sum(F.count_if(F.isnull(n)) for n in names)
+        null_pct = F.zeroifnull(percent(nulls, values))
+        yield {
             "column_name": scope,
-            "value_count": F.count("*") * len(names),
-            "null_count": sum(F.count_if(F.isnull(name)) for name in names),
-        }
-        for scope, names in scopes.items()
-    )
-    nulls = F.col("null_count")
-    null_pct = F.zeroifnull(percent(nulls, F.col("value_count")))
-    is_critical = F.col("column_name").isin(*critical)
-    return aggregate_to_rows(rows, tallies).withColumns(
-        {
+            "value_count": values,
+            "null_count": nulls,
             "null_pct": null_pct,
-            "is_critical": is_critical,
-            "passed": F.when(is_critical, nulls == 0).otherwise(null_pct < NULL_PCT_BELOW),
+            "is_critical": scope in critical,
+            "passed": nulls == 0 if scope in critical else null_pct < NULL_PCT_BELOW,
         }
-    )
 
 
 def dq_event_rules(

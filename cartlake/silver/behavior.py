@@ -1,6 +1,6 @@
 """Searches, carts, reviews and the like: how intense they are, and which products they name."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -10,6 +10,7 @@ from cartlake.operators.outliers import flag_outliers
 from cartlake.operators.rows import compute_once
 from cartlake.sources import Table, TableFolder, Warehouse
 from cartlake.sources.inputs import CUSTOMER_BEHAVIOR
+from cartlake.sources.scratch import cached
 
 # Records per active day from which a behavior counts as more than "low".
 INTENSITY_FROM = {"high": 5, "medium": 2}
@@ -61,20 +62,29 @@ def score_behavior(records: DataFrame) -> DataFrame:
     return flag_outliers(scores, "behavior_type", "behavior_score", "is_anomaly")
 
 
+def with_outline(records: DataFrame) -> DataFrame:
+    """Add the parsed ``outline`` of each record, unless it is there. It is null if unreadable."""
+    if "outline" in records.columns:
+        return records
+    # Elements are first taken as text, so that a broken one cannot spoil its neighbors.
+    outline = StructType.fromDDL("device struct<channel: string>, items array<string>")
+    return compute_once(records, "outline", parse_object(F.col("behavior_data"), outline))
+
+
 def flatten_items(records: DataFrame) -> DataFrame:
     """One typed row per element of a record's ``items`` list, numbered from 1."""
     data = F.col("behavior_data")
-    # Elements are first taken as text, so that a broken one cannot spoil its neighbors.
-    outline = StructType.fromDDL("device struct<channel: string>, items array<string>")
-    records = compute_once(records, "outline", parse_object(data, outline))
-    # As text, a string that merely contains JSON would look like an object.
-    variants = parse_object(data, StructType.fromDDL("items array<variant>"))["items"]
+    # As text, a string that merely contains JSON would look like an object. Only the rare record
+    # that may have such a string is read a second time, for the types of its elements.
+    typed = parse_object(data, StructType.fromDDL("items array<variant>"))["items"]
+    variants = F.when(data.rlike(r'"\s*[{\[]|\\'), typed).otherwise(F.array())
     fields = StructType.fromDDL("product_id string, quantity int")
-    items = F.zip_with(
-        "outline.items",
-        variants,
-        lambda text, variant: F.when(json_type(variant) == "object", F.from_json(text, fields)),
-    )
+
+    def read_item(text: Column, variant: Column) -> Column:
+        is_object = text.startswith("{") & (variant.isNull() | (json_type(variant) == "object"))
+        return F.when(is_object, F.from_json(text, fields))
+
+    records, items = with_outline(records), F.zip_with("outline.items", variants, read_item)
     return records.select("*", F.posexplode(items).alias("position", "item")).select(
         "customer_id",
         "behavior_type",
@@ -88,7 +98,7 @@ def flatten_items(records: DataFrame) -> DataFrame:
 
 def unreadable_records(records: DataFrame) -> DataFrame:
     """The records whose data is null or not a well-formed JSON object."""
-    return records.where(parse_object(F.col("behavior_data"), StructType()).isNull())
+    return with_outline(records).where(F.isnull("outline")).drop("outline")
 
 
 def silver_customer_behavior(
@@ -103,7 +113,8 @@ def silver_behavior_items(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Store the products that behavior records list, and quarantine unreadable records."""
-    records = TableFolder(spark, source_dir).read(CUSTOMER_BEHAVIOR)
+    records = with_outline(TableFolder(spark, source_dir).read(CUSTOMER_BEHAVIOR))
     warehouse = Warehouse(spark, warehouse_dir)
-    warehouse.overwrite(UNREADABLE_BEHAVIOR, unreadable_records(records))
-    return warehouse.publish(BEHAVIOR_ITEMS, flatten_items(records))
+    with cached(records):
+        warehouse.overwrite(UNREADABLE_BEHAVIOR, unreadable_records(records))
+        return warehouse.publish(BEHAVIOR_ITEMS, flatten_items(records))

@@ -1,6 +1,8 @@
 """Working space that every executor can reach and that outlives any one of them."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,3 +37,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = f"{new_scratch_folder(spark)}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[None]:
+    """Keep rows on the executors while several writes use them, so they are computed only once."""
+    rows.persist()
+    try:
+        yield
+    finally:
+        rows.unpersist()

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.concurrency import run_concurrently
+from cartlake.functions.measures import total
 from cartlake.operators.joins import lookup
 from cartlake.operators.rows import side_by_side
 from cartlake.operators.surrogates import with_unique_keys
@@ -43,6 +44,7 @@ MERGE_LOG = Table(
     "monitoring",
     """load_id string, change_count bigint, versions_added bigint, versions_removed bigint,
     versions_updated bigint, total_versions bigint, current_versions bigint""",
+    generated={"current_gain bigint": "current_gain"},
     stamp="processed_at",
     partition_by=("load_id",),
 )
@@ -59,7 +61,8 @@ def merge_customer_load(warehouse: Warehouse, load_id: str, changes: DataFrame)
         before = stored.join(customers, "customer_id", "left_semi")
         pairs = materialize(_pair_versions(before, customer_history(known)))
         dimension = warehouse.contents(MERGED_CUSTOMERS)
-        effect = _describe_effect(changes, pairs, dimension)
+        earlier = set(warehouse.partition_values(MERGE_LOG)) - {load_id}
+        effect = _describe_effect(changes, pairs, warehouse.read_partitions(MERGE_LOG, earlier))
         after, _ = run_concurrently(
             warehouse.spark,
             lambda: _keyed_versions(pairs, dimension),
@@ -86,8 +89,8 @@ def _keyed_versions(pairs: DataFrame, dimension: DataFrame) -> DataFrame:
     return remaining.union(with_unique_keys(added, "customer_key", VERSION_IDENTITY, dimension))
 
 
-def _describe_effect(changes: DataFrame, pairs: DataFrame, dimension: DataFrame) -> DataFrame:
-    """One row on what replacing the old versions by the new ones will do to ``dimension``."""
+def _describe_effect(changes: DataFrame, pairs: DataFrame, log: DataFrame) -> DataFrame:
+    """One row on what the new versions change. The totals carry on from the earlier ``log``."""
     old, new = F.col("old"), F.col("new")
     remains = old.isNotNull() & new.isNotNull()
     was, becomes = (
@@ -96,7 +99,10 @@ def _describe_effect(changes: DataFrame, pairs: DataFrame, dimension: DataFrame)
     )
     figures = side_by_side(
         changes.agg(F.count_distinct("change_seq").alias("change_count")),
-        dimension.agg(F.count("*").alias("total"), F.count_if("is_current").alias("current")),
+        log.agg(
+            total(F.col("versions_added") - F.col("versions_removed")).alias("total"),
+            total("current_gain").alias("current"),
+        ),
         pairs.agg(
             F.count_if(old.isNull()).alias("versions_added"),
             F.count_if(new.isNull()).alias("versions_removed"),

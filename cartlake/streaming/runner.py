@@ -103,16 +103,6 @@ def wait_for(queries: Sequence[StreamingQuery], seconds: float = math.inf) -> No
             return
 
 
-@contextmanager
-def cached(batch: DataFrame) -> Iterator[None]:
-    """Keep a batch in memory while it is written to several tables, so it is parsed only once."""
-    batch.persist()
-    try:
-        yield
-    finally:
-        batch.unpersist()
-
-
 def _refuse_dropped_rows(query: StreamingQuery) -> None:
     """Spark discards rows behind a watermark silently; a job that has lost some must fail."""
     operators = (state for progress in query.recentProgress for state in progress.stateOperators)

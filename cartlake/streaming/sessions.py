@@ -20,10 +20,11 @@ from cartlake.functions.times import HOUR, MINUTE, seconds_between, whole_minute
 from cartlake.operators.rows import union_all
 from cartlake.sources import Table, TableFolder, Warehouse
 from cartlake.sources.inputs import ARRIVAL, USER_EVENTS
+from cartlake.sources.scratch import cached
 from cartlake.sources.table import BUCKET_COUNT, partitions_among
 from cartlake.sources.upsert import UpdatableTable
 from cartlake.streaming.backfill import Backfill
-from cartlake.streaming.runner import cached, start_batches
+from cartlake.streaming.runner import start_batches
 from cartlake.streaming.watermark import DISORDER_HOURS
 
 # The longest pause that still continues a session.

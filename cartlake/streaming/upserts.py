@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from cartlake.sources import Table, Warehouse
+from cartlake.sources.scratch import cached
 from cartlake.sources.upsert import Rewrite, UpdatableTable
-from cartlake.streaming.runner import cached, start_batches
+from cartlake.streaming.runner import start_batches
 
 
 def start_upserts(

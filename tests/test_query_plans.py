@@ -6,8 +6,13 @@ import re
 import pytest
 
 from cartlake import TableFolder, models
+from cartlake.defaults import AS_OF
+from cartlake.gold.business import DAILY_SUMMARY, gold_daily_summary
 from cartlake.jobs import JOBS
-from cartlake.silver.aggregates import attach_product_activity
+from cartlake.plans.scorecard import bronze_findings
+from cartlake.plans.setup import create_warehouse, refresh_catalog
+from cartlake.silver.aggregates import API_PERFORMANCE, attach_product_activity
+from cartlake.sources.catalog import Database
 from cartlake.sources.inputs import PRODUCTS, USER_EVENTS
 from tests.support import physical_plan
 
@@ -44,3 +49,18 @@ def test_the_funnel_shuffles_its_journeys_once(spark, shop_tables):
 def test_best_sellers_are_cut_down_before_the_shuffle(spark, shop_tables):
     plan = physical_plan(JOBS["top_products_by_category"](spark, str(shop_tables)))
     assert "row_number(), 5, Partial" in plan
+
+
+def test_the_scorecard_checks_all_row_rules_of_a_table_in_one_scan(spark, shop_tables):
+    plan = physical_plan(bronze_findings(spark, str(shop_tables), AS_OF))
+    assert plan.count("ReadSchema") <= 26
+
+
+def test_a_day_or_month_is_read_by_name_from_its_own_partition(spark, odd_tables, warehouse):
+    database = Database(warehouse)
+    create_warehouse(database)
+    gold_daily_summary(spark, str(odd_tables), warehouse.root)
+    refresh_catalog(database)
+    for table in (API_PERFORMANCE, DAILY_SUMMARY):
+        rows, condition = database.read(table), f"{table.partition_by[0]} = '2025-01-01'"
+        assert len(rows.where(condition).inputFiles()) == 1 < len(rows.inputFiles())
