@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from cartlake.ingest.feeds import EVENTS_FEED
+from cartlake.late.routing import REJECTED_EVENTS
 from cartlake.maintenance import partitioned_bronze_tables, table_retention
 from cartlake.maintenance.compaction import compact_table, partition_sizes
 from cartlake.maintenance.conversion import convert_files
@@ -91,6 +92,14 @@ def test_a_stopped_compaction_is_taken_back_if_its_sources_changed(spark, wareho
     assert (tuples(warehouse.contents(LANDED)), files_per_day(warehouse)) == (expected, [1, 1])
 
 
+def test_rows_without_a_time_survive_the_filing_of_their_batch(spark, warehouse):
+    rows = frame(spark, REJECTED_EVENTS, [event(), event(ingestion_timestamp=None)]).coalesce(1)
+    warehouse.append_batch(REJECTED_EVENTS, rows, 0)
+    compact_table(warehouse, REJECTED_EVENTS)
+    assert tuples(warehouse.read(REJECTED_EVENTS), "filed_on") == [(None,), (NOON.date(),)]
+    assert compact_table(warehouse, REJECTED_EVENTS) == []
+
+
 def test_a_large_day_is_spread_over_several_files(spark, warehouse):
     events = frame(spark, USER_EVENTS, [event() for _ in range(160)])
     day = f"{warehouse.location(EVENT_ARCHIVE)}/ingested_on={NOON.date()}"
