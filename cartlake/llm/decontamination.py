@@ -33,8 +33,8 @@ class OverlapLimits:
     Attributes:
         match_words: A match of this many words is removed.
         item_coverage: So is a shorter one that covers this share of its item.
-        automaton_bytes: The item text that goes into one automaton, which bounds what the driver
-            builds and broadcasts. A larger benchmark takes several passes over the texts.
+        automaton_bytes: The item text that goes into one automaton, which bounds what is collected
+            and broadcast. A larger benchmark takes several passes over the texts.
     """
 
     match_words: int = 10

@@ -67,7 +67,7 @@ def mix_sources(
     Null is a source like any other; one that ``weights`` lacks has a null ``source_size`` and gives
     nothing. Null and empty texts have size 0, a long text spans many blocks, and repeated rows
     count separately. Equal quotients favor the source that ``weights`` names first. The result
-    depends on the rows and the seed alone. Spark sends the driver one row per weighted source.
+    depends on the rows and the seed alone. One row per weighted source is collected.
     """
     own, plan, start = (unused_name(docs, name) for name in ("own", "plan", "start"))
     # Running sums go through buckets of about the square root of all rows, never a whole source.
