@@ -34,7 +34,6 @@ _PAGE_WORDS = 128
 # An id and a hash of the text name a document, since an id alone may repeat.
 _DOCUMENT = ["doc_id", "version"]
 _SOURCE = ["source_id", "source_version"]
-_VARIANT = ["hash", "context", "spans"]
 _CHAIN = (
     "doc_id bigint, version int, source_id bigint, source_version int, "
     "first_page int, last_page int, matches array<int>"
@@ -140,50 +139,53 @@ def _seeds(rules: PassageRules, batch: pa.RecordBatch) -> dict[str, np.ndarray]:
 def _seed_matches(docs: DataFrame, rules: PassageRules) -> DataFrame:
     """Each document's ``matches`` with earlier ones: one or a few for each of its shared seeds.
 
-    A seed is matched with its first occurrence, and with the first occurrence of each of its spans.
-    So a passage is found whole even if earlier documents have scattered parts of it.
+    A seed is matched with its first occurrence in the same context or, lacking one, in any. So a
+    passage is found even if earlier documents have scattered parts of it. A span that this first
+    occurrence does not share, as at the end of a passage, is matched with its own first as well.
     """
     payload = dict.fromkeys(["spans", "doc_id"], np.int64)
     payload |= dict.fromkeys(["context", "version", "start"], np.int32)
     seeds = stage(repeated_postings(docs, partial(_seeds, rules), payload))
+    seeds = stage(_with_first(seeds, ["hash", "context"], F.col("spans") != 0))
+
+    masks = np.diag(np.full(_WINDOW, 0xFF, np.uint8)).view(np.int64).ravel().tolist()
+    own, shared = (
+        F.array(*(F.col(name).bitwiseAND(mask) for mask in [0, *masks]))
+        for name in ("spans", "first.spans")
+    )
+    further = seeds.where(F.col("spans") != F.col("first.spans"))
+    further = further.withColumn("span", F.explode(F.array_except(own, shared)))
+    kinds = [
+        (seeds, rules.context_words),
+        (_with_first(further, ["hash", "context", "span"]), rules.context_words),
+        (_with_first(seeds.where(F.isnull("first")), ["hash"]), rules.seed_words),
+    ]
     match = F.struct(
         F.col("first.doc_id").alias("source_id"),
         F.col("first.version").alias("source_version"),
         (F.col("first.start") - F.col("start")).alias("shift"),
         "start",
-        F.col("first.length").alias("length"),
+        "length",
     )
     return (
-        seeds.join(stage(_first_occurrences(seeds, rules)), _VARIANT)
-        .withColumn("first", F.explode("firsts"))
-        .where(F.col("first.doc_id") < F.col("doc_id"))
+        union_all(rows.withColumn("length", F.lit(length)) for rows, length in kinds)
+        .where(F.isnotnull("first"))
         .groupBy(_DOCUMENT)
         .agg(F.collect_set(match).alias("matches"))
     )
 
 
-def _first_occurrences(seeds: DataFrame, rules: PassageRules) -> DataFrame:
-    """For each seed in each of its surroundings, the ``firsts`` to match and by how many words."""
-    variants = stage(seeds.groupBy(_VARIANT).agg(F.min(F.struct(*_DOCUMENT, "start")).alias("own")))
-    # A key is one span's byte in its place, or 0 for the seed alone.
-    masks = np.diag(np.full(_WINDOW, 0xFF, np.uint8)).view(np.int64).ravel().tolist()
-    keys = F.array(*(F.col("spans").bitwiseAND(mask) for mask in [0, *masks]))
-    is_span = F.col("key") != 0
-    keyed = variants.withColumn("key", F.explode(F.array_distinct(keys))).withColumns(
-        {
-            "key": F.xxhash64("hash", "key", F.when(is_span, F.col("context"))),
-            "length": F.when(is_span, rules.context_words).otherwise(rules.seed_words),
-        }
+def _with_first(seeds: DataFrame, key: list[str], eligible: Column | bool = True) -> DataFrame:
+    """Give each seed the ``first`` eligible one with its key, if that is in an earlier document."""
+    first = F.min(F.struct(*_DOCUMENT, "start", "spans"))
+    firsts = (
+        seeds.where(F.lit(eligible))
+        .groupBy(key)
+        .agg(first.alias("first"), F.max("doc_id").alias("last_id"))
+        .where(F.col("first.doc_id") < F.col("last_id"))
     )
-    # Most seeds lie deep inside a passage and have the same surroundings wherever they occur.
-    varied = variants.groupBy("hash").count().where(F.col("count") > 1).select("hash")
-    keyed = lookup(keyed, varied, "hash", "left_semi")
-    earliest = keyed.groupBy("key").agg(F.min("own").alias("first"))
-    others = lookup(keyed, earliest, "key", "inner").where(F.col("first") != F.col("own"))
-    length = F.when(F.col("spans") != 0, rules.context_words).otherwise(rules.seed_words)
-    own = variants.withColumns({"first": F.col("own"), "length": length})
-    first = F.col("first").withField("length", F.col("length"))
-    return union_all([own, others]).groupBy(_VARIANT).agg(F.collect_set(first).alias("firsts"))
+    earlier = F.when(F.col("first.doc_id") < F.col("doc_id"), F.col("first"))
+    return lookup(seeds.drop("first"), firsts.drop("last_id"), key).withColumn("first", earlier)
 
 
 def _chains(matches: DataFrame, rules: PassageRules) -> DataFrame:
