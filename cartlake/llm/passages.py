@@ -114,11 +114,9 @@ def _seeds(rules: PassageRules, batch: pa.RecordBatch) -> dict[str, np.ndarray]:
         chosen[shift:] |= whole[:-shift] & (hashes[shift:] == least[:-shift])
 
     at = np.flatnonzero(chosen)
+    at = _thin_ties(at, run_starts(words.owners[at], hashes[at]))
     owner = words.owners[at]
     start = at - words.offsets[owner]
-    # Where a text repeats one phrase over and over, all k-mers tie; one per window is enough.
-    sparse = run_starts(owner, hashes[at], start // _WINDOW)
-    at, owner, start = at[sparse], owner[sparse], start[sparse]
 
     span_bytes = np.zeros(len(words), np.uint8)
     long = places[words.remaining >= rules.min_words]
@@ -136,6 +134,16 @@ def _seeds(rules: PassageRules, batch: pa.RecordBatch) -> dict[str, np.ndarray]:
     }
 
 
+def _thin_ties(at: np.ndarray, opens_run: np.ndarray) -> np.ndarray:
+    """Where a text says one thing over and over, all k-mers tie. Keep the first and one per window.
+
+    Windows are counted from the run's end, so runs that go on in the same way keep the same seeds.
+    """
+    run = np.cumsum(opens_run) - 1
+    window = (at[np.roll(opens_run, -1)][run] - at) // _WINDOW
+    return at[opens_run | np.roll(run_starts(run, window), -1)]
+
+
 def _seed_matches(docs: DataFrame, rules: PassageRules) -> DataFrame:
     """Each document's ``matches`` with earlier ones: one or a few for each of its shared seeds.
 

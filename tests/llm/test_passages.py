@@ -42,6 +42,8 @@ TEXTS |= {
     ]
     for n in range(60)
 }
+# Runs of one word that are too short on their own, at different distances from the start.
+TEXTS |= {30 + n: prose(CHANCE, n) + ["ding"] * (27 + 2 * n) + ["dong"] * 25 for n in range(4)}
 
 
 def edit_distance(one, other):
