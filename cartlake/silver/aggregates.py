@@ -46,6 +46,7 @@ WEATHER_IMPACT = Table(
     delivery_delay_hours int, impact_score double""",
     stamp="ingestion_timestamp",
     partition_by=("date",),
+    small_partitions=True,
 )
 API_PERFORMANCE = Table(
     "silver_api_performance",
@@ -54,6 +55,7 @@ API_PERFORMANCE = Table(
     success_rate double, error_count bigint, performance_grade string""",
     stamp="ingestion_timestamp",
     partition_by=("date",),
+    small_partitions=True,
 )
 PRODUCT_PERFORMANCE = Table(
     "silver_product_performance",

@@ -36,6 +36,7 @@ class Table:
         stamp: The name of a further column that holds the time of the run that wrote the row.
         partition_by: Partition columns. Streamed tables end the list with ``BATCH_ID``, which
             needs no declaration.
+        small_partitions: Whether each partition is a summary that one task can easily write.
         key: The columns that identify a row, in a table whose rows are revised.
         filed_by: The time under whose date housekeeping files a row; see ``stream_output``.
         catalog_name: The table's name in the catalog, if that is not ``name``.
@@ -47,6 +48,7 @@ class Table:
     generated: Mapping[str, str] = field(default_factory=dict)
     stamp: str | None = None
     partition_by: tuple[str, ...] = ()
+    small_partitions: bool = False
     key: tuple[str, ...] = ()
     filed_by: str | None = None
     catalog_name: str | None = None
@@ -86,7 +88,8 @@ def stream_output(
 ) -> Table:
     """A table to which each batch adds one folder, however many dates its rows have."""
     generated = {**(generated or {}), f"{FILED_ON} date": "date(NULL)"}
-    return Table(name, layer, columns, generated, None, (FILED_ON, BATCH_ID), key, filed_by)
+    layout = (FILED_ON, BATCH_ID)
+    return Table(name, layer, columns, generated, partition_by=layout, key=key, filed_by=filed_by)
 
 
 def partition_folder(column: str, value: object) -> str:

@@ -143,9 +143,12 @@ class Warehouse(TableFolder):
         """``settled`` names the partition columns by which the rows need not be shuffled."""
         rows = self.conform(table, rows)
         varying = [name for name in table.partition_by if name not in settled]
-        # Rebalancing gives each partition few files and splits a large one over many tasks. It
-        # needs adaptive execution, which Spark turns off inside stateful streams.
-        if varying and rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
+        if varying and table.small_partitions:
+            # Here opening the files is the cost, so all cores take part however few the rows are.
+            rows = rows.repartition(self.spark.sparkContext.defaultParallelism, *varying)
+        elif varying and rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
+            # Rebalancing gives each partition few files and splits a large one over many tasks. It
+            # needs adaptive execution, which Spark turns off inside stateful streams.
             rows = rows.hint("rebalance", *varying)
         writer = rows.write.format(self.file_format).option("compression", table.compression)
         return writer.partitionBy(*table.partition_by)
