@@ -47,7 +47,8 @@ def build_parser(jobs: Mapping[str, Job] = COMMANDS) -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in jobs.items():
         text = inspect.getdoc(job)
-        command = commands.add_parser(name, help=text.splitlines()[0], description=text)
+        summary = text.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=text)
         _add_options(command, job)
         command.add_argument("--output", help="a new folder for the result, instead of a preview")
         command.add_argument("--master", help="for example local[*]; not needed with spark-submit")
