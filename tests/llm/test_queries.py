@@ -8,8 +8,10 @@ from functools import partial
 import pyarrow.parquet as pq
 import pytest
 
+from cartlake.cli import build_parser
 from cartlake.jobs import equivalent_sql
 from cartlake.llm import queries
+from cartlake.llm.__main__ import QUERIES
 from tests.llm.support import write_corpus
 from tests.support import assert_same_table, run_sql
 
@@ -21,13 +23,6 @@ STATED = {
     queries.language_scores: "_unigram",
     queries.url_verdicts: "_rules",
 }
-QUERIES = [
-    *STATED,
-    queries.source_mix,
-    queries.repeated_passages,
-    queries.main_texts,
-    queries.toxicity_scores,
-]
 
 
 def run_all(spark, folder):
@@ -94,3 +89,8 @@ def test_main_texts_are_the_articles_of_the_sample_pages(results, shop_tables):
     extracted = results[queries.main_texts].result().to_pylist()
     found = {row["page_id"]: row["text"] for row in extracted}
     assert found == {page["page_id"]: article(page["html"]) for page in pages}
+
+
+def test_the_command_line_lists_every_query():
+    text = build_parser({query.__name__: query for query in QUERIES}).format_help()
+    assert all(query.__name__ in text for query in QUERIES)
