@@ -147,7 +147,7 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.nd
 
 def _first_regions(docs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """One copy of each text in the region of each of its pivots, tagged with the earlier ones."""
-    wanted = stage(texts.join(_nearby_pivots(docs, similarity), "key")).select(
+    wanted = texts.join(_nearby_pivots(docs, similarity), "key").select(
         _row_key(F.col("digest"), "first_id").alias("row"), "digest", "copies", "pivots"
     )
     # Joining on id and text together spreads the copies of one text over all tasks.
@@ -213,7 +213,7 @@ def _join_regions(members: DataFrame, similarity: Similarity) -> DataFrame:
     members = stage(members).withColumn("parent_load", F.lit(None).cast("bigint"))
     while True:
         crowded = stage(_crowded_regions(members, similarity))
-        kinds = {dense for (dense,) in crowded.select("dense").distinct().collect()}
+        kinds = crowded.agg(F.collect_set("dense")).first()[0]
         bounded.append(members.join(crowded, "region", "left_anti") if kinds else members)
         members = members.join(crowded, "region")
         if True in kinds:
@@ -222,7 +222,7 @@ def _join_regions(members: DataFrame, similarity: Similarity) -> DataFrame:
             break
         members = members.where(~F.col("dense")).withColumn("member", F.xxhash64("digest"))
         census = stage(_census(members, similarity))
-        members = stage(_cells(stage(_without_loners(members, census)), census, similarity))
+        members = stage(_cells(_without_loners(members, census), census, similarity))
         cores.append(_core_links(members))
 
     def join(region: pa.Table) -> Columns:
@@ -297,17 +297,11 @@ def _cells(members: DataFrame, census: DataFrame, similarity: Similarity) -> Dat
         .agg(F.sort_array(F.collect_list("hash")).alias("majority"))
     )
     radius = float(1 - similarity.ratio)
-    pivots = (
-        members.groupBy("region", F.pmod(F.xxhash64("digest", "region"), metric_space.PIVOTS))
-        .agg(
-            F.min_by("shingles", F.xxhash64("region", "digest")).alias("pivot"),
-            F.sum("load").alias("load"),
-        )
-        .groupBy("region")
-        .agg(
-            F.sort_array(F.collect_list("pivot")).alias("pivots"),
-            F.sum("load").alias("parent_load"),
-        )
+    lot, draw = F.xxhash64("digest", "region"), F.xxhash64("region", "digest")
+    lots = (F.pmod(lot, metric_space.PIVOTS) == number for number in range(metric_space.PIVOTS))
+    drawn = F.array(*(F.min_by("shingles", F.when(in_lot, draw)) for in_lot in lots))
+    pivots = members.groupBy("region").agg(
+        F.array_compact(drawn).alias("pivots"), F.sum("load").alias("parent_load")
     )
 
     def place(sets: pa.Array, majorities: pa.Array, drawn: pa.Array) -> Columns:

@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.llm.arrays import from_blobs, run_starts, to_blobs
-from cartlake.llm.runtime import Columns, map_batches, map_groups, prepare, slices, stage
+from cartlake.llm.runtime import Columns, map_batches, map_groups, slices, stage
 
 # A bucket gets the postings of this much text.
 BUCKET_TEXT_BYTES = 4 * 2**20
 
-_BUCKETS_PER_PARTITION = 2
+_MIN_BUCKETS_PER_CORE = 8
 _SPARK_TYPES = {np.int64: "bigint", np.int32: "int"}
 
 
@@ -66,9 +66,9 @@ def repeated_postings(
 
 
 def _bucket_count(docs: DataFrame) -> int:
-    partitions = int(prepare(docs.sparkSession).conf.get("spark.sql.shuffle.partitions"))
+    cores = docs.sparkSession.sparkContext.defaultParallelism
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    return max(_BUCKETS_PER_PARTITION * partitions, math.ceil(text_bytes / BUCKET_TEXT_BYTES))
+    return max(_MIN_BUCKETS_PER_CORE * cores, math.ceil(text_bytes / BUCKET_TEXT_BYTES))
 
 
 def _in_repeatable_order(docs: DataFrame) -> DataFrame:
