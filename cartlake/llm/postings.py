@@ -2,10 +2,15 @@
 
 Most phrases are unique, and a row for each would dwarf the texts. So postings cross the shuffle
 packed by bucket, and only those that have a twin become rows.
+
+A large corpus has more buckets than a batch has postings, so that packets sent straight to them
+would hold one posting each. Postings therefore travel in hops, each of which settles one digit of
+their bucket's number. One hop serves 16 GiB of text, two 64 TiB, and three 256 PiB.
 """
 
 import math
 from collections.abc import Callable, Iterator, Mapping
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -16,8 +21,12 @@ from pyspark.sql import functions as F
 from cartlake.llm.arrays import from_blobs, run_starts, to_blobs
 from cartlake.llm.runtime import Columns, map_batches, map_groups, slices, stage
 
+type Postings = Mapping[str, np.ndarray]
+
 # A bucket gets the postings of this much text.
 BUCKET_TEXT_BYTES = 4 * 2**20
+# The most packets into which one hop divides the postings of a batch or bucket.
+MAX_PACKETS = 4096
 
 _MIN_BUCKETS_PER_CORE = 8
 _SPARK_TYPES = {np.int64: "bigint", np.int32: "int"}
@@ -25,44 +34,81 @@ _SPARK_TYPES = {np.int64: "bigint", np.int32: "int"}
 
 def repeated_postings(
     docs: DataFrame,
-    postings_of: Callable[[pa.RecordBatch], Mapping[str, np.ndarray]],
+    postings_of: Callable[[pa.RecordBatch], Postings],
     payload: Mapping[str, type],
+    max_packets: int = MAX_PACKETS,
 ) -> DataFrame:
     """The postings whose ``hash`` occurs at least twice, with their ``payload`` columns.
 
-    ``postings_of`` lists the postings of some rows of ``docs``, which has a ``text``. A batch sends
-    only the first posting of a hash to that hash's bucket. The others are already known to be
-    repeated and are dealt out over all buckets, so that a very frequent hash crowds none.
+    ``postings_of`` lists the postings of some rows of ``docs``, which has a ``text``. The result
+    does not depend on ``max_packets``, which only decides the number of hops.
     """
     docs = _in_repeatable_order(docs)
-    buckets = _bucket_count(docs)
+    base, hops = _digits(_bucket_count(docs), max_packets)
     types = {"hash": np.int64, **payload}
+    packed_types = {**types, "repeated": np.bool_}
 
-    def pack(batch: pa.RecordBatch) -> Iterator[Columns]:
+    def send(batch: pa.RecordBatch) -> Iterator[Columns]:
         parts = [postings_of(batch[part]) for part in slices(batch["text"])]
-        columns = {
+        postings = {
             name: np.concatenate([part[name] for part in parts]).astype(dtype, copy=False)
             for name, dtype in types.items()
         }
-        codes, _ = pd.factorize(columns["hash"])
-        columns["repeated"] = np.bincount(codes)[codes] > 1
-        is_first = run_starts(np.maximum.accumulate(codes))
-        bucket = (columns["hash"] + np.where(is_first, 0, np.arange(len(codes)))) % buckets
-        order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
-        starts = np.flatnonzero(run_starts(bucket[order]))
-        offsets = np.append(starts, len(order))
-        blobs = {name: to_blobs(values[order], offsets) for name, values in columns.items()}
-        yield {"bucket": bucket[order[starts]], **blobs}
+        yield _packets(postings, batch["sender"][0].as_py(), base, hops, 0)
+
+    def unpack(bucket: pa.Table) -> Postings:
+        return {name: from_blobs(bucket[name], dtype)[0] for name, dtype in packed_types.items()}
+
+    def relay(hop: int, bucket: pa.Table) -> Columns:
+        # Packets arrive in any order, but a task that is run again must pass on the same ones.
+        postings = unpack(bucket.sort_by("sender"))
+        return _packets(postings, bucket["bucket"][0].as_py(), base, hops, hop)
 
     def sift(bucket: pa.Table) -> Columns:
-        columns = {name: from_blobs(bucket[name], dtype)[0] for name, dtype in types.items()}
-        repeated = pd.Index(columns["hash"]).duplicated(keep=False)
-        repeated |= from_blobs(bucket["repeated"], np.bool_)[0]
-        return {name: values[repeated] for name, values in columns.items()}
+        postings = unpack(bucket)
+        repeated = pd.Index(postings["hash"]).duplicated(keep=False) | postings["repeated"]
+        return {name: postings[name][repeated] for name in types}
 
-    packed = ", ".join(f"{name} binary" for name in [*types, "repeated"])
+    packed = "bucket bigint, sender bigint" + "".join(f", {name} binary" for name in packed_types)
     unpacked = ", ".join(f"{name} {_SPARK_TYPES[dtype]}" for name, dtype in types.items())
-    return map_groups(map_batches(docs, pack, f"bucket bigint, {packed}"), "bucket", sift, unpacked)
+    senders = docs.withColumn("sender", F.xxhash64(F.monotonically_increasing_id()))
+    packets = map_batches(senders, send, packed)
+    for hop in range(1, hops):
+        packets = map_groups(packets, "bucket", partial(relay, hop), packed)
+    return map_groups(packets.drop("sender"), "bucket", sift, unpacked)
+
+
+def _packets(postings: Postings, sender: int, base: int, hops: int, hop: int) -> Columns:
+    """Divide postings among the buckets whose numbers differ from the sender's in this hop's digit.
+
+    Only the first posting of a hash takes that hash's digit. The others are already known to be
+    repeated and are dealt out over all digits, so that a very frequent hash crowds no bucket.
+    """
+    codes, _ = pd.factorize(postings["hash"])
+    repeated = (np.bincount(codes)[codes] > 1) | postings.get("repeated", False)
+    is_first = run_starts(np.maximum.accumulate(codes))
+    unit = base**hop
+    digits = (postings["hash"] // unit + np.where(is_first, 0, np.arange(len(codes)))) % base
+    order = np.argsort(digits.astype(np.min_scalar_type(base)), kind="stable")
+    starts = np.flatnonzero(run_starts(digits[order]))
+    offsets = np.append(starts, len(order))
+    other_digits = sender % base**hops - sender // unit % base * unit
+    columns = {**postings, "repeated": repeated}
+    return {
+        "bucket": other_digits + digits[order[starts]] * unit,
+        "sender": np.full(len(starts), sender),
+        **{name: to_blobs(values[order], offsets) for name, values in columns.items()},
+    }
+
+
+def _digits(buckets: int, max_base: int) -> tuple[int, int]:
+    """The base and the fewest digits with which so many buckets can be numbered."""
+    if max_base < 2:
+        raise ValueError("a hop needs at least two packets")
+    digits = 1
+    while max_base**digits < buckets:
+        digits += 1
+    return min(max_base, math.ceil(buckets ** (1 / digits))), digits
 
 
 def _bucket_count(docs: DataFrame) -> int:
