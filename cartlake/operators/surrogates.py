@@ -32,7 +32,9 @@ def with_unique_keys(
 def _collisions(rows: DataFrame, key: str, taken: DataFrame | None) -> DataFrame:
     claims = rows.select(key, F.lit(True).alias("is_new"))
     if taken is not None:
-        claims = claims.union(taken.select(key, F.lit(False)))
+        # Where the new keys are few, Spark can pick these out without shuffling all taken ones.
+        contested = taken.select(key).join(rows.select(key), key, "left_semi")
+        claims = claims.union(contested.select(key, F.lit(False)))
     return (
         claims.groupBy(key)
         .agg(F.count("*").alias("count"), F.bool_or("is_new").alias("is_new"))

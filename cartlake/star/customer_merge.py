@@ -2,7 +2,8 @@
 
 A late or backdated change can split, join or remove old versions, and can give meaning to an
 update that altered nothing when it came. The dimension alone cannot tell, so the loaded changes
-are kept, and the history of just the customers in a load is derived afresh from them.
+are kept, and the history of just the customers in a load is derived afresh from them. They lie in
+buckets like the dimension, so a load reads the past changes of its own buckets only.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from cartlake.sources import Table, TableFolder, Warehouse
 from cartlake.sources.inputs import CUSTOMER_CHANGES
 from cartlake.sources.loads import load_by_month
 from cartlake.sources.scratch import materialize
+from cartlake.sources.table import partitions_among
 from cartlake.sources.upsert import BUCKET, UpdatableTable, bucketed_by
 from cartlake.star.customers import (
     ATTRIBUTES,
@@ -37,7 +39,8 @@ LOADED_CHANGES = Table(
     "silver_customer_changes",
     "silver",
     f"{CUSTOMER_CHANGES.columns}, load_id string",
-    partition_by=("load_id",),
+    generated=bucketed_by("customer_id"),
+    partition_by=(BUCKET, "load_id"),
 )
 MERGE_LOG = Table(
     "dim_customer_merge_log",
@@ -57,7 +60,7 @@ def merge_customer_load(warehouse: Warehouse, load_id: str, changes: DataFrame)
     def rebuild(stored: DataFrame) -> DataFrame:
         # Both writes replace this load's own partition, so an interrupted load can run again.
         warehouse.replace_partitions(LOADED_CHANGES, changes.distinct(), load_id=load_id)
-        known = lookup(warehouse.read(LOADED_CHANGES), customers, "customer_id", "left_semi")
+        known = _past_changes(warehouse, customers)
         before = stored.join(customers, "customer_id", "left_semi")
         pairs = materialize(_pair_versions(before, customer_history(known)))
         dimension = warehouse.contents(MERGED_CUSTOMERS)
@@ -74,6 +77,12 @@ def merge_customer_load(warehouse: Warehouse, load_id: str, changes: DataFrame)
     return target.rewrite_partitions(load_id, target.partitions_of(changes), rebuild)
 
 
+def _past_changes(warehouse: Warehouse, customers: DataFrame) -> DataFrame:
+    buckets = partitions_among(customers, warehouse.generated_columns(LOADED_CHANGES)[BUCKET])
+    stored = warehouse.read_partitions(LOADED_CHANGES, buckets).drop(BUCKET)
+    return lookup(stored, customers, "customer_id", "left_semi")
+
+
 def _pair_versions(before: DataFrame, after: DataFrame) -> DataFrame:
     """Each version as the structs ``old`` and ``new``; one is null if it is added or removed."""
     old = before.select(*VERSION_IDENTITY, F.struct("*").alias("old"))

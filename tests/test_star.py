@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from cartlake import Warehouse
 from cartlake.sources.inputs import CUSTOMER_CHANGES, PRODUCTS, USER_EVENTS
 from cartlake.star import customer_merge, customers
-from cartlake.star.customer_merge import MERGE_LOG, MERGED_CUSTOMERS, merge_customer_load
+from cartlake.star.customer_merge import (
+    LOADED_CHANGES,
+    MERGE_LOG,
+    MERGED_CUSTOMERS,
+    merge_customer_load,
+)
 from cartlake.star.customers import (
     DIM_CUSTOMER,
     customer_history,
@@ -93,6 +98,23 @@ def test_a_late_load_repairs_history_and_keeps_keys_despite_a_stop(spark, wareho
     assert tuples(warehouse.contents(MERGE_LOG))[1] == ("second", 1, 1, 1, 1, 4, 2)
 
 
+def test_a_load_of_one_customer_reads_one_bucket_of_past_changes(spark, warehouse, monkeypatch):
+    crowd = [change(n, 0, "insert", segment="basic") | {"customer_id": str(n)} for n in range(50)]
+    merge_customer_load(warehouse, "first", frame(spark, CUSTOMER_CHANGES, crowd))
+    read = []
+
+    def history(changes):
+        read.extend(path for path in changes.inputFiles() if LOADED_CHANGES.name in path)
+        return customer_history(changes)
+
+    monkeypatch.setattr(customer_merge, "customer_history", history)
+    update = frame(spark, CUSTOMER_CHANGES, [change(50, 3, segment="premium")])
+    merge_customer_load(warehouse, "second", update)
+    assert len({path.split("/")[-3] for path in read}) == 1
+    assert len(warehouse.partition_values(LOADED_CHANGES)) > 1
+    assert tuples(warehouse.contents(MERGE_LOG))[1] == ("second", 1, 1, 0, 1, 51, 50)
+
+
 def test_facts_point_to_the_version_of_their_day(spark):
     history = customer_history(frame(spark, CUSTOMER_CHANGES, LIFE))
     key = dict(tuples(history, "version", "customer_key"))
