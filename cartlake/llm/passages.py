@@ -1,9 +1,8 @@
 """Removing passages that an earlier document already has, word for word or nearly so.
 
-1. Every document gives seeds: its k-mers of words with the least fingerprint in a sliding window,
-   so that equal stretches give equal seeds wherever they stand.
-2. Each shared seed is joined to first occurrences in the corpus, never to all of them. A passage
-   that a million documents share thus costs a million matches, not their square.
+1. Every run of a few words is a seed.
+2. Spans and common seeds are matched with their first occurrences in the corpus. A passage that a
+   million documents share thus costs a million matches, not their square.
 3. The matches between two documents are chained.
 4. The pages of the earlier document that a chain touches are fetched, and the chain is aligned on
    the words themselves. Only what that confirms is cut.
@@ -22,18 +21,19 @@ from pyspark.sql import functions as F
 
 from cartlake.llm.arrays import run_starts
 from cartlake.llm.chaining import Match, align, collinear_chains
-from cartlake.llm.postings import repeated_postings
 from cartlake.llm.runtime import Columns, annotate, map_batches, stage, unused_name
+from cartlake.llm.seeds import (
+    DOCUMENT,
+    SOURCE,
+    Seeding,
+    first_matches,
+    shared_seeds,
+)
 from cartlake.llm.words import Words, merge_spans
 from cartlake.operators.joins import lookup
 from cartlake.operators.rows import union_all
 
-# One in every so many consecutive k-mers is a seed; each has a byte in the seed's ``spans``.
-_WINDOW = 8
 _PAGE_WORDS = 128
-# An id and a hash of the text name a document, since an id alone may repeat.
-_DOCUMENT = ["doc_id", "version"]
-_SOURCE = ["source_id", "source_version"]
 _CHAIN = (
     "doc_id bigint, version int, source_id bigint, source_version int, "
     "first_page int, last_page int, matches array<int>"
@@ -56,15 +56,14 @@ class PassageRules:
     seed_words: int = 7
 
     def __post_init__(self) -> None:
-        if not 0 < self.seed_words <= self.context_words:
-            raise ValueError("a window of seeds must fit into the shortest passage")
+        if not 0 < self.seed_words <= self.min_words:
+            raise ValueError("a seed must fit into the shortest passage")
         if not 0 < self.min_identity <= 1:
             raise ValueError("min_identity must lie in (0, 1]")
 
     @property
-    def context_words(self) -> int:
-        """How far an exact passage is sure to go on from the start of its first seed."""
-        return self.min_words - _WINDOW + 1
+    def seeding(self) -> Seeding:
+        return Seeding(self.seed_words, self.min_words, self.min_identity)
 
 
 def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
@@ -78,14 +77,19 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules
     against each other, so repeated rows get the same result; rows without an id take no part.
     """
     named = docs.where(F.col("doc_id").isNotNull()).select(*_identity(), "text")
-    chains = stage(_chains(_seed_matches(named, rules), rules))
+    seeding = rules.seeding
+    shared = shared_seeds(named, seeding)
+    # Short chains wait for the second search, which aligns even a single seed.
+    chains = stage(_chains(first_matches(shared, seeding), seeding.reach, rules.min_words // 3))
     evidence, edited = unused_name(docs, "evidence"), unused_name(docs, "edited")
-    found = stage(_with_source_pages(chains, named)).select(F.struct("*").alias(evidence))
-    same = [own == F.col(evidence)[name] for own, name in zip(_identity(), _DOCUMENT, strict=True)]
+    found = stage(_with_source_pages(chains, named))
+    found = found.withColumn("known", F.lit(None).cast(f"array<struct<{_PASSAGE}>>"))
+    found = found.select(F.struct("*").alias(evidence))
+    same = [own == F.col(evidence)[name] for own, name in zip(_identity(), DOCUMENT, strict=True)]
     cut = annotate(
         docs.join(found, same, "left"),
         partial(_cut, rules, edited),
-        ["text", F.col(evidence)["chains"], F.col(evidence)["pages"]],
+        ["text", *(F.col(evidence)[name] for name in ("chains", "pages", "known"))],
         f"{edited} binary, n_words bigint, n_removed bigint, passages array<struct<{_PASSAGE}>>",
     )
     text = F.coalesce(F.col(edited).cast("string"), "text")
@@ -96,109 +100,8 @@ def _identity() -> list[Column]:
     return [F.col("doc_id").cast("bigint").alias("doc_id"), F.hash("text").alias("version")]
 
 
-def _seeds(rules: PassageRules, batch: pa.RecordBatch) -> dict[str, np.ndarray]:
-    """The seeds of some documents, each with a sketch of its surroundings.
-
-    Every span of ``min_words`` words is the business of its first seed. ``spans`` has a byte of the
-    hash of each, and ``context`` hashes the words that they all have in common.
-    """
-    words = Words(batch["text"], lower=True)
-    places = np.arange(len(words))
-    hashes = words.phrase_hashes(places, np.minimum(words.remaining, rules.seed_words))
-    least = hashes.copy()
-    for shift in range(1, _WINDOW):
-        np.minimum(least[:-shift], hashes[shift:], out=least[:-shift])
-    whole = words.remaining >= rules.seed_words + _WINDOW - 1
-    chosen = whole & (hashes == least)
-    for shift in range(1, _WINDOW):
-        chosen[shift:] |= whole[:-shift] & (hashes[shift:] == least[:-shift])
-
-    at = np.flatnonzero(chosen)
-    at = _thin_ties(at, run_starts(words.owners[at], hashes[at]))
-    owner = words.owners[at]
-    start = at - words.offsets[owner]
-
-    span_bytes = np.zeros(len(words), np.uint8)
-    long = places[words.remaining >= rules.min_words]
-    span_bytes[long] = np.maximum(words.phrase_hashes(long, rules.min_words).astype(np.uint8), 1)
-    firsts = at[:, None] - np.arange(_WINDOW)
-    is_own = (firsts >= 0) & (least[firsts] == hashes[at, None])
-    spans = (span_bytes[firsts] * is_own).view(np.int64).ravel()
-    context = words.phrase_hashes(at, np.minimum(words.remaining[at], rules.context_words))
-    return {
-        "hash": hashes[at],
-        "context": context.astype(np.int32) * (spans != 0),
-        "spans": spans,
-        "start": start,
-        **{name: batch[name].to_numpy()[owner] for name in _DOCUMENT},
-    }
-
-
-def _thin_ties(at: np.ndarray, opens_run: np.ndarray) -> np.ndarray:
-    """Where a text says one thing over and over, all k-mers tie. Keep the first and one per window.
-
-    Windows are counted from the run's end, so runs that go on in the same way keep the same seeds.
-    """
-    run = np.cumsum(opens_run) - 1
-    window = (at[np.roll(opens_run, -1)][run] - at) // _WINDOW
-    return at[opens_run | np.roll(run_starts(run, window), -1)]
-
-
-def _seed_matches(docs: DataFrame, rules: PassageRules) -> DataFrame:
-    """Each document's ``matches`` with earlier ones: one or a few for each of its shared seeds.
-
-    A seed is matched with its first occurrence in the same context or, lacking one, in any. So a
-    passage is found even if earlier documents have scattered parts of it. A span that this first
-    occurrence does not share, as at the end of a passage, is matched with its own first as well.
-    """
-    payload = dict.fromkeys(["spans", "doc_id"], np.int64)
-    payload |= dict.fromkeys(["context", "version", "start"], np.int32)
-    seeds = stage(repeated_postings(docs, partial(_seeds, rules), payload))
-    seeds = stage(_with_first(seeds, ["hash", "context"], F.col("spans") != 0))
-
-    masks = np.diag(np.full(_WINDOW, 0xFF, np.uint8)).view(np.int64).ravel().tolist()
-    own, shared = (
-        F.array(*(F.col(name).bitwiseAND(mask) for mask in [0, *masks]))
-        for name in ("spans", "first.spans")
-    )
-    further = seeds.where(F.col("spans") != F.col("first.spans"))
-    further = further.withColumn("span", F.explode(F.array_except(own, shared)))
-    kinds = [
-        (seeds, rules.context_words),
-        (_with_first(further, ["hash", "context", "span"]), rules.context_words),
-        (_with_first(seeds.where(F.isnull("first")), ["hash"]), rules.seed_words),
-    ]
-    match = F.struct(
-        F.col("first.doc_id").alias("source_id"),
-        F.col("first.version").alias("source_version"),
-        (F.col("first.start") - F.col("start")).alias("shift"),
-        "start",
-        "length",
-    )
-    return (
-        union_all(rows.withColumn("length", F.lit(length)) for rows, length in kinds)
-        .where(F.isnotnull("first"))
-        .groupBy(_DOCUMENT)
-        .agg(F.collect_set(match).alias("matches"))
-    )
-
-
-def _with_first(seeds: DataFrame, key: list[str], eligible: Column | bool = True) -> DataFrame:
-    """Give each seed the ``first`` eligible one with its key, if that is in an earlier document."""
-    first = F.min(F.struct(*_DOCUMENT, "start", "spans"))
-    firsts = (
-        seeds.where(F.lit(eligible))
-        .groupBy(key)
-        .agg(first.alias("first"), F.max("doc_id").alias("last_id"))
-        .where(F.col("first.doc_id") < F.col("last_id"))
-    )
-    earlier = F.when(F.col("first.doc_id") < F.col("doc_id"), F.col("first"))
-    return lookup(seeds.drop("first"), firsts.drop("last_id"), key).withColumn("first", earlier)
-
-
-def _chains(matches: DataFrame, rules: PassageRules) -> DataFrame:
-    """One row per chain that spans enough words to be worth aligning."""
-    least_span = min(rules.min_words // 3, rules.context_words)
+def _chains(matches: DataFrame, reach: int, least_span: int) -> DataFrame:
+    """One row per chain that spans ``least_span`` words, with the pages within ``reach`` of it."""
     names = [column.split()[0] for column in _CHAIN.split(", ")]
 
     def chain_batch(batch: pa.RecordBatch) -> Iterator[Columns]:
@@ -206,8 +109,8 @@ def _chains(matches: DataFrame, rules: PassageRules) -> DataFrame:
         for pair, runs in _runs_by_pair(batch, least_span):
             for chain in collinear_chains(runs):
                 if chain[-1].end - chain[0].start >= least_span:
-                    first_page = max(0, chain[0].source_start - rules.min_words) // _PAGE_WORDS
-                    last_page = (chain[-1].source_end + rules.min_words) // _PAGE_WORDS
+                    first_page = max(0, chain[0].source_start - reach) // _PAGE_WORDS
+                    last_page = (chain[-1].source_end + reach) // _PAGE_WORDS
                     rows.append((*pair, first_page, last_page, [n for m in chain for n in m]))
         if rows:
             yield dict(zip(names, zip(*rows, strict=True), strict=True))
@@ -227,7 +130,7 @@ def _runs_by_pair(batch: pa.RecordBatch, least_span: int) -> Iterator[tuple[list
     reach = np.maximum.accumulate(base + start + length)
     first = np.flatnonzero(base + start > np.append(0, reach[:-1]))
     end = np.maximum.reduceat(start + length, first)
-    own = [batch[name].to_numpy()[row[first]] for name in _DOCUMENT]
+    own = [batch[name].to_numpy()[row[first]] for name in DOCUMENT]
     pairs = np.column_stack([*own, source_id[first], source_version[first]])
     runs = np.column_stack([start[first], (start + shift)[first], end - start[first]])
 
@@ -241,9 +144,9 @@ def _runs_by_pair(batch: pa.RecordBatch, least_span: int) -> Iterator[tuple[list
 def _with_source_pages(chains: DataFrame, docs: DataFrame) -> DataFrame:
     """Per document, its ``chains`` and the ``pages`` of word fingerprints that they lead to."""
     needs = chains.select(
-        *_DOCUMENT, *_SOURCE, F.explode(F.sequence("first_page", "last_page")).alias("page")
-    )
-    wanted = needs.groupBy(_SOURCE).agg(F.collect_set("page").alias("numbers"))
+        *DOCUMENT, *SOURCE, F.explode(F.sequence("first_page", "last_page")).alias("page")
+    ).distinct()
+    wanted = needs.groupBy(SOURCE).agg(F.collect_set("page").alias("numbers"))
 
     def read_pages(texts: pa.Array, numbers: pa.Array) -> Columns:
         words, pages = Words(texts, lower=True), []
@@ -252,48 +155,65 @@ def _with_source_pages(chains: DataFrame, docs: DataFrame) -> DataFrame:
             pages.append([(n, hashes[n * _PAGE_WORDS :][:_PAGE_WORDS].tobytes()) for n in own])
         return {"pages": pages}
 
-    sources = lookup(docs.toDF(*_SOURCE, "text"), wanted, _SOURCE, "inner")
+    sources = lookup(docs.toDF(*SOURCE, "text"), wanted, SOURCE, "inner")
     page_list = "pages array<struct<page int, words binary>>"
     pages = (
         annotate(sources, read_pages, ["text", "numbers"], page_list)
-        .select(*_SOURCE, F.inline("pages"))
+        .select(*SOURCE, F.inline("pages"))
         .distinct()
     )
-    fetched = lookup(needs, pages, [*_SOURCE, "page"], "inner")
-    chain = F.struct(*_SOURCE, "first_page", "last_page", "matches")
+    fetched = lookup(needs, pages, [*SOURCE, "page"], "inner")
+    chain = F.struct(*SOURCE, "first_page", "last_page", "matches")
     parts = [
-        chains.select(*_DOCUMENT, chain.alias("chain")),
-        fetched.select(*_DOCUMENT, F.struct(*_SOURCE, "page", "words").alias("page")),
+        chains.select(*DOCUMENT, chain.alias("chain")),
+        fetched.select(*DOCUMENT, F.struct(*SOURCE, "page", "words").alias("page")),
     ]
     return (
         union_all(parts)
-        .groupBy(_DOCUMENT)
+        .groupBy(DOCUMENT)
         .agg(F.collect_list("chain").alias("chains"), F.collect_list("page").alias("pages"))
     )
 
 
-def _cut(
-    rules: PassageRules, edited: str, texts: pa.Array, chains: pa.Array, pages: pa.Array
-) -> Columns:
+def _cut(rules: PassageRules, edited: str, texts: pa.Array, *evidence: pa.Array) -> Columns:
     words = Words(texts, lower=True)
-    passages, remainders = [[]] * len(texts), [None] * len(texts)
-    removed = np.zeros(len(texts), np.int64)
-    for row in pc.indices_nonzero(chains.is_valid()).to_pylist():
-        text = words.hashes_of(row).astype(np.uint32).tolist()
-        passages[row] = _confirm(rules, text, chains[row].as_py(), pages[row].as_py())
+    passages = _passages(rules, rules.seeding.reach, words, *evidence)
+    remainders, removed = [None] * len(texts), np.zeros(len(texts), np.int64)
+    for row in range(len(texts)):
         if spans := merge_spans(passage[:2] for passage in passages[row]):
             remainders[row] = words.without(row, spans)
             removed[row] = sum(end - start for start, end in spans)
     return {edited: remainders, "n_words": words.counts, "n_removed": removed, "passages": passages}
 
 
-def _confirm(rules: PassageRules, text: list[int], chains: list[dict], pages: list[dict]) -> list:
-    """Align a document's chains, the longest first, skipping those with nothing left to find."""
+def _passages(
+    rules: PassageRules,
+    margin: int,
+    words: Words,
+    chains: pa.Array,
+    pages: pa.Array,
+    known: pa.Array,
+) -> list[list]:
+    """Each text's ``known`` passages together with those that its chains add."""
+    passages = [[tuple(passage.values()) for passage in own or ()] for own in known.to_pylist()]
+    for row in pc.indices_nonzero(chains.is_valid()).to_pylist():
+        text = words.hashes_of(row).astype(np.uint32).tolist()
+        evidence = chains[row].as_py(), pages[row].as_py(), passages[row]
+        passages[row] = _confirm(rules, margin, text, *evidence)
+    return passages
+
+
+def _confirm(
+    rules: PassageRules, margin: int, text: list[int], chains: list, pages: list, known: list
+) -> list:
+    """Align a document's chains, the longest first, unless all within ``margin`` words is cut."""
     content = {(p["source_id"], p["source_version"], p["page"]): p["words"] for p in pages}
-    taken, passages = np.zeros(len(text), bool), []
+    taken, passages = np.zeros(len(text), bool), list(known)
+    for start, end, *_ in known:
+        taken[start:end] = True
     for chain in sorted(chains, key=lambda c: (-sum(c["matches"][2::3]), *c.values())):
         source_id, source_version, first_page, last_page, numbers = chain.values()
-        if taken[max(0, numbers[0] - _WINDOW) : numbers[-3] + numbers[-1] + _WINDOW].all():
+        if taken[max(0, numbers[0] - margin) : numbers[-3] + numbers[-1] + margin].all():
             continue
         own = (content[source_id, source_version, n] for n in range(first_page, last_page + 1))
         source, skipped = np.frombuffer(b"".join(own), np.uint32).tolist(), first_page * _PAGE_WORDS
@@ -304,8 +224,23 @@ def _confirm(rules: PassageRules, text: list[int], chains: list[dict], pages: li
         matches = [
             m for m in matches if text[m.start : m.end] == source[m.source_start : m.source_end]
         ]
+        if not matches or _stays_short(matches, text, source, rules.min_words):
+            continue
         for found in align(matches, text, source, rules.min_words, rules.min_identity):
+            if taken[found.start : found.end].all():
+                continue
             taken[found.start : found.end] = True
+            passages = [p for p in passages if p[0] < found.start or found.end < p[1]]
             in_source = (found.source_start + skipped, found.source_end + skipped)
             passages.append((found.start, found.end, source_id, *in_source, found.edits))
     return sorted(passages)
+
+
+def _stays_short(chain: list[Match], text: list[int], source: list[int], min_words: int) -> bool:
+    """Whether a chain is too short and cannot grow: it takes three equal words to repay an edit."""
+    start, end = chain[0].start, chain[-1].end
+    if end - start >= min_words or min(match.length for match in chain) < 2:
+        return False
+    held, reach = set(zip(source, source[1:], source[2:])), 2 * len(source)
+    flanks = text[max(0, start - reach) : start + 2], text[end - 2 : end + reach]
+    return all(held.isdisjoint(zip(flank, flank[1:], flank[2:])) for flank in flanks)

@@ -129,3 +129,20 @@ def test_odd_rows_have_their_stated_results(rows):
     assert all(found[number]["text"] == text for number, text in odd_rows(200)[:6])
     assert (found[300]["text"], found[300]["n_removed"]) == ("again", 150_000)
     assert {(row["evidence"], row["version"]) for row in rows} == {("mine", "mine")}
+
+
+def cut_words(spark, texts):
+    docs = documents(spark, [(number, " ".join(words)) for number, words in enumerate(texts)])
+    return {
+        row["doc_id"]: {n for p in row["passages"] for n in range(p["start"], p["end"])}
+        for row in records(remove_repeated_passages(docs))
+        if row["n_removed"]
+    }
+
+
+def test_exact_repeats_go_that_begin_with_a_line_of_thousands_of_documents(spark):
+    chance = random.Random(6)
+    line = prose(chance, 49)
+    texts = [[f"before{n}", *line, f"after{n}", *prose(chance, 9)] for n in range(2040)]
+    texts += [[f"again{n}", *words[1:53], f"end{n}"] for n, words in enumerate(texts[2000:])]
+    assert cut_words(spark, texts) == dict.fromkeys(range(2040, 2080), set(range(1, 53)))
