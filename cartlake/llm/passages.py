@@ -6,6 +6,7 @@
 3. The matches between two documents are chained.
 4. The pages of the earlier document that a chain touches are fetched, and the chain is aligned on
    the words themselves. Only what that confirms is cut.
+5. What is left is matched with the other holders of its seeds, and chained and aligned likewise.
 """
 
 from collections.abc import Iterator
@@ -27,6 +28,7 @@ from cartlake.llm.seeds import (
     SOURCE,
     Seeding,
     first_matches,
+    further_matches,
     shared_seeds,
 )
 from cartlake.llm.words import Words, merge_spans
@@ -81,9 +83,10 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules
     shared = shared_seeds(named, seeding)
     # Short chains wait for the second search, which aligns even a single seed.
     chains = stage(_chains(first_matches(shared, seeding), seeding.reach, rules.min_words // 3))
+    known = stage(_known_passages(named, chains, rules))
+    chains = stage(_chains(further_matches(shared, known, seeding), seeding.reach, rules.min_words // 3))
     evidence, edited = unused_name(docs, "evidence"), unused_name(docs, "edited")
-    found = stage(_with_source_pages(chains, named))
-    found = found.withColumn("known", F.lit(None).cast(f"array<struct<{_PASSAGE}>>"))
+    found = stage(_with_source_pages(chains, named).join(known, DOCUMENT, "full"))
     found = found.select(F.struct("*").alias(evidence))
     same = [own == F.col(evidence)[name] for own, name in zip(_identity(), DOCUMENT, strict=True)]
     cut = annotate(
@@ -100,6 +103,19 @@ def _identity() -> list[Column]:
     return [F.col("doc_id").cast("bigint").alias("doc_id"), F.hash("text").alias("version")]
 
 
+def _known_passages(docs: DataFrame, chains: DataFrame, rules: PassageRules) -> DataFrame:
+    """The passages that ``chains`` lead to, in order, as one row of ``known`` per document."""
+
+    def confirm(texts: pa.Array, chains: pa.Array, pages: pa.Array) -> Columns:
+        words = Words(texts, lower=True)
+        evidence = chains, pages, pa.nulls(len(texts))
+        return {"known": _passages(rules, rules.seed_words, words, *evidence)}
+
+    rows = docs.join(stage(_with_source_pages(chains, docs)), DOCUMENT)
+    rows = annotate(rows, confirm, ["text", "chains", "pages"], f"known array<struct<{_PASSAGE}>>")
+    return rows.select(*DOCUMENT, "known").where(F.size("known") > 0).distinct()
+
+
 def _chains(matches: DataFrame, reach: int, least_span: int) -> DataFrame:
     """One row per chain that spans ``least_span`` words, with the pages within ``reach`` of it."""
     names = [column.split()[0] for column in _CHAIN.split(", ")]

@@ -1,6 +1,11 @@
 """The exact matches between documents from which repeated passages are aligned.
 
-A seed is a run of a few words, and every one that occurs twice is kept.
+A seed is a run of a few words, and every one that occurs twice is kept. Three searches use them:
+
+- ``first_matches`` finds every exact repeat, and most edited copies of widespread passages.
+- ``rare_matches`` pairs the rare seeds that are still uncut with all their earlier occurrences.
+- ``common_matches`` pairs stretches of common seeds that agree over the length of a passage. So a
+  line that a million documents share, and that is too short to be cut, gives no pairs by itself.
 """
 
 from bisect import bisect_left
@@ -171,6 +176,191 @@ def first_matches(shared: DataFrame, seeding: Seeding) -> DataFrame:
     return pairs.groupBy(DOCUMENT).agg(F.collect_list(_match()).alias("matches"))
 
 
+def further_matches(shared: DataFrame, known: DataFrame, seeding: Seeding) -> DataFrame:
+    """Each document's ``matches`` with all sources that could add to its ``known`` passages."""
+    shared = lookup(shared, known, DOCUMENT)
+    matches = union_all([rare_matches(shared, seeding), common_matches(shared, seeding)])
+    match = F.struct(*SOURCE, "shift", "start", "length")
+    return matches.groupBy(DOCUMENT).agg(F.collect_list(match).alias("matches"))
+
+
+def rare_matches(shared: DataFrame, seeding: Seeding) -> DataFrame:
+    """Match the rare seeds that are uncut, or near an uncut common one, with all earlier ones.
+
+    Two documents are passed over only if their matches fall short of what a passage must share
+    even when all seeds nearby that are not paired here are counted as matches too.
+    """
+
+    def rare(asking: bool, batch: pa.RecordBatch) -> Iterator[Columns]:
+        seeds = _Seeds(batch)
+        common, uncut = seeds.kinds > 0, seeds.uncut(seeding.words)
+        asks = uncut | (seeds.near(common & uncut, seeding.reach) > 0) if asking else ~common
+        at = np.flatnonzero(asks & ~common)
+        yield seeds.columns(at) | {
+            "common": seeds.near(common, seeding.reach)[at],
+            "sketch": seeds.sketches(at, seeding.reach),
+            "unpaired": seeds.near(~asks & ~common, seeding.reach)[at],
+        }
+
+    columns = f"{_SEED}, common int, sketch bigint, unpaired int"
+    own, theirs = (map_batches(shared, partial(rare, asking), columns) for asking in (True, False))
+    theirs = theirs.select("hash", _as_source("start", "common", "sketch").alias("source"))
+    overlap = F.col("sketch").bitwiseAND(F.col("source_sketch")) != 0
+    nearby = F.col("unpaired") + F.when(overlap, F.least("common", "source_common")).otherwise(0)
+    return (
+        own.join(theirs.select("hash", "source.*").hint("merge"), "hash")
+        .where(F.col("source_id") < F.col("doc_id"))
+        .withColumn("length", F.lit(seeding.words))
+        .groupBy(*DOCUMENT, *SOURCE)
+        .agg(F.collect_list(_match()).alias("matches"), F.max(nearby).alias("nearby"))
+        .where(F.size("matches") + F.col("nearby") >= seeding.least_shared)
+        .select(*DOCUMENT, F.inline("matches"))
+    )
+
+
+def common_matches(shared: DataFrame, seeding: Seeding) -> DataFrame:
+    """Match each stretch of common seeds that is partly uncut with all earlier ones like it."""
+    columns = "starts array<int>, hashes array<bigint>, leads array<boolean>, uncut array<boolean>"
+    columns = f"{_NAME}, start int, {columns}, solid boolean"
+    stretches = stage(map_batches(shared, partial(_stretches, seeding), columns))
+    own = stretches.where(F.array_contains("uncut", True))
+    own = map_batches(own, partial(_end_keys, seeding, True), _SEED)
+
+    # The seeds of a stretch without gaps fix all its words, so its first copy stands for all.
+    first = F.min(F.struct(*DOCUMENT, "start", "starts", "leads", "uncut")).alias("first")
+    solid = stretches.where("solid").groupBy("hashes").agg(first).select("hashes", "first.*")
+    theirs = union_all([solid, stretches.where(~F.col("solid"))])
+    theirs = map_batches(theirs, partial(_end_keys, seeding, False), _SEED)
+    theirs = theirs.toDF(*SOURCE, "source_start", "hash")
+    pairs = own.join(theirs.hint("merge"), "hash").where(F.col("source_id") < F.col("doc_id"))
+    pairs = stage(pairs.drop("hash").distinct())
+    seeds = stretches.select(*DOCUMENT, "start", "starts", "hashes")
+    sources = seeds.toDF(*SOURCE, "source_start", "source_starts", "source_hashes")
+    pairs = lookup(pairs, seeds, [*DOCUMENT, "start"], "inner")
+    pairs = lookup(pairs, sources, [*SOURCE, "source_start"], "inner")
+    # Pairs are small to store and costly to match.
+    pairs = pairs.repartition(shared.sparkSession.sparkContext.defaultParallelism)
+    return map_batches(pairs, partial(_stretch_matches, seeding), _MATCH)
+
+
+def _stretches(seeding: Seeding, batch: pa.RecordBatch) -> Iterator[Columns]:
+    """The stretches of common seeds that can hold a passage or its source."""
+    seeds = _Seeds(batch)
+    at = np.flatnonzero(seeds.kinds)
+    places, uncut = seeds.places[at], seeds.uncut(seeding.words)
+    first = np.flatnonzero(run_starts(np.cumsum(np.diff(places, prepend=0) > seeding.longest_step)))
+    sizes = np.diff(first, append=len(at))
+    spans = places[first + sizes - 1] - places[first] + seeding.words
+    least_span = seeding.min_words - seeding.edits(seeding.min_words)
+    fits = (spans >= least_span) & (sizes >= seeding.least_shared)
+    first, sizes, spans = first[fits], sizes[fits], spans[fits]
+    stretch, step = expand(sizes)
+    members, offsets = at[first[stretch] + step], offsets_of(sizes)
+    columns = {
+        "starts": seeds.starts,
+        "hashes": seeds.hashes,
+        "leads": seeds.kinds == _LEADS,
+        "uncut": uncut,
+    }
+    yield seeds.columns(at[first]) | {
+        "solid": spans == sizes + seeding.words - 1,
+        **{name: pa.ListArray.from_arrays(offsets, own[members]) for name, own in columns.items()},
+    }
+
+
+def _end_keys(seeding: Seeding, asking: bool, batch: pa.RecordBatch) -> Iterator[Columns]:
+    """A key for any two blocks that can bound a shortest passage, or else the source of one.
+
+    A longer passage has such a part around each of its seeds. Only parts with an uncut seed ask.
+    """
+    rows = pc.list_parent_indices(batch["starts"]).to_numpy()
+    starts, hashes, leads, uncut = (
+        batch[name].flatten().to_numpy(zero_copy_only=False)
+        for name in ("starts", "hashes", "leads", "uncut")
+    )
+    places, uncut_before = (rows << 32) + starts, offsets_of(uncut)
+    first = np.flatnonzero(leads | run_starts(rows))
+    last = np.append(first[1:], len(rows)) - 1
+    least = seeding.min_words - seeding.words
+    most = least + seeding.longest_step
+    if not asking:
+        least, most = least - seeding.edits(seeding.min_words), int(most / seeding.min_identity)
+    low = np.searchsorted(places[last], places[first] + least)
+    high = np.searchsorted(places[first], places[last] + most, "right")
+    hashes = hashes.view(np.uint64)
+    for offset in range(0, len(first), _KEY_BLOCKS):
+        block, step = expand((high - low)[offset : offset + _KEY_BLOCKS])
+        left, right = first[block + offset], last[low[block + offset] + step]
+        if asking:
+            asks = uncut_before[right + 1] > uncut_before[left]
+            left, right = left[asks], right[asks]
+        keys = scramble(hashes[left]) + hashes[right]
+        new = ~pd.Index(within(rows[left], keys)).duplicated()
+        names = {name: batch[name].to_numpy()[rows[left[new]]] for name in (*DOCUMENT, "start")}
+        yield names | {"hash": keys[new].view(np.int64)}
+
+
+def _stretch_matches(seeding: Seeding, batch: pa.RecordBatch) -> Iterator[Columns]:
+    rows = []
+    for pair in batch.to_pylist():
+        own = dict(zip(pair["starts"], pair["hashes"], strict=True))
+        theirs = dict(zip(pair["source_starts"], pair["source_hashes"], strict=True))
+        names = [pair[name] for name in (*DOCUMENT, *SOURCE)]
+        rows += [(*names, *run) for run in _shared_runs(seeding, own, theirs)]
+    if rows:
+        columns = [*DOCUMENT, *SOURCE, "shift", "start", "length"]
+        yield dict(zip(columns, zip(*rows, strict=True), strict=True))
+
+
+def _shared_runs(seeding: Seeding, own: dict, theirs: dict) -> Iterator[tuple[int, int, int]]:
+    """The shift, start and length of each run around which two stretches agree for long enough.
+
+    Where both say one word over and over, every shift matches. The best alignment then lines up
+    either the starts or the ends of the repetitions, so only those two shifts are taken.
+    """
+    places, by_predecessor = defaultdict(list), defaultdict(lambda: defaultdict(list))
+    for start, seed in theirs.items():
+        places[seed].append(start)
+        by_predecessor[seed][theirs.get(start - 1)].append(start)
+    starts = [start for start, seed in own.items() if seed in places]
+    own_repeats, their_repeats = _repeats(own), _repeats(theirs)
+    reach = seeding.min_words + seeding.longest_step
+    drift = seeding.edits(int(reach / seeding.min_identity))
+
+    def first_shared(nearby: list[int], shift: int) -> int:
+        for start in nearby:
+            others = places[own[start]]
+            at = bisect_left(others, start + shift - drift)
+            if at < len(others) and others[at] <= start + shift + drift:
+                break
+        return start
+
+    for start in starts:
+        seed, previous = own[start], own.get(start - 1)
+        for before, others in by_predecessor[seed].items():
+            if before is not None and before == previous:
+                continue
+            for other in others:
+                if seed in (before, previous) and own_repeats[start] != their_repeats[other]:
+                    continue
+                run, shift = 1, other - start
+                while start + run in own and own[start + run] == theirs.get(other + run):
+                    run += 1
+                low, high = (bisect_left(starts, n) for n in (start - reach, start + run + reach))
+                nearby = starts[low:high]
+                span = first_shared(nearby[::-1], shift) - first_shared(nearby, shift)
+                if span + seeding.words >= seeding.min_words:
+                    yield shift, start, run + seeding.words - 1
+
+
+def _repeats(seeds: dict[int, int]) -> dict[int, int]:
+    """How often each seed is directly followed by itself."""
+    repeats: dict[int, int] = {}
+    for start, seed in reversed(seeds.items()):
+        repeats[start] = repeats[start + 1] + 1 if seeds.get(start + 1) == seed else 0
+    return repeats
+
+
 def _as_source(*columns: str) -> Column:
     names = zip([*DOCUMENT, *columns], [*SOURCE, *(f"source_{c}" for c in columns)], strict=True)
     return F.struct(*(F.col(own).alias(theirs) for own, theirs in names))

@@ -146,3 +146,19 @@ def test_exact_repeats_go_that_begin_with_a_line_of_thousands_of_documents(spark
     texts = [[f"before{n}", *line, f"after{n}", *prose(chance, 9)] for n in range(2040)]
     texts += [[f"again{n}", *words[1:53], f"end{n}"] for n, words in enumerate(texts[2000:])]
     assert cut_words(spark, texts) == dict.fromkeys(range(2040, 2080), set(range(1, 53)))
+
+
+@pytest.mark.parametrize("holders", [1, 300])
+def test_an_edited_passage_goes_although_earlier_documents_hold_its_parts(spark, holders):
+    edited = [*MOSAIC[:30], "swapped", *MOSAIC[31:]]
+    parts = [MOSAIC[:40], MOSAIC[20:]] * holders + [MOSAIC, edited]
+    texts = [[f"before{n}", *words, f"after{n}"] for n, words in enumerate(parts)]
+    windows = [words[n : n + 50] for words in texts[:-1] for n in range(len(words) - 49)]
+    due = set()
+    for start in range(len(texts[-1]) - 49):
+        own = texts[-1][start : start + 50]
+        alike = (w for w in windows if (w[0], w[-1]) == (own[0], own[-1]))
+        if any(edit_distance(own, window) <= 10 for window in alike):
+            due.update(range(start, start + 50))
+    assert len(due) == 60
+    assert cut_words(spark, texts) == {len(texts) - 1: due}
