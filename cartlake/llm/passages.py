@@ -1,6 +1,6 @@
 """Removing passages that an earlier document already has, word for word or nearly so.
 
-1. Every run of a few words is a seed.
+1. Every run of a few words is a seed. Seeds are so short that no passage can have an edit in all.
 2. Spans and common seeds are matched with their first occurrences in the corpus. A passage that a
    million documents share thus costs a million matches, not their square.
 3. The matches between two documents are chained.
@@ -50,7 +50,7 @@ class PassageRules:
     Attributes:
         min_words: The length of the shortest passage that is removed.
         min_identity: The least share of its words that need no edit.
-        seed_words: Words per seed.
+        seed_words: The most words per seed. Seeds are shorter where ``min_identity`` needs it.
     """
 
     min_words: int = 50
@@ -65,7 +65,12 @@ class PassageRules:
 
     @property
     def seeding(self) -> Seeding:
-        return Seeding(self.seed_words, self.min_words, self.min_identity)
+        """The longest seeds of which every passage shares one with its source."""
+        for words in range(self.seed_words, 0, -1):
+            seeding = Seeding(words, self.min_words, self.min_identity)
+            if seeding.least_shared > 0:
+                break
+        return seeding
 
 
 def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
@@ -84,7 +89,7 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules
     # Short chains wait for the second search, which aligns even a single seed.
     chains = stage(_chains(first_matches(shared, seeding), seeding.reach, rules.min_words // 3))
     known = stage(_known_passages(named, chains, rules))
-    chains = stage(_chains(further_matches(shared, known, seeding), seeding.reach, rules.min_words // 3))
+    chains = stage(_chains(further_matches(shared, known, seeding), seeding.reach, seeding.words))
     evidence, edited = unused_name(docs, "evidence"), unused_name(docs, "edited")
     found = stage(_with_source_pages(chains, named).join(known, DOCUMENT, "full"))
     found = found.select(F.struct("*").alias(evidence))

@@ -162,3 +162,15 @@ def test_an_edited_passage_goes_although_earlier_documents_hold_its_parts(spark,
             due.update(range(start, start + 50))
     assert len(due) == 60
     assert cut_words(spark, texts) == {len(texts) - 1: due}
+
+
+def test_evenly_edited_passages_go_down_to_the_least_identity(spark):
+    chance = random.Random(7)
+    steps = [4, 5, 6, 8, 10] * 10
+    sources = [prose(chance, 60 // step * step + 3) for step in steps]
+    copies = [
+        [f"x{number}" if n % step == 3 else word for n, word in enumerate(words)]
+        for number, (step, words) in enumerate(zip(steps, sources))
+    ]
+    due = {50 + n: set(range(len(words))) for n, words in enumerate(copies) if steps[n] > 4}
+    assert cut_words(spark, sources + copies) == due
