@@ -8,6 +8,8 @@ from hypothesis import strategies as st
 
 from cartlake.llm.chaining import GAP_COST, Match, align, collinear_chains
 from cartlake.llm.passages import remove_repeated_passages
+from cartlake.sources.files import Files
+from cartlake.sources.scratch import shared_folder
 from tests.llm.support import LONG_TEXT, by_id, documents, odd_rows, prose, records, with_clashes
 
 CHANCE = random.Random(5)
@@ -174,3 +176,16 @@ def test_evenly_edited_passages_go_down_to_the_least_identity(spark):
     ]
     due = {50 + n: set(range(len(words))) for n, words in enumerate(copies) if steps[n] > 4}
     assert cut_words(spark, sources + copies) == due
+
+
+def test_a_search_by_common_seeds_leaves_only_its_evidence_on_disk(spark):
+    # Twenty documents hold each run of four words, so all seeds of the passage are common.
+    pieces = [[*MOSAIC[n : n + 4], f"x{n}-{copy}"] for n in range(57) for copy in range(20)]
+    edited = [f"y{n}" if n % 5 == 4 and n < 55 else word for n, word in enumerate(MOSAIC)]
+    files, folder = Files(spark), shared_folder(spark)
+    before = set(files.children(folder))
+    assert cut_words(spark, [*pieces, MOSAIC, edited]) == {len(pieces) + 1: set(range(60))}
+    new = [f"{folder}/{name}" for name in set(files.children(folder)) - before]
+    stored = [f"{own}/{name}" for own in new for name in files.children(own)]
+    tables = [spark.read.parquet(path).columns for path in stored if not path.endswith(".zip")]
+    assert tables == [["doc_id", "version", "chains", "pages", "known"]]
