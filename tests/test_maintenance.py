@@ -5,6 +5,7 @@ from itertools import count
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from cartlake.ingest.feeds import EVENTS_FEED
 from cartlake.late.routing import REJECTED_EVENTS
@@ -109,6 +110,17 @@ def test_a_large_day_is_spread_over_several_files(spark, warehouse):
     assert tuples(warehouse.contents(EVENT_ARCHIVE)) == tuples(events)
 
 
+def test_compaction_reads_a_row_once_to_count_it_and_once_to_move_it(
+    spark, warehouse, fragmented, monkeypatch
+):
+    reads, read_files = spark.sparkContext.accumulator(0), warehouse.read_files
+    counted = F.udf(lambda _: reads.add(1) is None, "boolean")("event_id")
+    monkeypatch.setattr(warehouse, "read_files", lambda table: read_files(table).where(counted))
+    compact_table(warehouse, LANDED)
+    assert reads.value == 2 * len(fragmented)
+    assert tuples(warehouse.contents(LANDED)) == fragmented
+
+
 def test_retention_limits():
     limits = [first_day_kept(layer, date(2025, 3, 1)) for layer in ("bronze", "silver", "gold")]
     assert limits == [date(2024, 12, 1), date(2023, 3, 1), date(2018, 3, 1)]
