@@ -10,6 +10,7 @@ from cartlake.llm.chaining import Match, align
 from tests.llm.test_passages import edit_distance
 
 GAPS = st.lists(st.integers(0, 3), max_size=5)
+FLANKS = st.lists(st.integers(0, 40), max_size=30)
 
 
 @given(GAPS, GAPS)
@@ -27,6 +28,27 @@ def test_an_end_is_extended_across_hundreds_of_edits():
     assert list(align([Match(0, 0, 9)], text, source, 50, 0.8)) == [(0, len(text), 0, 3009, 300)]
 
 
+def test_ends_that_border_on_unrelated_words_are_not_aligned(monkeypatch):
+    monkeypatch.delattr(chaining, "_wavefronts")
+    passage = list(range(60))
+    text, source = ([*range(n, n + 40), *passage, *range(n + 40, n + 80)] for n in (100, 200))
+    assert list(align([Match(50, 50, 9)], text, source, 50, 0.8)) == [(40, 100, 40, 100, 0)]
+
+
+@given(FLANKS, FLANKS, st.lists(st.integers(0, 40), max_size=90), st.sampled_from([0, 12]))
+@settings(deadline=None, max_examples=500)
+def test_looking_ahead_loses_no_extension(own, theirs, shared, give_up):
+    text, source, best_score, best = own + shared, theirs + shared, 0, (0, 0, 0)
+    fronts = zip(range(min(len(text), len(source))), chaining._wavefronts(text, source))
+    for edits, (paired, shift) in fronts:
+        score = paired - 3 * edits
+        if score > best_score:
+            best_score, best = score, (paired - min(shift, 0), paired + max(shift, 0), edits)
+        if score <= best_score - give_up:
+            break
+    assert chaining._extension(text, source, give_up) == best
+
+
 def test_a_chain_that_falls_apart_extends_each_end_once(monkeypatch):
     calls, extension = Counter(), chaining._extension
 

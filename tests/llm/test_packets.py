@@ -42,6 +42,21 @@ def test_every_record_learns_the_count_of_its_hash(spark, max_packets):
     assert sorted(tuple(row.values()) for row in found) == sorted(expected)
 
 
+def test_small_lots_travel_together(spark):
+    def records_of(batch):
+        for number in batch["id"].to_numpy():
+            yield {"hash": np.array([number << 56]), "delegate": np.ones(1, bool)}
+
+    def answer(delegates, codes):
+        return np.ones(len(codes), bool), {}
+
+    def count(found):
+        return {"n": [len(found["hash"])]}
+
+    rows, route = spark.range(100, numPartitions=1), Route({"hash": np.int64}, 20)
+    assert records(consult(rows, route, records_of, answer, {}, count, "n int")) == [{"n": 100}]
+
+
 def test_a_record_takes_little_more_room_than_its_hash():
     hashes = np.random.default_rng(1).integers(-(2**63), 2**63, 100_000)
     route, found = Route(TYPES, 64), {"hash": hashes, "doc_id": 10**12 + np.arange(100_000) // 500}
