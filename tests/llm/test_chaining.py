@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cartlake.llm import chaining
-from cartlake.llm.chaining import Match, align
+from cartlake.llm.chaining import Extensions, Match, align
 from tests.llm.test_passages import edit_distance
 
 GAPS = st.lists(st.integers(0, 3), max_size=5)
@@ -61,3 +61,42 @@ def test_a_chain_that_falls_apart_extends_each_end_once(monkeypatch):
     text = [-1 if n % 4 == 3 else n for n in source]
     assert list(align([Match(n, n, 3) for n in source[::4]], text, source, 50, 0.8)) == []
     assert max(calls.values()) == 1
+
+
+def test_a_refrain_is_not_aligned_anew_for_each_pair_of_its_occurrences(monkeypatch):
+    times, searches, wavefronts = 20, [], chaining._wavefronts
+
+    def counted(*sides):
+        searches.append(sides)
+        return wavefronts(*sides)
+
+    source, text = list(range(10)) * times, [*range(9), 99] * times
+    starts = range(0, len(text), 10)
+    chains = [[Match(own, theirs, 9)] for own in starts for theirs in starts]
+    expected = [list(align(chain, text, source, 50, 0.8)) for chain in chains]
+    monkeypatch.setattr(chaining, "_wavefronts", counted)
+    known = Extensions()
+    assert [list(align(chain, text, source, 50, 0.8, known)) for chain in chains] == expected
+    assert 0 < len(searches) <= 6 * times
+
+
+REFRAINS = st.lists(st.integers(0, 5), min_size=4, max_size=9)
+VERSES = st.tuples(st.integers(0, 30), GAPS)
+
+
+@given(REFRAINS, GAPS, st.lists(st.tuples(VERSES, VERSES), max_size=12))
+@settings(deadline=None, max_examples=300)
+def test_remembered_extensions_equal_fresh_ones(refrain, edit, pairs):
+    known = Extensions()
+    for (times, tail), (source_times, source_tail) in pairs:
+        text, source = (refrain[:-1] + edit) * times + tail, refrain * source_times + source_tail
+        assert chaining._extension(text, source, 12, known) == chaining._extension(text, source, 12)
+
+
+def test_long_extensions_of_many_sources_do_not_push_each_other_out(monkeypatch):
+    known, text = Extensions(), list(range(20_000))
+    sources = [[-number, *text[1:]] for number in range(1, 41)]
+    expected = [(len(text), len(text), 1)] * len(sources)
+    assert [chaining._extension(text, source, 12, known) for source in sources] == expected
+    monkeypatch.delattr(chaining, "_wavefronts")
+    assert [chaining._extension(text, source, 12, known) for source in sources] == expected

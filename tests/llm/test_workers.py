@@ -1,5 +1,6 @@
 """The passage search keeps one Python worker for each core, as every further one costs memory."""
 
+import gc
 import random
 import re
 
@@ -33,3 +34,11 @@ def test_no_task_of_the_passage_search_takes_two_python_workers(spark, monkeypat
     cut.explain()
     assert workers_per_task(capsys.readouterr().out) == 1
     assert sorted(row["n_removed"] for row in records(cut)) == [0] + [86] * 29
+
+
+def test_workers_do_not_search_their_modules_for_garbage(spark):
+    def frozen(batch):
+        yield {"objects": [gc.get_freeze_count()]}
+
+    rows = records(runtime.map_batches(spark.range(1), frozen, "objects bigint"))
+    assert rows[0]["objects"] > 10_000
