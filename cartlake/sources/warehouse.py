fact_customer_activity: shuffle fewer and narrower rows

Symptom: Building the activity fact shuffled about ten times the bytes of its input.
Evidence: On 0.05 GB, fact-sized rows crossed six shuffles. The first (73 MB) carried two timestamps that only the sessions need, the last (101 MB) a hash key that does not compress, and one (49 MB) only added up sessions.
Fix: Take session lengths straight from the events, add up sessions where the customer lookup has already brought them together, and derive the key after the rows are grouped by month. Nothing new is broadcast, and hot keys can still be split.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 718 -> 796 s, shuffle 5.20 -> 3.46 GB, spill 0.00 -> 0.00 GB, read 1.47 -> 1.00 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 579 -> 612 MB; at 6 GB of input CPU 3594 -> 3155 s, shuffle 36.72 -> 24.76 GB, spill 0.14 -> 0.00 GB, read 8.79 -> 6.16 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 1011 -> 839 MB; with hot keys, at 1 GB of input CPU 630 -> 606 s, shuffle 5.27 -> 3.57 GB, spill 0.00 -> 0.00 GB, read 1.44 -> 1.00 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 579 -> 612 MB.

@@ -82,9 +82,10 @@ class Warehouse(TableFolder):
         self.overwrite(table, rows)
         return self.contents(table)
 
-    def overwrite(self, table: Table, rows: DataFrame) -> None:
-        """Replace the whole table."""
-        writer = self._writer(table, rows).option("partitionOverwriteMode", "static")
+    def overwrite(self, table: Table, rows: DataFrame, *, regroup: bool = True) -> None:
+        """Replace the whole table. Turn ``regroup`` off if the rows come grouped by partition."""
+        settled = () if regroup else table.partition_by
+        writer = self._writer(table, rows, settled).option("partitionOverwriteMode", "static")
         writer.mode("overwrite").save(self.location(table))
 
     def replace_partitions(self, table: Table, rows: DataFrame, **constants: object) -> None:

@@ -48,27 +48,28 @@ def customer_activity(events: DataFrame, customers: DataFrame, products: DataFra
 
     An event whose customer or product is unknown stays in the fact, with a null key.
     ``session_duration`` sums the minutes of the sessions in which the activity took place, each
-    from its first event to its last.
+    from its first event to its last. The rows come grouped by month, as the fact is stored.
     """
     grain = ["customer_id", "product_id", "day", "activity_type"]
-    by_session = materialize(
+    dated = (
         events.dropna(subset="event_timestamp")
         .withColumns({"customer_id": F.col("user_id"), "activity_type": F.col("event_type")})
         .withColumn("day", event_date())
-        .groupBy(*grain, "session_id")
-        .agg(
-            F.count("*").alias("activity_count"),
-            total(purchase_value()).alias("revenue"),
-            F.min("event_timestamp").alias("first"),
-            F.max("event_timestamp").alias("last"),
-        )
     )
-    minutes = whole_minutes_between(F.min("first"), F.max("last"))
-    sessions = by_session.groupBy("session_id").agg(minutes.alias("session_duration"))
+    by_session = dated.groupBy(*grain, "session_id").agg(
+        F.count("*").alias("activity_count"), total(purchase_value()).alias("revenue")
+    )
+    minutes = whole_minutes_between(F.min("event_timestamp"), F.max("event_timestamp"))
+    sessions = dated.groupBy("session_id").agg(minutes.alias("session_duration"))
+    parts = materialize(lookup(by_session, sessions, "session_id").drop("session_id"))
+    # The customer comes last: that lookup brings a row's parts together, so no shuffle has to.
+    parts = with_customer_version(with_product(parts, products, "product_key"), customers, "day")
     sums = (F.sum(name).alias(name) for name in ("activity_count", "revenue", "session_duration"))
-    activity = lookup(by_session, sessions, "session_id").groupBy(grain).agg(*sums)
-    activity = with_customer_version(activity, customers, "day")
-    return with_product(activity, products, "product_key").withColumns(
+    links = (F.any_value(name).alias(name) for name in ("customer_key", "segment", "product_key"))
+    activity = parts.groupBy(grain).agg(*sums, *links)
+    # The activity key is a hash and does not compress, so it is derived after the last shuffle.
+    by_month = activity.withColumn("_month", F.trunc("day", "month")).hint("rebalance", "_month")
+    return by_month.drop("_month").withColumns(
         {
             "activity_key": wide_fingerprint("customer_id", "product_id", "day", "activity_type"),
             "date_key": date_key("day"),
@@ -114,7 +115,7 @@ def store_customer_activity(source: TableFolder, warehouse: Warehouse, as_of: da
         lambda: warehouse.publish(DIM_PRODUCT, catalog),
     )
     activity = customer_activity(source.read(USER_EVENTS), customers, products)
-    warehouse.overwrite(CUSTOMER_ACTIVITY, activity)
+    warehouse.overwrite(CUSTOMER_ACTIVITY, activity, regroup=False)
 
 
 def fact_customer_activity(

@@ -1,5 +1,6 @@
 """Dimensions and facts."""
 
+import re
 from datetime import date
 
 import pytest
@@ -21,9 +22,21 @@ from cartlake.star.customers import (
     verify_history,
 )
 from cartlake.star.dates import build_calendar
-from cartlake.star.facts import customer_activity
+from cartlake.star.facts import CUSTOMER_ACTIVITY, customer_activity, fact_customer_activity
 from cartlake.star.products import product_dimension
-from tests.support import NOON, at, change, event, frame, stopped_at, tuples
+from tests.support import (
+    NOON,
+    at,
+    change,
+    data_files,
+    deliver,
+    event,
+    frame,
+    local_path,
+    physical_plan,
+    stopped_at,
+    tuples,
+)
 
 LIFE = [
     change(1, 0, "insert", segment="draft"),
@@ -129,6 +142,44 @@ def test_facts_point_to_the_version_of_their_day(spark):
     ]
 
 
+def test_facts_are_added_up_where_they_meet_their_customer_and_get_their_key_last(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    history = customer_history(frame(session, CUSTOMER_CHANGES, LIFE))
+    products = product_dimension(frame(session, PRODUCTS, [{"product_id": 1}]))
+    facts = customer_activity(frame(session, USER_EVENTS, [event()]), history, products)
+    shuffles = re.findall(r"\) Exchange\nInput (.*)\nArguments: (.*)", physical_plan(facts))
+    keys = [re.findall(r"(\w+)#", key) for columns, key in shuffles if "revenue" in columns]
+    assert keys == [["_product"], ["customer_id", "day"], ["_month"]]
+    assert not any("activity_key" in columns for columns, _ in shuffles)
+
+
+def test_facts_count_each_session_once_and_keep_nulls_and_repeats(spark, source, warehouse):
+    bought = event(event_type="purchase", event_value=2.5)
+    unknown = event(at(days=30), user_id=None, product_id=None, event_type=None, session_id=None)
+    events = [
+        *[bought, unknown] * 2,
+        event(at(minutes=5), event_type="purchase", event_value=-1.0, session_id="s2"),
+        event(at(minutes=6), event_type="purchase", session_id=None),
+        event(at(minutes=10), user_id="", product_id=" 01"),
+        event(at(days=2, minutes=5), product_id="one", session_id="s2"),
+        event(None),
+    ]
+    deliver(source, USER_EVENTS, events)
+    deliver(source, CUSTOMER_CHANGES, LIFE)
+    deliver(source, PRODUCTS, [{"product_id": 1, "ingestion_timestamp": NOON}] * 2)
+    fact_customer_activity(spark, str(source), warehouse.root)
+    columns = ("customer_id", "date_key", "segment", "has_product", "activity_count", "revenue")
+    assert tuples(warehouse.read(CUSTOMER_ACTIVITY), *columns, "session_duration") == [
+        (None, 20250312, None, False, 2, 0.0, None),
+        ("", 20250210, None, True, 1, 0.0, 10),
+        ("1", 20250210, "basic", True, 4, 4.0, 2890),
+        ("1", 20250212, "premium", False, 1, 0.0, 2880),
+    ]
+    files = data_files(local_path(warehouse.location(CUSTOMER_ACTIVITY)))
+    assert sorted(path.parent.name for path in files) == ["month=2", "month=3"]
+
+
 def test_products_keep_their_keys_when_others_arrive(spark):
     def keys(*ids):
         records = [{"product_id": number, "ingestion_timestamp": NOON} for number in ids]
