@@ -7,6 +7,7 @@ from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from cartlake import TableFolder, Warehouse, late, streaming
 from cartlake.concurrency import map_concurrently
@@ -15,7 +16,13 @@ from cartlake.sources.files import Files
 from cartlake.sources.inputs import API_LOGS, ARRIVAL, CUSTOMER_CHANGES, USER_EVENTS
 from cartlake.sources.warehouse import BUCKETS_SETTING
 from cartlake.streaming import attribution
-from cartlake.streaming.attribution import attribute_purchases, update_attribution
+from cartlake.streaming.attribution import (
+    ATTRIBUTED_PURCHASES,
+    TOUCHES,
+    attribute_purchases,
+    read_attributed_purchases,
+    update_attribution,
+)
 from cartlake.streaming.backfill import Backfill
 from cartlake.streaming.distinct import UNIQUE_EVENTS, start_deduplication
 from cartlake.streaming.runner import start_batches
@@ -35,6 +42,8 @@ from tests.support import (
     forget_last_commits,
     frame,
     local_path,
+    physical_plan,
+    stopped_at,
     tuples,
 )
 
@@ -280,3 +289,43 @@ def test_one_users_batch_leaves_other_sessions_and_touches_alone(spark, warehous
         files.append(data_files(local_path(warehouse.location(STREAM_SESSIONS))))
     assert shuffled == [200, 2]
     assert len(files[0] - files[1]) == 1 < len(files[0]) / 10
+
+
+def test_a_batch_of_touches_is_read_once_and_not_read_back(spark, warehouse, monkeypatch):
+    rows_read, plans = spark.sparkContext.accumulator(0), []
+
+    @F.udf("boolean")
+    def tally(_):
+        rows_read.add(1)
+        return True
+
+    def explaining(touches, is_new):
+        plans.append(physical_plan(touches))
+        return attribute_purchases(touches, is_new)
+
+    monkeypatch.setattr(attribution, "attribute_purchases", explaining)
+    events = frame(spark, USER_EVENTS, [event(), event(event_type="purchase")])
+    update_attribution(warehouse, events.where(tally("event_id")), 0)
+    assert rows_read.value == 2
+    assert "Scan parquet" not in plans[0]
+    assert tuples(read_attributed_purchases(warehouse), "view_count") == [(1,)]
+
+
+@pytest.mark.parametrize("unwritten", [TOUCHES, ATTRIBUTED_PURCHASES], ids=lambda table: table.name)
+def test_attribution_survives_stops_copies_nulls_and_empty_batches(spark, warehouse, unwritten):
+    bought = event(at(minutes=10), event_type="purchase", event_id="bought")
+    unmatched = [bought | {name: None} for name in ("user_id", "product_id", "event_timestamp")]
+    first = [event(), bought, bought | {"event_id": None}, *unmatched] * 2
+    update_attribution(warehouse, frame(spark, USER_EVENTS, first), 0)
+    second = frame(spark, USER_EVENTS, [event(), event(at(minutes=-50)), bought])
+    with stopped_at(Warehouse, "append_batch", when=lambda table, *_: table is unwritten):
+        update_attribution(warehouse, second, 1)
+    for _ in range(2):
+        update_attribution(warehouse, second, 1)
+    update_attribution(warehouse, frame(spark, USER_EVENTS, []), 2)
+    attributed = read_attributed_purchases(warehouse)
+    assert tuples(attributed, "event_id", "view_count", "seconds_to_purchase") == [
+        (None, 2, 600),
+        ("bought", 2, 600),
+    ]
+    assert warehouse.read(TOUCHES).where("batch_id > 0").count() == 3
