@@ -71,8 +71,12 @@ class BulkLoader:
         reader = warehouse.spark.read.schema(self._table.schema).format(delivery.file_format)
         reader = reader.options(mode="FAILFAST", **FILE_OPTIONS[delivery.file_format])
         batch = _batch_of(load_id)
-        land_rows(warehouse, self._target, lambda: reader.load(delivery.folder), batch)
-        loaded = warehouse.read_or_empty(self._target).where(F.col(BATCH_ID) == batch)
+        if warehouse.is_appended(self._target, batch):
+            # An interrupted attempt has stored the rows, and they may have been compacted since.
+            loaded = warehouse.read_or_empty(self._target).where(F.col(BATCH_ID) == batch)
+        else:
+            land_rows(warehouse, self._target, lambda: reader.load(delivery.folder), batch)
+            loaded = warehouse.read_new_batch(self._target, batch)
         record = loaded.agg(
             F.lit(delivery.folder).alias("source_folder"),
             F.count("*").alias("row_count"),

@@ -1,18 +1,21 @@
 """From messages and delivered files into bronze."""
 
+from unittest.mock import patch
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from cartlake import TableFolder
+from cartlake import TableFolder, Warehouse
 from cartlake.ingest import ingest_quarantine, ingest_user_events
 from cartlake.ingest.bulk_load import FILE_OPTIONS, LOAD_LOG, BulkLoader, Delivery
-from cartlake.ingest.feeds import EVENTS_FEED, PRODUCTS_FEED, load_history, run_feeds
+from cartlake.ingest.feeds import EVENTS_FEED, POSTS_FEED, PRODUCTS_FEED, load_history, run_feeds
 from cartlake.ingest.quarantine import ACCEPTED_MESSAGES
 from cartlake.ingest.rewind import rewind_topics
 from cartlake.ingest.topic_audit import field_inventory, offset_gaps
+from cartlake.maintenance.compaction import compact_table
 from cartlake.session import SPARK_ERRORS
-from cartlake.sources.inputs import TOPIC_MESSAGES, USER_POSTS
+from cartlake.sources.inputs import TOPIC_MESSAGES, USER_POSTS, USER_SESSIONS
 from cartlake.sources.steps import StepLog
 from cartlake.sources.topics import stored_topics
 from tests.support import (
@@ -149,3 +152,40 @@ def test_a_delivery_with_a_bad_row_fails_and_can_be_corrected(source, warehouse)
     (source / "posts.json").write_text('{"post_id": 1}\n{"post_id": 2}\n')
     assert loader.load(delivery)
     assert tuples(loader.read(), "post_id") == [(1,), (2,)]
+
+
+@pytest.mark.parametrize("table", [USER_POSTS, USER_SESSIONS], ids=lambda table: table.name)
+def test_a_load_is_counted_from_its_own_files_only(source, warehouse, table):
+    (source / "rows.json").write_text('{"ingestion_timestamp": "2025-02-10T09:00:00"}')
+    loader = BulkLoader(warehouse, table)
+    with patch.object(warehouse, "replace_partitions", wraps=warehouse.replace_partitions) as log:
+        for load_id in ("first", "second"):
+            loader.load(Delivery(load_id, str(source)))
+    first, second = (call.args[1].inputFiles() for call in log.call_args_list)
+    assert len(first) == len(second) == 1 and first != second
+    assert tuples(warehouse.contents(LOAD_LOG), "row_count") == [(1,), (1,)]
+
+
+def test_the_log_counts_copies_undated_rows_and_empty_deliveries(source, warehouse):
+    dated = '{"post_id": 1, "ingestion_timestamp": "2025-02-10T09:00:00"}\n'
+    texts = {"empty": "", "mixed": dated * 2 + "{}\n", "undated": "{}\n" * 2, "void": ""}
+    for load_id, text in texts.items():
+        (source / "posts.json").write_text(text)
+        assert BulkLoader(warehouse, USER_POSTS).load(Delivery(load_id, str(source)))
+    log = dict(tuples(warehouse.contents(LOAD_LOG), "load_id", "row_count"))
+    assert log == {"empty": 0, "mixed": 3, "undated": 2, "void": 0}
+
+
+def test_a_load_that_was_partly_compacted_during_a_stop_is_counted_whole(source, warehouse):
+    days = [f'{{"ingestion_timestamp": "2025-02-{day}T09:00:00"}}\n' for day in (10, 11)]
+    loader, interrupted = BulkLoader(warehouse, USER_POSTS), Delivery("second", str(source))
+    (source / "posts.json").write_text(days[0])
+    loader.load(Delivery("first", str(source)))
+    (source / "posts.json").write_text("".join(days))
+    with stopped_at(Warehouse, "replace_partitions", when=lambda table, _: table is LOAD_LOG):
+        loader.load(interrupted)
+    assert compact_table(warehouse, POSTS_FEED.landing_table) == ["2025-02-10"]
+    assert loader.load(interrupted)
+    log = dict(tuples(warehouse.contents(LOAD_LOG), "load_id", "row_count"))
+    assert log == {"first": 1, "second": 2}
+    assert loader.read().count() == 3
